@@ -1,0 +1,29 @@
+"""Every named query that SQL can state, against DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests import awkward_shop
+from tests.support import assert_matches_sql
+from tillroll.plans.catalog import all_queries, equivalent_sql
+
+QUERIES = all_queries()
+STATED = [name for name, named in QUERIES.items() if equivalent_sql(named)]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward_shop.write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_shop(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_dir)

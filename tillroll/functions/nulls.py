@@ -1,0 +1,14 @@
+"""Conditions on missing values."""
+
+from __future__ import annotations
+
+import functools
+import operator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to scans."""
+    return functools.reduce(operator.and_, map(F.isnotnull, columns))
