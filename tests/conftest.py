@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.support import local_session
+from tillroll import filesystem
 from tillroll.session import session_options
 
 
@@ -34,3 +36,22 @@ def as_on_a_cluster(spark):
     }
     with session_options(spark, options):
         yield
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A block whose job must die after writing the rows of a version, but before its marker."""
+    touch = filesystem.touch
+
+    @contextmanager
+    def stopping(part_of_path: str):
+        def dying_touch(spark, path):
+            if part_of_path in path:
+                raise RuntimeError("stopped on purpose")
+            touch(spark, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(filesystem, "touch", dying_touch)
+            yield
+
+    return stopping

@@ -137,6 +137,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exactly(data_dir: str, statement: str) -> list[tuple]:
+    """What DuckDB gives for a statement over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(statement).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, sorted so that nulls and rounding noise don't disturb the order."""
 

@@ -1,4 +1,4 @@
-"""Every named query that SQL can state, against DuckDB."""
+"""Every named query: against DuckDB where SQL can state it, and on empty tables."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_shop.write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return awkward_shop.write_tables(tmp_path_factory.mktemp("empty"), seed=None)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_shop(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
@@ -27,3 +32,14 @@ def test_on_the_sample_shop(spark, data_dir, name):
 def test_on_awkward_rows(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)
     assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    fixed_rows = {
+        "audit_inference_loss": 3,
+        "audit_key_integrity": 4,
+        "profile_tables": 23,
+        "row_count": 3,
+    }
+    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -1,7 +1,8 @@
 """Typed values out of JSON lines, by way of Spark's variant type.
 
 A variant keeps the kind each value was written with. That is what tells ``"12"`` from ``12`` and
-an absent key from a value that doesn't fit, both of which ``from_json`` hides.
+an absent key from a value that doesn't fit, both of which ``from_json`` hides. A value's *shape*
+below is its variant type as text, such as ``DECIMAL(3,1)``; it is null for an absent value.
 """
 
 from __future__ import annotations
@@ -10,27 +11,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.conditions import any_of
 from tillroll.functions.literals import parse_literal
 
 _END_OF_LINE = "end of the parsed line"
 
-# The kind of JSON value behind the first four letters of each variant type's name.
-_KINDS = {
-    "STRI": "string",
-    "BIGI": "bigint",
-    "DECI": "double",
-    "DOUB": "double",
-    "BOOL": "boolean",
-    "OBJE": "struct",
-    "ARRA": "array",
+# How the shapes of each kind of JSON value begin.
+SHAPES = {
+    "string": ["STRING"],
+    "double": ["DECIMAL", "DOUBLE"],
+    "bigint": ["BIGINT"],
+    "boolean": ["BOOLEAN"],
+    "struct": ["OBJECT"],
+    "array": ["ARRAY"],
 }
 
 # The kinds of JSON value that each declared type accepts.
 _ACCEPTED_KINDS = {
-    T.StringType: ["string", "bigint", "double"],
+    T.StringType: ["string", "double", "bigint"],
     T.LongType: ["bigint"],
-    T.DecimalType: ["bigint", "double"],
-    T.DoubleType: ["bigint", "double"],
+    T.DecimalType: ["double", "bigint"],
+    T.DoubleType: ["double", "bigint"],
     T.BooleanType: ["boolean"],
     T.DateType: ["string"],
     T.TimestampNTZType: ["string"],
@@ -46,7 +47,7 @@ def parse_marked(line: Column) -> Column:
     text either breaks the syntax or displaces the marker.
     """
     marked = F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]'))
-    return F.when(line.rlike(r"\A\s*+\{"), F.try_parse_json(marked))
+    return F.when(line.startswith("{") | line.rlike(r"\A\s++\{"), F.try_parse_json(marked))
 
 
 def sole_object(marked: Column) -> Column:
@@ -55,50 +56,59 @@ def sole_object(marked: Column) -> Column:
     return F.when(ends_there, F.try_variant_get(marked, "$[0]", "variant"))
 
 
-def member(value: Column, key: str) -> Column:
-    """The value under an exact key; null if the key is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
+def parse_with_numbers_as_text(line: Column) -> Column:
+    """Valid JSON as a variant in which each number is a string of its digits as written."""
+    next_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.eE0-9]*+)'
+    return F.try_parse_json(F.regexp_replace(line, next_number, '$1"$2"'))
 
 
-def members(value: Column) -> Column:
+def members(value: Column, path: str = "$") -> Column:
     """An object as a map from key to value; null for any other kind."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.try_variant_get(value, path, "map<string,variant>")
 
 
-def kind_of(value: Column) -> Column:
-    """One of string, bigint, double, boolean, struct and array; null for a null or absent value."""
-    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 4))
+def shape_at(document: Column, path: str) -> Column:
+    """The shape of the value at a path of exact keys."""
+    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
 
 
-def is_present(value: Column) -> Column:
-    """Whether a value is neither absent nor JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def is_kind(shape: Column, *kinds: str) -> Column:
+    """Whether a shape is of one of the kinds in ``SHAPES``."""
+    return any_of(shape.startswith(start) for kind in kinds for start in SHAPES[kind])
 
 
-def is_unfit(value: Column, converted: Column) -> Column:
+def is_unfit(shape: Column, converted: Column) -> Column:
     """Whether a value was there but was lost in ``converted``, its typed form."""
-    return converted.isNull() & is_present(value)
+    return converted.isNull() & (shape != "VOID").eqNullSafe(True)
 
 
-def convert(value: Column, dtype: T.DataType) -> Column:
-    """The value in the declared type; null if it, or any member of a list or map, doesn't fit."""
+def may_lose_digits(shape: Column, dtype: T.DataType) -> Column | None:
+    """Whether a text or list of texts may hold a number like 1.50, which a variant keeps as 1.5."""
+    if dtype == T.StringType():
+        return is_kind(shape, "double")
+    if dtype == T.ArrayType(T.StringType()):
+        return is_kind(shape, "array") & ~shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return None
+
+
+def convert(document: Column, path: str, shape: Column, dtype: T.DataType, source: Column) -> Column:
+    """The value at a path in the declared type; null if it or any of its members doesn't fit.
+
+    It is judged in ``document`` and taken from ``source``, which may hold numbers as text.
+    """
+    fits = is_kind(shape, *_ACCEPTED_KINDS[type(dtype)])
     if isinstance(dtype, T.ArrayType):
-        items = F.try_variant_get(value, "$", "array<variant>")
-        converted = F.when(
-            _all_fit(items, dtype.elementType), F.try_variant_get(value, "$", dtype.simpleString())
-        )
+        fits &= _all_fit(F.try_variant_get(document, path, "array<variant>"), dtype.elementType)
     elif isinstance(dtype, T.MapType):
-        converted = F.when(
-            _all_fit(F.map_values(members(value)), dtype.valueType),
-            F.try_variant_get(value, "$", dtype.simpleString()),
-        )
+        fits &= _all_fit(F.map_values(members(document, path)), dtype.valueType)
     elif isinstance(dtype, T.DecimalType | T.DateType | T.TimestampNTZType):
-        converted = parse_literal(F.try_variant_get(value, "$", "string"), dtype)
-    else:
-        converted = F.try_variant_get(value, "$", dtype.simpleString())
-    return F.when(kind_of(value).isin(_ACCEPTED_KINDS[type(dtype)]), converted)
+        return F.when(fits, parse_literal(F.try_variant_get(source, path, "string"), dtype))
+    return F.when(fits, F.try_variant_get(source, path, dtype.simpleString()))
 
 
 def _all_fit(items: Column, dtype: T.DataType) -> Column:
-    return ~F.exists(items, lambda item: is_unfit(item, convert(item, dtype)))
+    def unfit(item: Column) -> Column:
+        shape = F.schema_of_variant(item)
+        return is_unfit(shape, convert(item, "$", shape, dtype, item))
+
+    return ~F.exists(items, unfit)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.nulls import present
+from tillroll.functions.conditions import present
 from tillroll.functions.text import email_key, tax_id_key
 from tillroll.operators.graphs import connected_components, nearest_sources
 from tillroll.operators.joins import skew_join

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.nulls import present
+from tillroll.functions.conditions import present
 from tillroll.functions.text import bare_letters, email_key
 from tillroll.operators.graphs import shared_memberships
 from tillroll.operators.joins import skew_join

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero
-from tillroll.functions.nulls import present
 from tillroll.operators.joins import skew_join
 from tillroll.operators.quantiles import exact_medians
 from tillroll.plans.payments.settlement import order_owners

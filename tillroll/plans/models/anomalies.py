@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
-from tillroll.functions.nulls import present
 from tillroll.functions.text import tidy_code
 from tillroll.operators.joins import skew_join
 from tillroll.operators.ranking import with_place
@@ -89,14 +89,21 @@ def _surprises(observations: DataFrame) -> DataFrame:
     aspects = bands.groupBy("aspect").agg(
         F.sum("band_orders").alias("all_orders"), F.max("band_orders").alias("usual_orders")
     )
-    shop = materialize(skew_join(bands, aspects, ["aspect"]), "shop-habits")
-    owners = counts.groupBy("aspect", "owner").agg(F.max("count").alias("usual_count"))
-
-    def others(count: str, shop_orders: str) -> Column:
-        return F.col(count) - 1 + _PRIOR_ORDERS * F.col(shop_orders) / F.col("all_orders")
-
-    surprise = F.log(others("usual_count", "usual_orders") / others("count", "band_orders"))
-    with_owner = skew_join(counts, owners, ["aspect", "owner"])
-    return skew_join(with_owner, shop, ["aspect", "band"]).select(
-        "aspect", "owner", "band", surprise.cast("decimal(8,4)").alias("surprise")
+    prior = _PRIOR_ORDERS / F.col("all_orders")
+    shop = skew_join(bands, aspects, ["aspect"]).select(
+        "aspect",
+        "band",
+        (prior * F.col("band_orders")).alias("prior"),
+        (prior * F.col("usual_orders")).alias("usual_prior"),
+    )
+    # An order is judged by its owner's other orders, so it is taken out of its own band.
+    weights = skew_join(counts, materialize(shop, "shop-habits"), ["aspect", "band"]).withColumn(
+        "weight", F.col("count") - 1 + F.col("prior")
+    )
+    owners = weights.groupBy("aspect", "owner").agg(
+        F.max(F.greatest("weight", "usual_prior")).alias("usual_weight")
+    )
+    surprise = F.log(F.col("usual_weight") / F.col("weight")).cast("decimal(8,4)")
+    return skew_join(weights, owners, ["aspect", "owner"]).select(
+        "aspect", "owner", "band", surprise.alias("surprise")
     )

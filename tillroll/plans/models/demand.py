@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.nulls import present
+from tillroll.functions.conditions import present
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, start_of
 from tillroll.plans.models.fitting import fit_rate

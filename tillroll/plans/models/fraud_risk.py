@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
-from tillroll.functions.nulls import present
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import start_of
 from tillroll.operators.joins import skew_join

@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.nulls import present
+from tillroll.functions.conditions import present
 from tillroll.functions.times import start_of
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import skew_join

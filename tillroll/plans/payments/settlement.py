@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero, whole_percent
-from tillroll.functions.nulls import present
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import month_of
 from tillroll.operators.joins import skew_join

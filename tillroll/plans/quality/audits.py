@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero
-from tillroll.functions.nulls import present
 from tillroll.functions.text import is_valid_email
 from tillroll.functions.times import month_of, months_apart
 from tillroll.operators.frames import union_all

@@ -104,6 +104,7 @@ def json_drift(lines: DataFrame, layout: Layout) -> DataFrame:
     declared = F.lit(layout.source_names)
     keys = F.array_union(declared, F.coalesce(F.map_keys("values"), F.array()))
     unfit = F.map_from_arrays(declared, F.array(*(f"{name}_unfit" for name in layout.names)))
+    value = F.try_element_at("values", "json_key")
     counts = materialize(
         records.with_json_fields(lines, layout)
         .select(
@@ -115,9 +116,7 @@ def json_drift(lines: DataFrame, layout: Layout) -> DataFrame:
         .groupBy("file_name", "json_key")
         .agg(
             F.count("values").alias("objects"),
-            F.count_if(json_values.is_present(F.try_element_at("values", "json_key"))).alias(
-                "value_count"
-            ),
+            F.count_if(value.isNotNull() & ~F.is_variant_null(value)).alias("value_count"),
             F.sum(F.try_element_at("unfit", "json_key").cast("int")).alias("unfit_count"),
         ),
         "key-counts",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import json_values
+from tillroll.functions.conditions import first_label
 from tillroll.functions.csv_fields import field_text
 from tillroll.functions.literals import code_as_number, fits
 from tillroll.functions.money import sum_or_zero
@@ -27,15 +28,11 @@ _KINDS = ("string", "bigint", "double", "timestamp", "boolean", "array", "struct
 _BITS = {kind: 1 << position for position, kind in enumerate(_KINDS)}
 
 
-def _lookup(key: Column, table: Mapping) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(x) for pair in table.items() for x in pair)), key)
-
-
 def _common_type(kinds: str) -> Column:
     """The kind all values share; 'double' for a mix of numbers; 'string' for anything else."""
-    types = {bit: kind for kind, bit in _BITS.items()}
-    types[_BITS["bigint"] | _BITS["double"]] = "double"
-    return F.coalesce(_lookup(F.col(kinds), types), F.lit("string"))
+    cases = [*_BITS.items(), ("double", _BITS["bigint"] | _BITS["double"])]
+    shared = first_label((kind, F.col(kinds) == bits) for kind, bits in cases)
+    return F.coalesce(shared, F.lit("string"))
 
 
 def csv_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -83,6 +80,9 @@ def json_key_types(lines: DataFrame) -> DataFrame:
     """The type and number of values of each top-level key, and of each key one level below it."""
     itself = F.array(F.struct("key", "value"))
     nested = F.coalesce(F.map_entries(json_values.members(F.col("value"))), F.array())
+    kind = first_label(
+        (_BITS[kind], json_values.is_kind(F.col("shape"), kind)) for kind in json_values.SHAPES
+    )
     return (
         records.with_json_document(lines.where(~is_blank("line")))
         .select(F.explode(json_values.members(F.col("document"))))
@@ -90,8 +90,9 @@ def json_key_types(lines: DataFrame) -> DataFrame:
         .select(
             F.when(F.col("position") > 0, F.col("key")).alias("parent_key"),
             F.col("entry.key").alias("json_key"),
-            _lookup(json_values.kind_of(F.col("entry.value")), _BITS).alias("kind"),
+            F.schema_of_variant("entry.value").alias("shape"),
         )
+        .withColumn("kind", kind)
         .groupBy("parent_key", "json_key")
         .agg(F.bit_or("kind").alias("kinds"), F.count("kind").alias("value_count"))
         .select(

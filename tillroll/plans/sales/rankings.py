@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, ratio, sum_or_zero
-from tillroll.functions.nulls import present
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, month_of
 from tillroll.operators.joins import skew_join

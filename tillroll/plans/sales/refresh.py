@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,30 +16,27 @@ from tillroll.workspace import materialize
 
 
 class RunningTotals:
-    """A folder with all customers' totals, the months applied, and each month's leaders.
+    """A folder with all customers' totals, and the leaders of every month applied to them.
 
-    A run first records the months it is going to apply, then their leaders, and last the new
-    totals. A run that was stopped is finished, for the months it recorded, before another starts,
-    so no month is counted twice or left out.
+    A run's totals and leaders are committed together, and the leaders are the record of which
+    months were applied. So a run that stops changes nothing, and no month is counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, count: int = 10) -> None:
-        self._months = VersionedTable(spark, f"{path}/months")
-        self._leaders = VersionedTable(spark, f"{path}/leaders")
-        self._totals = VersionedTable(spark, f"{path}/totals")
+        self._table = VersionedTable(spark, path)
         self._count = count
 
     def totals(self) -> DataFrame | None:
         """Every customer's total over the applied months; None before the first run."""
-        return self._totals.latest()
+        return self._table.latest()
 
     def leaders(self) -> DataFrame:
         """The best customers as they stood after each applied ``file_month``."""
-        return self._leaders.read(self._totals.versions())
+        return self._table.attached("leaders")
 
     def applied_months(self) -> list[date]:
         """The months that the totals include, in ascending order."""
-        return self._months_of(self._totals.versions())
+        return _months_in(self.leaders()) if self._table.versions() else []
 
     def refresh(self, orders: DataFrame) -> None:
         """Add the months of ``orders`` that aren't applied yet; each must be complete.
@@ -48,36 +44,33 @@ class RunningTotals:
         Applied months are excluded by a filter that reaches the scan. Months must arrive in
         order, because an older one would change leaders that have been published.
         """
-        run = self._totals.next_version()
-        if self._months.has(run):
-            self._apply(orders, self._months_of([run]), run)
-            run += 1
         applied = self.applied_months()
-        arrived = orders.where(~F.col("file_month").isin(applied)).select("file_month").distinct()
-        months = sorted(row.file_month for row in arrived.collect())
-        if months and applied and months[0] < applied[-1]:
+        new_orders = orders.where(~F.col("file_month").isin(applied))
+        months = _months_in(new_orders)
+        if applied and not months:
+            return
+        if applied and months[0] < applied[-1]:
             raise ValueError(f"month {months[0]} arrived after {applied[-1]} was applied")
-        if months or run == 0:
-            listed = F.explode(F.lit(months).cast("array<date>")).alias("file_month")
-            self._months.commit(orders.sparkSession.range(0, 1, 1, 1).select(listed), run)
-            self._apply(orders, months, run)
-
-    def _months_of(self, runs: Sequence[int]) -> list[date]:
-        return sorted(row.file_month for row in self._months.read(runs).collect()) if runs else []
-
-    def _apply(self, orders: DataFrame, months: list[date], run: int) -> None:
-        new_orders = orders.where(F.col("file_month").isin(months))
-        steps = materialize(_total_steps(new_orders, self._totals.latest(before=run)), "steps")
-        month = F.col("file_month")
-        standings = steps.withColumn(
-            "file_month", F.explode(F.lit(months).cast("array<date>"))
-        ).where(
-            (F.isnull("since") | (month >= F.col("since")))
-            & (F.isnull("until") | (month < F.col("until")))
-        )
-        leaders = top_rows_per_group(standings, ["file_month"], by_total(), self._count)
-        self._leaders.commit(leaders.select(month, "place", "customer_id", "total_amount"), run)
-        self._totals.commit(steps.where("until IS NULL").select("customer_id", "total_amount"), run)
+        if applied:
+            new_orders = orders.where(F.col("file_month") > applied[-1])
+
+        steps = materialize(_total_steps(new_orders, self.totals()), "steps")
+        totals = steps.where(F.isnull("until")).select("customer_id", "total_amount")
+        leaders = _monthly_leaders(steps, months, self._count)
+        self._table.commit(totals, self._table.next_version(), leaders=leaders)
+
+
+def _months_in(frame: DataFrame) -> list[date]:
+    return sorted(row.file_month for row in frame.select("file_month").distinct().collect())
+
+
+def _monthly_leaders(steps: DataFrame, months: list[date], count: int) -> DataFrame:
+    month, since, until = F.col("file_month"), F.col("since"), F.col("until")
+    standings = steps.withColumn("file_month", F.explode(F.lit(months).cast("array<date>"))).where(
+        (since.isNull() | (month >= since)) & (until.isNull() | (month < until))
+    )
+    leaders = top_rows_per_group(standings, ["file_month"], by_total(), count)
+    return leaders.select(month, "place", "customer_id", "total_amount")
 
 
 def _total_steps(new_orders: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -89,6 +82,6 @@ def _total_steps(new_orders: DataFrame, stored: DataFrame | None) -> DataFrame:
         F.sum(order_total()).alias("total_amount")
     )
     history = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("since"))
-    return (changes if stored is None else union_all([changes, stored])).withColumns(
-        {"total_amount": F.sum("total_amount").over(history), "until": F.lead("since").over(history)}
-    )
+    total, until = F.sum("total_amount").over(history), F.lead("since").over(history)
+    steps = changes if stored is None else union_all([changes, stored])
+    return steps.withColumns({"total_amount": total, "until": until})

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero
-from tillroll.functions.nulls import present
 from tillroll.functions.times import clock_micros, day_of
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import skew_join

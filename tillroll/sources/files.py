@@ -10,6 +10,7 @@ import logging
 from collections.abc import Container
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,8 @@ def infer_csv(
     numbers are always bigint, so that the schema doesn't change as ids grow.
     """
     # The times have no zone. Read as UTC, they pass Spark's zoned type without being shifted.
-    frame = _csv_reader(spark, layout, dialect).options(inferSchema=True, timeZone="UTC").csv(path)
+    reader = _csv_reader(spark, layout, dialect).options(inferSchema=True, timeZone="UTC")
+    frame = _inferred(spark, reader.format("csv"), path)
     adjustments = {"timestamp": utc_clock_time, "int": lambda number: number.cast("long")}
     frame = frame.withColumns(
         {
@@ -112,7 +114,7 @@ def infer_json(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     layout knows, or else the first. The others are logged.
     """
     with session_options(spark, {"spark.sql.caseSensitive": "true"}):
-        found = _reader(spark).json(path).schema
+        found = _inferred(spark, _reader(spark).format("json"), path).schema
     schema = _without_case_twins(found, layout.source_names)
     return _translate_names(_reader(spark).schema(schema).json(path), layout)
 
@@ -166,6 +168,17 @@ def _csv_reader(spark: SparkSession, layout: Layout, dialect: CsvDialect) -> Dat
     )
 
 
+def _inferred(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """A folder without files gives a frame without columns, and a warning."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    logger.warning("%s holds no records", path)
+    return spark.range(0).drop("id")
+
+
 def _refuse_faults(typed: DataFrame) -> DataFrame:
     """Raise on the first faulty record, in a filter so that column pruning can't skip the check."""
     message = F.concat(F.lit("malformed record in "), "file_name", F.lit(": "), "fault")

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillroll.functions.money import MONEY
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Field:
     """A column, the name it has in the files, and its type. A struct also lists its members."""
 

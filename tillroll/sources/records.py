@@ -7,16 +7,15 @@ wrong with the record, or is null. Callers decide whether a fault is tolerated o
 
 from __future__ import annotations
 
-import functools
-import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions import json_values
+from tillroll.functions.conditions import any_of, first_label
 from tillroll.functions.csv_fields import field_text, split_fields
 from tillroll.functions.literals import parse_literal
 from tillroll.functions.text import is_blank
@@ -82,7 +81,7 @@ def convert_texts(texts: DataFrame, layout: Layout, wrong_width: Column) -> Data
     ]
     return (
         texts.withColumns(values)
-        .withColumn("fault", _first_fault([("field_count", wrong_width), *unfit]))
+        .withColumn("fault", first_label([("field_count", wrong_width), *unfit]))
         .withColumns({field.name: F.col(f"_{field.name}") for field in typed})
         .drop(*values)
     )
@@ -96,43 +95,51 @@ def with_json_document(lines: DataFrame) -> DataFrame:
 
 
 def with_json_fields(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``document`` and, per declared field, its typed value and the flag ``<name>_unfit``."""
-    raw = {
-        field: json_values.member(F.col("document"), field.source_name) for field in layout.fields
-    }
-    values = {field.name: _json_value(value, field) for field, value in raw.items()}
-    unfit = {
-        f"{field.name}_unfit": _json_unfit(value, F.col(field.name), field)
-        for field, value in raw.items()
-    }
-    return with_json_document(lines).withColumns(values).withColumns(unfit)
+    """Add ``document`` and, per declared field, its typed value and the flag ``<name>_unfit``.
 
-
-def _parse_json_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Bind the keys of every given line. The fault is 'not_an_object' or the first unfit column."""
-    unfit = [(name, F.col(f"{name}_unfit")) for name in layout.names]
-    fault = _first_fault([("not_an_object", F.isnull("document")), *unfit])
-    parsed = with_json_fields(lines, layout)
-    return parsed.select(*lines.columns, *layout.names, fault.alias("fault"))
-
-
-def _json_value(value: Column, field: Field) -> Column:
-    if not field.members:
-        return json_values.convert(value, field.dtype)
-    parts = (
-        _json_value(json_values.member(value, part.source_name), part).alias(part.name)
-        for part in field.members
+    Each value's shape is found once, in a column of its own. That also keeps the generated code
+    below the size at which the JVM stops compiling a method.
+    """
+    document, source = F.col("document"), F.col("_source")
+    paths = dict(_json_paths(layout.fields))
+    shapes = {field: f"_shape_{index}" for index, field in enumerate(paths)}
+
+    def value(field: Field) -> Column:
+        shape = F.col(shapes[field])
+        if not field.members:
+            return json_values.convert(document, paths[field], shape, field.dtype, source)
+        parts = F.struct(*(value(part).alias(part.name) for part in field.members))
+        return F.when(json_values.is_kind(shape, "struct"), parts)
+
+    def unfit(field: Field, converted: Column) -> Column:
+        parts = (unfit(part, converted[part.name]) for part in field.members)
+        return any_of([json_values.is_unfit(F.col(shapes[field]), converted), *parts])
+
+    risks = (json_values.may_lose_digits(F.col(name), field.dtype) for field, name in shapes.items())
+    as_written = F.when(
+        any_of(risk for risk in risks if risk is not None),
+        json_values.parse_with_numbers_as_text(F.col("line")),
+    )
+    return (
+        with_json_document(lines)
+        .withColumns({shapes[f]: json_values.shape_at(document, path) for f, path in paths.items()})
+        .withColumn("_source", as_written.otherwise(document))
+        .withColumns({field.name: value(field) for field in layout.fields})
+        .withColumns({f"{f.name}_unfit": unfit(f, F.col(f.name)) for f in layout.fields})
+        .drop("_source", *shapes.values())
     )
-    return F.when(json_values.kind_of(value) == "struct", F.struct(*parts))
 
 
-def _json_unfit(value: Column, converted: Column, field: Field) -> Column:
-    parts = (
-        _json_unfit(json_values.member(value, part.source_name), converted[part.name], part)
-        for part in field.members
-    )
-    return functools.reduce(operator.or_, parts, json_values.is_unfit(value, converted))
+def _json_paths(fields: Iterable[Field], parent: str = "$") -> Iterator[tuple[Field, str]]:
+    for field in fields:
+        path = f'{parent}["{field.source_name}"]'
+        yield field, path
+        yield from _json_paths(field.members, path)
 
 
-def _first_fault(checks: Iterable[tuple[str, Column]]) -> Column:
-    return F.coalesce(*(F.when(failed, reason) for reason, failed in checks))
+def _parse_json_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Bind keys by exact name. The fault is 'not_an_object' or the first unfit column."""
+    unfit = [(name, F.col(f"{name}_unfit")) for name in layout.names]
+    fault = first_label([("not_an_object", F.isnull("document")), *unfit])
+    parsed = with_json_fields(lines, layout)
+    return parsed.select(*lines.columns, *layout.names, fault.alias("fault"))

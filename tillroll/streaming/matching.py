@@ -7,8 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
-from tillroll.functions.nulls import present
 from tillroll.functions.times import duration
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import skew_join

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero
-from tillroll.functions.nulls import present
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, months_apart
 from tillroll.operators.frames import union_all

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.nulls import present
+from tillroll.functions.conditions import present
 from tillroll.functions.text import tidy_code
 from tillroll.sources.versioned import KeyedTable, VersionedTable
 from tillroll.streaming.base import StreamingJob, is_first_seen, with_batch_time

@@ -24,6 +24,9 @@ class Replay:
         folder = scratch_path(self._spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         replace_parquet(table.withColumn(_DELIVERY, delivery), self._waiting, [_DELIVERY])
+        if not self.pending():
+            # An empty table is one empty delivery, so that the job still writes its tables.
+            table.write.parquet(f"{self._waiting}/{_DELIVERY}=0")
         filesystem.make_folder(self._spark, self._inbox)
         self.stream = watch_folder(self._spark, self._inbox, table.schema)
 
