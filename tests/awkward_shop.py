@@ -86,9 +86,14 @@ def _payments(rng: random.Random) -> list[tuple]:
     return [*_with_copies(rng, rows), payment("priceless")]
 
 
+def _portfolio(rng: random.Random) -> dict:
+    return {asset: _maybe(rng, _PRICES) for asset in rng.sample("abA", rng.randrange(4))}
+
+
 def _customers(rng: random.Random) -> list[tuple]:
     tax_ids = ["000.000.000-00", "", "123.4", "01234567890", "012.345.678-90", " 1234567890"]
-    emails = ["A@b.example ", "a@b.example", "@b.example", "a@@b", "a@b.", "a@.b", "a@b.c\n", "é@..."]
+    emails = ["A@b.example ", "a@b.example", "@b.example", "a@@b"]
+    emails += ["a@b.", "a@.b", "a@b.c\n", "é@..."]
     rows = [
         customer(
             _maybe(rng, list(range(0, 34))),
@@ -97,7 +102,7 @@ def _customers(rng: random.Random) -> list[tuple]:
             _maybe(rng, tax_ids + [f"111.222.333-{n}" for n in range(10, 60)]),
             _maybe(rng, emails + [f"user{n}@shop.example" for n in range(30)]),
             _maybe(rng, [rng.choices(["Art", " art", "Árt", "", None], k=rng.randrange(4))]),
-            _maybe(rng, [{asset: _maybe(rng, _PRICES) for asset in rng.sample("abA", rng.randrange(4))}]),
+            _maybe(rng, [_portfolio(rng)]),
         )
         for _ in range(45)
     ]
@@ -129,7 +134,7 @@ ORDER_FILES = {
     "2026-05-lower.csv": [ORDER_HEADER.lower().replace("uf", '"Uf"'), "hot;PAN;2;2;;CC;3"],
     "2026-05-faulty.csv": [ORDER_HEADER, *_FAULTY_ORDERS, _SOUND_ORDERS[0]],
     "only-header.csv": [ORDER_HEADER],
-    "swapped.csv": [ORDER_HEADER.replace("PRODUTO", "X").replace("UF", "PRODUTO").replace("X", "UF")],
+    "swapped.csv": ["ID_PEDIDO;UF;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;PRODUTO;ID_CLIENTE"],
     "wider.csv": [f"{ORDER_HEADER};CANAL;;CANAL", f"{_SOUND_ORDERS[0]};app"],
     "padded.csv": [f"{ORDER_HEADER} ", _SOUND_ORDERS[0]],
     "blank-first.csv": [" ", _SOUND_ORDERS[0]],
@@ -162,7 +167,7 @@ _PAID = {
     "data_processamento": "2026-03-08T02:30:00.000001",
     "avaliacao_fraude": {"fraude": False, "score": 0.12},
 }
-_NO_OBJECTS = ["", "  ", "timed out", '{"id": 1', "[1]", "null", '{"id": 1} x', '{"id": 1}{"id": 2}']
+_NO_OBJECTS = ["", "  ", "timed out", '{"id": 1', "[1]", "null", '{"id": 1} x', "{}{}"]
 PAYMENT_FILES = {
     "payments.json": [
         *(

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import local_session
+from tests.support import CLUSTER_PLANNING, local_session
 from tillroll import filesystem
 from tillroll.session import session_options
 
@@ -29,12 +29,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs as large ones would be: many partitions, and nothing broadcast by size."""
-    options = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_options(spark, options):
+    with session_options(spark, CLUSTER_PLANNING):
         yield
 
 

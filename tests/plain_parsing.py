@@ -1,4 +1,4 @@
-"""The file formats restated with Python's own ``csv`` and ``json``, to check the parsers against."""
+"""The file formats restated with Python's ``csv`` and ``json``, to check the parsers against."""
 
 from __future__ import annotations
 

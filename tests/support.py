@@ -27,6 +27,12 @@ _DUCKDB_TYPES = {
     "VARCHAR": "string",
 }
 
+# Plans small inputs as large ones would be: many partitions, and nothing broadcast by size.
+CLUSTER_PLANNING = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 ORDER_HEADER = "ID_PEDIDO;PRODUTO;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;UF;ID_CLIENTE"
 
 

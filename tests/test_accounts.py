@@ -99,7 +99,7 @@ def test_matches_recover_accounts_whose_keys_are_hidden(spark, data_root):
     holders = defaultdict(set)
     for account, key in shared_keys(shop):
         holders[key].add(account)
-    personal = [(account, key) for key, held in holders.items() if len(held) < 10 for account in held]
+    personal = [(who, key) for key, held in holders.items() if len(held) < 10 for who in held]
     linked = neighbours_of(personal)
 
     hidden = spark.read.parquet(f"{shop}/shop_customers.parquet").withColumns(

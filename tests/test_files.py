@@ -150,7 +150,7 @@ def test_nested_values_survive_an_export(spark):
     assert_rows(files.read_json(spark, path, CUSTOMERS, strict=True), accounts)
 
     checks = [None, (None, None), (True, 1e-7), (False, 0.1 + 0.2)]
-    attempts = [payment(n * "o", time="2025-03-09T02:30:00.000010", check=c) for n, c in enumerate(checks)]
+    attempts = [payment("", time="2025-03-09T02:30:00.000010", check=check) for check in checks]
     path = sinks.export_to_scratch(payment_table(spark, attempts), PAYMENTS)
     assert_rows(files.read_json(spark, path, PAYMENTS, strict=True), [row[:6] for row in attempts])
 

@@ -104,7 +104,8 @@ def test_a_strict_load_writes_nothing_of_a_refused_file(spark, tmp_path, caplog)
 
 
 @pytest.mark.parametrize(
-    "layout, delivered", [(ORDERS, awkward_shop.ORDER_FILES), (PAYMENTS, awkward_shop.PAYMENT_FILES)]
+    "layout, delivered",
+    [(ORDERS, awkward_shop.ORDER_FILES), (PAYMENTS, awkward_shop.PAYMENT_FILES)],
 )
 def test_every_record_is_accepted_or_quarantined_once(spark, tmp_path, layout, delivered):
     lines, paths = line_table(spark, delivered), (str(tmp_path / "good"), str(tmp_path / "bad"))

@@ -55,7 +55,8 @@ def test_fraud_risk_ranks_later_frauds_high(spark, large_shop):
 def test_fraud_risk_ignores_the_payments_of_scored_orders(spark, awkward_dir):
     scores = fraud_scores(spark, awkward_dir)
     earlier = tables.payments(spark, awkward_dir).where(~F.col("order_id").isin(list(scores)))
-    blind = fraud_risk.fraud_probabilities(tables.orders(spark, awkward_dir), earlier, TRAINING_CUTOFF)
+    orders = tables.orders(spark, awkward_dir)
+    blind = fraud_risk.fraud_probabilities(orders, earlier, TRAINING_CUTOFF)
     assert dict(blind.collect()) == pytest.approx(scores, abs=1e-6)
 
 
@@ -77,7 +78,7 @@ def repeat_scores(spark, shop) -> tuple[dict, dict]:
 def test_repeat_purchases_are_ranked_and_calibrated(spark, data_root, scale):
     scores, returned = repeat_scores(spark, f"{data_root}/{scale}")
     assert area_under_roc(scores, returned) >= 0.82
-    assert np.mean(list(scores.values())) == pytest.approx(np.mean(list(returned.values())), abs=0.05)
+    assert abs(sum(scores.values()) - sum(returned.values())) <= 0.05 * len(scores)
 
 
 def test_repeat_purchases_of_awkward_rows(spark, awkward_dir):
@@ -90,7 +91,8 @@ def segment_quality(spark, shop) -> tuple[int, float, float]:
     figures = """SELECT customer_id, max(max(created_at::DATE)) OVER () - max(created_at::DATE),
                         count(*), sum(unit_price * quantity)::DOUBLE
                  FROM shop_orders
-                 WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND unit_price * quantity > 0
+                 WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
+                   AND unit_price * quantity > 0
                  GROUP BY customer_id"""
     assert_rows([row[:4] for row in found], exactly(shop, figures))
     points = np.log([(row[1] + 1, row[2], row[3]) for row in found])
@@ -117,7 +119,7 @@ def recommendation_hits(spark, shop) -> tuple[int, int]:
     """Customers who later bought a recommended product, and a most popular one."""
     past, later = defaultdict(set), defaultdict(set)
     purchases = """SELECT customer_id, upper(product), created_at < '2026-01-01' FROM shop_orders
-                   WHERE customer_id IS NOT NULL AND product IS NOT NULL AND created_at IS NOT NULL"""
+                   WHERE COLUMNS('customer_id|product|created_at') IS NOT NULL"""
     for customer_id, product, is_past in exactly(shop, purchases):
         (past if is_past else later)[customer_id].add(product)
     buyers = Counter(product for products in past.values() for product in products)
@@ -154,9 +156,13 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root, scale):
               WHERE state IS NOT NULL AND created_at IS NOT NULL"""
     actual = Counter(exactly(shop, days))
     found = {tuple(row[:2]): row[2] for row in queries.forecast_daily_orders(spark, shop).collect()}
+
+    def day(offset: int):
+        return FORECAST_CUTOFF + timedelta(offset)
+
     last_week = {
-        (state, FORECAST_CUTOFF + timedelta(n)): actual[state, FORECAST_CUTOFF + timedelta(n % 7 - 7)]
-        for state in {state for state, day in actual if day < FORECAST_CUTOFF}
+        (state, day(n)): actual[state, day(n % 7 - 7)]
+        for state in {state for state, ordered_on in actual if ordered_on < FORECAST_CUTOFF}
         for n in range(31)
     }
     assert found.keys() == last_week.keys()
@@ -211,7 +217,9 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir, large_shop, awkward_di
 
 
 def test_planted_oddities_head_the_review_queue(spark):
-    habits = [order(f"usual{n}", f"P{n % 3}", customer=n % 5, state="AB"[n % 5 % 2]) for n in range(300)]
+    habits = [
+        order(f"usual{n}", f"P{n % 3}", customer=n % 5, state="AB"[n % 5 % 2]) for n in range(300)
+    ]
     planted = {
         "price": order("price", "P0", price=20, customer=0, state="A"),
         "state": order("state", "P0", customer=0, state="B"),

@@ -53,28 +53,35 @@ def test_running_totals_of_groups_that_span_slices(spark):
     assert "SinglePartition" not in final_plan(found)
 
 
+def nearest_rank(ascending: list[int], percent: int) -> int:
+    return ascending[math.ceil(percent * len(ascending) / 100) - 1]
+
+
 def test_exact_quantiles(spark):
     rows = skewed_groups()
     table = frame(spark, [*rows, ("nulls", 0, None)], "name string, serial int, value int")
-    groups = {name: [value for _, value in members] for name, members in values_by_group(rows).items()}
+    groups = {name: [v for _, v in members] for name, members in values_by_group(rows).items()}
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     assert_rows(
         quantiles.exact_percentiles(table, ["name"], "value", percents),
         [
-            (name, len(found), *(found[math.ceil(p * len(found) / 100) - 1] for p in percents.values()))
+            (name, len(found), *(nearest_rank(found, percent) for percent in percents.values()))
             for name, found in groups.items()
         ],
     )
     assert_rows(
         quantiles.exact_medians(table, ["name"], "value"),
-        [(name, len(found), sum(found), float(statistics.median(found))) for name, found in groups.items()],
+        [
+            (name, len(found), sum(found), float(statistics.median(found)))
+            for name, found in groups.items()
+        ],
     )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(60_000).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    rows = spark.range(60_000).select(key.alias("key"), F.xxhash64("id").alias("payload"))
     counts = rows.groupBy("key").count().where("key % 2 = 0")
     small_partitions = {
         "spark.sql.shuffle.partitions": "64",
@@ -129,7 +136,9 @@ def test_frequent_pairs(spark, min_baskets, tile_width):
     baskets = [set(rng.sample(catalogue, width)) for width in [60, 40, 40, *[1, 2, 3, 5] * 30]]
     baskets += baskets[5:9]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    together = Counter(pair for items in baskets for pair in itertools.combinations(sorted(items), 2))
+    together = Counter(
+        pair for items in baskets for pair in itertools.combinations(sorted(items), 2)
+    )
     alone = Counter(item for _, item in rows)
     assert_rows(
         frequent_pairs(frame(spark, rows * 2, "basket int, item string"), min_baskets, tile_width),
@@ -170,12 +179,18 @@ def test_connected_components(spark):
     assert_rows(found, expected.values())
 
 
-def test_nearest_sources(spark):
-    memberships = tangled_memberships(chain=14)
+@pytest.mark.parametrize(
+    "chain, options",
+    [(14, {}), (14, {"sweep_every": 3, "small_component": 6}), (3000, {"sweep_every": 2})],
+    ids=["step by step", "small components at once", "a long chain"],
+)
+def test_nearest_sources(spark, chain, options):
+    memberships = [(node + 2**60, key) for node, key in tangled_memberships(chain)]
     chain_end = next(node for node, key in memberships if key == "chain0")
     sources = [chain_end, 99_999, *random.Random(7).sample([node for node, _ in memberships], 12)]
     found = graphs.nearest_sources(
         frame(spark, memberships, "node long, key string"),
         frame(spark, [(node,) for node in sources], "node long"),
+        **options,
     )
     assert_rows(found, nearest_by_search(sources, neighbours_of(memberships)))

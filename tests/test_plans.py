@@ -65,7 +65,8 @@ def test_no_single_task_no_cross_join_and_no_python(plan_of, name):
 def test_parsers_stay_small_enough_for_the_jvm_to_compile(spark, data_dir, name):
     printed = io.StringIO()
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
-        parsed = records.parse_records(tables.read(spark, data_dir, name), tables.LINE_LAYOUTS[name])
+        lines = tables.read(spark, data_dir, name)
+        parsed = records.parse_records(lines, tables.LINE_LAYOUTS[name])
         with contextlib.redirect_stdout(printed):
             parsed.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import awkward_shop
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_PLANNING, assert_matches_sql
 from tillroll.plans.catalog import all_queries, equivalent_sql
+from tillroll.session import derived_session
 
 QUERIES = all_queries()
-STATED = [name for name, named in QUERIES.items() if equivalent_sql(named)]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward_shop.write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+CASES = [
+    (shop, name)
+    for name, named in QUERIES.items()
+    for shop in (["sample", "awkward", "empty"] if equivalent_sql(named) else ["empty"])
+]
+ROWS_OF_EMPTY_TABLES = {
+    "audit_inference_loss": 3,
+    "audit_key_integrity": 4,
+    "profile_tables": 23,
+    "row_count": 3,
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return awkward_shop.write_tables(tmp_path_factory.mktemp("empty"), seed=None)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
+def checks(request, spark, data_dir, tmp_path_factory):
+    """The selected cases, running several at a time because one small query leaves cores idle."""
+    awkward_dir = awkward_shop.write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+    shops = {
+        "sample": (spark, data_dir),
+        "awkward": (derived_session(spark, CLUSTER_PLANNING), awkward_dir),
+        "empty": (spark, awkward_shop.write_tables(tmp_path_factory.mktemp("empty"), seed=None)),
+    }
 
+    def check(shop: str, name: str) -> None:
+        session, folder = shops[shop]
+        result = QUERIES[name](session, folder)
+        if shop == "empty":
+            assert len(result.collect()) == ROWS_OF_EMPTY_TABLES.get(name, 0)
+        else:
+            assert_matches_sql(result, equivalent_sql(QUERIES[name]), folder)
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, equivalent_sql(QUERIES[name]), awkward_dir)
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["shop"], test.callspec.params["name"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {
-        "audit_inference_loss": 3,
-        "audit_key_integrity": 4,
-        "profile_tables": 23,
-        "row_count": 3,
-    }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("shop, name", CASES)
+def test_query(checks, shop, name):
+    checks[shop, name].result()

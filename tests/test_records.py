@@ -22,7 +22,8 @@ CSV_FIELDS = [
 ]
 JSON_VALUES = [
     *["null", "true", "false", '""', '"x"', '"null"', '"true"', '"12"', r'"\u00e9\ud835\udc9c\n"'],
-    *["0", "12", "-7", "12.0", "1.5", "1.50", "-0.05", str(2**63 - 1), str(2**63), "9" * 16 + ".99"],
+    *["0", "12", "-7", "12.0", "1.5", "1.50", "-0.05"],
+    *[str(2**63 - 1), str(2**63), "9" * 16 + ".99"],
     *["1" + "0" * 45, '"1990-02-28"', '"1990-02-30"', '"2025-03-09T02:30:00.5"', "19900228"],
     *["[]", '["a", null, 5]', '["a", false]', "[[]]", "{}", '{"a": 1.25, "A": null}', '{"a": "1"}'],
     *['{"fraude": true, "score": 1}', '{"fraude": 1, "score": 0.25}', '{"score": {"id": 3}}'],
@@ -43,7 +44,7 @@ def test_csv_lines_agree_with_a_plain_parser(spark, layout):
         for text in CSV_FIELDS
         for chosen in range(width)
     ]
-    mixed = [rng.choices(CSV_FIELDS, k=rng.choice([2, width, width, width + 1])) for _ in range(500)]
+    mixed = [rng.choices(CSV_FIELDS, k=count) for count in [2, width, width, width + 1] * 125]
     lines = [layout.separator.join(fields) for fields in one_value + mixed]
     assert parsed(spark, lines, layout) == [plain_parsing.csv_record(x, layout) for x in lines]
 
@@ -55,7 +56,8 @@ def test_json_lines_agree_with_a_plain_parser(spark, layout):
     for _ in range(300):
         members = (f'"{key}": {rng.choice(JSON_VALUES)}' for key in rng.sample(keys, 4))
         line = f"{{{', '.join(members)}}}"
-        lines += [line, line[: rng.randrange(1, len(line))], line + rng.choice(["x", "]", ",1", " "])]
+        cut, extended = line[: rng.randrange(1, len(line))], line + rng.choice([*"x] ", ",1"])
+        lines += [line, cut, extended]
     assert parsed(spark, lines, layout) == [plain_parsing.json_record(x, layout) for x in lines]
 
 
@@ -81,7 +83,7 @@ def test_only_line_one_of_a_csv_file_is_a_header(spark):
 
 
 def test_email_rule(spark):
-    valid = ["a@b.c", "É@b.c", "a@...", "a@.b.c", "a@b.c.", "a\u00a0b@c.d", "a@" + "b." * 50_000 + "c"]
+    valid = ["a@b.c", "É@b.c", "a@...", "a@.b.c", "a@b.c.", "a\u00a0b@c.d", "a@" + "b.c" * 50_000]
     invalid = [None, "", "a.b", "@b.c", "a@b", "a@.b", "a@b.", "a@..", "a@b@c.d", "a@b.c@"]
     invalid += [f"a@b.c{space}" for space in " \t\n\v\f\r"] + [" a@b.c", "a@" + "." * 50_000 + " "]
     addresses = frame(spark, [(text,) for text in valid + invalid], "email string")

@@ -61,7 +61,8 @@ def test_null_and_unknown_customers_use_up_their_places(spark):
 def test_only_declined_and_cleared_payments_qualify(spark):
     flags = itertools.product([True, False, None], repeat=2)
     rows = [payment(f"{a}/{f}", approved=a, check=(f, 0.83)) for a, f in flags]
-    found = attempts.declined_legitimate(payment_table(spark, [*rows, payment(approved=False, check=None)]))
+    unchecked = payment(approved=False, check=None)
+    found = attempts.declined_legitimate(payment_table(spark, [*rows, unchecked]))
     assert [row.order_id for row in found.collect()] == ["False/False"]
 
 
@@ -97,7 +98,7 @@ def settings(tmp_path) -> Settings:
     )
 
 
-def test_a_malformed_order_fails_the_job_and_keeps_the_last_report(spark, settings, tmp_path, caplog):
+def test_a_malformed_order_fails_and_keeps_the_last_report(spark, settings, tmp_path, caplog):
     assert_rows(jobs.run_top_customers(spark, settings), [(1, "Ana", None, 5)])
     (tmp_path / "orders/b.csv").write_text(f"{ORDER_HEADER}\n;;;;;;\no2;A;1;1;soon;AA;1\n")
     with pytest.raises(Exception, match="malformed record in b.csv: created_at"):

@@ -47,7 +47,8 @@ def test_a_finished_version_is_never_written_again(spark, tmp_path):
     table.commit(spark.range(2), 0)
     table.commit(spark.range(5), 0)
     table.commit(spark.range(1), 1)
-    assert (table.read().count(), table.latest().count(), table.latest(before=1).count()) == (3, 1, 2)
+    assert table.read().count() == 3
+    assert (table.latest().count(), table.latest(before=1).count()) == (1, 2)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
@@ -59,7 +60,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         if version:
             assert_rows(table.read(before=version), expected.items())
         expected |= {key: value for key, value, _ in changes}
-        expected = {key: value for key, value in expected.items() if (key, value, True) not in changes}
+        expected = dict(item for item in expected.items() if (*item, True) not in changes)
         assert_rows(table.read(), expected.items())
     merged = {Path(file).parent for file in table.read().inputFiles()}
     assert len(merged) == 3
@@ -80,7 +81,9 @@ def deliveries(spark, indexes):
     )
 
 
-@pytest.mark.parametrize("runs", [[[0, 1, 2, 3]], [[0], [1], [2], [3]], [[0, 1], [0, 1], [1, 2, 3]]])
+@pytest.mark.parametrize(
+    "runs", [[[0, 1, 2, 3]], [[0], [1], [2], [3]], [[0, 1], [0, 1], [1, 2, 3]]]
+)
 def test_totals_are_the_same_however_months_are_split(spark, tmp_path, runs):
     for indexes in runs:
         totals = RunningTotals(spark, str(tmp_path), count=2)

@@ -93,7 +93,7 @@ def month_by_month(job, *delivered) -> list[list]:
 
 
 def test_a_late_order_bridges_two_sessions(spark, tmp_path):
-    arrivals = [("10:00", "2025-03"), ("11:00", "2025-03"), ("10:30", "2025-04"), ("09:45", "2025-05")]
+    arrivals = zip(["10:00", "11:00", "10:30", "09:45"], ["2025-03"] * 2 + ["2025-04", "2025-05"])
     rows = [order(time=f"2025-03-10T{time}", arrived=arrived) for time, arrived in arrivals]
     results = month_by_month(OrderSessions(spark, str(tmp_path)), order_table(spark, rows))
 
@@ -111,7 +111,8 @@ def test_orders_enter_and_leave_the_overdue_list(spark, tmp_path):
         payment(None, time="2025-03-13T12:00:00.000001", arrived="2025-04"),
         payment(time="2025-03-13T12:00", arrived="2025-05"),
     ]
-    results = month_by_month(UnpaidOrders(spark, str(tmp_path)), orders, payment_table(spark, payments))
+    job = UnpaidOrders(spark, str(tmp_path))
+    results = month_by_month(job, orders, payment_table(spark, payments))
     assert [len(result) for result in results] == [0, 0, 1, 0]
 
 
@@ -120,7 +121,8 @@ def test_a_customer_leaves_the_top_and_returns(spark, tmp_path):
     rows = [order(customer=who, price=price, arrived=arrived) for who, price, arrived in spent]
     job = TopCustomers(spark, str(tmp_path), customer_table(spark, [customer(1), customer(2)]), 1)
     results = month_by_month(job, order_table(spark, rows))
-    assert [(row.customer_id, row.total_amount) for (row,) in results] == [(1, 50), (2, 40), (1, 45)]
+    leaders = [(row.customer_id, row.total_amount) for (row,) in results]
+    assert leaders == [(1, 50), (2, 40), (1, 45)]
 
 
 def test_orders_that_are_too_late_are_set_aside(spark, tmp_path):

@@ -17,7 +17,7 @@ from tillroll.plans.quality import audits
 from tillroll.plans.reports import jobs
 from tillroll.plans.sales.refresh import RunningTotals
 from tillroll.session import open_session
-from tillroll.settings import Paths, Settings, load_settings
+from tillroll.settings import Settings, load_settings
 from tillroll.sources import archives, files, layouts, tables
 from tillroll.sources.sinks import publish_report, replace_parquet
 from tillroll.streaming import matching, orders, payments
@@ -194,7 +194,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     borrowed, spark = SparkSession.getActiveSession(), None
     try:
-        args.settings = load_settings(args.settings_file) if args.settings_file else Settings(Paths())
+        args.settings = load_settings(args.settings_file) if args.settings_file else Settings()
         spark = borrowed or open_session(args.settings.app_name, args.settings.spark)
         with scratch_scope(spark):
             args.run(spark, args)

@@ -20,9 +20,6 @@ def split_fields(line: Column, separator: str) -> Column:
 
 def field_text(field: Column) -> Column:
     """A field with its quotes undone; null if that leaves nothing."""
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    quoted = field.startswith('"') & field.endswith('"')
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)

@@ -82,16 +82,18 @@ def is_unfit(shape: Column, converted: Column) -> Column:
     return converted.isNull() & (shape != "VOID").eqNullSafe(True)
 
 
-def may_lose_digits(shape: Column, dtype: T.DataType) -> Column | None:
+def may_lose_digits(shape: Column, dtype: T.DataType) -> Column:
     """Whether a text or list of texts may hold a number like 1.50, which a variant keeps as 1.5."""
     if dtype == T.StringType():
         return is_kind(shape, "double")
     if dtype == T.ArrayType(T.StringType()):
         return is_kind(shape, "array") & ~shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return None
+    return F.lit(False)
 
 
-def convert(document: Column, path: str, shape: Column, dtype: T.DataType, source: Column) -> Column:
+def convert(
+    document: Column, path: str, shape: Column, dtype: T.DataType, source: Column
+) -> Column:
     """The value at a path in the declared type; null if it or any of its members doesn't fit.
 
     It is judged in ``document`` and taken from ``source``, which may hold numbers as text.

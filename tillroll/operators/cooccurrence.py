@@ -78,7 +78,8 @@ def _count_in_tiles(members: DataFrame, tile_width: int) -> DataFrame:
         cells.withColumn("one", F.explode("lows"))
         .withColumn("other", F.explode("highs"))
         .where((low < high) | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("a_code"), F.greatest("one", "other").alias("b_code"))
+        .withColumns({"a_code": F.least("one", "other"), "b_code": F.greatest("one", "other")})
+        .groupBy("a_code", "b_code")
         .agg(F.count("*").alias("pair_baskets"))
     )
 

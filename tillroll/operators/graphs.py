@@ -6,7 +6,10 @@ never paired with each other, so a key held by a third of all nodes costs one ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
@@ -59,7 +62,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's label: the one with the lowest hash among itself and its neighbours."""
 
-    def priority(column: str):
+    def priority(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     first = F.when(priority("node") < priority("neighbour"), F.col("node"))
@@ -80,25 +83,80 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return _simple_edges(both)
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame,
+    sources: DataFrame,
+    sweep_every: int = 32,
+    small_component: int = 100_000,
+) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every node connected to one of the ``sources`` nodes.
 
     ``hops`` is the fewest links to any source, and ``source`` the lowest one at that distance. The
-    search spreads from all sources at once, one link per step, until nothing new is reached. Links
-    go both ways, so only the last two layers are needed to tell which nodes are new.
+    search spreads from all sources at once, one link per step, until nothing new is reached.
+
+    A step is a Spark job, which is too slow for a chain of thousands. So every ``sweep_every``
+    steps, what is left of the graph is split into components, and those of at most
+    ``small_component`` nodes are each finished in one go. Larger ones carry on step by step.
     """
     links = materialize(shared_memberships(memberships).select("node", "key"), "links")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    layers = [materialize(start.distinct(), "layer")]
+    layers, finished = [materialize(start.distinct(), "layer")], []
     while not layers[-1].isEmpty():
         hops = len(layers)
-        keys = skew_join(links, layers[-1], ["node"]).groupBy("key").agg(F.min("source").alias("source"))
-        reached = skew_join(links, keys, ["key"]).select("node", F.lit(hops).alias("hops"), "source")
-        new = (
-            union_all([reached, *layers[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == hops)
-        )
-        layers.append(materialize(new, "layer"))
-    return union_all(layers)
+        if hops % sweep_every == 0:
+            passed = union_all(layers[-sweep_every - 1 :]).where(F.col("hops") < hops - 1)
+            ahead = skew_join(links, passed, ["node"], "left_anti")
+            small, links = _split_by_size(materialize(ahead, "links"), small_component)
+            finished.append(_search_each_component(small, layers[-1], hops))
+        layers.append(materialize(_next_layer(links, layers[-2:], hops), "layer"))
+    return union_all(layers + finished)
+
+
+def _next_layer(links: DataFrame, recent: list[DataFrame], hops: int) -> DataFrame:
+    """Links go both ways, so a neighbour that isn't in the last two layers is new."""
+    lowest_source = F.min("source").alias("source")
+    keys = skew_join(links, recent[-1], ["node"]).groupBy("key").agg(lowest_source)
+    reached = skew_join(links, keys, ["key"]).select("node", F.lit(hops).alias("hops"), "source")
+    return (
+        union_all([reached, *recent])
+        .groupBy("node")
+        .agg(F.min("hops").alias("hops"), lowest_source)
+        .where(F.col("hops") == hops)
+    )
+
+
+def _split_by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The links of components up to ``limit`` nodes, with their ``component``, and the others."""
+    sized = materialize(skew_join(links, connected_components(links), ["node"]), "links")
+    small = F.col("component_size") <= limit
+    return sized.where(small), sized.where(~small).select("node", "key")
+
+
+def _search_each_component(links: DataFrame, frontier: DataFrame, first_hops: int) -> DataFrame:
+    """All layers beyond the frontier, for components that are known to fit in a task."""
+
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        keys_of, holders_of = defaultdict(list), defaultdict(list)
+        for node, key in zip(component["node"], component["key"]):
+            keys_of[node].append(key)
+            holders_of[key].append(node)
+        # With the queue starting in order of source, a node is first reached from its lowest one.
+        starts = component[component["is_start"]].sort_values("source")
+        found = {node: (first_hops - 1, src) for node, src in zip(starts["node"], starts["source"])}
+        queue, known = list(found), len(found)
+        for node in queue:
+            hops, source = found[node]
+            for key in keys_of[node]:
+                new = [other for other in holders_of.pop(key, ()) if other not in found]
+                found |= dict.fromkeys(new, (hops + 1, source))
+                queue += new
+        rows = [(node, *found[node]) for node in queue[known:]]
+        return pd.DataFrame(rows, columns=["node", "hops", "source"])
+
+    # Pandas would turn a bigint column with nulls into floats, hence the flag.
+    return (
+        skew_join(links, frontier, ["node"], "left")
+        .withColumns({"is_start": F.isnotnull("source"), "source": F.zeroifnull("source")})
+        .groupBy("component")
+        .applyInPandas(search, "node bigint, hops int, source bigint")
+    )

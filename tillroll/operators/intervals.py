@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import duration
 
 
-def with_run_start(intervals: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+def with_run_start(
+    intervals: DataFrame, key: str, start: str, end: str, gap: timedelta
+) -> DataFrame:
     """Add ``run_start``: where the chain of intervals begins that this one belongs to.
 
     An interval continues a chain if it starts at most ``gap`` after the end of any earlier one.

@@ -42,17 +42,19 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
     left out. ``name_distance`` is the edit distance of the two bare names.
     """
     traits = materialize(_traits(customers), "traits")
-    clues = _without_placeholder_dates(traits).unpivot(
-        ["node", "name", "bare_name"], ["birth_date", "mailbox"], "evidence", "clue"
+    clues = (
+        _without_placeholder_dates(traits)
+        .unpivot(["node", "bare_name"], ["birth_date", "mailbox"], "evidence", "clue")
+        .where(present("clue"))
+        .withColumn("key", F.concat_ws(" ", "evidence", "clue"))
     )
-    # A 128-bit digest keeps the many keys short without making chance matches likely.
-    spelled = F.concat_ws("\n", "evidence", "clue", "spelling")
+    # Names are spelled out only for clues that several accounts have. A 128-bit digest keeps the
+    # many keys short without making chance matches likely.
+    spelling = _without_letter(F.col("bare_name"), F.col("dropped"))
     memberships = (
-        clues.where(present("clue"))
+        shared_memberships(clues)
         .withColumn("dropped", F.explode(_droppable_positions(F.col("bare_name"))))
-        .withColumn("spelling", _without_letter(F.col("bare_name"), F.col("dropped")))
-        .select("node", "evidence", F.unhex(F.md5(spelled)).alias("key"))
-        .distinct()
+        .select("node", "evidence", F.unhex(F.md5(F.concat_ws(" ", "key", spelling))).alias("key"))
     )
     pairs = materialize(
         shared_memberships(memberships)

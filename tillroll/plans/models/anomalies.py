@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.conditions import present
+from tillroll.functions.conditions import first_label, present
 from tillroll.functions.money import order_total
 from tillroll.functions.text import tidy_code
 from tillroll.operators.joins import skew_join
 from tillroll.operators.ranking import with_place
-from tillroll.plans.sales.orders import current_orders
+from tillroll.plans.sales.orders import current_orders, with_order_total
 from tillroll.workspace import materialize
 
 # A customer or product with few orders is judged as if it had this many more, typical of the shop.
 _PRIOR_ORDERS = 3
+# Free text is hashed into this many bands, which bounds the size of a profile.
+_TEXT_BANDS = 4096
 
 
 def _size_band(amount: Column, step: float) -> Column:
     """Amounts within a factor of ``step`` share a band; zero and negative ones have their own."""
-    return F.when(amount <= 0, "none").otherwise(F.floor(F.log(step, amount)).cast("string"))
+    return F.when(amount <= 0, -1000).otherwise(F.floor(F.log(step, amount)))
 
 
-def _habits() -> dict[str, tuple[Column, Column]]:
-    """Each aspect of an order: whose habit it is held against, and the band it falls in."""
-    customer, product = F.col("customer_id"), F.upper("product")
+def _text_band(column: str) -> Column:
+    return F.when(present(column), F.pmod(F.hash(tidy_code(column)), F.lit(_TEXT_BANDS)))
+
+
+def _habits() -> dict[str, dict[str, Column]]:
+    """The aspects in which products and customers have habits, and an order's band in each."""
     return {
-        "price": (product, _size_band(F.col("unit_price"), 2.0)),
-        "quantity": (product, _size_band(F.col("quantity"), 3.0)),
-        "amount": (customer, _size_band(order_total(), 3.0)),
-        "state": (customer, tidy_code("state")),
-        "time_of_day": (customer, F.floor(F.hour("created_at") / 6)),
-        "payment_method": (customer, tidy_code("payment_method")),
+        "product_key": {
+            "price": _size_band(F.col("unit_price"), 2.0),
+            "quantity": _size_band(F.col("quantity"), 3.0),
+        },
+        "customer_key": {
+            "amount": _size_band(order_total(), 3.0),
+            "state": _text_band("state"),
+            "time_of_day": F.floor(F.hour("created_at") / 6),
+            "payment_method": _text_band("payment_method"),
+        },
     }
 
 
@@ -43,67 +52,75 @@ def unusual_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     up, so 0 is an entirely ordinary order. Of the payments only the first method is used, and
     never a fraud verdict.
     """
-    first_attempt = F.min(F.struct("processed_at", "payment_method"))
-    methods = (
-        payments.where(present("processed_at", "payment_method"))
-        .groupBy("order_id")
-        .agg(first_attempt["payment_method"].alias("payment_method"))
+    habits = _habits()
+    bands = {aspect: band for aspects in habits.values() for aspect, band in aspects.items()}
+    shown = ["order_id", "customer_id", "product", "created_at", "total_amount"]
+    banded = materialize(
+        with_order_total(current_orders(orders))
+        .join(_first_methods(payments), "order_id", "left")
+        .select(
+            *shown,
+            F.xxhash64(F.upper("product")).alias("product_key"),
+            F.xxhash64("customer_id").alias("customer_key"),
+            *(band.cast("int").alias(aspect) for aspect, band in bands.items()),
+        ),
+        "banded-orders",
     )
-    current = materialize(current_orders(orders).join(methods, "order_id", "left"), "orders")
-    aspects = (
-        F.struct(
-            F.lit(aspect).alias("aspect"),
-            F.xxhash64(owner).alias("owner"),
-            band.cast("string").alias("band"),
-        )
-        for aspect, (owner, band) in _habits().items()
-    )
-    observations = current.select("order_id", F.inline(F.array(*aspects))).where(present("band"))
-    scores = (
-        skew_join(observations, _surprises(observations), ["aspect", "owner", "band"])
-        .groupBy("order_id")
-        .agg(
-            F.sum("surprise").alias("anomaly_score"),
-            F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "aspect")))["aspect"].alias(
-                "main_reason"
-            ),
-        )
-    )
-    scored = current.join(scores, "order_id", "left").select(
-        "order_id",
-        "customer_id",
-        "product",
-        "created_at",
-        order_total().alias("total_amount"),
-        F.zeroifnull("anomaly_score").alias("anomaly_score"),
-        "main_reason",
+
+    judged = banded
+    for owner, aspects in habits.items():
+        surprises = {name: F.try_element_at(F.col(f"profile.{name}"), name) for name in aspects}
+        profiles = materialize(_profiles(banded, owner, list(aspects)), "profiles")
+        judged = skew_join(judged, profiles, [owner], "left").withColumns(surprises).drop("profile")
+
+    largest = F.greatest(*bands)
+    reason = F.when(largest > 0, first_label((name, F.col(name) == largest) for name in bands))
+    scored = judged.select(
+        *shown, sum(map(F.zeroifnull, bands)).alias("anomaly_score"), reason.alias("main_reason")
     )
     queue = with_place(scored, [F.desc("anomaly_score"), F.asc("order_id")])
     return queue.select("place", *scored.columns)
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
-    """The ``surprise`` of each band for each owner, as a decimal so that sums are repeatable."""
-    counts = materialize(observations.groupBy("aspect", "owner", "band").count(), "habits")
-    bands = counts.groupBy("aspect", "band").agg(F.sum("count").alias("band_orders"))
-    aspects = bands.groupBy("aspect").agg(
-        F.sum("band_orders").alias("all_orders"), F.max("band_orders").alias("usual_orders")
+def _first_methods(payments: DataFrame) -> DataFrame:
+    first_attempt = F.min(F.struct("processed_at", "payment_method"))
+    return (
+        payments.where(present("order_id", "processed_at", "payment_method"))
+        .groupBy("order_id")
+        .agg(first_attempt["payment_method"].alias("payment_method"))
     )
-    prior = _PRIOR_ORDERS / F.col("all_orders")
-    shop = skew_join(bands, aspects, ["aspect"]).select(
-        "aspect",
-        "band",
-        (prior * F.col("band_orders")).alias("prior"),
-        (prior * F.col("usual_orders")).alias("usual_prior"),
+
+
+def _profiles(banded: DataFrame, owner: str, aspects: list[str]) -> DataFrame:
+    """Each owner's ``profile``: per aspect, a map from band to surprise.
+
+    Surprises are decimals, so that their sums are repeatable.
+    """
+    observations = banded.unpivot(owner, aspects, "aspect", "band").where(present("band"))
+    counts = materialize(observations.groupBy(owner, "aspect", "band").count(), "habits")
+
+    aspect = Window.partitionBy("aspect")
+    prior = _PRIOR_ORDERS / F.sum("orders").over(aspect)
+    shop = (
+        counts.groupBy("aspect", "band")
+        .agg(F.sum("count").alias("orders"))
+        .withColumn("prior", prior * F.col("orders"))
+        .withColumn("usual_prior", F.max("prior").over(aspect))
     )
+
     # An order is judged by its owner's other orders, so it is taken out of its own band.
-    weights = skew_join(counts, materialize(shop, "shop-habits"), ["aspect", "band"]).withColumn(
-        "weight", F.col("count") - 1 + F.col("prior")
-    )
-    owners = weights.groupBy("aspect", "owner").agg(
-        F.max(F.greatest("weight", "usual_prior")).alias("usual_weight")
+    weight = F.col("count") - 1 + F.col("prior")
+    usual = F.max(F.greatest(weight, "usual_prior")).over(Window.partitionBy(owner, "aspect"))
+    entry = F.struct("band", "surprise")
+    maps = (
+        F.map_from_entries(F.collect_list(F.when(F.col("aspect") == name, entry))).alias(name)
+        for name in aspects
     )
-    surprise = F.log(F.col("usual_weight") / F.col("weight")).cast("decimal(8,4)")
-    return skew_join(weights, owners, ["aspect", "owner"]).select(
-        "aspect", "owner", "band", surprise.alias("surprise")
+    # The number of bands bounds both the broadcast and an owner's rows.
+    return (
+        counts.join(F.broadcast(shop), ["aspect", "band"])
+        .repartition(owner)
+        .withColumn("surprise", F.log(usual / weight).cast("decimal(8,4)"))
+        .groupBy(owner)
+        .agg(F.struct(*maps).alias("profile"))
     )

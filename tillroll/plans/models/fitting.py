@@ -12,14 +12,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED = 7
-_ROWS_PER_BLOCK = 500_000
-_MIN_BLOCKS = 4
-
-
-def block_count(rows: int) -> int:
-    """How many partitions to train on. It follows the data alone, so that results do too."""
-    return max(_MIN_BLOCKS, math.ceil(rows / _ROWS_PER_BLOCK))
+_SEED = 7
+# K-means trains on partitions that follow the data alone, so that its result does too.
+_ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 4
 
 
 def _vector(features: Sequence[Column]) -> Column:
@@ -27,7 +23,8 @@ def _vector(features: Sequence[Column]) -> Column:
 
 
 def _linear_term(model, features: Sequence[Column]) -> Column:
-    weighted = (float(w) * feature.cast("double") for w, feature in zip(model.coefficients, features))
+    weights = map(float, model.coefficients)
+    weighted = (weight * feature.cast("double") for weight, feature in zip(weights, features))
     return sum(weighted, F.lit(model.intercept))
 
 
@@ -63,6 +60,7 @@ def with_clusters(frame: DataFrame, key: str, point: Column, clusters: int, name
     if rows == 0:
         return frame.withColumn(name, F.lit(0))
     points = frame.withColumn("features", array_to_vector(point))
-    ordered = points.repartition(block_count(rows), key).sortWithinPartitions(key)
-    model = KMeans(k=clusters, seed=SEED, maxIter=40, tol=5e-3, predictionCol=name).fit(ordered)
+    partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
+    ordered = points.repartition(partitions, key).sortWithinPartitions(key)
+    model = KMeans(k=clusters, seed=_SEED, maxIter=40, tol=5e-3, predictionCol=name).fit(ordered)
     return model.transform(points).drop("features")

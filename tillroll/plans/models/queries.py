@@ -49,4 +49,5 @@ def forecast_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def detect_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders ranked by how far they depart from their customer's and product's habits."""
-    return anomalies.unusual_orders(tables.orders(spark, data_dir), tables.payments(spark, data_dir))
+    orders, payments = tables.orders(spark, data_dir), tables.payments(spark, data_dir)
+    return anomalies.unusual_orders(orders, payments)

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
 from tillroll.functions.times import start_of
-from tillroll.operators.frames import union_all
+from tillroll.operators.embedding import embed_rows
 from tillroll.operators.joins import skew_join
 from tillroll.operators.ranking import top_rows_per_group, with_place
-from tillroll.plans.models.fitting import SEED, block_count, with_clusters
+from tillroll.plans.models.fitting import with_clusters
 from tillroll.workspace import materialize
 
 # A buyer of the same taste counts this many times as much as any buyer in the shop.
@@ -23,7 +22,7 @@ _TASTE_WEIGHT = 20
 def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 12) -> DataFrame:
     """For each customer, ``count`` products they hadn't bought before the cut-off, best first.
 
-    Customers are sorted into tastes by clustering a factorisation of their purchases, and each
+    Customers are sorted into tastes by clustering an embedding of their purchases, and each
     taste ranks the whole catalogue. No customer is scored against every product: someone who has
     bought n products finds their best new ones among the first n + ``count`` of their taste's list.
     """
@@ -34,8 +33,10 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 12
         .distinct(),
         "purchases",
     )
-    buyers = materialize(_buyers_with_taste(bought, tastes), "tastes")
-    lists = materialize(_ranked_catalogues(bought, buyers, tastes), "catalogues")
+    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("products"))
+    catalogue = materialize(bought.groupBy("product").agg(F.count("*").alias("buyers")), "products")
+    buyers = materialize(_with_taste(buyers, bought, catalogue, tastes), "tastes")
+    lists = materialize(_ranked_catalogues(buyers, bought, catalogue, tastes), "catalogues")
 
     wanted = buyers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
     offers = skew_join(wanted, lists, ["taste", "rank"])
@@ -44,52 +45,33 @@ def recommend(orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 12
     return best.select("customer_id", "place", "product")
 
 
-def _buyers_with_taste(bought: DataFrame, tastes: int) -> DataFrame:
-    """Each customer with their number of ``products`` and their ``taste``."""
-    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("products"))
-    purchases = bought.count()
-    if purchases == 0:
-        return buyers.withColumn("taste", F.lit(0))
-
-    # ALS takes 32-bit ids. Two customers with one hash share a taste, but not their purchases.
-    blocks = block_count(purchases)
-    ratings = (
-        bought.select(F.hash("customer_id").alias("user"), F.hash("product").alias("item"))
-        .withColumn("rating", F.lit(1.0))
-        .repartition(blocks, "user", "item")
-        .sortWithinPartitions("user", "item")
-    )
-    factorisation = ALS(
-        implicitPrefs=True,
-        rank=10,
-        regParam=1.0,
-        alpha=10.0,
-        maxIter=5,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=SEED,
+def _with_taste(
+    buyers: DataFrame, bought: DataFrame, catalogue: DataFrame, tastes: int
+) -> DataFrame:
+    """Add each customer's ``taste``. Heavy buyers and best sellers tell less, and weigh less."""
+    cells = skew_join(skew_join(bought, buyers, ["customer_id"]), catalogue, ["product"]).select(
+        F.col("customer_id").alias("row"),
+        F.xxhash64("product").alias("column"),
+        (F.pow("products", -0.25) * F.pow("buyers", -0.25)).alias("weight"),
     )
-    factors = materialize(factorisation.fit(ratings).userFactors.toDF("user", "factors"), "factors")
-    length = F.sqrt(F.aggregate("factors", F.lit(1e-30), lambda total, x: total + x * x))
-    direction = F.transform("factors", lambda x: x / length)
-    clustered = with_clusters(factors, "user", direction, tastes, "taste").drop("factors")
-    return buyers.withColumn("user", F.hash("customer_id")).join(clustered, "user").drop("user")
+    directions = materialize(embed_rows(materialize(cells, "cells")), "directions")
+    clustered = with_clusters(directions, "row", F.col("direction"), tastes, "taste")
+    return buyers.join(clustered.select(F.col("row").alias("customer_id"), "taste"), "customer_id")
 
 
-def _ranked_catalogues(bought: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
+def _ranked_catalogues(
+    buyers: DataFrame, bought: DataFrame, catalogue: DataFrame, tastes: int
+) -> DataFrame:
     """Every product's ``rank`` in every taste."""
-    within_taste = (
-        skew_join(bought, buyers, ["customer_id"])
-        .groupBy("taste", "product")
-        .agg((F.count("*") * _TASTE_WEIGHT).alias("votes"))
-    )
-    shop_wide = (
-        bought.groupBy("product")
-        .agg(F.count("*").alias("votes"))
-        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+    within_taste = skew_join(bought, buyers, ["customer_id"]).select(
+        "taste", "product", F.lit(_TASTE_WEIGHT).alias("votes")
     )
-    votes = union_all([within_taste, shop_wide]).groupBy("taste", "product").agg(
-        F.sum("votes").alias("votes")
+    every_taste = F.explode(F.sequence(F.lit(0), F.lit(tastes - 1)))
+    shop_wide = catalogue.withColumnRenamed("buyers", "votes").withColumn("taste", every_taste)
+    votes = (
+        within_taste.unionByName(shop_wide)
+        .groupBy("taste", "product")
+        .agg(F.sum("votes").alias("votes"))
     )
     ranked = with_place(votes, [F.desc("votes"), F.asc("product")], ["taste"])
     return ranked.select("taste", F.col("place").alias("rank"), "product")

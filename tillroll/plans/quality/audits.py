@@ -63,7 +63,7 @@ def key_integrity(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
     The two key columns are counted together, which takes one shuffle and no join.
     """
     left, right = sides
-    tagged = union_all(table.select(key, F.lit(name).alias("side")) for name, table in sides.items())
+    tagged = union_all(sides[name].select(key, F.lit(name).alias("side")) for name in sides)
     counts = tagged.groupBy(key).agg(
         F.count_if(F.col("side") == left).alias("left_rows"),
         F.count_if(F.col("side") == right).alias("right_rows"),
@@ -89,7 +89,7 @@ def key_integrity(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def late_arrivals(orders: DataFrame) -> DataFrame:
-    """How much of each month's sales each delivery brought, and the share that had arrived by it."""
+    """How much of each month's sales each delivery brought, and the share in by then."""
     month = Window.partitionBy("order_month")
     arrived = F.sum("order_rows").over(month.orderBy("file_month"))
     return (

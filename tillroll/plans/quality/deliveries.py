@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions import json_values
+from tillroll.functions.conditions import present
 from tillroll.functions.csv_fields import field_text, split_fields
 from tillroll.functions.literals import fits
 from tillroll.operators.joins import skew_join
@@ -73,28 +74,31 @@ def header_verdicts(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def csv_drift(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per CSV file and column that isn't text, the values that don't fit, and the first of them."""
-    cells = []
-    for index, field in enumerate(layout.fields):
-        if field.dtype != StringType():
-            text = F.when(records.is_record(layout), field_text(F.get("fields", index)))
-            cells.append(
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    text.alias("text"),
-                    (~fits(text, field.dtype)).alias("unfit"),
-                )
-            )
-    unfit_line = F.when(F.col("unfit"), F.col("line_no"))
-    return (
-        records.with_csv_fields(lines, layout)
-        .select("file_name", "line_no", F.inline(F.array(*cells)))
-        .groupBy("file_name", "column_name")
-        .agg(
-            F.count("text").alias("value_count"),
+    typed = [field for field in layout.fields if field.dtype != StringType()]
+
+    def figures(name: str) -> Column:
+        unfit_line = F.col(f"{name}_unfit_line")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.col("is_record") & present(name)).alias("value_count"),
             F.count(unfit_line).alias("unfit_count"),
             F.min(unfit_line).alias("first_unfit_line"),
-            F.min_by("text", unfit_line).alias("first_unfit_value"),
+            F.min_by(name, unfit_line).alias("first_unfit_value"),
         )
+
+    unfit_lines = {
+        f"{field.name}_unfit_line": F.when(
+            F.col("is_record") & ~fits(F.col(field.name), field.dtype), F.col("line_no")
+        )
+        for field in typed
+    }
+    return (
+        records.parse_lines(lines, layout.as_text())
+        .withColumn("is_record", records.is_record(layout))
+        .withColumns(unfit_lines)
+        .groupBy("file_name")
+        .agg(F.array(*(figures(field.name) for field in typed)).alias("columns"))
+        .select("file_name", F.inline("columns"))
     )
 
 

@@ -69,7 +69,7 @@ def order_total_quantiles(
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("total", fractions, math.ceil(1 / rank_error))
     return (
-        orders.select(tidy_code("state").alias("state"), order_total().cast("double").alias("total"))
+        orders.withColumns({"state": tidy_code("state"), "total": order_total().cast("double")})
         .where(present("total"))
         .groupBy("state")
         .agg(F.count("*").alias("order_rows"), estimates.alias("estimates"))
@@ -86,9 +86,10 @@ def frequent_keys(orders: DataFrame, share: float = 0.005, error: float = 0.0005
     """
     if not 0 < 2 * error < share:
         raise ValueError("error must be positive and less than half of share")
+    most = math.ceil(1 / (share - 2 * error))
     # The sketch errs by at most 3.5 / capacity of the rows.
-    capacity, most = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
-    leaders = F.call_function("approx_top_k", F.col("key_value"), F.lit(most), F.lit(max(most, capacity)))
+    capacity = max(most, math.ceil(3.5 / error))
+    leaders = F.expr(f"approx_top_k(key_value, {most}, {capacity})")
     return (
         orders.select(F.col("customer_id").cast("string"), F.upper("product").alias("product"))
         .unpivot([], ["customer_id", "product"], "column_name", "key_value")

@@ -14,6 +14,8 @@ _DEFAULT_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The default of 100 is too few for jobs that repeat the same plans in steps or batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +29,16 @@ def open_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def derived_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some options, which other users of it don't see."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **options}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, value)
+    return derived
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change options for the length of a block, and leave the session as it was."""

@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 
 from tillroll.functions.times import utc_clock_time
 from tillroll.operators.joins import skew_join
-from tillroll.session import session_options
+from tillroll.session import derived_session
 from tillroll.sources import records
 from tillroll.sources.layouts import Layout
 from tillroll.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_WRONG_WIDTH = "_wrong_width_line"
+# Where Spark puts a record that it can't parse. Any text fits, so only its width can be at fault.
+_RAW_LINE = "_raw_line"
 
 
 @dataclass(frozen=True)
@@ -53,23 +54,23 @@ def read_csv(
     By default a value that doesn't fit is null. With ``strict``, a wrong header, a wrong number of
     fields or an unfit value fails the job, also in a column that the job doesn't use.
     """
-    names = [*layout.source_names, _WRONG_WIDTH]
+    names = [*layout.source_names, _RAW_LINE]
     texts = (
         _csv_reader(spark, layout, dialect)
         .schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
-        .option("columnNameOfCorruptRecord", _WRONG_WIDTH)
+        .option("columnNameOfCorruptRecord", _RAW_LINE)
         .option("enforceSchema", not strict)
         # A parser that skips unused columns can't count a record's fields.
         .option("columnPruning", False)
         .csv(path)
         .select(*names, "_metadata.file_name")
-        .toDF(*layout.names, _WRONG_WIDTH, "file_name")
+        .toDF(*layout.names, _RAW_LINE, "file_name")
     )
     if dialect.multiline:
         # In this mode Spark takes a line of spaces for a record with one field.
-        blank = F.isnotnull(layout.names[0]) & F.col(_WRONG_WIDTH).rlike(r"\A\s*\z")
+        blank = F.isnotnull(layout.names[0]) & F.col(_RAW_LINE).rlike(r"\A\s*\z")
         texts = texts.where(~blank.eqNullSafe(True))
-    typed = records.convert_texts(texts, layout, F.isnotnull(_WRONG_WIDTH))
+    typed = records.convert_texts(texts.withColumn("wrong_width", F.isnotnull(_RAW_LINE)), layout)
     return (_refuse_faults(typed) if strict else typed).select(*layout.names)
 
 
@@ -113,8 +114,8 @@ def infer_json(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     Column names ignore case, so of keys like 'email' and 'Email' only one can be read: the one the
     layout knows, or else the first. The others are logged.
     """
-    with session_options(spark, {"spark.sql.caseSensitive": "true"}):
-        found = _inferred(spark, _reader(spark).format("json"), path).schema
+    exact = derived_session(spark, {"spark.sql.caseSensitive": "true"})
+    found = _inferred(exact, _reader(exact).format("json"), path).schema
     schema = _without_case_twins(found, layout.source_names)
     return _translate_names(_reader(spark).schema(schema).json(path), layout)
 

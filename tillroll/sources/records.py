@@ -7,6 +7,7 @@ wrong with the record, or is null. Callers decide whether a fault is tolerated o
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions import json_values
-from tillroll.functions.conditions import any_of, first_label
+from tillroll.functions.conditions import any_of, first_label, present
 from tillroll.functions.csv_fields import field_text, split_fields
 from tillroll.functions.literals import parse_literal
 from tillroll.functions.text import is_blank
@@ -41,8 +42,17 @@ def is_right_header(layout: Layout) -> Column:
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's typed columns and ``fault`` to every line, record or not."""
-    return _parse_csv_lines(lines, layout) if layout.is_csv else _parse_json_lines(lines, layout)
+    """Add the layout's typed columns and ``fault`` to every line, record or not.
+
+    CSV fields bind by position, and surplus ones are dropped; JSON keys bind by exact name. The
+    fault is 'field_count', 'not_an_object' or the name of the first column that doesn't fit.
+    """
+    if layout.is_csv:
+        texts = with_csv_fields(lines, layout).withColumns(_csv_texts(layout))
+        parsed = convert_texts(texts, layout)
+    else:
+        parsed = with_json_fields(lines, layout)
+    return parsed.select(*lines.columns, *layout.names, "fault")
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -60,74 +70,79 @@ def with_csv_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     return with_costly_column(lines, "fields", split_fields(F.col("line"), layout.separator))
 
 
-def _parse_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Bind the fields of every given line by position. Surplus fields are dropped."""
-    texts = with_csv_fields(lines, layout).withColumns(
-        {name: field_text(F.get("fields", index)) for index, name in enumerate(layout.names)}
-    )
-    typed = convert_texts(texts, layout, F.size("fields") != len(layout.fields))
-    return typed.select(*lines.columns, *layout.names, "fault")
-
-
-def convert_texts(texts: DataFrame, layout: Layout, wrong_width: Column) -> DataFrame:
-    """Convert the layout's columns from text and add ``fault``.
-
-    The fault is 'field_count' where ``wrong_width`` holds, else the first column that doesn't fit.
-    """
-    typed = [field for field in layout.fields if field.dtype != StringType()]
-    values = {f"_{field.name}": parse_literal(F.col(field.name), field.dtype) for field in typed}
-    unfit = [
-        (field.name, F.isnotnull(field.name) & F.isnull(f"_{field.name}")) for field in typed
-    ]
-    return (
-        texts.withColumns(values)
-        .withColumn("fault", first_label([("field_count", wrong_width), *unfit]))
-        .withColumns({field.name: F.col(f"_{field.name}") for field in typed})
-        .drop(*values)
-    )
+def convert_texts(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Convert the layout's columns from text, and add ``fault`` given the flag ``wrong_width``."""
+    return functools.reduce(_add_columns, _conversion_steps(layout), texts)
 
 
 def with_json_document(lines: DataFrame) -> DataFrame:
     """Add ``document``, each line as a variant; null for a line that isn't a JSON object."""
     marked = lines.withColumn("_marked", json_values.parse_marked(F.col("line")))
-    document = json_values.sole_object(F.col("_marked"))
-    return with_costly_column(marked, "document", document).drop("_marked")
+    return with_costly_column(marked, "document", json_values.sole_object(F.col("_marked")))
 
 
 def with_json_fields(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``document`` and, per declared field, its typed value and the flag ``<name>_unfit``.
+    """Add ``document``, ``fault`` and, per declared field, its value and ``<name>_unfit``."""
+    return functools.reduce(_add_columns, _json_steps(layout), with_json_document(lines))
+
+
+def _add_columns(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return frame.withColumns(columns)
+
 
-    Each value's shape is found once, in a column of its own. That also keeps the generated code
-    below the size at which the JVM stops compiling a method.
+# A layout's expressions take hundreds of calls into the JVM to build, so they are built once.
+
+
+@functools.lru_cache
+def _csv_texts(layout: Layout) -> dict[str, Column]:
+    texts = {name: field_text(F.get("fields", index)) for index, name in enumerate(layout.names)}
+    return texts | {"wrong_width": F.size("fields") != len(layout.fields)}
+
+
+@functools.lru_cache
+def _conversion_steps(layout: Layout) -> list[dict[str, Column]]:
+    types = {field.name: field.dtype for field in layout.fields if field.dtype != StringType()}
+    unfit = [(name, present(name) & F.isnull(f"_{name}")) for name in types]
+    fault = first_label([("field_count", F.col("wrong_width")), *unfit])
+    return [
+        {f"_{name}": parse_literal(F.col(name), dtype) for name, dtype in types.items()},
+        {name: F.col(f"_{name}") for name in types} | {"fault": fault},
+    ]
+
+
+@functools.lru_cache
+def _json_steps(layout: Layout) -> list[dict[str, Column]]:
+    """Each value's shape is found once, in a column of its own.
+
+    That also keeps the generated code below the size at which the JVM stops compiling a method.
     """
     document, source = F.col("document"), F.col("_source")
     paths = dict(_json_paths(layout.fields))
-    shapes = {field: f"_shape_{index}" for index, field in enumerate(paths)}
+    shape_names = {field: f"_shape_{index}" for index, field in enumerate(paths)}
+    shapes = {field: F.col(name) for field, name in shape_names.items()}
 
     def value(field: Field) -> Column:
-        shape = F.col(shapes[field])
         if not field.members:
-            return json_values.convert(document, paths[field], shape, field.dtype, source)
+            return json_values.convert(document, paths[field], shapes[field], field.dtype, source)
         parts = F.struct(*(value(part).alias(part.name) for part in field.members))
-        return F.when(json_values.is_kind(shape, "struct"), parts)
+        return F.when(json_values.is_kind(shapes[field], "struct"), parts)
 
     def unfit(field: Field, converted: Column) -> Column:
         parts = (unfit(part, converted[part.name]) for part in field.members)
-        return any_of([json_values.is_unfit(F.col(shapes[field]), converted), *parts])
+        return any_of([json_values.is_unfit(shapes[field], converted), *parts])
 
-    risks = (json_values.may_lose_digits(F.col(name), field.dtype) for field, name in shapes.items())
     as_written = F.when(
-        any_of(risk for risk in risks if risk is not None),
+        any_of(json_values.may_lose_digits(shapes[field], field.dtype) for field in paths),
         json_values.parse_with_numbers_as_text(F.col("line")),
     )
-    return (
-        with_json_document(lines)
-        .withColumns({shapes[f]: json_values.shape_at(document, path) for f, path in paths.items()})
-        .withColumn("_source", as_written.otherwise(document))
-        .withColumns({field.name: value(field) for field in layout.fields})
-        .withColumns({f"{f.name}_unfit": unfit(f, F.col(f.name)) for f in layout.fields})
-        .drop("_source", *shapes.values())
-    )
+    faults = [(name, F.col(f"{name}_unfit")) for name in layout.names]
+    return [
+        {shape_names[field]: json_values.shape_at(document, paths[field]) for field in paths},
+        {"_source": as_written.otherwise(document)},
+        {field.name: value(field) for field in layout.fields},
+        {f"{field.name}_unfit": unfit(field, F.col(field.name)) for field in layout.fields},
+        {"fault": first_label([("not_an_object", document.isNull()), *faults])},
+    ]
 
 
 def _json_paths(fields: Iterable[Field], parent: str = "$") -> Iterator[tuple[Field, str]]:
@@ -135,11 +150,3 @@ def _json_paths(fields: Iterable[Field], parent: str = "$") -> Iterator[tuple[Fi
         path = f'{parent}["{field.source_name}"]'
         yield field, path
         yield from _json_paths(field.members, path)
-
-
-def _parse_json_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Bind keys by exact name. The fault is 'not_an_object' or the first unfit column."""
-    unfit = [(name, F.col(f"{name}_unfit")) for name in layout.names]
-    fault = first_label([("not_an_object", F.isnull("document")), *unfit])
-    parsed = with_json_fields(lines, layout)
-    return parsed.select(*lines.columns, *layout.names, fault.alias("fault"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import session_options
 from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.workspace import materialize, scratch_scope
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,7 +27,7 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
-    # Whether ``write_batch`` reads its batch more than once.
+    # Set by jobs with state whose ``write_batch`` reads its batch more than once.
     reuses_batch = False
     # The table that ``write_batch`` writes last.
     output: VersionedTable | KeyedTable
@@ -66,22 +67,16 @@ class StreamingJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if self.output.has(number):
-            _compute(batch)
+            # State is saved while a batch is computed, so a repeated one is computed all the same.
+            batch.write.format("noop").mode("append").save()
         elif self.reuses_batch:
-            try:
-                _compute(batch.persist())
-                self.write_batch(batch, number)
-            finally:
-                batch.unpersist()
+            # Every use would update the state again, and Spark's cache misses in self-joins.
+            with scratch_scope(self.spark):
+                self.write_batch(materialize(batch, "batch"), number)
         else:
             self.write_batch(batch, number)
 
 
-def _compute(batch: DataFrame) -> None:
-    """State is saved while a batch is computed, so that must happen even if nothing is written."""
-    batch.write.format("noop").mode("append").save()
-
-
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``, which is the same throughout a batch and again if it is repeated."""
     return stream.withColumn("batch_time", F.current_timestamp())
@@ -99,6 +94,8 @@ def _state_options(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows for the progress report costs a lookup on every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # This fixes the number of state stores for the life of the checkpoint.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -48,7 +48,8 @@ class DeclinedOrders(StreamingJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # Sorting by month lets later batches skip the row groups of other months.
-        new = self.arrivals.commit(batch.hint("rebalance", "month").sortWithinPartitions("month"), number)
+        clustered = batch.hint("rebalance", "month").sortWithinPartitions("month")
+        new = self.arrivals.commit(clustered, number)
         earlier = self.arrivals.versions(before=number)
         old = new.limit(0)
         if earlier:
@@ -67,10 +68,11 @@ class DeclinedOrders(StreamingJob):
 
     def _match(self, with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
         created, processed = F.col("created_at"), F.col("processed_at")
-        orders = with_orders.where(created.isNotNull()).drop("payment_method", "processed_at")
-        payments = with_payments.where(processed.isNotNull())
+        attempt = ("payment_method", "processed_at")
+        orders = with_orders.where(present("created_at")).drop(*attempt)
+        payments = with_payments.where(present("processed_at")).select("order_id", *attempt)
         return (
-            skew_join(orders, payments.select("order_id", "payment_method", processed), ["order_id"])
+            skew_join(orders, payments, ["order_id"])
             .where(processed.between(created - self._before, created + self._after))
             .select("order_id", "state", "payment_method", "total_amount", created, processed)
         )

@@ -24,8 +24,6 @@ from tillroll.streaming.base import StreamingJob
 class OrderLoader(StreamingJob):
     """Appends the good records of order CSV lines to a table, and the others to a quarantine."""
 
-    reuses_batch = True
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.output = VersionedTable(spark, f"{folder}/accepted")
@@ -87,8 +85,6 @@ class DailyStateSales(StreamingJob):
     own ``file_month`` and not by a watermark, so it doesn't depend on where batches end.
     """
 
-    reuses_batch = True
-
     def __init__(self, spark: SparkSession, folder: str, grace_months: int = 1) -> None:
         super().__init__(spark, folder)
         self.output = VersionedTable(spark, f"{folder}/days")

@@ -36,7 +36,8 @@ def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-customer report, kept current while orders stream in."""
-    job = TopCustomers(spark, scratch_path(spark, "top-customers"), tables.customers(spark, data_dir))
+    customers = tables.customers(spark, data_dir)
+    job = TopCustomers(spark, scratch_path(spark, "top-customers"), customers)
     return backfill(job, _orders(spark, data_dir))
 
 
