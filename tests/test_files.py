@@ -63,10 +63,12 @@ def test_permissive_reading_keeps_every_record(spark, tmp_path, dialect):
         ("o1", "field_count"),
     ],
 )
-def test_strict_reading_fails_whichever_columns_are_used(spark, tmp_path, dialect, line, fault):
+def test_strict_reading_fails_whatever_the_job_uses(spark, tmp_path, dialect, line, fault):
     path = write_gzip(tmp_path / "march.csv.gz", ORDER_HEADER, SOUND, line)
-    with pytest.raises(Exception, match=f"malformed record in march.csv.gz: {fault}"):
-        files.read_csv(spark, path, ORDERS, dialect, strict=True).count()
+    orders = files.read_csv(spark, path, ORDERS, dialect, strict=True)
+    for used in (orders, orders.where("state = 'BB' AND quantity > 5")):
+        with pytest.raises(Exception, match=f"malformed record in .*/march.csv.gz: {fault}"):
+            used.count()
 
 
 def test_strict_reading_refuses_swapped_columns(spark, tmp_path):
@@ -79,7 +81,7 @@ def test_strict_reading_refuses_swapped_columns(spark, tmp_path):
 def test_strict_json_names_the_unfit_column(spark, tmp_path):
     path = write_gzip(tmp_path / "a.json.gz", '{"status": true}', "", '{"status": "yes"}')
     assert files.read_json(spark, path, PAYMENTS).count() == 2
-    with pytest.raises(Exception, match="malformed record in a.json.gz: approved"):
+    with pytest.raises(Exception, match="malformed record in .*/a.json.gz: approved"):
         files.read_json(spark, path, PAYMENTS, strict=True).count()
 
 
@@ -150,7 +152,8 @@ def test_nested_values_survive_an_export(spark):
     assert_rows(files.read_json(spark, path, CUSTOMERS, strict=True), accounts)
 
     checks = [None, (None, None), (True, 1e-7), (False, 0.1 + 0.2)]
-    attempts = [payment("", time="2025-03-09T02:30:00.000010", check=check) for check in checks]
+    time = "2025-03-09T02:30:00.000010"
+    attempts = [payment(n * "o", time=time, check=check) for n, check in enumerate(checks)]
     path = sinks.export_to_scratch(payment_table(spark, attempts), PAYMENTS)
     assert_rows(files.read_json(spark, path, PAYMENTS, strict=True), [row[:6] for row in attempts])
 

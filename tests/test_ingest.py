@@ -22,6 +22,7 @@ from tests.support import (
     order_table,
 )
 from tillroll.plans.ingest import loads, queries, uploads, upserts
+from tillroll.plans.quality import deliveries
 from tillroll.sources import archives, tables
 from tillroll.sources.layouts import ORDERS, PAYMENTS
 from tillroll.sources.versioned import VersionedTable
@@ -94,6 +95,14 @@ def test_compaction_writes_few_files_and_reports_the_rest(spark, tmp_path, caplo
     }
 
 
+def test_empty_files_are_named_and_then_counted(spark, caplog):
+    lines = line_table(spark, {f"{n:03}.csv": [ORDER_HEADER] for n in range(150)})
+    counts = deliveries.warn_about_empty_files(deliveries.record_counts(lines, ORDERS))
+    assert counts.where("is_empty").count() == 150
+    assert caplog.messages[0] == "000.csv is empty"
+    assert caplog.messages[100:] == ["150 files in all are empty; the result lists them"]
+
+
 def test_a_strict_load_writes_nothing_of_a_refused_file(spark, tmp_path, caplog):
     table, _ = loads.load_strict(line_table(spark, awkward_shop.ORDER_FILES), ORDERS, str(tmp_path))
     assert_rows(

@@ -53,6 +53,19 @@ def test_running_totals_of_groups_that_span_slices(spark):
     assert "SinglePartition" not in final_plan(found)
 
 
+def test_places_in_groups_that_span_slices(spark):
+    rows = skewed_groups()
+    table = frame(spark, rows, "name string, serial int, value int")
+    assert_rows(
+        ranking.with_place(table, [F.asc("value"), F.asc("serial")], ["name"]),
+        [
+            (name, *member, place)
+            for name, members in values_by_group(rows).items()
+            for place, member in enumerate(members, start=1)
+        ],
+    )
+
+
 def nearest_rank(ascending: list[int], percent: int) -> int:
     return ascending[math.ceil(percent * len(ascending) / 100) - 1]
 

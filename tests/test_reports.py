@@ -101,7 +101,7 @@ def settings(tmp_path) -> Settings:
 def test_a_malformed_order_fails_and_keeps_the_last_report(spark, settings, tmp_path, caplog):
     assert_rows(jobs.run_top_customers(spark, settings), [(1, "Ana", None, 5)])
     (tmp_path / "orders/b.csv").write_text(f"{ORDER_HEADER}\n;;;;;;\no2;A;1;1;soon;AA;1\n")
-    with pytest.raises(Exception, match="malformed record in b.csv: created_at"):
+    with pytest.raises(Exception, match="malformed record in .*/b.csv: created_at"):
         jobs.run_top_customers(spark, settings)
     assert any(r.levelno == logging.ERROR and "b.csv" in r.getMessage() for r in caplog.records)
     assert_rows(spark.read.parquet(settings.paths.top_customers), [(1, "Ana", None, 5)])

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import skew_join
 from tillroll.workspace import materialize
 
 _GROUP = "_group"
@@ -18,8 +19,8 @@ def top_rows(frame: DataFrame, order_by: Sequence[Column], count: int) -> DataFr
 
     Each task keeps only its own best rows, and only the overall winners are numbered.
     """
-    winners = frame.orderBy(*order_by).limit(count)
-    return winners.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
+    winners = frame.orderBy(*order_by).limit(count).coalesce(1).sortWithinPartitions(*order_by)
+    return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_rows_per_group(
@@ -48,15 +49,8 @@ def running_totals(
     its own and then raised by what the group's earlier slices hold. Only the first and last group
     of a slice can continue in another, which bounds the broadcast at two rows per slice.
     """
-    # A struct compares equal to itself when its members are null, so null groups join too.
-    group = F.struct(F.lit(0), *group_by)
-    # Slice bounds come from a sample; writing the slices makes both passes see the same ones.
-    sliced = materialize(
-        frame.repartitionByRange(*group_by, *order_by).withColumns(
-            {_SLICE: F.spark_partition_id(), _GROUP: group, **measures}
-        ),
-        "slices",
-    )
+    sliced = _sorted_slices(frame, order_by, group_by).withColumns(dict(measures))
+    sliced = materialize(sliced, "slices")
 
     all_slices = Window.partitionBy(_GROUP)
     earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -89,4 +83,35 @@ def with_place(
     frame: DataFrame, order_by: Sequence[Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number all rows from 1 in ``place``, within groups of any size if some are named."""
-    return running_totals(frame, order_by, {"place": F.lit(1)}, group_by).drop("place_total")
+    sliced = _sorted_slices(frame, order_by, group_by)
+    return number_across_blocks(sliced, _GROUP, _SLICE, "place").drop(_GROUP, _SLICE)
+
+
+def number_across_blocks(frame: DataFrame, group: str, block: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, where they already lie in order in ascending blocks.
+
+    The rows of a group's block must be adjacent in one partition. They are numbered where they lie
+    and then shifted by the size of the earlier blocks, so only the shifts need to move.
+    """
+    rows = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy(block))
+    shifts = (
+        rows.groupBy(group, block)
+        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+        .select(group, block, (rows_so_far - F.col("_last")).alias("_shift"))
+    )
+    shifted = skew_join(rows, materialize(shifts, "shifts"), [group, block])
+    return shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
+def _sorted_slices(
+    frame: DataFrame, order_by: Sequence[Column], group_by: Sequence[str]
+) -> DataFrame:
+    """The rows in order, cut into even slices.
+
+    The cuts come from a sample, so the result must be written before it is read twice.
+    """
+    order = [*group_by, *order_by]
+    # A struct compares equal to itself when its members are null, so null groups join too.
+    labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(F.lit(0), *group_by)}
+    return frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(labels)

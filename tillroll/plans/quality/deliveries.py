@@ -13,12 +13,11 @@ from tillroll.functions.conditions import present
 from tillroll.functions.csv_fields import field_text, split_fields
 from tillroll.functions.literals import fits
 from tillroll.operators.joins import skew_join
+from tillroll.plans.quality.notices import log_files
 from tillroll.sources import records
 from tillroll.sources.layouts import Layout
 from tillroll.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def record_counts(lines: DataFrame, layout: Layout) -> DataFrame:
     """Each file's lines and records, and whether it has no record."""
@@ -33,10 +32,10 @@ def record_counts(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def warn_about_empty_files(counts: DataFrame) -> DataFrame:
-    """Log a warning for each empty file of ``record_counts``, and pass the counts on."""
+    """Log a warning about the empty files of ``record_counts``, and pass the counts on."""
     counts = materialize(counts, "record-counts")
-    for row in counts.where("is_empty").toLocalIterator():
-        logger.warning("%s holds no records", row.file_name)
+    empty = counts.where("is_empty").withColumn("outcome", F.lit("empty"))
+    log_files(logging.WARNING, empty, "outcome")
     return counts
 
 

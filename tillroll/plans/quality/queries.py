@@ -48,7 +48,7 @@ def _check_stored_tables(
 
 @query
 def check_empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every delivered file, with a logged warning for each file without any."""
+    """The records of every delivered file, with a logged warning about those without any."""
     counts = _check_line_tables(spark, data_dir, tables.LINE_LAYOUTS, deliveries.record_counts)
     return deliveries.warn_about_empty_files(counts)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.catalog import query
@@ -11,40 +15,55 @@ from tillroll.settings import Paths, Settings
 from tillroll.sources import tables
 from tillroll.sources.layouts import CUSTOMERS, ORDERS, PAYMENTS
 from tillroll.sources.records import parse_table
-from tillroll.sources.sinks import EXPORT_DIALECT, export_to_scratch
-from tillroll.workspace import scratch_path
+from tillroll.sources.sinks import EXPORT_DIALECT, export_files
+from tillroll.workspace import scratch_path, scratch_scope
 
+_STORED = {
+    "orders": (tables.orders, ORDERS),
+    "customers": (tables.customers, CUSTOMERS),
+    "payments": (tables.payments, PAYMENTS),
+}
 
-def top_customer_settings(spark: SparkSession, data_dir: str) -> Settings:
-    """Export the stored orders and customers, and point the top-customer job at the files."""
-    paths = Paths(
-        orders=export_to_scratch(tables.orders(spark, data_dir), ORDERS),
-        customers=export_to_scratch(tables.customers(spark, data_dir), CUSTOMERS),
-        top_customers=scratch_path(spark, "top-customers"),
-    )
-    return Settings(paths, EXPORT_DIALECT)
 
+def export_inputs(spark: SparkSession, data_dir: str, *inputs: str) -> dict[str, str]:
+    """Export stored tables in their delivery formats, side by side, and return each one's path."""
+    paths = {name: scratch_path(spark, name) for name in inputs}
 
-def declined_order_settings(spark: SparkSession, data_dir: str) -> Settings:
-    """Export the stored orders and payments, and point the declined-order job at the files."""
-    paths = Paths(
-        orders=export_to_scratch(tables.orders(spark, data_dir), ORDERS),
-        payments=export_to_scratch(tables.payments(spark, data_dir), PAYMENTS),
-        declined_legitimate=scratch_path(spark, "declined-legitimate"),
-    )
-    return Settings(paths, EXPORT_DIALECT)
+    def export(name: str) -> None:
+        read, layout = _STORED[name]
+        export_files(read(spark, data_dir), layout, paths[name])
+
+    # Each thread gets its own copy of the caller's job group and other local properties.
+    with ThreadPoolExecutor() as pool:
+        exports = [pool.submit(inheritable_thread_target(spark)(export), name) for name in inputs]
+    for finished in exports:
+        finished.result()
+    return paths
+
+
+def _run_on_exports(
+    job: Callable[[SparkSession, Settings], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    *inputs: str,
+) -> DataFrame:
+    report = scratch_path(spark, "report")
+    with scratch_scope(spark):
+        exported = export_inputs(spark, data_dir, *inputs)
+        paths = Paths(**exported, top_customers=report, declined_legitimate=report)
+        return job(spark, Settings(paths, EXPORT_DIALECT))
 
 
 @query
 def report_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who ordered most, from strictly read files to a published report."""
-    return jobs.run_top_customers(spark, top_customer_settings(spark, data_dir))
+    return _run_on_exports(jobs.run_top_customers, spark, data_dir, "orders", "customers")
 
 
 @query
 def report_top_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-customer report from files alone, with their schemas inferred and logged."""
-    return jobs.run_top_customers_inferred(spark, top_customer_settings(spark, data_dir))
+    return _run_on_exports(jobs.run_top_customers_inferred, spark, data_dir, "orders", "customers")
 
 
 @query
@@ -59,4 +78,4 @@ def report_top_customers_permissive(spark: SparkSession, data_dir: str) -> DataF
 @query
 def report_declined_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """2025's orders with a declined but legitimate payment, from files to a published report."""
-    return jobs.run_declined_legitimate(spark, declined_order_settings(spark, data_dir))
+    return _run_on_exports(jobs.run_declined_legitimate, spark, data_dir, "orders", "payments")

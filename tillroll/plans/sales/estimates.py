@@ -15,6 +15,15 @@ from tillroll.functions.times import day_of, month_of
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
+# A KLL quantile sketch of this size errs by under 0.02% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
+# With few groups, one task would merge a group's sketches from every scan task. They are merged
+# in this many parts first.
+_MERGE_PARTS = 256
+
+
+def _merge_part() -> Column:
+    return (F.spark_partition_id() % _MERGE_PARTS).alias("part")
 
 
 def _buyer_sketches(orders: DataFrame, *group_by: Column) -> DataFrame:
@@ -62,19 +71,21 @@ def rolling_buyers(orders: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFra
     )
 
 
-def order_total_quantiles(
-    orders: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0002
-) -> DataFrame:
-    """Percentiles of order value per state, each within ``rank_error`` of its true rank."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("total", fractions, math.ceil(1 / rank_error))
+def order_total_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of order value per state."""
+    estimates = {
+        f"p{percent}_amount": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        for percent in percents
+    }
     return (
         orders.withColumns({"state": tidy_code("state"), "total": order_total().cast("double")})
         .where(present("total"))
+        .groupBy("state", _merge_part())
+        .agg(F.kll_sketch_agg_double("total", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("state")
-        .agg(F.count("*").alias("order_rows"), estimates.alias("estimates"))
-        .withColumns({f"p{p}_amount": F.get("estimates", i) for i, p in enumerate(percents)})
-        .drop("estimates")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumns({"order_rows": F.kll_sketch_get_n_double("sketch"), **estimates})
+        .drop("sketch")
     )
 
 
@@ -89,13 +100,16 @@ def frequent_keys(orders: DataFrame, share: float = 0.005, error: float = 0.0005
     most = math.ceil(1 / (share - 2 * error))
     # The sketch errs by at most 3.5 / capacity of the rows.
     capacity = max(most, math.ceil(3.5 / error))
-    leaders = F.expr(f"approx_top_k(key_value, {most}, {capacity})")
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {capacity})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most})")
     return (
         orders.select(F.col("customer_id").cast("string"), F.upper("product").alias("product"))
         .unpivot([], ["customer_id", "product"], "column_name", "key_value")
         .where(present("key_value"))
+        .groupBy("column_name", _merge_part())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("column_rows"), leaders.alias("leaders"))
+        .agg(F.sum("rows").alias("column_rows"), leaders.alias("leaders"))
         .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "column_rows")
         .where(F.col("approx_rows") >= F.col("column_rows") * (share - error))
     )

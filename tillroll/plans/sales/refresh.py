@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import any_of
 from tillroll.functions.money import order_total
 from tillroll.operators.frames import union_all
 from tillroll.operators.ranking import top_rows_per_group
 from tillroll.plans.sales.rankings import by_total
 from tillroll.sources.versioned import VersionedTable
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, scratch_scope
 
 
 class RunningTotals:
@@ -45,19 +46,18 @@ class RunningTotals:
         order, because an older one would change leaders that have been published.
         """
         applied = self.applied_months()
-        new_orders = orders.where(~F.col("file_month").isin(applied))
+        new_orders = orders.where(~any_of(F.col("file_month") == month for month in applied))
         months = _months_in(new_orders)
         if applied and not months:
             return
         if applied and months[0] < applied[-1]:
             raise ValueError(f"month {months[0]} arrived after {applied[-1]} was applied")
-        if applied:
-            new_orders = orders.where(F.col("file_month") > applied[-1])
 
-        steps = materialize(_total_steps(new_orders, self.totals()), "steps")
-        totals = steps.where(F.isnull("until")).select("customer_id", "total_amount")
-        leaders = _monthly_leaders(steps, months, self._count)
-        self._table.commit(totals, self._table.next_version(), leaders=leaders)
+        with scratch_scope(orders.sparkSession):
+            steps = materialize(_total_steps(new_orders, self.totals()), "steps")
+            totals = steps.where(F.isnull("until")).select("customer_id", "total_amount")
+            leaders = _monthly_leaders(steps, months, self._count)
+            self._table.commit(totals, self._table.next_version(), leaders=leaders)
 
 
 def _months_in(frame: DataFrame) -> list[date]:

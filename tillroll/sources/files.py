@@ -11,16 +11,15 @@ from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.times import utc_clock_time
-from tillroll.operators.joins import skew_join
+from tillroll.operators.ranking import number_across_blocks
 from tillroll.session import derived_session
 from tillroll.sources import records
 from tillroll.sources.layouts import Layout
-from tillroll.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -63,8 +62,7 @@ def read_csv(
         # A parser that skips unused columns can't count a record's fields.
         .option("columnPruning", False)
         .csv(path)
-        .select(*names, "_metadata.file_name")
-        .toDF(*layout.names, _RAW_LINE, "file_name")
+        .toDF(*layout.names, _RAW_LINE)
     )
     if dialect.multiline:
         # In this mode Spark takes a line of spaces for a record with one field.
@@ -79,8 +77,7 @@ def read_json(spark: SparkSession, path: str, layout: Layout, *, strict: bool =
 
     By default a value that doesn't fit is null; with ``strict`` it fails the job.
     """
-    lines = _reader(spark).text(path).select("_metadata.file_name", F.col("value").alias("line"))
-    typed = records.parse_records(lines, layout)
+    typed = records.parse_records(_reader(spark).text(path).toDF("line"), layout)
     return (_refuse_faults(typed) if strict else typed).select(*layout.names)
 
 
@@ -128,30 +125,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as a line table: ``file_name`` (the full path), ``line_no`` from 1 and ``line``.
 
-    A large plain file is read in many blocks at once. Lines are numbered within their block and
-    then raised by the size of the file's earlier blocks. A file of zero bytes has no rows.
+    A large plain file is read in many blocks at once. A file of zero bytes has no rows.
     """
-    block = ["file_name", "block_start"]
-    scanned = materialize(
+    blocks = (
         _reader(spark)
         .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = (
-        scanned.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return skew_join(scanned, materialize(shifts, "blocks"), block).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+        .select("_metadata.file_path", "_metadata.file_block_start", "value")
+        .toDF("file_name", "block_start", "line")
     )
+    numbered = number_across_blocks(blocks, "file_name", "block_start", "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -181,8 +164,12 @@ def _inferred(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFr
 
 
 def _refuse_faults(typed: DataFrame) -> DataFrame:
-    """Raise on the first faulty record, in a filter so that column pruning can't skip the check."""
-    message = F.concat(F.lit("malformed record in "), "file_name", F.lit(": "), "fault")
+    """Raise on the first faulty record, whichever columns and rows the job goes on to use.
+
+    The check is a filter, which column pruning can't drop. It mentions ``input_file_name``, which
+    counts as nondeterministic, so later filters can't be moved ahead of it either.
+    """
+    message = F.concat(F.lit("malformed record in "), F.input_file_name(), F.lit(": "), "fault")
     return typed.where(F.assert_true(F.isnull("fault"), message).isNull())
 
 

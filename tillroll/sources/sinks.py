@@ -10,7 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from tillroll.sources.files import CsvDialect
 from tillroll.sources.layouts import Field, Layout
-from tillroll.workspace import materialize, scratch_path
+from tillroll.workspace import materialize, scratch_path, scratch_scope
 
 # How to read exported CSV back: values are unchanged, so they may hold line breaks.
 EXPORT_DIALECT = CsvDialect(multiline=True)
@@ -30,7 +30,8 @@ def replace_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (
 
 def publish_report(report: DataFrame, path: str) -> DataFrame:
     """Like ``replace_parquet``, but the earlier report stays if computing this one fails."""
-    return replace_parquet(materialize(report, "report"), path)
+    with scratch_scope(report.sparkSession):
+        return replace_parquet(materialize(report, "report"), path)
 
 
 def export_files(table: DataFrame, layout: Layout, path: str, compression: str = "gzip") -> None:

@@ -44,6 +44,10 @@ class StreamingJob(ABC):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Bring the job's tables up to date with one batch of ``transform``'s output."""
 
+    def is_written(self, number: int) -> bool:
+        """Whether an earlier attempt finished ``write_batch`` for this batch."""
+        return self.output.has(number)
+
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
         return self.output.read()
@@ -66,7 +70,7 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if self.output.has(number):
+        if self.is_written(number):
             # State is saved while a batch is computed, so a repeated one is computed all the same.
             batch.write.format("noop").mode("append").save()
         elif self.reuses_batch:

@@ -15,8 +15,10 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.intervals import with_run_start
 from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS
 from tillroll.plans.sales.rankings import attach_customers, customer_totals, largest_totals
+from tillroll.sources.files import read_parquet
 from tillroll.sources.layouts import ORDERS
 from tillroll.sources.records import parse_records
+from tillroll.sources.sinks import publish_report
 from tillroll.sources.versioned import REMOVED, KeyedTable, VersionedTable
 from tillroll.streaming.base import StreamingJob
 
@@ -52,7 +54,7 @@ class OrderLoader(StreamingJob):
 
 
 class TopCustomers(StreamingJob):
-    """Publishes the top-customer report anew after each batch.
+    """Replaces the published top-customer report after each batch.
 
     Refunds make totals fall, so every customer's total is kept and not just the leaders'.
     """
@@ -63,7 +65,7 @@ class TopCustomers(StreamingJob):
         self, spark: SparkSession, folder: str, customers: DataFrame, count: int = 10
     ) -> None:
         super().__init__(spark, folder)
-        self.output = VersionedTable(spark, f"{folder}/reports")
+        self.report_path = f"{folder}/report"
         self._customers = customers
         self._count = count
 
@@ -72,10 +74,14 @@ class TopCustomers(StreamingJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         leaders = largest_totals(batch, self._count)
-        self.output.commit(attach_customers(leaders, self._customers), number)
+        publish_report(attach_customers(leaders, self._customers), self.report_path)
+
+    def is_written(self, number: int) -> bool:
+        """Publishing the same report again does no harm, so no record is kept."""
+        return False
 
     def result(self) -> DataFrame:
-        return self.output.read(self.output.versions()[-1:])
+        return read_parquet(self.spark, self.report_path)
 
 
 class DailyStateSales(StreamingJob):

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.catalog import query
 from tillroll.sources import tables
+from tillroll.streaming.base import StreamingJob
 from tillroll.streaming.matching import DeclinedOrders, UnpaidOrders
 from tillroll.streaming.orders import DailyStateSales, OrderLoader, OrderSessions, TopCustomers
 from tillroll.streaming.payments import DeclineRates, PaymentStatus, UniquePayments
 from tillroll.streaming.replay import Replay, backfill, by_month
-from tillroll.workspace import scratch_path
+from tillroll.workspace import scratch_path, scratch_scope
 
 _LINE_DELIVERIES = 6
 
 
-def _orders(spark: SparkSession, data_dir: str) -> Replay:
-    return by_month(tables.orders(spark, data_dir))
-
-
-def _payments(spark: SparkSession, data_dir: str) -> Replay:
-    return by_month(tables.payments(spark, data_dir))
+def _replay_months(job: StreamingJob, *stored: DataFrame) -> DataFrame:
+    with scratch_scope(job.spark):
+        return backfill(job, *map(by_month, stored))
 
 
 @query
@@ -30,7 +28,8 @@ def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     # Lines are dealt evenly, so a file is spread over batches whatever its size.
     delivery = F.pmod(F.hash("file_name", "line_no"), F.lit(_LINE_DELIVERIES))
     job = OrderLoader(spark, scratch_path(spark, "order-loader"))
-    return backfill(job, Replay(tables.order_lines(spark, data_dir), delivery))
+    with scratch_scope(spark):
+        return backfill(job, Replay(tables.order_lines(spark, data_dir), delivery))
 
 
 @query
@@ -38,53 +37,53 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-customer report, kept current while orders stream in."""
     customers = tables.customers(spark, data_dir)
     job = TopCustomers(spark, scratch_path(spark, "top-customers"), customers)
-    return backfill(job, _orders(spark, data_dir))
+    return _replay_months(job, tables.orders(spark, data_dir))
 
 
 @query
 def stream_daily_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per state, with orders two or more months late set aside."""
     job = DailyStateSales(spark, scratch_path(spark, "daily-sales"))
-    return backfill(job, _orders(spark, data_dir))
+    return _replay_months(job, tables.orders(spark, data_dir))
 
 
 @query
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping sessions with pauses of at most 30 minutes, merged when late orders bridge them."""
     job = OrderSessions(spark, scratch_path(spark, "sessions"))
-    return backfill(job, _orders(spark, data_dir))
+    return _replay_months(job, tables.orders(spark, data_dir))
 
 
 @query
 def stream_dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment passed on once, although some are sent again months later."""
     job = UniquePayments(spark, scratch_path(spark, "unique-payments"))
-    return backfill(job, _payments(spark, data_dir))
+    return _replay_months(job, tables.payments(spark, data_dir))
 
 
 @query
 def stream_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current payment status, from attempts that arrive out of order."""
     job = PaymentStatus(spark, scratch_path(spark, "payment-status"))
-    return backfill(job, _payments(spark, data_dir))
+    return _replay_months(job, tables.payments(spark, data_dir))
 
 
 @query
 def stream_decline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's decline rate in sliding 24-hour windows, with outages flagged."""
     job = DeclineRates(spark, scratch_path(spark, "decline-rates"))
-    return backfill(job, _payments(spark, data_dir))
+    return _replay_months(job, tables.payments(spark, data_dir))
 
 
 @query
 def stream_declined_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declined but legitimate payments with their orders, whichever side arrived first."""
     job = DeclinedOrders(spark, scratch_path(spark, "declined-orders"))
-    return backfill(job, _orders(spark, data_dir), _payments(spark, data_dir))
+    return _replay_months(job, tables.orders(spark, data_dir), tables.payments(spark, data_dir))
 
 
 @query
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that got no approved payment within 72 hours."""
     job = UnpaidOrders(spark, scratch_path(spark, "unpaid-orders"))
-    return backfill(job, _orders(spark, data_dir), _payments(spark, data_dir))
+    return _replay_months(job, tables.orders(spark, data_dir), tables.payments(spark, data_dir))
