@@ -17,7 +17,7 @@ from tillroll.functions.money import whole_percent
 from tillroll.operators import graphs, quantiles, ranking
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.diff import diff_tables
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join, skew_join
 from tillroll.session import session_options
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -113,6 +113,27 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
         assert_rows(split, plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    left = frame(spark, [(k, 0) for k in [1, 9, None] * 40 + [2, 3, 4]], "key int, a int")
+    right = frame(spark, [(k, 0) for k in [2, 8, None] * 40 + [1, 1, 3, 5]], "key int, b int")
+    left, right = left.repartition(7), right.repartition(5)
+    salted = salted_join(left, right, ["key"], how, salt_right=how == "inner")
+    assert "_left_salt" in final_plan(salted)
+    assert_rows(salted, left.join(right, "key", how))
+
+
+def test_exact_copies_on_either_side_are_spread_over_tasks(spark):
+    def a_third_copies_of(key: int):
+        copied = F.when(F.col("id") % 3 == 0, key).otherwise(F.col("id"))
+        return spark.range(30_000, numPartitions=32).select(copied.alias("key"))
+
+    with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = salted_join(a_third_copies_of(1), a_third_copies_of(2), ["key"], salt_right=True)
+        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 40_000 and max(per_task.values()) < 3_000
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])

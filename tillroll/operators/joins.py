@@ -1,13 +1,21 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Use ``salted_join`` for stored rows, which are cheap to count and may be exact copies of each other.
+Use ``skew_join`` for rows that are costly to compute twice.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# Keys are counted by hash bucket, which bounds the statistics whatever the number of keys.
+_BUCKETS = 4096
+_MAX_SALTS = 1024
 
 
 def skew_join(
@@ -34,3 +42,54 @@ def skew_join(
         .join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
         .drop(_KEY_HASH)
     )
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_right: bool = False,
+) -> DataFrame:
+    """A ``skew_join`` that first counts the keys of ``left`` and salts the hot ones.
+
+    Adaptive execution goes by compressed bytes, so it sees a group of exact copies late and splits
+    it too little. Here the rows of a hot key are dealt to as many salts as they would fill
+    partitions, and only their partners are repeated for each. ``salt_right`` does the same for the
+    other side of an inner join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti") or (salt_right and how != "inner"):
+        raise ValueError(f"repeating partner rows would change the result of a {how} join")
+    left_salts = _salt_count(left, keys)
+    right_salts = _salt_count(right, keys) if salt_right else None
+    names = []
+    if left_salts is not None:
+        names.append("_left_salt")
+        left, right = _salted(left, right, left_salts, names[-1])
+    if right_salts is not None:
+        names.append("_right_salt")
+        right, left = _salted(right, left, right_salts, names[-1])
+    return skew_join(left, right, [*keys, *names], how).drop(*names)
+
+
+def _salt_count(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts a row's key needs; None if no key fills more than one partition."""
+    partitions = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
+    counts = dict(frame.groupBy(bucket).count().collect())
+    even_share = sum(counts.values()) / partitions
+    hot = [f"{key}, {math.ceil(n / even_share)}" for key, n in counts.items() if n > even_share]
+    if not hot:
+        return None
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
+
+
+def _salted(
+    dealt: DataFrame, repeated: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Unlike a random number, a row's partition is the same when a lost task is run again."""
+    return (
+        dealt.withColumn(name, F.spark_partition_id() % salts),
+        repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

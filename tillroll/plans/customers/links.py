@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.conditions import present
 from tillroll.functions.text import email_key, tax_id_key
 from tillroll.operators.graphs import connected_components, nearest_sources
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join
 
 
 def account_keys(customers: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def account_groups(customers: DataFrame) -> DataFrame:
 def fraud_distances(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """For accounts connected to one with a fraudulent payment, the links to the nearest such."""
     frauds = payments.where("fraud_check.is_fraud").select("order_id").distinct()
-    buyers = skew_join(orders, frauds, ["order_id"], "left_semi").select("customer_id").distinct()
-    flagged = customers.select("customer_id").distinct().join(buyers, "customer_id", "left_semi")
+    buyers = salted_join(orders, frauds, ["order_id"], "left_semi").select("customer_id")
+    flagged = customers.select("customer_id").distinct().join(buyers.distinct(), "customer_id")
     distances = nearest_sources(account_keys(customers), flagged.toDF("node"))
     return distances.withColumnsRenamed({"node": "customer_id", "source": "nearest_flagged_id"})

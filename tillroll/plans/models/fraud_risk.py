@@ -11,7 +11,7 @@ from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import start_of
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join
 from tillroll.plans.models.fitting import fit_probability
 from tillroll.workspace import materialize
 
@@ -42,7 +42,7 @@ def fraud_probabilities(orders: DataFrame, payments: DataFrame, cutoff: date) ->
     )
     judged, frauds = cases.agg(F.count("is_fraud"), F.count_if("is_fraud")).first()
     described = materialize(
-        skew_join(cases, _customer_records(cases), ["customer_id"], "left"), "fraud-features"
+        salted_join(cases, _customer_records(cases), ["customer_id"], "left"), "fraud-features"
     )
     probability = fit_probability(
         described.where(present("is_fraud")), _features((frauds + 1) / (judged + 2)), "is_fraud"

@@ -9,11 +9,13 @@ from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, ratio, sum_or_zero
 from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, month_of
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join
 from tillroll.operators.quantiles import exact_percentiles
 from tillroll.operators.ranking import running_totals, top_rows_per_group, with_place
 from tillroll.workspace import materialize
 
+_CONTACT = ("customer_id", "name", "email")
+
 
 def by_total() -> list[Column]:
     """The order of every ranking: largest total first, ties to the lower id, nulls last."""
@@ -32,9 +34,16 @@ def largest_totals(totals: DataFrame, count: int = 10) -> DataFrame:
 
 def attach_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Put name and e-mail after the id. Unknown ids give no row; repeated ones give several."""
-    figures = [name for name in totals.columns if name != "customer_id"]
-    contacts = customers.select("customer_id", "name", "email")
-    return skew_join(contacts, totals, ["customer_id"]).select(*contacts.columns, *figures)
+    return salted_join(customers.select(*_CONTACT), totals, ["customer_id"])
+
+
+def name_the_largest(totals: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+    """``attach_customers`` for the first ``count`` totals, which are few enough to broadcast.
+
+    The list is cut before customers are attached, so a null or unknown id uses up its place.
+    """
+    leaders = F.broadcast(largest_totals(totals, count))
+    return customers.select(*_CONTACT).join(leaders, "customer_id")
 
 
 def attach_name(ranking: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def attach_name(ranking: DataFrame, customers: DataFrame) -> DataFrame:
     """
     ranking = materialize(ranking, "ranking")
     names = (
-        skew_join(customers, ranking.select("customer_id"), ["customer_id"], "left_semi")
+        salted_join(customers, ranking.select("customer_id"), ["customer_id"], "left_semi")
         .groupBy("customer_id")
         .agg(F.min("name").alias("name"))
     )
@@ -53,11 +62,8 @@ def attach_name(ranking: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def top_customers(orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
-    """The customers who ordered most by value, with name and e-mail.
-
-    The list is cut before customers are attached, so a null or unknown id uses up its place.
-    """
-    return attach_customers(largest_totals(customer_totals(orders), count), customers)
+    """The customers who ordered most by value, with name and e-mail."""
+    return name_the_largest(customer_totals(orders), customers, count)
 
 
 def full_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total, sum_or_zero
 from tillroll.functions.times import clock_micros, day_of
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -54,7 +54,7 @@ def order_velocity(orders: DataFrame) -> DataFrame:
         .drop("day")
     )
     rows = dated.select("order_id", "customer_id", "created_at")
-    return skew_join(rows, figures, ["customer_id", "created_at"]).select(
+    return salted_join(rows, figures, ["customer_id", "created_at"]).select(
         "order_id", *figures.columns
     )
 

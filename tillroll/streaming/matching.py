@@ -11,7 +11,7 @@ from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
 from tillroll.functions.times import duration
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join
 from tillroll.plans.payments.attempts import declined_legitimate
 from tillroll.sources.versioned import REMOVED, KeyedTable, VersionedTable
 from tillroll.streaming.base import StreamingJob
@@ -49,13 +49,12 @@ class DeclinedOrders(StreamingJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # Sorting by month lets later batches skip the row groups of other months.
         clustered = batch.hint("rebalance", "month").sortWithinPartitions("month")
-        new = self.arrivals.commit(clustered, number)
-        earlier = self.arrivals.versions(before=number)
-        old = new.limit(0)
-        if earlier:
-            old = self.arrivals.read(earlier).where(F.col("month").isin(self._months_in_reach(new)))
-        pairs = self._match(new.unionByName(old), new).unionByName(self._match(new, old))
-        self.output.commit(pairs, number)
+        arrivals = self.arrivals.commit(clustered, number).withColumn("is_new", F.lit(True))
+        if earlier := self.arrivals.versions(before=number):
+            in_reach = F.col("month").isin(self._months_in_reach(arrivals))
+            old = self.arrivals.read(earlier).where(in_reach)
+            arrivals = arrivals.unionByName(old.withColumn("is_new", F.lit(False)))
+        self.output.commit(self._new_pairs(arrivals), number)
 
     def _months_in_reach(self, arrivals: DataFrame) -> list[date]:
         """The months in which a partner of any of these rows can lie."""
@@ -66,13 +65,16 @@ class DeclinedOrders(StreamingJob):
         spans = arrivals.select(first.alias("first"), last.alias("last")).distinct()
         return sorted({row[0] for row in spans.select(months).collect()})
 
-    def _match(self, with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
+    def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
         created, processed = F.col("created_at"), F.col("processed_at")
         attempt = ("payment_method", "processed_at")
-        orders = with_orders.where(present("created_at")).drop(*attempt)
-        payments = with_payments.where(present("processed_at")).select("order_id", *attempt)
+        orders = arrivals.where(present("created_at")).drop(*attempt)
+        payments = arrivals.where(present("processed_at")).select(
+            "order_id", *attempt, F.col("is_new").alias("is_new_payment")
+        )
         return (
-            skew_join(orders, payments, ["order_id"])
+            salted_join(orders, payments, ["order_id"], salt_right=True)
+            .where("is_new OR is_new_payment")
             .where(processed.between(created - self._before, created + self._after))
             .select("order_id", "state", "payment_method", "total_amount", created, processed)
         )

@@ -14,7 +14,7 @@ from tillroll.functions.times import day_of, months_apart
 from tillroll.operators.frames import union_all
 from tillroll.operators.intervals import with_run_start
 from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS
-from tillroll.plans.sales.rankings import attach_customers, customer_totals, largest_totals
+from tillroll.plans.sales.rankings import customer_totals, name_the_largest
 from tillroll.sources.files import read_parquet
 from tillroll.sources.layouts import ORDERS
 from tillroll.sources.records import parse_records
@@ -73,8 +73,7 @@ class TopCustomers(StreamingJob):
         return customer_totals(orders)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        leaders = largest_totals(batch, self._count)
-        publish_report(attach_customers(leaders, self._customers), self.report_path)
+        publish_report(name_the_largest(batch, self._customers, self._count), self.report_path)
 
     def is_written(self, number: int) -> bool:
         """Publishing the same report again does no harm, so no record is kept."""
