@@ -8,7 +8,7 @@ import json
 import pytest
 
 from tests import awkward_shop
-from tests.support import ORDER_HEADER, assert_rows, at, order, order_table
+from tests.support import ORDER_HEADER, assert_rows, at, month, order, order_table
 from tillroll.cli import main
 from tillroll.plans.sales.refresh import RunningTotals
 from tillroll.sources.versioned import VersionedTable
@@ -72,6 +72,19 @@ def test_loads(spark, tmp_path, run, capsys):
     assert_rows(merged.select("order_id", "merge_action"), [("o1", "kept"), ("n1", "inserted")])
 
 
+@pytest.mark.usefixtures("delivered")
+def test_loaded_tables_are_what_named_queries_read(run):
+    run("load orders @/orders @/shop/shop_orders.parquet")
+    run("load payments @/payments @/shop/shop_payments.parquet")
+    run("archives @/dirty @/shop/order_archives.parquet")
+    late = run("query audit_late_orders @/shop --output @/out", "out").first()
+    assert (late.file_month, late.months_late) == (month("2025-01"), 0)
+    reconciled = run("query reconcile_order_payments @/shop --output @/out", "out").first()
+    assert reconciled.status == "not_approved"
+    checked = run("query check_unreadable_input @/shop --output @/out", "out").first()
+    assert checked.outcome == "malformed"
+
+
 def test_incremental_jobs(spark, tmp_path, run):
     for arrived in ("2025-03", "2025-04"):
         order_table(spark, [order(arrived=arrived)]).write.parquet(f"{tmp_path}/orders", "append")
@@ -88,7 +101,14 @@ def test_named_queries(run, data_dir, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_failure_is_logged_and_ends_with_status_one(tmp_path, caplog):
-    assert main(["bonus", str(tmp_path / "absent")]) == 1
-    assert "bonus failed" in caplog.text and "PATH_NOT_FOUND" in caplog.text
+def test_a_failure_is_logged_and_ends_with_status_one(tmp_path):
+    log = tmp_path / "job.log"
+    assert main(["bonus", str(tmp_path / "absent"), "--log-file", str(log)]) == 1
+    assert "bonus failed" in log.read_text() and "PATH_NOT_FOUND" in log.read_text()
     assert main(["top-customers", "--settings", str(tmp_path / "absent.toml")]) == 1
+
+
+@pytest.mark.usefixtures("spark", "delivered")
+def test_a_load_may_not_replace_its_own_input(tmp_path):
+    assert main(["load", "orders", str(tmp_path / "orders"), str(tmp_path)]) == 1
+    assert (tmp_path / "orders/2025-01.csv.gz").exists()

@@ -120,7 +120,7 @@ def test_every_record_is_accepted_or_quarantined_once(spark, tmp_path, layout, d
     lines, paths = line_table(spark, delivered), (str(tmp_path / "good"), str(tmp_path / "bad"))
     loads.load_with_quarantine(lines, layout, *paths)
     accepted, refused = loads.load_with_quarantine(lines, layout, *paths)
-    assert accepted.drop("file_name").schema == layout.schema
+    assert accepted.drop("file_name").schema == layout.schema.add("file_month", "date")
     assert accepted.count() > 0 and refused.count() > 0
     assert accepted.count() + refused.count() == loads.load_permissive(lines, layout).count()
 

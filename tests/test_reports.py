@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -120,6 +121,14 @@ def test_inferred_schemas_are_logged(spark, settings, caplog):
     assert "unit_price: double" in caplog.text and "birth_date: long" in caplog.text
 
 
+@pytest.mark.parametrize("report", ["{}/orders", "{}/orders/../", "file:{}"])
+def test_a_report_may_not_replace_its_own_input(spark, settings, tmp_path, report):
+    paths = replace(settings.paths, top_customers=report.format(tmp_path))
+    with pytest.raises(ValueError, match="would remove the input"):
+        jobs.run_top_customers(spark, Settings(paths))
+    assert (tmp_path / "orders/a.csv").exists()
+
+
 def test_a_job_names_the_paths_it_lacks(spark, settings):
     with pytest.raises(SettingsError, match="payments, declined_legitimate"):
         jobs.run_declined_legitimate(spark, settings)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,17 @@ from tillroll.plans.sales.refresh import RunningTotals
 from tillroll.session import open_session
 from tillroll.settings import Settings, load_settings
 from tillroll.sources import archives, files, layouts, tables
-from tillroll.sources.sinks import publish_report, replace_parquet
+from tillroll.sources.sinks import protect_inputs, publish_report, replace_parquet
 from tillroll.streaming import matching, orders, payments
 from tillroll.streaming.base import watch_folder
 from tillroll.workspace import scratch_scope
 
 logger = logging.getLogger("tillroll")
 
+# The arguments that name folders to be replaced, and those that name what a command reads.
+_REPLACED_PATHS = {"output", "table", "quarantine", "left_out"}
+_READ_PATHS = {"input", "data", "initial", "expected"}
+
 _LAYOUTS = {
     "orders": layouts.ORDERS,
     "payments": layouts.PAYMENTS,
@@ -104,9 +109,17 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Compact small gzip order uploads into one table, and list those left out."""
+    uploads.compact_uploads(_uploads(spark, args), args.table, args.left_out)
+
+
+def _archives(spark: SparkSession, args: Namespace) -> None:
+    """Turn gzip uploads into a table of their bytes, which the checks work on."""
+    replace_parquet(_uploads(spark, args), args.table)
+
+
+def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     expected = spark.read.text(args.expected).toDF("file_name") if args.expected else None
-    arrived = archives.read_archives(spark, args.input, expected)
-    uploads.compact_uploads(arrived, args.table, args.left_out)
+    return archives.read_archives(spark, args.input, expected)
 
 
 def _refresh_totals(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         for positional, choices in positionals.items():
             added.add_argument(positional, choices=choices)
         added.add_argument("--settings", dest="settings_file", help="a TOML, JSON or YAML file")
+        added.add_argument("--log-file", help="a file to append the log to as well")
         added.add_argument("--rows", type=int, default=20, help="how many rows to print")
         return added
 
@@ -170,8 +184,11 @@ def _parser() -> argparse.ArgumentParser:
 
     upsert = command("upsert", _upsert, kind=_UPSERTS, input=None, table=None)
     upsert.add_argument("--initial", help="the Parquet table that the first version starts from")
-    compact = command("compact", _compact, input=None, table=None, left_out=None)
-    compact.add_argument("--expected", help="a text file with the name of each upload that is due")
+    for reader in (
+        command("archives", _archives, input=None, table=None),
+        command("compact", _compact, input=None, table=None, left_out=None),
+    ):
+        reader.add_argument("--expected", help="a text file naming each upload that is due")
     command("refresh-totals", _refresh_totals, orders=None, folder=None)
     command("inspect", _inspect, table=None)
 
@@ -190,18 +207,44 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32} {named.__doc__}")
         return 0
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logger.setLevel(logging.INFO)
-    borrowed, spark = SparkSession.getActiveSession(), None
+    with _logging_to(args.log_file):
+        try:
+            _run(args)
+        except Exception:
+            logger.exception("%s failed", args.command)
+            return 1
+    return 0
+
+
+def _run(args: Namespace) -> None:
+    args.settings = load_settings(args.settings_file) if args.settings_file else Settings()
+    running = SparkSession.getActiveSession()
+    spark = running or open_session(args.settings.app_name, args.settings.spark)
     try:
-        args.settings = load_settings(args.settings_file) if args.settings_file else Settings()
-        spark = borrowed or open_session(args.settings.app_name, args.settings.spark)
+        given = {name: value for name, value in vars(args).items() if value}
+        for output in given.keys() & _REPLACED_PATHS:
+            protect_inputs(spark, given[output], *map(given.get, given.keys() & _READ_PATHS))
         with scratch_scope(spark):
             args.run(spark, args)
-    except Exception:
-        logger.exception("%s failed", args.command)
-        return 1
     finally:
-        if spark and not borrowed:
+        if not running:
             spark.stop()
-    return 0
+
+
+@contextmanager
+def _logging_to(file: str | None) -> Iterator[None]:
+    handlers: list[logging.Handler] = [logging.StreamHandler()]
+    if file:
+        handlers.append(logging.FileHandler(file, encoding="utf-8"))
+    level = logger.level
+    logger.setLevel(logging.INFO)
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
+        logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
+        for handler in handlers:
+            logger.removeHandler(handler)
+            handler.close()

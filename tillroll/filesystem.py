@@ -16,6 +16,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is the folder itself or lies inside it, however the two are spelled."""
+
+    def in_full(text: str) -> str:
+        system, location = _resolve(spark, text)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     system, location = _resolve(spark, folder)

@@ -31,15 +31,15 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``component_size`` for every linked node.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): in each step every node merges into
-    its neighbour with the lowest hash. The graph shrinks by a constant factor each time, so a
-    chain of any length takes a logarithmic number of steps, and the first step is most of the work.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): in each step nodes that choose the
+    same label merge. The graph shrinks by a constant factor each time, so a chain of any length
+    takes a logarithmic number of steps, and the first step is most of the work.
     """
     stars = shared_memberships(memberships).select("node", F.col("hub").alias("neighbour"))
     edges = materialize(_simple_edges(stars), "edges")
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_labels(edges, seed=len(merges)), "merges"))
+        merges.append(materialize(_choose_labels(edges, step=len(merges)), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
     labels = merges.pop()
@@ -59,20 +59,26 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("node <> neighbour").select(*ends).toDF("node", "neighbour").distinct()
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's label: the one with the lowest hash among itself and its neighbours."""
+def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's label: the first in this step's order among itself and its neighbours.
+
+    Any of them would be correct. A random order shortens chains but wears a large star down only
+    slowly, so the first step goes by id, which puts hubs first, and in every other step a leaf
+    takes its one neighbour.
+    """
 
     def priority(column: str) -> Column:
-        return F.xxhash64(F.lit(seed), column)
+        return F.xxhash64(F.lit(step), column) if step else F.col(column)
 
     first = F.when(priority("node") < priority("neighbour"), F.col("node"))
+    label = F.min_by("label", priority("label"))
+    if step % 2:
+        label = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(label)
     return (
-        edges.select(
-            F.explode(F.array("node", "neighbour")).alias("end"),
-            first.otherwise(F.col("neighbour")).alias("label"),
-        )
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min_by("label", priority("label")).alias("label"))
+        edges.union(edges.select("neighbour", "node"))
+        .withColumn("label", first.otherwise(F.col("neighbour")))
+        .groupBy("node")
+        .agg(label.alias("label"))
     )
 
 

@@ -43,7 +43,7 @@ def _flat_payments(payments: DataFrame) -> DataFrame:
 @query
 def load_orders_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order record, typed, with bad values as nulls."""
-    return loads.load_permissive(tables.order_lines(spark, data_dir), ORDERS)
+    return loads.load_permissive(tables.order_lines(spark, data_dir), ORDERS).drop("file_month")
 
 
 @query
@@ -78,7 +78,8 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payment files into a table with the nested fraud check."""
     payments = loads.load_permissive(tables.payment_lines(spark, data_dir), PAYMENTS)
-    return _flat_payments(replace_parquet(payments, scratch_path(spark, "payments")))
+    written = replace_parquet(payments, scratch_path(spark, "payments"))
+    return _flat_payments(written.drop("file_month"))
 
 
 @query
@@ -92,7 +93,8 @@ def compact_order_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of all sound uploads, compacted into one table."""
     folder = scratch_path(spark, "uploads")
     archives = tables.order_archives(spark, data_dir)
-    return uploads.compact_uploads(archives, f"{folder}/table", f"{folder}/left_out")
+    table = uploads.compact_uploads(archives, f"{folder}/table", f"{folder}/left_out")
+    return table.drop("file_month")
 
 
 @query

@@ -5,7 +5,7 @@ Files carry Portuguese field names; tables use English ones. Every field is null
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -29,10 +29,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of a record, in order. ``separator`` is set for CSV and None for JSON Lines."""
+    """The fields of a record, in order.
+
+    ``separator`` is set for CSV and None for JSON Lines. Rows that are delivered ``monthly`` are
+    stored with their ``file_month``.
+    """
 
     fields: tuple[Field, ...]
     separator: str | None = None
+    monthly: bool = False
 
     @property
     def is_csv(self) -> bool:
@@ -53,7 +58,7 @@ class Layout:
     def as_text(self) -> Layout:
         """The same layout with every field read as it is written."""
         fields = (Field(field.name, field.source_name, T.StringType()) for field in self.fields)
-        return Layout(tuple(fields), self.separator)
+        return replace(self, fields=tuple(fields))
 
 
 def _schema_of(fields: tuple[Field, ...]) -> T.StructType:
@@ -71,6 +76,7 @@ ORDERS = Layout(
         Field("customer_id", "ID_CLIENTE", T.LongType()),
     ),
     separator=";",
+    monthly=True,
 )
 
 PAYMENTS = Layout(
@@ -86,7 +92,8 @@ PAYMENTS = Layout(
             Field("is_fraud", "fraude", T.BooleanType()),
             Field("score", "score", T.DoubleType()),
         ),
-    )
+    ),
+    monthly=True,
 )
 
 CUSTOMERS = Layout(

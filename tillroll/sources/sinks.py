@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from tillroll import filesystem
 from tillroll.sources.files import CsvDialect
 from tillroll.sources.layouts import Field, Layout
 from tillroll.workspace import materialize, scratch_path, scratch_scope
@@ -16,6 +17,13 @@ from tillroll.workspace import materialize, scratch_path, scratch_scope
 EXPORT_DIALECT = CsvDialect(multiline=True)
 
 
+def protect_inputs(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Raise if replacing the folder ``output`` would remove one of the inputs."""
+    for path in inputs:
+        if filesystem.contains(spark, output, path):
+            raise ValueError(f"writing to {output} would remove the input {path}")
+
+
 def replace_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet folder in place of all it held, and return a scan of what was written.
 

@@ -13,7 +13,7 @@ from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, months_apart
 from tillroll.operators.frames import union_all
 from tillroll.operators.intervals import with_run_start
-from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS
+from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS, stored_columns
 from tillroll.plans.sales.rankings import customer_totals, name_the_largest
 from tillroll.sources.files import read_parquet
 from tillroll.sources.layouts import ORDERS
@@ -37,7 +37,7 @@ class OrderLoader(StreamingJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         sound = F.isnull("reason")
         self.quarantine.commit(batch.where(~sound).select(*QUARANTINE_COLUMNS), number)
-        self.output.commit(batch.where(sound).select("file_name", *ORDERS.names), number)
+        self.output.commit(batch.where(sound).select(*stored_columns(ORDERS)), number)
 
     def result(self) -> DataFrame:
         """Per file, its rows in each of the two tables and the value of the accepted ones."""
