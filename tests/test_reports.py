@@ -25,8 +25,8 @@ from tests.support import (
 from tillroll.plans.payments import attempts, declines
 from tillroll.plans.payroll import bonus
 from tillroll.plans.reports import jobs
-from tillroll.plans.sales import orders as order_rules
 from tillroll.plans.sales import rankings
+from tillroll.plans.sales import orders as order_rules
 from tillroll.settings import Paths, Settings, SettingsError, load_settings
 from tillroll.sources.files import CsvDialect
 from tillroll.sources.layouts import EMPLOYEES
@@ -75,6 +75,20 @@ def test_the_year_of_the_order_decides_and_its_total_is_reported(spark):
     assert_rows(report, [("AA", "CARD", 300, at(time)) for time in times[1:3]] * 2)
 
 
+def test_consecutive_bad_days_are_one_outage(spark):
+    declines_by_day = {1: 3, 2: 4, 3: 2, 4: 4, 6: 4, 7: 0}
+    rows = [
+        payment(f"o{n}", approved=n >= declined, time=f"2025-03-0{day}")
+        for day, declined in declines_by_day.items()
+        for n in range(4)
+    ]
+    found = declines.outages(payment_table(spark, rows * 2), min_attempts=4).collect()
+    assert_rows(
+        [(row.first_day.day, row.last_day.day, *row[3:]) for row in found],
+        [(1, 2, 8, 7, 70, 0.25), (4, 4, 4, 4, 40, 0.25), (6, 6, 4, 4, 40, 0.25)],
+    )
+
+
 @pytest.mark.parametrize(
     "code, amounts", [("101", [0, 0, "0.005", None, 0, 0]), (101, [1500, 0, "0.005", None, 0, 0])]
 )

@@ -138,3 +138,26 @@ def test_state_is_on_disk_and_the_session_is_left_alone(spark, tmp_path):
     month_by_month(UniquePayments(spark, str(tmp_path)), payment_table(spark, [payment()]))
     assert any(Path(tmp_path, "checkpoint/state").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    job, payments = UniquePayments(spark, str(tmp_path)), payment_table(spark, [payment()])
+    job.output.commit(payments, 0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        month_by_month(job, payments)
+
+
+def test_a_running_job_takes_each_delivery_as_it_comes(spark, tmp_path):
+    rows = [payment(), payment(arrived="2025-04"), payment("o2", arrived="2025-05")]
+    job, replay = UniquePayments(spark, str(tmp_path)), by_month(payment_table(spark, rows))
+    running, seen = job.start(replay.stream, every="50 milliseconds"), []
+    try:
+        for delivery in replay.pending():
+            replay.release([delivery])
+            running.processAllAvailable()
+            # The first call may have been answered by a poll that began before the release.
+            running.processAllAvailable()
+            seen.append(job.result().count())
+    finally:
+        running.stop()
+    assert seen == [1, 1, 2]

@@ -15,6 +15,10 @@ from tillroll.functions.conditions import any_of
 from tillroll.functions.literals import parse_literal
 
 _END_OF_LINE = "end of the parsed line"
+# The path of the line's own object in a document.
+ROOT = "$[0]"
+
+_TEXT, _TEXTS = T.StringType(), T.ArrayType(T.StringType())
 
 # How the shapes of each kind of JSON value begin.
 SHAPES = {
@@ -50,16 +54,16 @@ def parse_marked(line: Column) -> Column:
     return F.when(line.startswith("{") | line.rlike(r"\A\s++\{"), F.try_parse_json(marked))
 
 
-def sole_object(marked: Column) -> Column:
-    """The object out of ``parse_marked``; null unless the whole line was that one object."""
-    ends_there = F.try_variant_get(marked, "$[1]", "string") == _END_OF_LINE
-    return F.when(ends_there, F.try_variant_get(marked, "$[0]", "variant"))
+def if_whole_line(marked: Column) -> Column:
+    """The *document* out of ``parse_marked``; null unless the whole line was one object."""
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == _END_OF_LINE, marked)
 
 
 def parse_with_numbers_as_text(line: Column) -> Column:
-    """Valid JSON as a variant in which each number is a string of its digits as written."""
+    """A valid line as a document in which each number is a string of its digits as written."""
     next_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.eE0-9]*+)'
-    return F.try_parse_json(F.regexp_replace(line, next_number, '$1"$2"'))
+    quoted = F.regexp_replace(line, next_number, '$1"$2"')
+    return F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]")))
 
 
 def members(value: Column, path: str = "$") -> Column:
@@ -84,19 +88,19 @@ def is_unfit(shape: Column, converted: Column) -> Column:
 
 def may_lose_digits(shape: Column, dtype: T.DataType) -> Column:
     """Whether a text or list of texts may hold a number like 1.50, which a variant keeps as 1.5."""
-    if dtype == T.StringType():
+    if dtype == _TEXT:
         return is_kind(shape, "double")
-    if dtype == T.ArrayType(T.StringType()):
+    if dtype == _TEXTS:
         return is_kind(shape, "array") & ~shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
     return F.lit(False)
 
 
 def convert(
-    document: Column, path: str, shape: Column, dtype: T.DataType, source: Column
+    document: Column, path: str, shape: Column, dtype: T.DataType, verbatim: Column
 ) -> Column:
     """The value at a path in the declared type; null if it or any of its members doesn't fit.
 
-    It is judged in ``document`` and taken from ``source``, which may hold numbers as text.
+    Texts are taken from ``verbatim``, the same document with numbers as text where that matters.
     """
     fits = is_kind(shape, *_ACCEPTED_KINDS[type(dtype)])
     if isinstance(dtype, T.ArrayType):
@@ -104,7 +108,8 @@ def convert(
     elif isinstance(dtype, T.MapType):
         fits &= _all_fit(F.map_values(members(document, path)), dtype.valueType)
     elif isinstance(dtype, T.DecimalType | T.DateType | T.TimestampNTZType):
-        return F.when(fits, parse_literal(F.try_variant_get(source, path, "string"), dtype))
+        return F.when(fits, parse_literal(F.try_variant_get(document, path, "string"), dtype))
+    source = verbatim if dtype in (_TEXT, _TEXTS) else document
     return F.when(fits, F.try_variant_get(source, path, dtype.simpleString()))
 
 

@@ -12,7 +12,8 @@ WITH ordered AS (
 ), settled AS (
     SELECT customer_id, sum(paid_amount) FILTER (approved) AS paid,
            count(*) FILTER (NOT approved) AS declined
-    FROM shop_payments JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) USING (order_id)
+    FROM shop_payments
+    JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) USING (order_id)
     GROUP BY customer_id
 )
 SELECT customer_id, coalesce(orders, 0) AS order_rows, coalesce(total, 0)::DOUBLE AS total_amount,

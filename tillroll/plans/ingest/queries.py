@@ -116,6 +116,13 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def preview_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many stored customers the new export would change, empty or fill."""
+    lines, stored = tables.customer_lines(spark, data_dir), tables.customers(spark, data_dir)
+    return upserts.preview_customer_changes(lines, stored)
+
+
 @query
 def publish_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with their totals, published as Parquet and read back."""

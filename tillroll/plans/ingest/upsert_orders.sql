@@ -6,7 +6,9 @@ WITH winners AS (
 )
 SELECT * REPLACE (unit_price::DOUBLE AS unit_price)
 FROM (
-    SELECT *, if(order_id IN (SELECT order_id FROM shop_orders), 'replaced', 'inserted') AS merge_action
+    SELECT *,
+           if(order_id IN (SELECT order_id FROM shop_orders), 'replaced', 'inserted')
+               AS merge_action
     FROM winners
     UNION ALL
     SELECT * EXCLUDE (file_month), 'kept' FROM shop_orders ANTI JOIN winners USING (order_id)

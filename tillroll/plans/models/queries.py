@@ -10,7 +10,7 @@ from tillroll.plans.catalog import query
 from tillroll.plans.models import anomalies, demand, fraud_risk, loyalty, recommendations
 from tillroll.sources import tables
 
-# Models learn from what happened before these days; what came after can be used to judge them.
+# Models learn from what happened before these days; what came after shows how well they did.
 TRAINING_CUTOFF = date(2026, 1, 1)
 FORECAST_CUTOFF = date(2026, 3, 1)
 

@@ -38,6 +38,12 @@ def declined_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return declines.recoveries(tables.payments(spark, data_dir))
 
 
+@query
+def find_payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a payment method declined most attempts, and the sales this turned away."""
+    return declines.outages(tables.payments(spark, data_dir))
+
+
 @query
 def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order against the money received, with unpaid orders and stray payments."""

@@ -3,7 +3,8 @@ SELECT row_number() OVER (ORDER BY paid DESC, customer_id)::INTEGER AS place, cu
        paid::DOUBLE AS paid_amount, total::DOUBLE AS ordered_amount
 FROM (
     SELECT customer_id, sum(paid_amount) AS paid
-    FROM distinct_payments JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) USING (order_id)
+    FROM distinct_payments
+    JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders) USING (order_id)
     WHERE approved AND paid_amount IS NOT NULL
     GROUP BY customer_id
 ) payers

@@ -112,7 +112,7 @@ def json_drift(lines: DataFrame, layout: Layout) -> DataFrame:
         records.with_json_fields(lines, layout)
         .select(
             "file_name",
-            json_values.members(F.col("document")).alias("values"),
+            json_values.members(F.col("document"), json_values.ROOT).alias("values"),
             unfit.alias("unfit"),
         )
         .withColumn("json_key", F.explode(keys))

@@ -8,7 +8,8 @@ WITH cells AS (
                               AND try_cast(written AS BIGINT) IS NOT NULL) THEN 'bigint'
                 WHEN bool_and(regexp_full_match(written, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'double'
                 WHEN bool_and(
-                    regexp_full_match(written, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+                    regexp_full_match(written,
+                                      '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                     AND try_cast(written AS TIMESTAMP) IS NOT NULL) THEN 'timestamp' END AS found
     FROM cells
     WHERE is_record AND written IS NOT NULL

@@ -85,7 +85,7 @@ def json_key_types(lines: DataFrame) -> DataFrame:
     )
     return (
         records.with_json_document(lines.where(~is_blank("line")))
-        .select(F.explode(json_values.members(F.col("document"))))
+        .select(F.explode(json_values.members(F.col("document"), json_values.ROOT)))
         .select("key", F.posexplode(F.concat(itself, nested)).alias("position", "entry"))
         .select(
             F.when(F.col("position") > 0, F.col("key")).alias("parent_key"),

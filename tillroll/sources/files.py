@@ -1,7 +1,7 @@
 """Readers for delivered files. A path may be a file, a folder tree or a glob, gzipped or not.
 
-Readers are lazy. A missing path raises at once; a malformed record or a damaged file raises when
-the frame is first computed.
+A missing path raises at once. A malformed record or a damaged file raises when the files are first
+read, which for ``read_csv`` and ``read_json`` is when the frame is computed.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ SELECT file_name, line_no, line, fields,
             THEN try_cast(fields[3] AS DECIMAL(18, 2)) END AS unit_price,
        CASE WHEN regexp_full_match(fields[4], '[+-]?[0-9]+')
             THEN try_cast(fields[4] AS BIGINT) END AS quantity,
-       CASE WHEN regexp_full_match(fields[5], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+       CASE WHEN regexp_full_match(fields[5],
+                                   '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
             THEN try_cast(fields[5] AS TIMESTAMP) END AS created_at,
        fields[6] AS state,
        CASE WHEN regexp_full_match(fields[7], '[+-]?[0-9]+')

@@ -2,7 +2,8 @@
 SELECT file_name, document,
        CASE WHEN json_type(document, '$.id_pedido') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
             THEN document ->> '$.id_pedido' END AS order_id,
-       CASE WHEN json_type(document, '$.forma_pagamento') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+       CASE WHEN json_type(document, '$.forma_pagamento')
+                 IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
             THEN document ->> '$.forma_pagamento' END AS payment_method,
        CASE WHEN json_type(document, '$.valor_pagamento') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(document ->> '$.valor_pagamento' AS DECIMAL(18, 2)) END AS paid_amount,

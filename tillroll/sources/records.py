@@ -78,7 +78,7 @@ def convert_texts(texts: DataFrame, layout: Layout) -> DataFrame:
 def with_json_document(lines: DataFrame) -> DataFrame:
     """Add ``document``, each line as a variant; null for a line that isn't a JSON object."""
     marked = lines.withColumn("_marked", json_values.parse_marked(F.col("line")))
-    return with_costly_column(marked, "document", json_values.sole_object(F.col("_marked")))
+    return with_costly_column(marked, "document", json_values.if_whole_line(F.col("_marked")))
 
 
 def with_json_fields(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -116,14 +116,14 @@ def _json_steps(layout: Layout) -> list[dict[str, Column]]:
 
     That also keeps the generated code below the size at which the JVM stops compiling a method.
     """
-    document, source = F.col("document"), F.col("_source")
-    paths = dict(_json_paths(layout.fields))
+    document, verbatim = F.col("document"), F.col("_verbatim")
+    paths = dict(_json_paths(layout.fields, json_values.ROOT))
     shape_names = {field: f"_shape_{index}" for index, field in enumerate(paths)}
     shapes = {field: F.col(name) for field, name in shape_names.items()}
 
     def value(field: Field) -> Column:
         if not field.members:
-            return json_values.convert(document, paths[field], shapes[field], field.dtype, source)
+            return json_values.convert(document, paths[field], shapes[field], field.dtype, verbatim)
         parts = F.struct(*(value(part).alias(part.name) for part in field.members))
         return F.when(json_values.is_kind(shapes[field], "struct"), parts)
 
@@ -138,14 +138,14 @@ def _json_steps(layout: Layout) -> list[dict[str, Column]]:
     faults = [(name, F.col(f"{name}_unfit")) for name in layout.names]
     return [
         {shape_names[field]: json_values.shape_at(document, paths[field]) for field in paths},
-        {"_source": as_written.otherwise(document)},
+        {"_verbatim": as_written.otherwise(document)},
         {field.name: value(field) for field in layout.fields},
         {f"{field.name}_unfit": unfit(field, F.col(field.name)) for field in layout.fields},
         {"fault": first_label([("not_an_object", document.isNull()), *faults])},
     ]
 
 
-def _json_paths(fields: Iterable[Field], parent: str = "$") -> Iterator[tuple[Field, str]]:
+def _json_paths(fields: Iterable[Field], parent: str) -> Iterator[tuple[Field, str]]:
     for field in fields:
         path = f'{parent}["{field.source_name}"]'
         yield field, path

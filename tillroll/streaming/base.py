@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll import filesystem
 from tillroll.session import session_options
 from tillroll.sources.versioned import KeyedTable, VersionedTable
 from tillroll.workspace import materialize, scratch_scope
@@ -54,11 +55,15 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at an interval such as "1 minute", or else until caught up."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.is_written(0) and not filesystem.exists(self.spark, checkpoint):
+            # Batches would be numbered from 0 again and be taken for written already.
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )

@@ -5,7 +5,8 @@ WITH flagged AS (
     FROM shop_orders
     WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY created_at) AS pauses
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY created_at)
+                  AS pauses
     FROM flagged
 )
 SELECT customer_id, min(created_at) AS session_start, max(created_at) AS session_end,

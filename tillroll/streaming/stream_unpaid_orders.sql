@@ -7,5 +7,6 @@ FROM (
 ) o
 WHERE due_at < (SELECT max(processed_at) FROM shop_payments)
   AND NOT EXISTS (
-      SELECT 1 FROM shop_payments p WHERE p.order_id = o.order_id AND approved AND processed_at <= due_at
+      SELECT 1 FROM shop_payments p
+      WHERE p.order_id = o.order_id AND approved AND processed_at <= due_at
   )
