@@ -25,8 +25,8 @@ from tests.support import (
 from tillroll.plans.payments import attempts, declines
 from tillroll.plans.payroll import bonus
 from tillroll.plans.reports import jobs
-from tillroll.plans.sales import rankings
 from tillroll.plans.sales import orders as order_rules
+from tillroll.plans.sales import rankings
 from tillroll.settings import Paths, Settings, SettingsError, load_settings
 from tillroll.sources.files import CsvDialect
 from tillroll.sources.layouts import EMPLOYEES
@@ -122,6 +122,16 @@ def test_a_malformed_order_fails_and_keeps_the_last_report(spark, settings, tmp_
     assert_rows(spark.read.parquet(settings.paths.top_customers), [(1, "Ana", None, 5)])
 
 
+@pytest.mark.parametrize("fault", ["PATH_NOT_FOUND", "FAILED_READ_FILE"])
+def test_unreadable_input_is_logged_and_raised(spark, settings, tmp_path, caplog, fault):
+    customers = tmp_path / "customers.json.gz"
+    if fault == "FAILED_READ_FILE":
+        customers.write_text("made up for the test: not gzip at all")
+    with pytest.raises(Exception, match=fault):
+        jobs.run_top_customers(spark, Settings(replace(settings.paths, customers=str(customers))))
+    assert any(r.levelno == logging.ERROR and fault in r.getMessage() for r in caplog.records)
+
+
 def test_no_orders_give_a_warning_and_an_empty_report(spark, settings, tmp_path, caplog):
     jobs.run_top_customers(spark, settings)
     (tmp_path / "orders/a.csv").write_text(f"{ORDER_HEADER}\n")

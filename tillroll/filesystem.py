@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file; 0 for a folder."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is the folder itself or lies inside it, however the two are spelled."""
 

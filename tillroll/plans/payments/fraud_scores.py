@@ -45,7 +45,10 @@ def threshold_effects(payments: DataFrame) -> DataFrame:
 
 
 def calibration_curve(payments: DataFrame) -> DataFrame:
-    """Each score's ``fraud_probability``: the never-falling curve closest to the verdicts."""
+    """Each score's ``fraud_probability``: the never-falling curve closest to the verdicts.
+
+    Spark pools each range of scores in its own task, and then only the steps of the curve.
+    """
     scores = materialize(verdicts_by_score(payments).drop("legitimate_value"), "scores")
     if scores.isEmpty():
         return scores.withColumn("fraud_probability", F.lit(0.0))

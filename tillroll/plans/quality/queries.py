@@ -28,9 +28,10 @@ def _check_line_tables(
     data_dir: str,
     names: Iterable[str],
     check: Callable[[DataFrame, Layout], DataFrame],
+    read: Callable[[SparkSession, str, str], DataFrame] = tables.lines_to_parse,
 ) -> DataFrame:
     return union_all(
-        check(tables.read(spark, data_dir, name), tables.LINE_LAYOUTS[name]).select(
+        check(read(spark, data_dir, name), tables.LINE_LAYOUTS[name]).select(
             F.lit(name).alias("source_table"), "*"
         )
         for name in names
@@ -49,14 +50,16 @@ def _check_stored_tables(
 @query
 def check_empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivered file, with a logged warning about those without any."""
-    counts = _check_line_tables(spark, data_dir, tables.LINE_LAYOUTS, deliveries.record_counts)
+    counts = _check_line_tables(
+        spark, data_dir, tables.LINE_LAYOUTS, deliveries.record_counts, tables.read
+    )
     return deliveries.warn_about_empty_files(counts)
 
 
 @query
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files whose columns were swapped, added or dropped."""
-    return _check_line_tables(spark, data_dir, _CSV_TABLES, deliveries.header_verdicts)
+    return _check_line_tables(spark, data_dir, _CSV_TABLES, deliveries.header_verdicts, tables.read)
 
 
 @query

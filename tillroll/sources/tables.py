@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll import filesystem
 from tillroll.sources import layouts
 
+_WORTH_SPREADING_BYTES = 1_000_000
+
 ORDERS_SCHEMA = layouts.ORDERS.schema.add("file_month", T.DateType())
 PAYMENTS_SCHEMA = layouts.PAYMENTS.schema.add("file_month", T.DateType())
 CUSTOMERS_SCHEMA = layouts.CUSTOMERS.schema
@@ -44,7 +47,23 @@ LINE_LAYOUTS = {
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def lines_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table, spread over all cores if it is one sizeable file.
+
+    Such a file may be a single row group, which one task would parse alone, and parsing a line
+    costs much more than moving it. A folder is read as it lies.
+    """
+    lines = read(spark, data_dir, name)
+    if filesystem.file_size(spark, _path(data_dir, name)) < _WORTH_SPREADING_BYTES:
+        return lines
+    return lines.repartition(spark.sparkContext.defaultParallelism, "file_name", "line_no")
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,22 +83,22 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered order CSV files."""
-    return read(spark, data_dir, "order_csv_lines")
+    return lines_to_parse(spark, data_dir, "order_csv_lines")
 
 
 def payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered payment JSON files."""
-    return read(spark, data_dir, "payment_json_lines")
+    return lines_to_parse(spark, data_dir, "payment_json_lines")
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the latest customer JSON export."""
-    return read(spark, data_dir, "customer_json_lines")
+    return lines_to_parse(spark, data_dir, "customer_json_lines")
 
 
 def employee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of payroll CSV files."""
-    return read(spark, data_dir, "employee_csv_lines")
+    return lines_to_parse(spark, data_dir, "employee_csv_lines")
 
 
 def order_archives(spark: SparkSession, data_dir: str) -> DataFrame:
