@@ -14,6 +14,7 @@ from tests.support import (
     at,
     customer,
     customer_table,
+    exactly,
     month,
     order,
     order_table,
@@ -21,6 +22,7 @@ from tests.support import (
     payment_table,
 )
 from tillroll.plans.quality import audits
+from tillroll.plans.quality.queries import audit_parquet_output
 from tillroll.session import session_options
 from tillroll.sources import files, sinks
 from tillroll.sources.layouts import CUSTOMERS, EMPLOYEES, ORDERS, PAYMENTS
@@ -167,3 +169,10 @@ def test_replacing_leaves_no_earlier_partition(spark, tmp_path):
     sizes = [file.stat().st_size for file in tmp_path.rglob("part-*.parquet")]
     expected = [(month("2025-03"), 2, len(sizes), sum(sizes))]
     assert_rows(audits.parquet_partitions(written, "file_month"), expected)
+
+
+def test_the_output_audit_finds_every_payment(spark, data_dir):
+    audit = audit_parquet_output(spark, data_dir).collect()
+    per_month = exactly(data_dir, "SELECT file_month, count(*) FROM shop_payments GROUP BY 1")
+    assert_rows([row[:2] for row in audit], per_month)
+    assert all(row.file_count > 0 and row.total_bytes > 0 for row in audit)

@@ -7,17 +7,20 @@ never paired with each other, so a key held by a third of all nodes costs one ro
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import salted_join, skew_join
 from tillroll.workspace import materialize
 
+_PRUNE_AT_HOPS = (3, 8, 16)
 
-def shared_memberships(memberships: DataFrame) -> DataFrame:
+
+def shared_memberships(memberships: DataFrame, join: Callable = skew_join) -> DataFrame:
     """The memberships of keys with several nodes, each beside its key's lowest node, ``hub``."""
     hubs = (
         memberships.groupBy("key")
@@ -25,7 +28,7 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
         .where(F.col("hub") < F.col("_highest"))
         .drop("_highest")
     )
-    return skew_join(memberships, hubs, ["key"])
+    return join(memberships, hubs, ["key"])
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     same label merge. The graph shrinks by a constant factor each time, so a chain of any length
     takes a logarithmic number of steps, and the first step is most of the work.
     """
-    stars = shared_memberships(memberships).select("node", F.col("hub").alias("neighbour"))
-    edges = materialize(_simple_edges(stars), "edges")
+    stars = shared_memberships(materialize(memberships, "memberships"), salted_join)
+    edges = materialize(_simple_edges(stars.withColumnRenamed("hub", "neighbour")), "edges")
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_labels(edges, step=len(merges)), "merges"))
@@ -104,15 +107,19 @@ def nearest_sources(
     steps, what is left of the graph is split into components, and those of at most
     ``small_component`` nodes are each finished in one go. Larger ones carry on step by step.
     """
-    links = materialize(shared_memberships(memberships).select("node", "key"), "links")
+    shared = shared_memberships(materialize(memberships, "memberships"), salted_join)
+    links = materialize(shared.select("node", "key"), "links")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers, finished = [materialize(start.distinct(), "layer")], []
     while not layers[-1].isEmpty():
         hops = len(layers)
-        if hops % sweep_every == 0:
+        sweep = hops % sweep_every == 0
+        # Nodes behind the frontier are dropped now and then, so a crowd isn't joined at every step.
+        if sweep or hops in _PRUNE_AT_HOPS:
             passed = union_all(layers[-sweep_every - 1 :]).where(F.col("hops") < hops - 1)
-            ahead = skew_join(links, passed, ["node"], "left_anti")
-            small, links = _split_by_size(materialize(ahead, "links"), small_component)
+            links = materialize(skew_join(links, passed, ["node"], "left_anti"), "links")
+        if sweep:
+            small, links = _split_by_size(links, small_component)
             finished.append(_search_each_component(small, layers[-1], hops))
         layers.append(materialize(_next_layer(links, layers[-2:], hops), "layer"))
     return union_all(layers + finished)
