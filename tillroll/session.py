@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _DEFAULT_OPTIONS = {
@@ -34,8 +35,14 @@ def derived_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSes
     derived = spark.newSession()
     inherited = derived.conf.getAll
     for key, value in {**spark.conf.getAll, **options}.items():
-        if inherited.get(key) != value:
+        if inherited.get(key) == value:
+            continue
+        try:
             derived.conf.set(key, value)
+        except AnalysisException:
+            # A later getOrCreate notes core and static options that a running Spark can't take.
+            if key in options:
+                raise
     return derived
 
 
