@@ -1,21 +1,27 @@
 """Joins in which one key may hold a large share of the rows.
 
-Use ``salted_join`` for stored rows, which are cheap to count and may be exact copies of each other.
-Use ``skew_join`` for rows that are costly to compute twice.
+Use ``skew_join`` for rows that are costly to compute twice. The other two are for stored rows,
+which are cheap to count and may be exact copies of each other: ``salted_join`` looks up a few
+partners for each, and ``many_to_many_join`` pairs two sides that may both repeat a key. They deal
+rows by their position, which a filtered scan repeats when a lost task is run again; the output of a
+shuffle doesn't, so write that to a table first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import present
+
 _KEY_HASH = "_key_hash"
-# Keys are counted by hash bucket, which bounds the statistics whatever the number of keys.
-_BUCKETS = 4096
-_MAX_SALTS = 1024
+# A hot key is cut into this many pieces per partition it would fill, so that pieces which hash to
+# the same partition don't overload it.
+_PIECES_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 32
 
 
 def skew_join(
@@ -50,46 +56,79 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    salt_right: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A ``skew_join`` that first counts the keys of ``left`` and salts the hot ones.
 
     Adaptive execution goes by compressed bytes, so it sees a group of exact copies late and splits
-    it too little. Here the rows of a hot key are dealt to as many salts as they would fill
-    partitions, and only their partners are repeated for each. ``salt_right`` does the same for the
-    other side of an inner join.
+    it too little. Here the rows of a hot key are dealt to salts, and only their partners are
+    repeated for each. Keys are counted by hash bucket, which bounds the statistics. ``key_counts``
+    saves that pass over ``left`` if the ``count`` of each of its keys is known already.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti") or (salt_right and how != "inner"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"repeating partner rows would change the result of a {how} join")
-    left_salts = _salt_count(left, keys)
-    right_salts = _salt_count(right, keys) if salt_right else None
-    names = []
-    if left_salts is not None:
-        names.append("_left_salt")
-        left, right = _salted(left, right, left_salts, names[-1])
-    if right_salts is not None:
-        names.append("_right_salt")
-        right, left = _salted(right, left, right_salts, names[-1])
-    return skew_join(left, right, [*keys, *names], how).drop(*names)
-
-
-def _salt_count(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many salts a row's key needs; None if no key fills more than one partition."""
-    partitions = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
-    counts = dict(frame.groupBy(bucket).count().collect())
-    even_share = sum(counts.values()) / partitions
-    hot = [f"{key}, {math.ceil(n / even_share)}" for key, n in counts.items() if n > even_share]
-    if not hot:
-        return None
-    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
+    partitions = _partitions(left)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    counted = key_counts or left.select(*keys, F.lit(1).alias("count"))
+    counts = dict(counted.groupBy(bucket).sum("count").collect())
+    share = sum(counts.values()) / partitions
+    salts = {key: _pieces(rows, share) for key, rows in counts.items() if rows > share}
+    if not salts:
+        return skew_join(left, right, keys, how)
+    left, right = _salted(left, right, _look_up(bucket, salts), "_left_salt")
+    return skew_join(left, right, [*keys, "_left_salt"], how).drop("_left_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose tasks each read and write about as many rows.
+
+    A key with ``m`` and ``n`` rows costs ``m + n + m * n``, so it can swamp a task with its output
+    while being small on both sides. One job counts both sides per key. The pairs of each key that
+    costs more than a partition's share are then cut into a grid, with a salt for each side.
+    """
+    left, right = left.where(present(*keys)), right.where(present(*keys))
+    key, partitions = F.xxhash64(*keys), _partitions(left)
+    sides = left.select(key, F.lit(1), F.lit(0)).union(right.select(key, F.lit(0), F.lit(1)))
+    cost = F.col("m") + F.col("n") + F.col("m").cast("double") * F.col("n")
+    costs = sides.toDF("key", "m", "n").groupBy("key").agg(F.sum("m"), F.sum("n"))
+    costs = costs.toDF("key", "m", "n").withColumn("cost", cost)
+    # The total rides along as a row without a key. Fewer keys than partitions can exceed a share.
+    total = costs.agg(F.sum("cost").alias("cost"))
+    dearest = costs.unionByName(total, allowMissingColumns=True).orderBy(F.desc("cost"), "key")
+    total, *dearest = dearest.limit(partitions).collect()
+
+    left_salts, right_salts = {}, {}
+    for row in (row for row in dearest if row.cost > total.cost / partitions):
+        cells = _pieces(row.cost, total.cost / partitions)
+        # Square cells repeat the fewest rows.
+        left_salts[row.key] = min(max(round(math.sqrt(cells * row.m / (row.n or 1))), 1), cells)
+        right_salts[row.key] = math.ceil(cells / left_salts[row.key])
+    if not left_salts:
+        return skew_join(left, right, keys)
+    left, right = _salted(left, right, _look_up(key, left_salts), "_left_salt")
+    right, left = _salted(right, left, _look_up(key, right_salts), "_right_salt")
+    salts = ["_left_salt", "_right_salt"]
+    return skew_join(left, right, [*keys, *salts]).drop(*salts)
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _pieces(load: float, share: float) -> int:
+    return math.ceil(min(_PIECES_PER_PARTITION * load / share, load))
+
+
+def _look_up(key: Column, salts: Mapping[int, int]) -> Column:
+    """A key's number of salts; 1 if it isn't hot."""
+    entries = ", ".join(f"{hot}L, {count}" for hot, count in salts.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
 
 
 def _salted(
     dealt: DataFrame, repeated: DataFrame, salts: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Unlike a random number, a row's partition is the same when a lost task is run again."""
     return (
-        dealt.withColumn(name, F.spark_partition_id() % salts),
+        dealt.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), salts)),
         repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
