@@ -17,7 +17,7 @@ from tillroll.functions.money import whole_percent
 from tillroll.operators import graphs, quantiles, ranking
 from tillroll.operators.cooccurrence import frequent_pairs
 from tillroll.operators.diff import diff_tables
-from tillroll.operators.joins import salted_join, skew_join
+from tillroll.operators.joins import many_to_many_join, salted_join, skew_join
 from tillroll.session import session_options
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -117,19 +117,45 @@ def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, how):
 def test_salting_changes_no_result(spark, how):
     left = frame(spark, [(k, 0) for k in [1, 9, None] * 40 + [2, 3, 4]], "key int, a int")
     right = frame(spark, [(k, 0) for k in [2, 8, None] * 40 + [1, 1, 3, 5]], "key int, b int")
-    left, right = left.repartition(7), right.repartition(5)
-    salted = salted_join(left, right, ["key"], how, salt_right=how == "inner")
+    salted = salted_join(left, right, ["key"], how)
     assert "_left_salt" in final_plan(salted)
     assert_rows(salted, left.join(right, "key", how))
 
 
+def test_a_grid_of_salts_gives_every_pair_once(spark):
+    left = frame(spark, enumerate([1, 2, 9, None] * 40 + [3, 4]), "a int, key int")
+    right = frame(spark, enumerate([1, 1, 8, None] * 30 + [2, 3, 5]), "b int, key int")
+    joined = many_to_many_join(left, right, ["key"])
+    assert "_left_salt" in final_plan(joined) and "_right_salt" in final_plan(joined)
+    assert_rows(joined, left.join(right, "key"))
+
+
+def rows_per_task(joined) -> list[int]:
+    return [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_key_that_is_small_on_both_sides_is_split_by_its_output(spark):
+    side = spark.range(100_000).selectExpr("if(id % 100 = 0, 0, id) AS key")
+    with session_options(spark, {"spark.sql.shuffle.partitions": "48"}):
+        loads = rows_per_task(many_to_many_join(side, side, ["key"]))
+    assert sum(loads) == 1000 * 1000 + 99_000 and max(loads) < 2.5 * sum(loads) / 48
+
+
+@pytest.mark.parametrize("join", [salted_join, many_to_many_join])
+def test_a_hot_key_inside_one_input_partition_is_spread(spark, join):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("if(id < 30000, 0, id) AS key")
+    with session_options(spark, {"spark.sql.shuffle.partitions": "48"}):
+        loads = rows_per_task(join(rows, spark.range(90_000).toDF("key"), ["key"]))
+    assert sum(loads) == 90_000 and max(loads) < 2 * sum(loads) / 48
+
+
 def test_exact_copies_on_either_side_are_spread_over_tasks(spark):
     def a_third_copies_of(key: int):
         copied = F.when(F.col("id") % 3 == 0, key).otherwise(F.col("id"))
         return spark.range(30_000, numPartitions=32).select(copied.alias("key"))
 
     with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
-        joined = salted_join(a_third_copies_of(1), a_third_copies_of(2), ["key"], salt_right=True)
+        joined = many_to_many_join(a_third_copies_of(1), a_third_copies_of(2), ["key"])
         per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 40_000 and max(per_task.values()) < 3_000
 
@@ -213,18 +239,23 @@ def test_connected_components(spark):
     assert_rows(found, expected.values())
 
 
-@pytest.mark.parametrize(
-    "chain, options",
-    [(14, {}), (14, {"sweep_every": 3, "small_component": 6}), (3000, {"sweep_every": 2})],
-    ids=["step by step", "small components at once", "a long chain"],
-)
-def test_nearest_sources(spark, chain, options):
+@pytest.mark.parametrize("chain", [14, 3000])
+def test_nearest_sources_take_few_steps_on_any_chain(spark, monkeypatch, chain):
     memberships = [(node + 2**60, key) for node, key in tangled_memberships(chain)]
     chain_end = next(node for node, key in memberships if key == "chain0")
     sources = [chain_end, 99_999, *random.Random(7).sample([node for node, _ in memberships], 12)]
+    # One ring has two sources that tie for some nodes, and the other has none.
+    memberships += [
+        (start + (n + step) % 40, f"ring{start + n}")
+        for start, n, step in itertools.product((0, 100), range(40), (0, 1))
+    ]
+    sources += [0, 10]
+    steps, relaxed = [], graphs._relaxed
+    monkeypatch.setattr(graphs, "_relaxed", lambda *tables: steps.append(1) or relaxed(*tables))
+
     found = graphs.nearest_sources(
         frame(spark, memberships, "node long, key string"),
         frame(spark, [(node,) for node in sources], "node long"),
-        **options,
     )
     assert_rows(found, nearest_by_search(sources, neighbours_of(memberships)))
+    assert len(steps) < 20

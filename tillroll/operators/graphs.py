@@ -6,18 +6,16 @@ never paired with each other, so a key held by a third of all nodes costs one ro
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import union_all
 from tillroll.operators.joins import salted_join, skew_join
 from tillroll.workspace import materialize
 
-_PRUNE_AT_HOPS = (3, 8, 16)
+# A jump around a ring never meets an end, and stops growing here, beyond any distance in an int.
+_ENDLESS = 2**31
 
 
 def shared_memberships(memberships: DataFrame, join: Callable = skew_join) -> DataFrame:
@@ -92,84 +90,82 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return _simple_edges(both)
 
 
-def nearest_sources(
-    memberships: DataFrame,
-    sources: DataFrame,
-    sweep_every: int = 32,
-    small_component: int = 100_000,
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every node connected to one of the ``sources`` nodes.
 
-    ``hops`` is the fewest links to any source, and ``source`` the lowest one at that distance. The
-    search spreads from all sources at once, one link per step, until nothing new is reached.
-
-    A step is a Spark job, which is too slow for a chain of thousands. So every ``sweep_every``
-    steps, what is left of the graph is split into components, and those of at most
-    ``small_component`` nodes are each finished in one go. Larger ones carry on step by step.
+    ``hops`` is the fewest links to any source, and ``source`` the lowest one at that distance. In
+    each step, the nodes whose distance changed pass it on over their keys, until none changes.
+    Nodes in a chain also look along it through jumps, which double in every step until they reach
+    its ends. So the steps grow with the branchings on a shortest path, but only with the logarithm
+    of the chains between them.
     """
     shared = shared_memberships(materialize(memberships, "memberships"), salted_join)
     links = materialize(shared.select("node", "key"), "links")
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    layers, finished = [materialize(start.distinct(), "layer")], []
-    while not layers[-1].isEmpty():
-        hops = len(layers)
-        sweep = hops % sweep_every == 0
-        # Nodes behind the frontier are dropped now and then, so a crowd isn't joined at every step.
-        if sweep or hops in _PRUNE_AT_HOPS:
-            passed = union_all(layers[-sweep_every - 1 :]).where(F.col("hops") < hops - 1)
-            links = materialize(skew_join(links, passed, ["node"], "left_anti"), "links")
-        if sweep:
-            small, links = _split_by_size(links, small_component)
-            finished.append(_search_each_component(small, layers[-1], hops))
-        layers.append(materialize(_next_layer(links, layers[-2:], hops), "layer"))
-    return union_all(layers + finished)
-
-
-def _next_layer(links: DataFrame, recent: list[DataFrame], hops: int) -> DataFrame:
-    """Links go both ways, so a neighbour that isn't in the last two layers is new."""
-    lowest_source = F.min("source").alias("source")
-    keys = skew_join(links, recent[-1], ["node"]).groupBy("key").agg(lowest_source)
-    reached = skew_join(links, keys, ["key"]).select("node", F.lit(hops).alias("hops"), "source")
-    return (
-        union_all([reached, *recent])
+    jumps = materialize(_chain_steps(links), "jumps")
+    start = sources.distinct().selectExpr("node", "0L AS hops", "node AS source", "true AS is_new")
+    known = materialize(start, "distances")
+    while not known.where("is_new").isEmpty():
+        if not jumps.where("onward IS NOT NULL").isEmpty():
+            jumps = materialize(_doubled(jumps), "jumps")
+        known = materialize(_relaxed(known, links, jumps), "distances")
+    return known.select("node", F.col("hops").cast("int"), "source")
+
+
+def _chain_steps(links: DataFrame) -> DataFrame:
+    """Jumps of one link into and out of every node that has just two neighbours.
+
+    A jump leaves ``node`` towards ``first`` and reaches ``far`` after ``length`` links. ``onward``
+    is the node after that, or null where the chain ends.
+    """
+    keys = links.groupBy("key").agg(F.min("node"), F.max("node"), F.count("*"))
+    partner = F.expr("CASE WHEN holders = 2 THEN if(node = low, high, low) END")
+    inner = (
+        skew_join(links, keys.toDF("key", "low", "high", "holders"), ["key"])
+        .select("node", partner.alias("partner"))
+        .distinct()
         .groupBy("node")
-        .agg(F.min("hops").alias("hops"), lowest_source)
-        .where(F.col("hops") == hops)
+        .agg(F.min("partner"), F.max("partner"), F.count("*"))
+        .toDF("middle", "one", "other", "partners")
+        .where("partners = 2 AND one < other")
+    )
+    steps = F.expr(
+        "stack(4, one, middle, other, other, middle, one, middle, one, NULL, middle, other, NULL)"
+    )
+    return (
+        inner.select(steps.alias("node", "first", "onward"))
+        .groupBy("node", "first")
+        .agg(F.max("onward").alias("onward"))
+        .selectExpr("node", "first", "first AS far", "onward", "1L AS length")
+    )
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Each jump followed by the one that starts where it lands."""
+    following = jumps.toDF("far", "onward", "next_far", "next_onward", "next_length")
+    length = F.col("length") + F.zeroifnull("next_length")
+    return skew_join(jumps, following, ["far", "onward"], "left").select(
+        "node",
+        "first",
+        F.coalesce("next_far", "far").alias("far"),
+        F.when(length < _ENDLESS, F.col("next_onward")).alias("onward"),
+        length.alias("length"),
     )
 
 
-def _split_by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The links of components up to ``limit`` nodes, with their ``component``, and the others."""
-    sized = materialize(skew_join(links, connected_components(links), ["node"]), "links")
-    small = F.col("component_size") <= limit
-    return sized.where(small), sized.where(~small).select("node", "key")
-
-
-def _search_each_component(links: DataFrame, frontier: DataFrame, first_hops: int) -> DataFrame:
-    """All layers beyond the frontier, for components that are known to fit in a task."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        keys_of, holders_of = defaultdict(list), defaultdict(list)
-        for node, key in zip(component["node"], component["key"]):
-            keys_of[node].append(key)
-            holders_of[key].append(node)
-        # With the queue starting in order of source, a node is first reached from its lowest one.
-        starts = component[component["is_start"]].sort_values("source")
-        found = {node: (first_hops - 1, src) for node, src in zip(starts["node"], starts["source"])}
-        queue, known = list(found), len(found)
-        for node in queue:
-            hops, source = found[node]
-            for key in keys_of[node]:
-                new = [other for other in holders_of.pop(key, ()) if other not in found]
-                found |= dict.fromkeys(new, (hops + 1, source))
-                queue += new
-        rows = [(node, *found[node]) for node in queue[known:]]
-        return pd.DataFrame(rows, columns=["node", "hops", "source"])
-
-    # Pandas would turn a bigint column with nulls into floats, hence the flag.
+def _relaxed(known: DataFrame, links: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each node's best of what it knew and what it is offered; ``is_new`` if that is better."""
+    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+    keys = skew_join(links, known.where("is_new"), ["node"]).groupBy("key").agg(nearest)
+    over_keys = skew_join(links, keys, ["key"]).selectExpr(
+        "node", "nearest.hops + 1 AS hops", "nearest.source"
+    )
+    over_jumps = skew_join(jumps, known.withColumnRenamed("node", "far"), ["far"]).selectExpr(
+        "node", "hops + length AS hops", "source"
+    )
+    offers = over_keys.unionByName(over_jumps).withColumn("is_new", F.lit(True))
     return (
-        skew_join(links, frontier, ["node"], "left")
-        .withColumns({"is_start": F.isnotnull("source"), "source": F.zeroifnull("source")})
-        .groupBy("component")
-        .applyInPandas(search, "node bigint, hops int, source bigint")
+        offers.unionByName(known.withColumn("is_new", F.lit(False)))
+        .groupBy("node")
+        .agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
+        .select("node", "best.*")
     )
