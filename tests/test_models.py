@@ -180,6 +180,15 @@ def test_steady_demand_is_forecast_as_it_is(spark, history_days):
         assert row.expected_orders == pytest.approx(20 if row.state == "AA" else 0, abs=0.1)
 
 
+def test_two_more_days_of_history_hardly_move_the_forecast(spark, large_shop):
+    def total(history_days: int) -> float:
+        since = start_of(FORECAST_CUTOFF - timedelta(history_days))
+        orders = tables.orders(spark, large_shop).where(F.col("created_at") >= since)
+        return demand.forecast_orders(orders, FORECAST_CUTOFF).groupBy().sum().first()[0]
+
+    assert total(419) == pytest.approx(total(421), rel=0.005)
+
+
 def test_sparse_history_gives_a_sane_forecast(spark, awkward_dir):
     rows = queries.forecast_daily_orders(spark, awkward_dir).collect()
     assert len(rows) == 3 * 31 and all(0 <= row.expected_orders < 100 for row in rows)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.conditions import first_label, present
+from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
 from tillroll.functions.text import tidy_code
 from tillroll.operators.joins import skew_join
@@ -15,8 +15,6 @@ from tillroll.workspace import materialize
 
 # A customer or product with few orders is judged as if it had this many more, typical of the shop.
 _PRIOR_ORDERS = 3
-# Free text is hashed into this many bands, which bounds the size of a profile.
-_TEXT_BANDS = 4096
 
 
 def _size_band(amount: Column, step: float) -> Column:
@@ -24,23 +22,16 @@ def _size_band(amount: Column, step: float) -> Column:
     return F.when(amount <= 0, -1000).otherwise(F.floor(F.log(step, amount)))
 
 
-def _text_band(column: str) -> Column:
-    return F.when(present(column), F.pmod(F.hash(tidy_code(column)), F.lit(_TEXT_BANDS)))
-
-
-def _habits() -> dict[str, dict[str, Column]]:
-    """The aspects in which products and customers have habits, and an order's band in each."""
+def _habits() -> dict[str, tuple[Column, Column]]:
+    """For each aspect of an order: whose habit it is judged by, and the order's band in it."""
+    product, customer = F.upper("product"), F.col("customer_id")
     return {
-        "product_key": {
-            "price": _size_band(F.col("unit_price"), 2.0),
-            "quantity": _size_band(F.col("quantity"), 3.0),
-        },
-        "customer_key": {
-            "amount": _size_band(order_total(), 3.0),
-            "state": _text_band("state"),
-            "time_of_day": F.floor(F.hour("created_at") / 6),
-            "payment_method": _text_band("payment_method"),
-        },
+        "price": (product, _size_band(F.col("unit_price"), 2.0)),
+        "quantity": (product, _size_band(F.col("quantity"), 3.0)),
+        "amount": (customer, _size_band(order_total(), 3.0)),
+        "state": (customer, tidy_code("state")),
+        "time_of_day": (customer, F.floor(F.hour("created_at") / 6)),
+        "payment_method": (customer, tidy_code("payment_method")),
     }
 
 
@@ -53,31 +44,28 @@ def unusual_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     never a fraud verdict.
     """
     habits = _habits()
-    bands = {aspect: band for aspects in habits.values() for aspect, band in aspects.items()}
-    shown = ["order_id", "customer_id", "product", "created_at", "total_amount"]
-    banded = materialize(
-        with_order_total(current_orders(orders))
-        .join(_first_methods(payments), "order_id", "left")
-        .select(
-            *shown,
-            F.xxhash64(F.upper("product")).alias("product_key"),
-            F.xxhash64("customer_id").alias("customer_key"),
-            *(band.cast("int").alias(aspect) for aspect, band in bands.items()),
-        ),
-        "banded-orders",
+    current = current_orders(orders).join(_first_methods(payments), "order_id", "left")
+    current = materialize(current, "current-orders")
+    bands = (
+        F.struct(
+            F.lit(number).alias("aspect"),
+            F.xxhash64(owner).alias("owner"),
+            band.cast("string").alias("band"),
+        )
+        for number, (owner, band) in enumerate(habits.values())
     )
-
-    judged = banded
-    for owner, aspects in habits.items():
-        surprises = {name: F.try_element_at(F.col(f"profile.{name}"), name) for name in aspects}
-        profiles = materialize(_profiles(banded, owner, list(aspects)), "profiles")
-        judged = skew_join(judged, profiles, [owner], "left").withColumns(surprises).drop("profile")
-
-    largest = F.greatest(*bands)
-    reason = F.when(largest > 0, first_label((name, F.col(name) == largest) for name in bands))
-    scored = judged.select(
-        *shown, sum(map(F.zeroifnull, bands)).alias("anomaly_score"), reason.alias("main_reason")
+    observations = current.select("order_id", F.inline(F.array(*bands))).where(present("band"))
+    largest = F.max(F.struct("surprise", (-F.col("aspect")).alias("earliest")))
+    reason = F.when(largest["surprise"] > 0, F.get(F.lit(list(habits)), -largest["earliest"]))
+    scores = (
+        skew_join(observations, _surprises(observations), ["aspect", "owner", "band"])
+        .groupBy("order_id")
+        .agg(F.sum("surprise").alias("anomaly_score"), reason.alias("main_reason"))
     )
+    shown = ["order_id", "customer_id", "product", "created_at", "total_amount"]
+    scored = with_order_total(current).join(scores, "order_id", "left")
+    score = F.zeroifnull("anomaly_score").alias("anomaly_score")
+    scored = scored.select(*shown, score, "main_reason")
     queue = with_place(scored, [F.desc("anomaly_score"), F.asc("order_id")])
     return queue.select("place", *scored.columns)
 
@@ -91,36 +79,22 @@ def _first_methods(payments: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(banded: DataFrame, owner: str, aspects: list[str]) -> DataFrame:
-    """Each owner's ``profile``: per aspect, a map from band to surprise.
-
-    Surprises are decimals, so that their sums are repeatable.
-    """
-    observations = banded.unpivot(owner, aspects, "aspect", "band").where(present("band"))
-    counts = materialize(observations.groupBy(owner, "aspect", "band").count(), "habits")
-
-    aspect = Window.partitionBy("aspect")
-    prior = _PRIOR_ORDERS / F.sum("orders").over(aspect)
-    shop = (
-        counts.groupBy("aspect", "band")
-        .agg(F.sum("count").alias("orders"))
-        .withColumn("prior", prior * F.col("orders"))
-        .withColumn("usual_prior", F.max("prior").over(aspect))
+def _surprises(observations: DataFrame) -> DataFrame:
+    """The ``surprise`` of each band of each owner, as a decimal so that sums are repeatable."""
+    counts = materialize(observations.groupBy("aspect", "owner", "band").count(), "habits")
+    bands = counts.groupBy("aspect", "band").agg(F.sum("count").alias("orders"))
+    aspects = bands.groupBy("aspect").agg(
+        (_PRIOR_ORDERS / F.sum("orders")).alias("unit"), F.max("orders").alias("most")
     )
+    shop = materialize(skew_join(bands, aspects, ["aspect"]), "shop-habits")
 
     # An order is judged by its owner's other orders, so it is taken out of its own band.
-    weight = F.col("count") - 1 + F.col("prior")
-    usual = F.max(F.greatest(weight, "usual_prior")).over(Window.partitionBy(owner, "aspect"))
-    entry = F.struct("band", "surprise")
-    maps = (
-        F.map_from_entries(F.collect_list(F.when(F.col("aspect") == name, entry))).alias(name)
-        for name in aspects
+    weight = F.col("count") - 1 + F.col("unit") * F.col("orders")
+    weighted = skew_join(counts, shop, ["aspect", "band"])
+    usual = weighted.groupBy("aspect", "owner").agg(
+        F.max(F.greatest(weight, F.col("unit") * F.col("most"))).alias("usual")
     )
-    # The number of bands bounds both the broadcast and an owner's rows.
-    return (
-        counts.join(F.broadcast(shop), ["aspect", "band"])
-        .repartition(owner)
-        .withColumn("surprise", F.log(usual / weight).cast("decimal(8,4)"))
-        .groupBy(owner)
-        .agg(F.struct(*maps).alias("profile"))
+    surprise = F.log(F.col("usual") / weight).cast("decimal(8,4)")
+    return skew_join(weighted, usual, ["aspect", "owner"]).select(
+        "aspect", "owner", "band", surprise.alias("surprise")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
@@ -13,11 +13,13 @@ from tillroll.functions.times import day_of, start_of
 from tillroll.plans.models.fitting import fit_rate
 from tillroll.workspace import materialize
 
-# Days of history it takes to learn the week's rhythm, and to tell the seasons from growth.
-_DAYS_FOR_WEEKDAYS = 14
-_DAYS_FOR_SEASONS = 420
-# History starts where this share of the orders lies before, so a few mistyped dates don't count.
-_STRAY_SHARE = 0.001
+# Each effect is pulled towards zero as hard as this many days without it would.
+_PRIOR_DAYS = 0.5
+# In the fit of the curve, a day's weight halves with this age.
+_PATTERN_HALF_LIFE_DAYS = 730
+# A day weighs half as much if only this share of all orders had been made by then. Mistyped dates
+# far in the past therefore don't turn the years before the shop opened into days without demand.
+_OPENING_SHARE = 0.1
 
 
 def forecast_orders(
@@ -26,8 +28,9 @@ def forecast_orders(
     """``expected_orders`` per state for each of the days from the cut-off on.
 
     One state's daily counts are too noisy to show a pattern, so weekday, season and growth are
-    fitted on the whole shop by Poisson regression. Each state then gets its own share of that
-    curve, with recent days weighing most. Orders from the cut-off on are never read.
+    fitted on the whole shop by one ridge Poisson regression over all days since the first order;
+    effects that a short history can't show stay near zero. Each state then gets its own share of
+    that curve, with recent days weighing most. Orders from the cut-off on are never read.
     """
     # ``offset`` counts days from the cut-off, so it is negative throughout the history.
     offset = F.col("offset")
@@ -42,35 +45,37 @@ def forecast_orders(
         .agg(F.count("*").alias("orders")),
         "daily-orders",
     )
-    start = int(daily.agg(F.percentile(offset, _STRAY_SHARE, F.col("orders"))).first()[0] or -1)
+    start = daily.agg(F.min(offset)).first()[0] or -1
     calendar = orders.sparkSession.range(start, 0).select(
         F.col("id").cast("int").alias("offset"), F.lit(0).alias("orders")
     )
+    # The shop has one row per day, so the calendar bounds these windows.
+    made = F.sum("orders").over(Window.orderBy("offset"))
+    share = F.coalesce(F.try_divide(made, F.sum("orders").over(Window.partitionBy())), F.lit(1.0))
     shop = materialize(
-        calendar.unionByName(daily.where(offset >= start).drop("state"))
+        calendar.unionByName(daily.drop("state"))
         .groupBy("offset")
-        .agg(F.sum("orders").alias("orders")),
+        .agg(F.sum("orders").alias("orders"))
+        .withColumn("openness", share**2 / (share**2 + _OPENING_SHARE**2)),
         "shop-days",
     )
 
-    features = _calendar_features(order_day, offset, history_days=-start)
-    curve = fit_rate(shop, features, "orders") if features else F.lit(1.0)
-    weight = F.pow(2.0, offset / half_life_days)
+    features = [
+        # Years, but levelling off in the distant past, where a trend would overflow.
+        F.tanh(offset / 3650) * 10,
+        *(F.weekday(order_day) == weekday for weekday in range(7)),
+        *(F.month(order_day) == month for month in range(1, 13)),
+    ]
+    pattern_weight = F.col("openness") * F.pow(2.0, offset / _PATTERN_HALF_LIFE_DAYS)
+    curve = fit_rate(shop, features, "orders", pattern_weight, _PRIOR_DAYS)
+    weight = F.col("openness") * F.pow(2.0, offset / half_life_days)
     weighted_curve = shop.agg(F.sum(curve * weight)).first()[0]
     return (
-        daily.groupBy("state")
+        daily.join(shop.drop("orders"), "offset")
+        .groupBy("state")
         .agg((F.sum(F.col("orders") * weight) / weighted_curve).alias("share"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "state", order_day.alias("order_day"), (curve * F.col("share")).alias("expected_orders")
         )
     )
-
-
-def _calendar_features(day: Column, offset: Column, history_days: int) -> list[Column]:
-    features = []
-    if history_days >= _DAYS_FOR_WEEKDAYS:
-        features += [F.weekday(day) == weekday for weekday in range(7)]
-    if history_days >= _DAYS_FOR_SEASONS:
-        features += [offset / 365, *(F.month(day) == month for month in range(1, 13))]
-    return features

@@ -43,11 +43,21 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
     return 1 / (1 + F.exp(-_linear_term(model, features)))
 
 
-def fit_rate(examples: DataFrame, features: Sequence[Column], count: str) -> Column:
-    """A Poisson regression on a count, as an expression over the same feature columns."""
-    training = examples.select(_vector(features).alias("features"), F.col(count).alias("label"))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4).fit(training)
-    return F.exp(_linear_term(model, features))
+def fit_rate(
+    examples: DataFrame, features: Sequence[Column], count: str, weight: Column, prior_weight: float
+) -> Column:
+    """A Poisson regression on a count, as an expression over the same feature columns.
+
+    The ridge penalty counts like examples of ``prior_weight``, so it fades as real ones add up.
+    """
+    training = examples.select(
+        _vector(features).alias("features"), F.col(count).alias("label"), weight.alias("weight")
+    )
+    penalty = prior_weight / training.agg(F.sum("weight")).first()[0]
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=penalty, tol=1e-4
+    )
+    return F.exp(_linear_term(regression.fit(training), features))
 
 
 def with_clusters(frame: DataFrame, key: str, point: Column, clusters: int, name: str) -> DataFrame:
