@@ -46,6 +46,18 @@ def test_the_ten_largest_totals_come_in_order(spark):
     assert [row.customer_id for row in top.collect()] == list(range(11, 1, -1))
 
 
+def test_orders_that_bring_their_own_total_are_ranked_by_it(spark):
+    orders = spark.range(13).selectExpr("id % 12 AS customer_id", "float(id) AS total_amount")
+    top = rankings.largest_totals(rankings.customer_totals(orders))
+    assert top.collect() == [(0, 12.0), *((n, float(n)) for n in range(11, 2, -1))]
+
+
+def test_the_total_needs_only_a_price_and_a_quantity(spark):
+    orders = spark.range(1, 4).selectExpr("float(id * 2.5) AS unit_price", "id AS quantity")
+    totals = order_rules.with_order_total(orders)
+    assert totals.collect() == [(2.5, 1, 2.5), (5.0, 2, 10.0), (7.5, 3, 22.5)]
+
+
 def test_ties_go_to_the_lower_id_and_nulls_come_last(spark):
     rows = [order(customer=n) for n in (None, 5, 3)] + [order(customer=1, price=None)]
     top = rankings.largest_totals(rankings.customer_totals(order_table(spark, rows)))

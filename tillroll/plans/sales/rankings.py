@@ -23,8 +23,12 @@ def by_total() -> list[Column]:
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
-    """``total_amount`` per customer id. Null totals are skipped, and null ids form one group."""
-    return orders.groupBy("customer_id").agg(F.sum(order_total()).alias("total_amount"))
+    """``total_amount`` per customer id. Null totals are skipped, and null ids form one group.
+
+    Orders that have a ``total_amount`` count with it, and others with price times quantity.
+    """
+    amount = F.col("total_amount") if "total_amount" in orders.columns else order_total()
+    return orders.groupBy("customer_id").agg(F.sum(amount).alias("total_amount"))
 
 
 def largest_totals(totals: DataFrame, count: int = 10) -> DataFrame:

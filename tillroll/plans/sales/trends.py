@@ -19,18 +19,21 @@ def sales_rollup(orders: DataFrame) -> DataFrame:
     """
     grains = F.lit(["product", "state", "month", "all"])
     return (
-        orders.withColumns(
-            {
-                "order_month": month_of("created_at"),
-                "state": tidy_code("state"),
-                "product": F.upper("product"),
-                "amount": order_total(),
-            }
+        orders.groupBy(
+            month_of("created_at").alias("order_month"),
+            tidy_code("state").alias("state"),
+            F.upper("product").alias("product"),
+            "customer_id",
+        )
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("quantity").alias("quantity"),
+            F.sum(order_total()).alias("amount"),
         )
         .rollup("order_month", "state", "product")
         .agg(
             F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
-            F.count("*").alias("order_rows"),
+            F.sum("rows").alias("order_rows"),
             F.sum("quantity").alias("units"),
             F.sum("amount").alias("total_amount"),
             F.count_distinct("customer_id").alias("buyers"),
