@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from tests import awkward_shop
 from tests.plain_graphs import distances_from, nearest_by_search, neighbours_of
 from tests.support import assert_rows, customer, customer_table, exactly
+from tillroll.functions.text import tax_id_key
 from tillroll.plans.customers import matching, queries
+from tillroll.sources import tables
 
 
 def shared_keys(shop: str) -> list[tuple[int, str]]:
@@ -42,7 +45,7 @@ def test_distances_to_fraud_agree_with_a_plain_search(spark, data_root, tmp_path
 
 def matches(spark, accounts):
     found = matching.similar_accounts(customer_table(spark, accounts))
-    return found.select("customer_id", "matched_id", "name_distance", "evidence")
+    return found.select("customer_id", "matched_id")
 
 
 def test_a_similar_name_needs_a_second_clue(spark):
@@ -61,15 +64,23 @@ def test_a_similar_name_needs_a_second_clue(spark):
         customer(11, None, "1980-05-05"),
         customer(12, " ", "1980-05-05"),
     ]
-    assert_rows(
-        matches(spark, accounts * 2),
-        [
-            (2, 1, 0, "birth_date"),
-            (3, 1, 1, "birth_date"),
-            (4, 1, 2, "mailbox"),
-            (5, 1, 0, "birth_date+mailbox"),
-        ],
-    )
+    assert_rows(matches(spark, accounts * 2), [(2, 1), (3, 1), (4, 1), (5, 1)])
+
+
+def test_slips_in_several_clues_outrank_a_twin(spark):
+    accounts = [
+        customer(1, "Mariana Souza", email="mariana.souza84@a.example"),
+        customer(2, "Mariana Sousa", email="mariana.sousa84@a.example"),
+        customer(3, "Roberto Carvalho", "1971-02-03", email="beto71@a.example"),
+        customer(4, "Robeto Carvalo", "1971-02-03", email="beto71@b.example"),
+        customer(5, "Ana Luz", "1990-06-07", email="aluz90@a.example"),
+        customer(6, "Ana Lus", "1990-06-07", email="aluz90@b.example"),
+        customer(7, "Maria Silva", "1985-09-10", email="flor@a.example"),
+        customer(8, "Mario Silva", "1985-09-10", email="zagueiro@b.example"),
+    ]
+    scored = matching.scored_pairs(customer_table(spark, accounts)).collect()
+    scores = {(row.matched_id, row.customer_id): row.score for row in scored}
+    assert min(scores[1, 2], scores[3, 4], scores[5, 6]) >= 3 > scores[7, 8]
 
 
 def test_accounts_that_share_a_key_are_known_already(spark):
@@ -80,11 +91,11 @@ def test_accounts_that_share_a_key_are_known_already(spark):
     assert matches(spark, accounts).isEmpty()
 
 
-def test_placeholder_birth_dates_are_no_clue(spark):
-    crowd = [customer(n, f"Person {n:04}{n:04}", "2006-01-01") for n in range(10, 60)]
+def test_a_birth_date_counts_less_the_more_people_have_it(spark):
+    crowd = [customer(n, f"{n:04}" * 4, "2006-01-01") for n in range(10, 2010)]
     namesakes = [customer(n, "Marcia Teles", "2006-01-01") for n in (1, 2)]
-    namesakes += [customer(n, "Otto Brandt", "1900-01-01") for n in (3, 4)]
-    assert matches(spark, crowd + namesakes).isEmpty()
+    namesakes += [customer(n, "Otto Brandt", "1961-08-09") for n in (3, 4)]
+    assert_rows(matches(spark, crowd + namesakes), [(4, 3)])
 
 
 def test_many_copies_of_one_person_give_one_row_each(spark):
@@ -115,3 +126,33 @@ def test_matches_recover_accounts_whose_keys_are_hidden(spark, data_root):
     true_pairs, found_pairs = same_person(linked), same_person(found)
     assert len(true_pairs & found_pairs) >= 0.85 * len(true_pairs)
     assert len(true_pairs & found_pairs) >= 0.75 * len(found_pairs)
+
+
+def test_counter_accounts_are_resolved_without_their_tax_ids(spark, data_root):
+    """A tax id is never mistyped, so hiding all of them leaves a truth to be judged by."""
+    counter = tables.counter_customers(spark, f"{data_root}/sf0.1")
+    accounts = counter.unionByName(tables.customers(spark, f"{data_root}/sf0.1"), True)
+    people = matching.resolve_people(accounts.withColumn("tax_id", F.lit("")))
+    truth = counter.select("customer_id", tax_id_key("tax_id").alias("tax_id")).dropna().distinct()
+    judged = truth.join(people, "customer_id").collect()
+
+    def pairs(*columns: str) -> int:
+        groups = Counter(tuple(row[name] for name in columns) for row in judged)
+        return sum(math.comb(size, 2) for size in groups.values())
+
+    right = pairs("tax_id", "person_id")
+    assert right >= 0.9 * pairs("tax_id") and right >= 0.95 * pairs("person_id")
+
+
+def test_a_tax_id_joins_and_parts_accounts_whatever_else_they_say(spark):
+    accounts = [
+        customer(1, "Marcia Teles", "1980-05-05", "111.222.333-44"),
+        customer(2, "M. Brandt", None, "11122233344", "family@a.example"),
+        customer(3, "Teles, Marcia", "1980-05-05"),
+        customer(4, "Marcia Teles", "1980-05-05", "555.666.777-88"),
+        customer(5, "Otto Brandt", "1950-01-02", None, "family@a.example"),
+    ]
+    assert_rows(
+        matching.resolve_people(customer_table(spark, accounts)),
+        [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)],
+    )

@@ -41,10 +41,20 @@ def tax_id_key(column: str) -> Column:
 
 def bare_letters(text: Column | str) -> Column:
     """Text in lower case with Latin accents, spaces and punctuation taken out."""
+    return F.regexp_replace(_without_accents(text), r"[^\p{L}\p{N}]", "")
+
+
+def bare_words(text: Column | str) -> Column:
+    """The words of a text, each in ``bare_letters``."""
+    spaced = F.regexp_replace(_without_accents(text), r"[^\p{L}\p{N}\s]", "")
+    return F.regexp_extract_all(spaced, F.lit(r"\S+"), 0)
+
+
+def _without_accents(text: Column | str) -> Column:
     accented = "".join(
         letter
         for letter in map(chr, range(0xC0, 0x250))
         if letter.islower() and unicodedata.normalize("NFD", letter)[0].isascii()
     )
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
-    return F.regexp_replace(F.translate(F.lower(text), accented, plain), r"[^\p{L}\p{N}]", "")
+    return F.translate(F.lower(text), accented, plain)

@@ -1,134 +1,231 @@
-"""Accounts that probably belong to one person although they share no tax id or e-mail.
+"""Accounts that probably belong to one person, from names, birth dates and mailboxes.
 
-Two names are alike if dropping at most one letter from each makes them equal, with case, accents
-and spacing set aside. That covers a missing, added, wrong or swapped letter. A name alone proves
-little, so it must come with one more agreement:
+Candidates come from several kinds of blocking key, each of which survives some kind of slip. The
+accounts of a key are each compared with its first one and never with each other, so a key that a
+third of all accounts have costs one comparison each.
 
-* ``birth_date``: the same date, unless it is a placeholder that a form filled in;
-* ``mailbox``: the same part before the '@', punctuation and '+tags' aside, unless it merely spells
-  the name and so adds nothing to it.
-
-Each rule is written as keys that the matching accounts have in common. Accounts are never compared
-in pairs, so a name that a third of them carry costs no more than any other.
+A pair's ``score`` is the odds, in bits, that it is one person, in the manner of Fellegi and Sunter
+(1969). It starts from the odds of picking the right account by chance, which fall as the table
+grows. Each clue then adds more the rarer its value is, and less the more the two differ. A
+placeholder date or a shop counter's mailbox thus counts for little without being singled out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
-from tillroll.functions.text import bare_letters, email_key
-from tillroll.operators.graphs import shared_memberships
+from tillroll.functions.text import bare_letters, bare_words, email_key, tax_id_key
+from tillroll.operators.graphs import connected_components, shared_memberships
 from tillroll.operators.joins import skew_join
+from tillroll.operators.ranking import with_place
 from tillroll.plans.customers.links import account_keys
 from tillroll.workspace import materialize
 
-# Dropping a letter from a shorter name leaves too little to go by.
-_SHORTEST_FUZZY_NAME = 7
-# A birth date is a placeholder if it is this many times as common as its year's typical date,
-# and common enough that one person's many accounts don't explain it.
-_PLACEHOLDER_FACTOR = 10
-_PLACEHOLDER_MIN_NAMES = 15
-# Birth years up to this one are stand-ins for "unknown".
-_LAST_STAND_IN_YEAR = 1900
+# A small table is taken as a sample of this many more people, so that its values can be rare.
+_UNSEEN_PEOPLE = 10_000
+# For each clue, the one whose distinct values tell how many different people have it.
+_COUNTED_BY = {"bare_name": "birth_date", "birth_date": "bare_name", "mailbox": "bare_name"}
+
+# Bits that each kind of disagreement costs.
+_OTHER_NAME, _OTHER_GIVEN_NAME = 10, 3
+_OTHER_DATE, _DATE_SLIP = 10, 8
+_OTHER_MAILBOX, _MAILBOX_EDIT = 3, 4
+# Bits for a mailbox that spells the name in the same way, for each further character, and at most.
+_MAILBOX_STYLE, _MAILBOX_CHARACTER, _MOST_MAILBOX = 5, 3, 21
+
+
+def similar_accounts(customers: DataFrame, min_score: float = 3) -> DataFrame:
+    """``scored_pairs`` of at least ``min_score``, but for those that share a tax id or e-mail."""
+    pairs = materialize(scored_pairs(customers).where(F.col("score") >= min_score), "matches")
+    keys, ids = account_keys(customers), ["customer_id", "matched_id"]
+    own_keys = skew_join(pairs.select(*ids), keys.toDF("customer_id", "key"), ["customer_id"])
+    known = skew_join(own_keys, keys.toDF("matched_id", "key"), ["matched_id", "key"], "left_semi")
+    return pairs.join(known.select(*ids).distinct(), ids, "left_anti")
 
 
-def similar_accounts(customers: DataFrame) -> DataFrame:
-    """Pairs of ``customer_id`` and a lower ``matched_id``, with the ``evidence`` for the match.
+def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
+    """Each account with its ``person_id``, the lowest of that person's ``accounts``.
 
-    Among accounts that match in the same way, each is paired with the lowest id, which ties all
-    of them together in one row each. Pairs that share a tax id or an e-mail are known already and
-    left out. ``name_distance`` is the edit distance of the two bare names.
+    Accounts are joined by a common tax id, or by a match unless their tax ids differ. A common
+    e-mail address alone joins nobody, since relatives share one.
     """
-    traits = materialize(_traits(customers), "traits")
-    clues = (
-        _without_placeholder_dates(traits)
-        .unpivot(["node", "bare_name"], ["birth_date", "mailbox"], "evidence", "clue")
-        .where(present("clue"))
-        .withColumn("key", F.concat_ws(" ", "evidence", "clue"))
+    matches = scored_pairs(customers).where(f"score >= {min_score} AND NOT tax_ids_differ")
+    by_match = matches.select(
+        F.explode(F.array("customer_id", "matched_id")), F.concat(F.lit("like "), "matched_id")
     )
-    # Names are spelled out only for clues that several accounts have. A 128-bit digest keeps the
-    # many keys short without making chance matches likely.
-    spelling = _without_letter(F.col("bare_name"), F.col("dropped"))
-    memberships = (
-        shared_memberships(clues)
-        .withColumn("dropped", F.explode(_droppable_positions(F.col("bare_name"))))
-        .select("node", "evidence", F.unhex(F.md5(F.concat_ws(" ", "key", spelling))).alias("key"))
+    by_tax_id = customers.select("customer_id", tax_id_key("tax_id"))
+    memberships = by_match.union(by_tax_id).toDF("node", "key").where(present("node", "key"))
+    people = connected_components(memberships.distinct()).withColumnRenamed("node", "customer_id")
+    accounts = customers.select("customer_id").where(present("customer_id")).distinct()
+    return accounts.join(people, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("component", "customer_id").alias("person_id"),
+        F.coalesce("component_size", F.lit(1)).alias("accounts"),
     )
-    pairs = materialize(
-        shared_memberships(memberships)
-        .where("node <> hub")
-        .groupBy(F.col("node").alias("customer_id"), F.col("hub").alias("matched_id"))
-        .agg(F.array_join(F.sort_array(F.collect_set("evidence")), "+").alias("evidence")),
-        "similar-accounts",
+
+
+def scored_pairs(customers: DataFrame) -> DataFrame:
+    """Candidates of ``customer_id`` and a lower ``matched_id``, judged by their most alike rows.
+
+    Beside both names and the ``score`` are the bits that each clue gave, and ``tax_ids_differ``.
+    """
+    traits = materialize(_traits(customers), "traits")
+    chance = math.log2(traits.count() + _UNSEEN_PEOPLE)
+    rows = with_place(_with_crowds(traits), [F.col(name) for name in traits.columns])
+    keys = rows.select(F.col("place").alias("node"), F.explode(_blocking_keys()).alias("key"))
+    stars = shared_memberships(materialize(keys, "blocks")).where("node <> hub")
+
+    sides = rows.select("place", F.struct("*"))
+    pairs = stars.select("node", "hub").distinct().join(sides.toDF("node", "a"), "node")
+    pairs = skew_join(pairs, sides.toDF("hub", "b"), ["hub"])
+    bits = {
+        "name_bits": _name_bits(chance),
+        "date_bits": _date_bits(chance),
+        "mailbox_bits": _mailbox_bits(),
+    }
+    verdict = F.struct(
+        F.round(sum(map(F.col, bits)) - chance, 2).alias("score"),
+        *(F.round(name, 2).alias(name) for name in bits),
+        F.col("a.name").alias("name"),
+        F.col("b.name").alias("matched_name"),
+        (F.col("a.tax_id") != F.col("b.tax_id")).eqNullSafe(True).alias("tax_ids_differ"),
+    )
+    return (
+        pairs.where("a.customer_id <> b.customer_id")
+        .withColumns(bits)
+        .groupBy("a.customer_id", F.col("b.customer_id").alias("matched_id"))
+        .agg(F.max(verdict).alias("best"))
+        .select("customer_id", "matched_id", "best.*")
     )
-    return _with_names(_without_shared_key(pairs, account_keys(customers)), traits)
 
 
 def _traits(customers: DataFrame) -> DataFrame:
     """The distinct comparable forms of each account's rows."""
-    bare_name, mailbox = F.col("bare_name"), F.col("mailbox")
     local_part = F.regexp_extract(email_key("email"), r"\A[^@+]*", 0)
     return (
-        customers.where(present("customer_id", "name"))
+        customers.where(present("customer_id"))
         .select(
-            F.col("customer_id").alias("node"),
+            "customer_id",
             "name",
-            bare_letters("name").alias("bare_name"),
+            F.nullif(bare_letters("name"), F.lit("")).alias("bare_name"),
+            F.coalesce(bare_words("name"), F.array()).alias("words"),
             "birth_date",
-            bare_letters(local_part).alias("mailbox"),
+            F.nullif(bare_letters(local_part), F.lit("")).alias("mailbox"),
+            tax_id_key("tax_id").alias("tax_id"),
         )
-        .where(bare_name != "")
-        .withColumn("mailbox", F.when(~bare_name.contains(mailbox), mailbox))
         .distinct()
     )
 
 
-def _without_placeholder_dates(traits: DataFrame) -> DataFrame:
-    """Turn birth dates into text, and those that say nothing about a person into null."""
-    names = F.col("names")
-    typical = F.median(names).over(Window.partitionBy(F.year("birth_date")))
-    dates_in_year = F.count("*").over(Window.partitionBy(F.year("birth_date")))
-    stands_out = (names >= typical * _PLACEHOLDER_FACTOR) | (dates_in_year <= 2)
-    placeholders = (
-        traits.groupBy("birth_date")
-        .agg(F.count_distinct("bare_name").alias("names"))
-        .select("birth_date", (stands_out & (names >= _PLACEHOLDER_MIN_NAMES)).alias("placeholder"))
-        .where("placeholder")
+def _with_crowds(traits: DataFrame) -> DataFrame:
+    """Add ``<clue>_crowd``: the binary logarithm of the people who have the row's value."""
+    rows = traits
+    for clue, other in _COUNTED_BY.items():
+        crowd = F.log2(F.greatest(F.count_distinct(other), F.lit(1))).alias(f"{clue}_crowd")
+        rows = skew_join(rows, traits.groupBy(clue).agg(crowd), [clue], "left")
+    return rows
+
+
+def _blocking_keys() -> Column:
+    name, words, born = F.col("bare_name"), F.col("words"), F.col("birth_date")
+    stem = _stem(F.col("mailbox"))
+    year, month, day = F.year(born), F.month(born), F.day(born)
+    date_parts = F.array(
+        F.format_string("%d-%d", year, month),
+        F.format_string("%d/%d", F.least(month, day), F.greatest(month, day)),
+        F.lit("any"),
     )
-    telling = F.isnull("placeholder") & (F.year("birth_date") > _LAST_STAND_IN_YEAR)
-    return skew_join(
-        traits, materialize(placeholders, "placeholder-dates"), ["birth_date"], "left"
-    ).withColumn("birth_date", F.when(telling, F.col("birth_date").cast("string")))
+    pairings = [
+        (born, F.concat(_spellings(name), words, F.array_compact(F.array(stem)))),
+        (stem, _spellings(name)),
+        (F.when(name.isNotNull(), F.sort_array(words)), date_parts),
+        (F.get(words, 0), _spellings(stem)),
+        (F.lit("anyone"), _spellings(stem)),
+    ]
 
+    def keys(exact: Column, variants: Column) -> Column:
+        hashed = F.transform(variants, lambda variant: F.xxhash64(exact, variant))
+        return F.when(exact.isNotNull(), hashed).otherwise(F.array())
 
-def _droppable_positions(name: Column) -> Column:
-    """Positions of letters that may be dropped; the one past the end leaves the name whole."""
-    past_end = F.length(name) + 1
-    first = F.when(F.length(name) >= _SHORTEST_FUZZY_NAME, 1).otherwise(past_end)
-    return F.sequence(first, past_end)
+    return F.concat(*(keys(*pairing) for pairing in pairings))
 
 
-def _without_letter(name: Column, position: Column) -> Column:
-    return F.concat(F.left(name, position - 1), F.substr(name, position + 1))
+def _spellings(text: Column) -> Column:
+    """The text whole and without each one letter. Texts that are a slip apart share a spelling."""
+    positions = F.coalesce(F.sequence(F.lit(1), F.length(text) + 1), F.array())
+    return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1))
 
 
-def _without_shared_key(pairs: DataFrame, keys: DataFrame) -> DataFrame:
-    own_keys = skew_join(pairs, keys.toDF("customer_id", "key"), ["customer_id"])
-    known = skew_join(own_keys, keys.toDF("matched_id", "key"), ["matched_id", "key"], "left_semi")
-    ids = ["customer_id", "matched_id"]
-    return pairs.join(known.select(*ids).distinct(), ids, "left_anti")
+def _stem(mailbox: Column) -> Column:
+    return F.regexp_replace(mailbox, r"(?<=\p{L})[0-9]++\z", "")
 
 
-def _with_names(pairs: DataFrame, traits: DataFrame) -> DataFrame:
-    names = traits.groupBy("node").agg(F.min(F.struct("name", "bare_name")))
-    with_own = skew_join(pairs, names.toDF("customer_id", "own"), ["customer_id"])
-    return skew_join(with_own, names.toDF("matched_id", "matched"), ["matched_id"]).select(
-        "customer_id",
-        "matched_id",
-        F.col("own.name").alias("name"),
-        F.col("matched.name").alias("matched_name"),
-        F.levenshtein("own.bare_name", "matched.bare_name").alias("name_distance"),
-        "evidence",
+def _crowd(clue: str) -> Column:
+    return F.greatest(*_both(f"{clue}_crowd"))
+
+
+def _both(trait: str) -> tuple[Column, Column]:
+    return F.col(f"a.{trait}"), F.col(f"b.{trait}")
+
+
+def _edits(one: Column, other: Column) -> Column:
+    """The edit distance, in which a swap of letters counts once."""
+    distance = F.levenshtein(one, other)
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return F.when((distance == 2) & same_letters, 1).otherwise(distance)
+
+
+def _name_bits(chance: float) -> Column:
+    """Each edit costs a share of the name's rarity, so a short name needs more from the others."""
+    (name, other_name), (words, other_words) = _both("bare_name"), _both("words")
+
+    def are_among(some: Column, others: Column) -> Column:
+        def is_among(word: Column) -> Column:
+            return F.exists(
+                others, lambda other: (_edits(word, other) <= 1) | (word == F.left(other, F.lit(1)))
+            )
+
+        return (F.size(some) > 1) & F.forall(some, is_among)
+
+    in_order = (F.array_join(F.sort_array(side), "") for side in (words, other_words))
+    shortened = are_among(words, other_words) | are_among(other_words, words)
+    edits = F.least(_edits(name, other_name), _edits(*in_order), F.when(shortened, 2))
+    likeness = 1 - 3 * edits / F.greatest(F.length(name), F.length(other_name))
+    # Twins and other relatives differ in just the given name.
+    same_given_name = F.array_contains(other_words, F.get(words, 0)) | (edits == 0)
+    given_name = F.when(same_given_name, 0).otherwise(_OTHER_GIVEN_NAME)
+    bits = F.greatest((chance - _crowd("bare_name")) * likeness - given_name, F.lit(-_OTHER_NAME))
+    return F.when(name.isNull() | other_name.isNull(), 0).otherwise(bits)
+
+
+def _date_bits(chance: float) -> Column:
+    (born, other), crowd = _both("birth_date"), _crowd("birth_date")
+    equal_parts = sum((part(born) == part(other)).cast("int") for part in (F.year, F.month, F.day))
+    swapped = F.date_format(born, "yyyy MM dd") == F.date_format(other, "yyyy dd MM")
+    # A date that a large share of people have is a placeholder, and hardly speaks against a match.
+    against = _OTHER_DATE / (1 + F.pow(2, _OTHER_DATE + crowd - chance))
+    return (
+        F.when(born.isNull() | other.isNull(), 0)
+        .when(born == other, chance - crowd)
+        .when((equal_parts == 2) | swapped, chance - crowd - _DATE_SLIP)
+        .otherwise(-against)
     )
+
+
+def _mailbox_bits() -> Column:
+    """A mailbox counts for what it says beyond the name, and little if many people use it."""
+
+    def beyond_name(mailbox: Column) -> Column:
+        words = F.concat(*_both("words"))
+        return F.length(F.aggregate(words, mailbox, lambda rest, word: F.replace(rest, word)))
+
+    (mailbox, other), crowd = _both("mailbox"), _crowd("mailbox")
+    news = _MAILBOX_STYLE + _MAILBOX_CHARACTER * F.least(beyond_name(mailbox), beyond_name(other))
+    edits = F.least(_edits(mailbox, other), _edits(_stem(mailbox), _stem(other)) + 1)
+    bits = F.least(news, F.lit(_MOST_MAILBOX)) - 2 * crowd - _MAILBOX_EDIT * edits
+    bits = F.greatest(bits, -_OTHER_MAILBOX / F.pow(2, crowd))
+    return F.when(mailbox.isNull() | other.isNull(), 0).otherwise(bits)

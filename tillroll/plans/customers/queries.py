@@ -55,3 +55,11 @@ def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that look like one person's although they share no key."""
     return matching.similar_accounts(tables.customers(spark, data_dir))
+
+
+@query
+def match_counter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each shop account and each account that a clerk typed in at a counter."""
+    counter = tables.counter_customers(spark, data_dir)
+    shop = tables.customers(spark, data_dir).select(*counter.columns)
+    return matching.resolve_people(shop.unionByName(counter))
