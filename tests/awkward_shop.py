@@ -261,6 +261,7 @@ def write_tables(folder: Path, seed: int | None) -> str:
         "employee_csv_lines": lines_of(EMPLOYEE_FILES),
         "order_archives": list(UPLOADS.items()),
     }
+    rows["counter_customers"] = [(row[0] and -row[0], *row[1:5]) for row in rows["shop_customers"]]
     for name, schema in tables.SCHEMAS.items():
         rng.shuffle(rows[name])
         table = arrow_table([] if seed is None else rows[name], schema)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import gzip
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tests import awkward_shop, plain_parsing
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     payment,
     payment_table,
 )
+from tillroll import filesystem
 from tillroll.plans.quality import audits
 from tillroll.plans.quality.queries import audit_parquet_output
 from tillroll.session import session_options
@@ -131,6 +135,54 @@ def test_json_inference_prefers_the_declared_spelling_of_a_key(spark, tmp_path,
     assert "'Email' is ignored" in caplog.text
 
 
+def test_inference_needs_no_layout_and_survives_a_later_core_option(spark, tmp_path):
+    SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    from_json = files.infer_json(spark, write_gzip(tmp_path / "a.gz", '{"n": 1, "x": 2.5}'))
+    from_csv = files.infer_csv(spark, write_gzip(tmp_path / "b.gz", "n,x", "1,2.5"))
+    assert from_json.dtypes == from_csv.dtypes == [("n", "bigint"), ("x", "double")]
+
+
+def test_csv_under_the_callers_own_schema(spark, tmp_path):
+    schema = StructType.fromDDL("line int, `a.b` float, at timestamp, fault decimal(10,3)")
+    lines = ["line,a.b,at,fault", "7,1.5,2025-03-09T02:30:00,1.125", "2147483648,x,noon,1.1255"]
+    table = files.read_csv(spark, write_gzip(tmp_path / "a.gz", *lines), schema)
+    assert table.schema == schema
+    assert_rows(
+        table.selectExpr("line", "`a.b`", "unix_seconds(at)", "fault"),
+        [(7, 1.5, 1741487400, Decimal("1.125")), (None,) * 4],
+    )
+
+
+def test_json_under_the_callers_own_schema(spark, tmp_path):
+    schema = "n smallint, x float, box struct<at timestamp>, items array<struct<q decimal(3,0)>>"
+    sound = '{"n": 7, "x": 2, "box": {"at": "1970-01-01T00:01:00"}, "items": [{"q": 5}, null]}'
+    unfit = '{"n": 70000, "x": "2", "box": {"at": 60}, "items": [5]}'
+    table = files.read_json(spark, write_gzip(tmp_path / "a.gz", sound, unfit), schema)
+    assert table.schema == StructType.fromDDL(schema)
+    assert_rows(
+        table.selectExpr("n", "x", "unix_seconds(box.at)", "items.q"),
+        [(7, 2.0, 60, [Decimal(5), None]), (None,) * 4],
+    )
+
+
+@pytest.mark.parametrize("stop", ["while writing", "while swapping"])
+def test_a_stop_during_publishing_leaves_the_old_report(spark, tmp_path, monkeypatch, stop):
+    path, move = str(tmp_path / "report"), filesystem.move
+    sinks.publish_report(spark.range(3), path)
+
+    def dying_move(spark, source, target):
+        if "draft" in source:
+            raise OSError("stopped on purpose")
+        move(spark, source, target)
+
+    failing = spark.range(9).where("assert_true(id < 8, 'stopped on purpose') IS NULL")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(filesystem, "move", dying_move)
+        sinks.publish_report(failing if stop == "while writing" else spark.range(9), path)
+    assert files.read_parquet(spark, path).count() == 3
+    assert sinks.publish_report(spark.range(5), path).count() == 5
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     lines = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 2001)]
     (tmp_path / "large.txt").write_text("\n".join(lines))

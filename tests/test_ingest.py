@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tillroll.plans.ingest import loads, queries, uploads, upserts
 from tillroll.plans.quality import deliveries
-from tillroll.sources import archives, tables
+from tillroll.sources import archives, files, sinks, tables
 from tillroll.sources.layouts import ORDERS, PAYMENTS
 from tillroll.sources.versioned import VersionedTable
 
@@ -95,12 +95,50 @@ def test_compaction_writes_few_files_and_reports_the_rest(spark, tmp_path, caplo
     }
 
 
-def test_empty_files_are_named_and_then_counted(spark, caplog):
+def test_every_empty_file_is_named(spark, caplog):
     lines = line_table(spark, {f"{n:03}.csv": [ORDER_HEADER] for n in range(150)})
     counts = deliveries.warn_about_empty_files(deliveries.record_counts(lines, ORDERS))
     assert counts.where("is_empty").count() == 150
-    assert caplog.messages[0] == "000.csv is empty"
-    assert caplog.messages[100:] == ["150 files in all are empty; the result lists them"]
+    assert sorted(caplog.messages) == [f"{n:03}.csv is empty" for n in range(150)]
+
+
+def test_every_bad_upload_is_named(spark, caplog):
+    rows = [(f"{n:03}", b"plain" if n % 2 else None) for n in range(150)]
+    uploads.check_uploads(frame(spark, rows, tables.ARCHIVES_SCHEMA))
+    expected = [f"{name} is {'corrupt' if content else 'missing'}" for name, content in rows]
+    assert sorted(caplog.messages) == expected
+
+
+def test_a_file_of_zero_bytes_is_empty_and_not_missing(spark, tmp_path):
+    (tmp_path / "nothing.gz").touch()
+    (tmp_path / "sound é.gz").write_bytes(awkward_shop.UPLOADS["sound"])
+    for due in (None, frame(spark, [("nothing.gz",), ("sound é.gz",)], "file_name string")):
+        outcomes = uploads.check_uploads(archives.read_archives(spark, str(tmp_path), due))
+        assert_rows(outcomes, [("nothing.gz", "empty", 0), ("sound é.gz", "ok", 6)])
+    counts = deliveries.record_counts(files.read_lines(spark, str(tmp_path)), ORDERS)
+    assert_rows(counts.select("record_count", "is_empty"), [(0, True), (6, False)])
+
+
+def test_the_month_comes_from_the_path_or_the_caller_and_never_the_clock(spark):
+    months = {
+        "loja0001-2026-04.csv.gz": month("2026-04"),
+        "2025-01/2026-05/pedidos.csv.gz": month("2026-05"),
+        "2026-06/part-0-1b2c3d4e-2019-05ab.csv": month("2026-06"),
+        "2026-13.csv": None,
+    }
+    lines = line_table(spark, dict.fromkeys(months, [ORDER_HEADER, "o;A;1;1;;AA;1"]))
+    loaded = loads.load_permissive(lines, ORDERS)
+    assert_rows(loaded.select("file_name", "file_month"), months.items())
+    given = loads.load_permissive(lines, ORDERS, month("2020-02"))
+    assert_rows(given.select("file_month").distinct(), [(month("2020-02"),)])
+    with pytest.raises(ValueError, match="2026-13.csv names no month"):
+        loads.require_months(lines)
+
+
+def test_an_export_keeps_its_months_when_loaded(spark):
+    stored = order_table(spark, [order(arrived="2024-11"), order(arrived="2025-03")])
+    lines = files.read_lines(spark, sinks.export_to_scratch(stored, ORDERS))
+    assert_rows(loads.load_permissive(lines, ORDERS).select(*stored.columns), stored)
 
 
 def test_a_strict_load_writes_nothing_of_a_refused_file(spark, tmp_path, caplog):

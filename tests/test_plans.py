@@ -72,10 +72,5 @@ def test_parsers_stay_small_enough_for_the_jvm_to_compile(spark, data_dir, name)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
 
 
-def test_only_a_sizeable_single_file_of_lines_is_spread(spark, data_dir, tmp_path, monkeypatch):
-    assert "Exchange" not in final_plan(tables.order_lines(spark, data_dir))
-    monkeypatch.setattr(tables, "_WORTH_SPREADING_BYTES", 1)
-    spread = tables.order_lines(spark, data_dir)
-    assert "Exchange" in final_plan(spread)
-    spread.write.parquet(f"{tmp_path}/order_csv_lines.parquet")
-    assert "Exchange" not in final_plan(tables.order_lines(spark, str(tmp_path)))
+def test_lines_are_parsed_where_they_lie(plan_of):
+    assert "Exchange" not in plan_of("load_orders_permissive")

@@ -20,6 +20,7 @@ CASES = [
 ROWS_OF_EMPTY_TABLES = {
     "audit_inference_loss": 3,
     "audit_key_integrity": 4,
+    "load_with_caller_schema": 15,
     "preview_customer_changes": 6,
     "profile_tables": 23,
     "row_count": 3,

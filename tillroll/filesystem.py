@@ -16,11 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file; 0 for a folder."""
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The full path of the folder that holds ``path``, and its name there."""
     system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+    location = system.makeQualified(location)
+    return location.getParent().toString().rstrip("/"), location.getName()
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:

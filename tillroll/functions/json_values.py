@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from tillroll.functions.conditions import any_of
 from tillroll.functions.literals import parse_literal
 
-_END_OF_LINE = "end of the parsed line"
 # The path of the line's own object in a document.
 ROOT = "$[0]"
 
@@ -33,14 +32,20 @@ SHAPES = {
 # The kinds of JSON value that each declared type accepts.
 _ACCEPTED_KINDS = {
     T.StringType: ["string", "double", "bigint"],
+    T.ByteType: ["bigint"],
+    T.ShortType: ["bigint"],
+    T.IntegerType: ["bigint"],
     T.LongType: ["bigint"],
     T.DecimalType: ["double", "bigint"],
+    T.FloatType: ["double", "bigint"],
     T.DoubleType: ["double", "bigint"],
     T.BooleanType: ["boolean"],
     T.DateType: ["string"],
+    T.TimestampType: ["string"],
     T.TimestampNTZType: ["string"],
     T.ArrayType: ["array"],
     T.MapType: ["struct"],
+    T.StructType: ["struct"],
 }
 
 
@@ -48,15 +53,16 @@ def parse_marked(line: Column) -> Column:
     """A line that opens an object, parsed inside an array that ends with a marker.
 
     Spark stops reading after the first value and would accept trailing text. Inside the array such
-    text either breaks the syntax or displaces the marker.
+    text either breaks the syntax or displaces the marker, which is the line's own hash so that the
+    line can't hold a copy of it.
     """
-    marked = F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]'))
+    marked = F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
     return F.when(line.startswith("{") | line.rlike(r"\A\s++\{"), F.try_parse_json(marked))
 
 
-def if_whole_line(marked: Column) -> Column:
+def if_whole_line(marked: Column, line: Column) -> Column:
     """The *document* out of ``parse_marked``; null unless the whole line was one object."""
-    return F.when(F.try_variant_get(marked, "$[1]", "string") == _END_OF_LINE, marked)
+    return F.when(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(line), marked)
 
 
 def parse_with_numbers_as_text(line: Column) -> Column:
@@ -102,20 +108,31 @@ def convert(
 
     Texts are taken from ``verbatim``, the same document with numbers as text where that matters.
     """
+    if type(dtype) not in _ACCEPTED_KINDS:
+        raise TypeError(f"a JSON value can't be read as {dtype.simpleString()}")
     fits = is_kind(shape, *_ACCEPTED_KINDS[type(dtype)])
     if isinstance(dtype, T.ArrayType):
-        fits &= _all_fit(F.try_variant_get(document, path, "array<variant>"), dtype.elementType)
+        items = F.try_variant_get(document, path, "array<variant>")
+        fits &= ~F.exists(items, lambda item: _is_unfit_member(item, dtype.elementType))
+        if dtype != _TEXTS:
+            return F.when(fits, F.transform(items, lambda item: _member(item, dtype.elementType)))
     elif isinstance(dtype, T.MapType):
-        fits &= _all_fit(F.map_values(members(document, path)), dtype.valueType)
-    elif isinstance(dtype, T.DecimalType | T.DateType | T.TimestampNTZType):
+        entries, kind = members(document, path), dtype.valueType
+        fits &= ~F.exists(F.map_values(entries), lambda item: _is_unfit_member(item, kind))
+        return F.when(fits, F.transform_values(entries, lambda _, item: _member(item, kind)))
+    elif isinstance(dtype, T.StructType):
+        entries = members(document, path)
+        parts = (_member(entries[part.name], part.dataType).alias(part.name) for part in dtype)
+        return F.when(fits, F.struct(*parts))
+    elif isinstance(dtype, T.DecimalType | T.DateType | T.TimestampType | T.TimestampNTZType):
         return F.when(fits, parse_literal(F.try_variant_get(document, path, "string"), dtype))
     source = verbatim if dtype in (_TEXT, _TEXTS) else document
     return F.when(fits, F.try_variant_get(source, path, dtype.simpleString()))
 
 
-def _all_fit(items: Column, dtype: T.DataType) -> Column:
-    def unfit(item: Column) -> Column:
-        shape = F.schema_of_variant(item)
-        return is_unfit(shape, convert(item, "$", shape, dtype, item))
+def _member(item: Column, dtype: T.DataType) -> Column:
+    return convert(item, "$", F.schema_of_variant(item), dtype, item)
 
-    return ~F.exists(items, unfit)
+
+def _is_unfit_member(item: Column, dtype: T.DataType) -> Column:
+    return is_unfit(F.schema_of_variant(item), _member(item, dtype))

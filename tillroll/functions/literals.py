@@ -10,24 +10,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_WHOLE = r"[+-]?[0-9]++"
+_REAL = _WHOLE + r"(?:\.[0-9]++)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = _DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 # How a value of each type must be written. The cast then rejects overflow and impossible dates.
 _NOTATIONS = {
-    T.LongType: r"[+-]?[0-9]++",
-    T.DecimalType: r"[+-]?[0-9]{1,16}+(?:\.[0-9]{1,2})?",
-    T.DoubleType: r"[+-]?[0-9]++(?:\.[0-9]++)?",
+    T.ByteType: _WHOLE,
+    T.ShortType: _WHOLE,
+    T.IntegerType: _WHOLE,
+    T.LongType: _WHOLE,
+    T.FloatType: _REAL,
+    T.DoubleType: _REAL,
     T.BooleanType: r"(?:true|false)",
     T.DateType: _DAY,
-    T.TimestampNTZType: _DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?",
+    T.TimestampType: _TIME,
+    T.TimestampNTZType: _TIME,
 }
 
 
 def parse_literal(text: Column, dtype: T.DataType) -> Column:
-    """The value that ``text`` spells, or null if it doesn't fit the type. Nothing is trimmed."""
+    """The value that ``text`` spells, or null if it doesn't fit the type.
+
+    Nothing is trimmed, a decimal is never rounded, and a timestamp with a zone is read as UTC.
+    """
     if isinstance(dtype, T.StringType):
         return text
-    return F.when(text.rlike(rf"\A{_NOTATIONS[type(dtype)]}\z"), text.try_cast(dtype))
+    spelled = F.concat(text, F.lit("Z")) if isinstance(dtype, T.TimestampType) else text
+    return F.when(text.rlike(rf"\A{_notation(dtype)}\z"), spelled.try_cast(dtype))
+
+
+def _notation(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        before = dtype.precision - dtype.scale
+        whole = f"[0-9]{{1,{before}}}+" if before else "0"
+        return f"[+-]?{whole}" + (rf"(?:\.[0-9]{{1,{dtype.scale}}})?" if dtype.scale else "")
+    if type(dtype) not in _NOTATIONS:
+        raise TypeError(f"a text can't be read as {dtype.simpleString()}")
+    return _NOTATIONS[type(dtype)]
 
 
 def fits(text: Column, dtype: T.DataType) -> Column:

@@ -5,12 +5,18 @@ They write under the scratch folder and return what was written, with nested val
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import order_total, sum_or_zero
+from tillroll.operators.frames import union_all
 from tillroll.plans.catalog import query
-from tillroll.plans.ingest import loads, uploads, upserts
+from tillroll.plans.customers.flattening import (
+    flat_customers,
+    flat_inferred_customers,
+    portfolio_total,
+)
+from tillroll.plans.ingest import custom, loads, repairs, uploads, upserts
 from tillroll.plans.sales.orders import with_order_total
 from tillroll.plans.sales.rankings import attach_customers, customer_totals
 from tillroll.sources import files, records, tables
@@ -18,20 +24,19 @@ from tillroll.sources.layouts import CUSTOMERS, EMPLOYEES, ORDERS, PAYMENTS
 from tillroll.sources.sinks import EXPORT_DIALECT, export_to_scratch, replace_parquet
 from tillroll.workspace import scratch_path
 
-
-def _portfolio_total() -> Column:
-    amounts = F.array_compact(F.map_values("portfolio"))
-    total = F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda so_far, item: so_far + item)
-    return F.when(F.array_size(amounts) > 0, total)
-
-
-def _flat_customers(customers: DataFrame) -> DataFrame:
-    flat = {
-        "interests": F.array_join("interests", "|"),
-        "asset_count": F.array_size(F.map_keys("portfolio")),
-        "portfolio_total": _portfolio_total(),
-    }
-    return customers.withColumns(flat).drop("portfolio")
+# Schemas that differ from the declared ones, as another team might ask for the same files.
+_CALLER_SCHEMAS = {
+    "order_csv_lines": (
+        "order_id string, product string, unit_price float, quantity bigint, created_at timestamp,"
+        " state string, customer_id bigint"
+    ),
+    "employee_csv_lines": (
+        "employee_id int, name string, role string, salary double, bonus_code string"
+    ),
+    "payment_json_lines": (
+        "valor_pagamento decimal(7,3), data_processamento timestamp, parcelas int"
+    ),
+}
 
 
 def _flat_payments(payments: DataFrame) -> DataFrame:
@@ -56,6 +61,29 @@ def load_orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+@query
+def repair_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined order record: its values if it could be repaired, or else why not."""
+    folder = scratch_path(spark, "repairs")
+    repaired, remaining = repairs.repair_orders(
+        tables.order_lines(spark, data_dir), f"{folder}/table", f"{folder}/quarantine"
+    )
+    both = union_all([repaired.withColumn("outcome", F.lit("repaired")), remaining])
+    return both.select("file_name", "line_no", "outcome", *ORDERS.names)
+
+
+@query
+def load_with_caller_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three deliveries under schemas of the caller's, and give each column's totals."""
+
+    def load(name: str, schema: str) -> DataFrame:
+        lines, separator = tables.read(spark, data_dir, name), tables.LINE_LAYOUTS[name].separator
+        table = custom.load_under_schema(lines, schema, scratch_path(spark, name), separator)
+        return custom.control_totals(table).select(F.lit(name).alias("source_table"), "*")
+
+    return union_all(load(name, schema) for name, schema in _CALLER_SCHEMAS.items())
+
+
 @query
 def load_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each order file whole or not at all, and give its outcome, rows and value."""
@@ -71,7 +99,7 @@ def load_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer export into a table with its lists and maps."""
     customers = records.parse_table(tables.customer_lines(spark, data_dir), CUSTOMERS)
-    return _flat_customers(replace_parquet(customers, scratch_path(spark, "customers")))
+    return flat_customers(replace_parquet(customers, scratch_path(spark, "customers")))
 
 
 @query
@@ -111,7 +139,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upserts.upsert_customers(lines, scratch_path(spark, "customers"), stored)
     return merged.select(
         *("customer_id", "name", "birth_date", "tax_id", "email"),
-        _portfolio_total().alias("portfolio_total"),
+        portfolio_total(F.map_values("portfolio")).alias("portfolio_total"),
         "merge_action",
     )
 
@@ -179,14 +207,14 @@ def scan_csv_text_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_json_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers exported as gzip JSON Lines and read back under the declared schema."""
     path = export_to_scratch(tables.customers(spark, data_dir), CUSTOMERS)
-    return _flat_customers(files.read_json(spark, path, CUSTOMERS))
+    return flat_customers(files.read_json(spark, path, CUSTOMERS))
 
 
 @query
 def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers exported as gzip JSON Lines and read back by inference: dates come as text."""
     path = export_to_scratch(tables.customers(spark, data_dir), CUSTOMERS)
-    return files.infer_json(spark, path, CUSTOMERS).drop("interests", "portfolio")
+    return flat_inferred_customers(files.infer_json(spark, path, CUSTOMERS))
 
 
 @query

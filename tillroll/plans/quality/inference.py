@@ -35,21 +35,38 @@ def _common_type(kinds: str) -> Column:
     return F.coalesce(shared, F.lit("string"))
 
 
+def csv_cells(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``file_name``, ``line_no``, ``column_no`` from 1 and ``text`` of every field."""
+    return (
+        records.with_csv_fields(lines, layout)
+        .select("file_name", "line_no", F.posexplode("fields"))
+        .withColumns({"column_no": F.col("pos") + 1, "text": field_text(F.col("col"))})
+        .drop("pos", "col")
+    )
+
+
+def csv_folder_types(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The ``folder_type`` of each ``column_no`` that any record has."""
+    return _folder_types(_file_kinds(lines, layout))
+
+
 def csv_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """For each field of each file's header, the type of its position in the file and in all."""
-    text = F.col("text")
+    per_file = materialize(_file_kinds(lines, layout), "column-kinds")
+    headers = csv_cells(lines.where(records.is_header()), layout).join(
+        per_file, ["file_name", "column_no"], "left"
+    )
+    return skew_join(headers, _folder_types(per_file), ["column_no"], "left").select(
+        "file_name",
+        "column_no",
+        F.col("text").alias("column_name"),
+        _common_type("file_kinds").alias("file_type"),
+        F.coalesce("folder_type", F.lit("string")).alias("folder_type"),
+    )
 
-    def cells(rows: DataFrame) -> DataFrame:
-        return (
-            records.with_csv_fields(rows, layout)
-            .select("file_name", F.posexplode("fields"))
-            .select(
-                "file_name",
-                (F.col("pos") + 1).alias("column_no"),
-                field_text(F.col("col")).alias("text"),
-            )
-        )
 
+def _file_kinds(lines: DataFrame, layout: Layout) -> DataFrame:
+    text = F.col("text")
     kind = (
         F.when(text.isNull(), 0)
         .when(fits(text, T.LongType()), _BITS["bigint"])
@@ -57,23 +74,13 @@ def csv_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
         .when(fits(text, T.TimestampNTZType()), _BITS["timestamp"])
         .otherwise(_BITS["string"])
     )
-    per_file = materialize(
-        cells(lines.where(records.is_record(layout)))
-        .groupBy("file_name", "column_no")
-        .agg(F.bit_or(kind).alias("file_kinds")),
-        "column-kinds",
-    )
-    per_folder = per_file.groupBy("column_no").agg(F.bit_or("file_kinds").alias("folder_kinds"))
-    headers = cells(lines.where(records.is_header())).join(
-        per_file, ["file_name", "column_no"], "left"
-    )
-    return skew_join(headers, per_folder, ["column_no"], "left").select(
-        "file_name",
-        "column_no",
-        text.alias("column_name"),
-        _common_type("file_kinds").alias("file_type"),
-        _common_type("folder_kinds").alias("folder_type"),
-    )
+    cells = csv_cells(lines.where(records.is_record(layout)), layout)
+    return cells.groupBy("file_name", "column_no").agg(F.bit_or(kind).alias("file_kinds"))
+
+
+def _folder_types(per_file: DataFrame) -> DataFrame:
+    per_folder = per_file.groupBy("column_no").agg(F.bit_or("file_kinds").alias("kinds"))
+    return per_folder.select("column_no", _common_type("kinds").alias("folder_type"))
 
 
 def json_key_types(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.diff import diff_tables
 from tillroll.operators.frames import count_rows, preview, union_all
 from tillroll.plans.catalog import query
-from tillroll.plans.quality import audits, deliveries, inference
+from tillroll.plans.customers.flattening import flat_customers
+from tillroll.plans.quality import audits, deliveries, inference, previews
 from tillroll.plans.sales.orders import current_orders
 from tillroll.sources import tables
 from tillroll.sources.layouts import CUSTOMERS, EMPLOYEES, ORDERS, PAYMENTS, Layout
@@ -28,10 +29,9 @@ def _check_line_tables(
     data_dir: str,
     names: Iterable[str],
     check: Callable[[DataFrame, Layout], DataFrame],
-    read: Callable[[SparkSession, str, str], DataFrame] = tables.lines_to_parse,
 ) -> DataFrame:
     return union_all(
-        check(read(spark, data_dir, name), tables.LINE_LAYOUTS[name]).select(
+        check(tables.read(spark, data_dir, name), tables.LINE_LAYOUTS[name]).select(
             F.lit(name).alias("source_table"), "*"
         )
         for name in names
@@ -50,16 +50,14 @@ def _check_stored_tables(
 @query
 def check_empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every delivered file, with a logged warning about those without any."""
-    counts = _check_line_tables(
-        spark, data_dir, tables.LINE_LAYOUTS, deliveries.record_counts, tables.read
-    )
+    counts = _check_line_tables(spark, data_dir, tables.LINE_LAYOUTS, deliveries.record_counts)
     return deliveries.warn_about_empty_files(counts)
 
 
 @query
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files whose columns were swapped, added or dropped."""
-    return _check_line_tables(spark, data_dir, _CSV_TABLES, deliveries.header_verdicts, tables.read)
+    return _check_line_tables(spark, data_dir, _CSV_TABLES, deliveries.header_verdicts)
 
 
 @query
@@ -88,6 +86,16 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def preview_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five records of every delivered file, by field, with inferred names and types."""
+
+    def first_records(lines: DataFrame, layout: Layout) -> DataFrame:
+        return previews.preview_files(lines, layout.separator, count=5)
+
+    return _check_line_tables(spark, data_dir, tables.LINE_LAYOUTS, first_records)
+
+
 @query
 def audit_inference_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that a numeric type would alter or merge."""
@@ -112,8 +120,8 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty customers by id."""
-    accounts = tables.customers(spark, data_dir).drop("interests", "portfolio")
+    """The first twenty customers by id, with their lists and maps flattened."""
+    accounts = flat_customers(tables.customers(spark, data_dir))
     return preview(accounts, 20, [F.asc_nulls_last(name) for name in accounts.columns])
 
 

@@ -1,7 +1,8 @@
 """Readers for delivered files. A path may be a file, a folder tree or a glob, gzipped or not.
 
 A missing path raises at once. A malformed record or a damaged file raises when the files are first
-read, which for ``read_csv`` and ``read_json`` is when the frame is computed.
+read, which for ``read_csv`` and ``read_json`` is when the frame is computed. These two take one of
+the shop's layouts or any schema of the caller's, as a ``StructType`` or in DDL.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import logging
 from collections.abc import Container
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,21 @@ from tillroll.operators.ranking import number_across_blocks
 from tillroll.session import derived_session
 from tillroll.sources import records
 from tillroll.sources.layouts import Layout
+from tillroll.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 # Where Spark puts a record that it can't parse. Any text fits, so only its width can be at fault.
 _RAW_LINE = "_raw_line"
+_UNKNOWN = Layout((), separator=",")
 
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How a sender writes CSV.
 
-    ``separator`` overrides the layout's own. ``multiline`` allows line breaks inside quoted
-    fields, at the price that a plain file can't be split over tasks; a gzip file never can.
+    ``separator`` overrides the layout's own, or else the comma. ``multiline`` allows line breaks in
+    quoted fields, at the price that a plain file can't be split over tasks; a gzip file never can.
     """
 
     separator: str | None = None
@@ -43,7 +47,7 @@ class CsvDialect:
 def read_csv(
     spark: SparkSession,
     path: str,
-    layout: Layout,
+    schema: Layout | T.StructType | str,
     dialect: CsvDialect = CsvDialect(),
     *,
     strict: bool = False,
@@ -53,6 +57,7 @@ def read_csv(
     By default a value that doesn't fit is null. With ``strict``, a wrong header, a wrong number of
     fields or an unfit value fails the job, also in a column that the job doesn't use.
     """
+    layout, columns = layout_and_columns(schema, dialect.separator or ",")
     names = [*layout.source_names, _RAW_LINE]
     texts = (
         _csv_reader(spark, layout, dialect)
@@ -69,25 +74,36 @@ def read_csv(
         blank = F.isnotnull(layout.names[0]) & F.col(_RAW_LINE).rlike(r"\A\s*\z")
         texts = texts.where(~blank.eqNullSafe(True))
     typed = records.convert_texts(texts.withColumn("wrong_width", F.isnotnull(_RAW_LINE)), layout)
-    return (_refuse_faults(typed) if strict else typed).select(*layout.names)
+    return (_refuse_faults(typed) if strict else typed).select(*layout.names).toDF(*columns)
 
 
-def read_json(spark: SparkSession, path: str, layout: Layout, *, strict: bool = False) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: Layout | T.StructType | str, *, strict: bool = False
+) -> DataFrame:
     """JSON Lines files as one typed table, with keys bound by exact name.
 
     By default a value that doesn't fit is null; with ``strict`` it fails the job.
     """
+    layout, columns = layout_and_columns(schema, None)
     typed = records.parse_records(_reader(spark).text(path).toDF("line"), layout)
-    return (_refuse_faults(typed) if strict else typed).select(*layout.names)
+    return (_refuse_faults(typed) if strict else typed).select(*layout.names).toDF(*columns)
+
+
+def layout_and_columns(
+    schema: Layout | T.StructType | str, separator: str | None
+) -> tuple[Layout, list[str]]:
+    """The layout to parse a schema's files with, and the names to give its columns afterwards."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return schema if isinstance(schema, Layout) else Layout.of(schema, separator), schema.names
 
 
 def infer_csv(
-    spark: SparkSession, path: str, layout: Layout, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession, path: str, layout: Layout = _UNKNOWN, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """CSV files with names from the header and types guessed in an extra pass over all values.
 
-    The layout only supplies the separator and the English names of the columns it knows. Whole
-    numbers are always bigint, so that the schema doesn't change as ids grow.
+    No layout is needed; one only supplies the separator and the English names of the columns it
+    knows. Whole numbers are always bigint, so that the schema doesn't change as ids grow.
     """
     # The times have no zone. Read as UTC, they pass Spark's zoned type without being shifted.
     reader = _csv_reader(spark, layout, dialect).options(inferSchema=True, timeZone="UTC")
@@ -105,7 +121,7 @@ def infer_csv(
     return _translate_names(frame, layout)
 
 
-def infer_json(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def infer_json(spark: SparkSession, path: str, layout: Layout = _UNKNOWN) -> DataFrame:
     """JSON Lines files with keys and types found in an extra pass over all records.
 
     Column names ignore case, so of keys like 'email' and 'Email' only one can be read: the one the
@@ -125,16 +141,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as a line table: ``file_name`` (the full path), ``line_no`` from 1 and ``line``.
 
-    A large plain file is read in many blocks at once. A file of zero bytes has no rows.
+    A large plain file is read in many blocks at once. A file without any text, be it of zero bytes
+    or zipped, is given one blank line, so that the checks see it.
     """
-    blocks = (
-        _reader(spark)
-        .text(path)
-        .select("_metadata.file_path", "_metadata.file_block_start", "value")
-        .toDF("file_name", "block_start", "line")
+    text = _reader(spark).text(path)
+    blocks = text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
+        "file_name", "block_start", "line"
     )
-    numbered = number_across_blocks(blocks, "file_name", "block_start", "line_no")
-    return numbered.select("file_name", "line_no", "line")
+    lines = number_across_blocks(blocks, "file_name", "block_start", "line_no")
+    silent = listed_files(text).subtract(lines.where("line_no = 1").select("file_name"))
+    blank = materialize(silent, "empty-files").select("file_path", F.lit(1), F.lit(""))
+    return lines.select("file_name", "line_no", "line").union(blank)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that Spark listed for a scan, also those it finds empty."""
+    # The listing spells a URI without a host with three slashes, and a scan's metadata with one.
+    paths = pa.array((path.replace(":///", ":/", 1) for path in scan.inputFiles()), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"file_path": paths}))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -5,6 +5,7 @@ Files carry Portuguese field names; tables use English ones. Every field is null
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
@@ -39,6 +40,16 @@ class Layout:
     separator: str | None = None
     monthly: bool = False
 
+    @classmethod
+    def of(cls, schema: T.StructType, separator: str | None = None) -> Layout:
+        """The layout of files whose fields have the names and types of a schema.
+
+        The columns get numbered working names, so that the schema may use any name at all.
+        """
+        plain = (re.sub("[^A-Za-z0-9]", "_", name) for name in schema.names)
+        names = (f"column_{number}_{name}" for number, name in enumerate(plain, start=1))
+        return cls(tuple(map(_field_of, schema, names)), separator)
+
     @property
     def is_csv(self) -> bool:
         return self.separator is not None
@@ -61,6 +72,13 @@ class Layout:
         return replace(self, fields=tuple(fields))
 
 
+def _field_of(declared: T.StructField, name: str) -> Field:
+    if isinstance(declared.dataType, T.StructType):
+        members = (_field_of(member, member.name) for member in declared.dataType)
+        return Field.struct(name, declared.name, *members)
+    return Field(name, declared.name, declared.dataType)
+
+
 def _schema_of(fields: tuple[Field, ...]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.dtype) for field in fields])
 

@@ -78,7 +78,8 @@ def convert_texts(texts: DataFrame, layout: Layout) -> DataFrame:
 def with_json_document(lines: DataFrame) -> DataFrame:
     """Add ``document``, each line as a variant; null for a line that isn't a JSON object."""
     marked = lines.withColumn("_marked", json_values.parse_marked(F.col("line")))
-    return with_costly_column(marked, "document", json_values.if_whole_line(F.col("_marked")))
+    document = json_values.if_whole_line(F.col("_marked"), F.col("line"))
+    return with_costly_column(marked, "document", document)
 
 
 def with_json_fields(lines: DataFrame, layout: Layout) -> DataFrame:

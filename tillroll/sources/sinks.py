@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import TimestampNTZType
 from tillroll import filesystem
 from tillroll.sources.files import CsvDialect
 from tillroll.sources.layouts import Field, Layout
-from tillroll.workspace import materialize, scratch_path, scratch_scope
+from tillroll.workspace import scratch_path
 
 # How to read exported CSV back: values are unchanged, so they may hold line breaks.
 EXPORT_DIALECT = CsvDialect(multiline=True)
@@ -37,9 +39,27 @@ def replace_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (
 
 
 def publish_report(report: DataFrame, path: str) -> DataFrame:
-    """Like ``replace_parquet``, but the earlier report stays if computing this one fails."""
-    with scratch_scope(report.sparkSession):
-        return replace_parquet(materialize(report, "report"), path)
+    """Write a report beside ``path``, then swap it in, and return a scan of it.
+
+    The earlier report stays in place until the new one is complete. It is never deleted, but kept
+    in the folder ``_<name>.superseded`` beside it.
+    """
+    spark = report.sparkSession
+    parent, name = filesystem.parent_and_name(spark, path)
+    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft = filesystem.OwnedFolder(spark, parent, f"_{name}.draft-{edition}")
+    shelf = f"{parent}/_{name}.superseded"
+    try:
+        report.write.parquet(f"{draft.path}/{name}")
+        if filesystem.exists(spark, path):
+            filesystem.make_folder(spark, shelf)
+            filesystem.move(spark, path, f"{shelf}/{edition}")
+        filesystem.move(spark, f"{draft.path}/{name}", path)
+    finally:
+        if not filesystem.exists(spark, path) and filesystem.exists(spark, f"{shelf}/{edition}"):
+            filesystem.move(spark, f"{shelf}/{edition}", path)
+        draft.remove()
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def export_files(table: DataFrame, layout: Layout, path: str, compression: str = "gzip") -> None:

@@ -1,6 +1,6 @@
 """The Parquet tables of a data folder, each read under its declared schema.
 
-Three tables hold what has been loaded, typed but not cleaned. ``file_month`` is the first day of
+Four tables hold what has been loaded, typed but not cleaned. ``file_month`` is the first day of
 the month whose delivery brought a row. The other five hold deliveries that wait to be loaded:
 text files with one row per line, and gzip uploads with one row per file.
 """
@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll import filesystem
 from tillroll.sources import layouts
 
-_WORTH_SPREADING_BYTES = 1_000_000
-
 ORDERS_SCHEMA = layouts.ORDERS.schema.add("file_month", T.DateType())
 PAYMENTS_SCHEMA = layouts.PAYMENTS.schema.add("file_month", T.DateType())
 CUSTOMERS_SCHEMA = layouts.CUSTOMERS.schema
+COUNTER_CUSTOMERS_SCHEMA = CUSTOMERS_SCHEMA[:5]
 LINES_SCHEMA = (
     T.StructType()
     .add("file_name", T.StringType())
@@ -30,6 +28,7 @@ SCHEMAS = {
     "shop_orders": ORDERS_SCHEMA,
     "shop_payments": PAYMENTS_SCHEMA,
     "shop_customers": CUSTOMERS_SCHEMA,
+    "counter_customers": COUNTER_CUSTOMERS_SCHEMA,
     "order_csv_lines": LINES_SCHEMA,
     "payment_json_lines": LINES_SCHEMA,
     "customer_json_lines": LINES_SCHEMA,
@@ -47,23 +46,7 @@ LINE_LAYOUTS = {
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
-
-
-def lines_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A line table, spread over all cores if it is one sizeable file.
-
-    Such a file may be a single row group, which one task would parse alone, and parsing a line
-    costs much more than moving it. A folder is read as it lies.
-    """
-    lines = read(spark, data_dir, name)
-    if filesystem.file_size(spark, _path(data_dir, name)) < _WORTH_SPREADING_BYTES:
-        return lines
-    return lines.repartition(spark.sparkContext.defaultParallelism, "file_name", "line_no")
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,24 +64,29 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "shop_customers")
 
 
+def counter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that clerks typed in at store counters, with ids from a range of their own."""
+    return read(spark, data_dir, "counter_customers")
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered order CSV files."""
-    return lines_to_parse(spark, data_dir, "order_csv_lines")
+    return read(spark, data_dir, "order_csv_lines")
 
 
 def payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of delivered payment JSON files."""
-    return lines_to_parse(spark, data_dir, "payment_json_lines")
+    return read(spark, data_dir, "payment_json_lines")
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the latest customer JSON export."""
-    return lines_to_parse(spark, data_dir, "customer_json_lines")
+    return read(spark, data_dir, "customer_json_lines")
 
 
 def employee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of payroll CSV files."""
-    return lines_to_parse(spark, data_dir, "employee_csv_lines")
+    return read(spark, data_dir, "employee_csv_lines")
 
 
 def order_archives(spark: SparkSession, data_dir: str) -> DataFrame:
