@@ -11,7 +11,8 @@ import pytest
 from tests.support import assert_rows, frame, month, order, order_table
 from tillroll import filesystem, workspace
 from tillroll.plans.sales.refresh import RunningTotals
-from tillroll.sources.versioned import REMOVED, KeyedTable, VersionedTable
+from tillroll.sources.logs import REMOVED, BucketedLog, KeyedTable
+from tillroll.sources.versioned import VersionedTable
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -52,9 +53,9 @@ def test_a_finished_version_is_never_written_again(spark, tmp_path):
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2), {}
     rng = random.Random(5)
-    for version in range(8):
+    for version in range(7):
         changes = [(key, version, rng.random() < 0.3) for key in rng.sample([None, *range(8)], 4)]
         table.upsert(frame(spark, changes, f"key int, value int, {REMOVED} boolean"), version)
         if version:
@@ -66,6 +67,19 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert len(merged) == 3
 
 
+def test_a_log_keeps_every_row_when_a_merge_is_stopped(spark, tmp_path, stop_before_commit):
+    log = BucketedLog(spark, str(tmp_path), "id", fan_in=2)
+    log.append(spark.range(1), 0)
+    with stop_before_commit("merged"):
+        log.append(spark.range(2), 1)
+    assert log.read().count() == 3
+    for version in (2, 3, 3):
+        log.append(spark.range(version + 1), version)
+    assert_rows(log.read().groupBy("id").count(), [(0, 4), (1, 3), (2, 2), (3, 1)])
+    assert_rows(log.look_up(spark.range(1, 2), before=3), [(1,), (1,)])
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 1
+
+
 MONTHS = ["2025-01", "2025-02", "2025-03", "2025-04"]
 SPENT = [(0, 1, 50), (0, 2, 40), (0, None, 30), (0, 3, None), (1, 1, -45), (2, 3, 35), (3, 1, 90)]
 LEADERS = [

@@ -18,6 +18,7 @@ from tests.support import (
     order_table,
     payment,
     payment_table,
+    rows_scanned,
 )
 from tillroll.operators.frames import decimals_as_doubles
 from tillroll.plans.catalog import equivalent_sql
@@ -63,9 +64,8 @@ def test_stops_lose_and_repeat_nothing(spark, tmp_path, stop_before_commit, name
         job.catch_up(*(replay.stream for replay in replays))
 
     run(new_job(), 2)
-    if job_class is not TopCustomers:
-        with stop_before_commit(new_job().output.path):
-            run(new_job(), 1)
+    with stop_before_commit(new_job().output.path):
+        run(new_job(), 1)
 
     dying = new_job()
     write_batch = dying.write_batch
@@ -93,6 +93,41 @@ def month_by_month(job, *delivered) -> list[list]:
     return results
 
 
+@pytest.mark.parametrize("job_class", [PaymentStatus, OrderSessions, DeclinedOrders, TopCustomers])
+def test_a_batch_of_one_row_reads_little_of_what_is_stored(spark, tmp_path, job_class):
+    stored = 100_000
+    serial = F.col("id") % stored
+    keys = {
+        "order_id": serial.cast("string"),
+        "customer_id": serial,
+        "file_month": F.add_months("file_month", (F.col("id") / stored).cast("int")),
+    }
+    orders, payments = (
+        by_month(spark.range(stored + 1).join(template).withColumns(keys).select(*template.columns))
+        for template in (
+            order_table(spark, [order()]),
+            payment_table(spark, [payment(approved=False)]),
+        )
+    )
+    replays, result_rows = {
+        PaymentStatus: ([payments], stored),
+        OrderSessions: ([orders], stored),
+        DeclinedOrders: ([orders, payments], stored + 1),
+        TopCustomers: ([orders], 1),
+    }[job_class]
+    lookups = [customer_table(spark, [customer(0)])] if job_class is TopCustomers else []
+    job = job_class(spark, str(tmp_path), *lookups)
+
+    def run_next_month() -> int:
+        for replay in replays:
+            replay.release(replay.pending()[:1])
+        return rows_scanned(spark, lambda: job.catch_up(*(replay.stream for replay in replays)))
+
+    assert run_next_month() >= stored
+    assert 0 < run_next_month() < stored / 8
+    assert job.result().count() == result_rows
+
+
 def test_a_late_order_bridges_two_sessions(spark, tmp_path):
     arrivals = zip(["10:00", "11:00", "10:30", "09:45"], ["2025-03"] * 2 + ["2025-04", "2025-05"])
     rows = [order(time=f"2025-03-10T{time}", arrived=arrived) for time, arrived in arrivals]

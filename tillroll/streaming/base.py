@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from tillroll import filesystem
 from tillroll.session import session_options
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.logs import KeyedTable
+from tillroll.sources.versioned import VersionedTable
 from tillroll.workspace import materialize, scratch_scope
 
 
@@ -28,7 +29,7 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
-    # Set by jobs with state whose ``write_batch`` reads its batch more than once.
+    # Set by jobs that read their batch more than once, if it is costly or updates state.
     reuses_batch = False
     # The table that ``write_batch`` writes last.
     output: VersionedTable | KeyedTable
@@ -78,12 +79,10 @@ class StreamingJob(ABC):
         if self.is_written(number):
             # State is saved while a batch is computed, so a repeated one is computed all the same.
             batch.write.format("noop").mode("append").save()
-        elif self.reuses_batch:
-            # Every use would update the state again, and Spark's cache misses in self-joins.
-            with scratch_scope(self.spark):
-                self.write_batch(materialize(batch, "batch"), number)
-        else:
-            self.write_batch(batch, number)
+            return
+        with scratch_scope(self.spark):
+            # A written table is used because Spark's cache misses in self-joins.
+            self.write_batch(materialize(batch, "batch") if self.reuses_batch else batch, number)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from tillroll.functions.conditions import present
 from tillroll.functions.money import order_total
 from tillroll.functions.times import duration
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import many_to_many_join
 from tillroll.plans.payments.attempts import declined_legitimate
-from tillroll.sources.versioned import REMOVED, KeyedTable, VersionedTable
+from tillroll.sources.logs import REMOVED, BucketedLog, KeyedTable
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.base import StreamingJob
+from tillroll.workspace import materialize
 
 
 class DeclinedOrders(StreamingJob):
@@ -22,8 +24,8 @@ class DeclinedOrders(StreamingJob):
 
     A payment matches if it was made from ``before`` its order until ``after`` it. Either side may
     be months late, so nothing can be forgotten. Spark's stream-to-stream join would then hold all
-    orders as state and put a hot order id in one task. Here both sides are logged to Parquet, and
-    each batch is joined with only those months of the log that it can match.
+    orders as state and put a hot order id in one task. Here each side is logged to Parquet, and a
+    batch looks up only its own order ids in the other side's log.
     """
 
     def __init__(
@@ -34,7 +36,8 @@ class DeclinedOrders(StreamingJob):
         after: timedelta = timedelta(days=30),
     ) -> None:
         super().__init__(spark, folder)
-        self.arrivals = VersionedTable(spark, f"{folder}/arrivals")
+        self.orders = BucketedLog(spark, f"{folder}/orders", "order_id")
+        self.declines = BucketedLog(spark, f"{folder}/declines", "order_id")
         self.output = VersionedTable(spark, f"{folder}/pairs")
         self._before, self._after = duration(before), duration(after)
 
@@ -44,44 +47,29 @@ class DeclinedOrders(StreamingJob):
         )
         payment_side = declined_legitimate(payments.where(present("order_id", "processed_at")))
         both = [order_side, payment_side.select("order_id", "payment_method", "processed_at")]
-        return union_all(both).withColumn("month", _month(F.coalesce("created_at", "processed_at")))
+        return union_all(both)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        # Sorting by month lets later batches skip the row groups of other months.
-        clustered = batch.hint("rebalance", "month").sortWithinPartitions("month")
-        arrivals = self.arrivals.commit(clustered, number).withColumn("is_new", F.lit(True))
-        if earlier := self.arrivals.versions(before=number):
-            in_reach = F.col("month").isin(self._months_in_reach(arrivals))
-            old = self.arrivals.read(earlier).where(in_reach)
-            arrivals = arrivals.unionByName(old.withColumn("is_new", F.lit(False)))
-        self.output.commit(self._new_pairs(arrivals), number)
-
-    def _months_in_reach(self, arrivals: DataFrame) -> list[date]:
-        """The months in which a partner of any of these rows can lie."""
-        created, processed = F.col("created_at"), F.col("processed_at")
-        first = _month(F.coalesce(created - self._before, processed - self._after))
-        last = _month(F.coalesce(created + self._after, processed + self._before))
-        months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
-        spans = arrivals.select(first.alias("first"), last.alias("last")).distinct()
-        return sorted({row[0] for row in spans.select(months).collect()})
-
-    def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
         created, processed = F.col("created_at"), F.col("processed_at")
         attempt = ("payment_method", "processed_at")
-        orders = arrivals.where(present("created_at")).drop(*attempt)
-        payments = arrivals.where(present("processed_at")).select(
-            "order_id", *attempt, F.col("is_new").alias("is_new_payment")
-        )
-        return (
-            salted_join(orders, payments, ["order_id"], salt_right=True)
-            .where("is_new OR is_new_payment")
+        new_orders = self.orders.append(batch.where(created.isNotNull()).drop(*attempt), number)
+        new_declines = batch.where(processed.isNotNull()).select("order_id", *attempt)
+        new_declines = self.declines.append(new_declines, number)
+
+        # The order's age as a key pairs new with all and old with new, but never old with old.
+        orders = new_orders.withColumn("new_order", F.lit(True))
+        declines = new_declines.withColumn("new_order", F.explode(F.lit([True, False])))
+        if number:
+            old_orders = materialize(self.orders.look_up(new_declines, number), "old-orders")
+            old_declines = materialize(self.declines.look_up(new_orders, number), "old-declines")
+            orders = orders.unionByName(old_orders.withColumn("new_order", F.lit(False)))
+            declines = declines.unionByName(old_declines.withColumn("new_order", F.lit(True)))
+        pairs = (
+            many_to_many_join(orders, declines, ["order_id", "new_order"])
             .where(processed.between(created - self._before, created + self._after))
             .select("order_id", "state", "payment_method", "total_amount", created, processed)
         )
-
-
-def _month(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
+        self.output.commit(pairs, number)
 
 
 class UnpaidOrders(StreamingJob):

@@ -13,26 +13,32 @@ from tillroll.functions.text import tidy_code
 from tillroll.functions.times import day_of, months_apart
 from tillroll.operators.frames import union_all
 from tillroll.operators.intervals import with_run_start
-from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS, stored_columns
-from tillroll.plans.sales.rankings import customer_totals, name_the_largest
+from tillroll.operators.ranking import top_rows_per_group
+from tillroll.plans.ingest.loads import QUARANTINE_COLUMNS, refused_text, stored_columns
+from tillroll.plans.sales.rankings import by_total, customer_totals, name_the_largest
 from tillroll.sources.files import read_parquet
 from tillroll.sources.layouts import ORDERS
+from tillroll.sources.logs import BUCKET, REMOVED, KeyedTable
 from tillroll.sources.records import parse_records
 from tillroll.sources.sinks import publish_report
-from tillroll.sources.versioned import REMOVED, KeyedTable, VersionedTable
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.base import StreamingJob
+from tillroll.workspace import materialize
 
 
 class OrderLoader(StreamingJob):
     """Appends the good records of order CSV lines to a table, and the others to a quarantine."""
 
+    reuses_batch = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.output = VersionedTable(spark, f"{folder}/accepted")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return parse_records(lines, ORDERS).withColumnRenamed("fault", "reason")
+        parsed = parse_records(lines, ORDERS).withColumnRenamed("fault", "reason")
+        return parsed.withColumn("line", refused_text())
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         sound = F.isnull("reason")
@@ -56,15 +62,25 @@ class OrderLoader(StreamingJob):
 class TopCustomers(StreamingJob):
     """Replaces the published top-customer report after each batch.
 
-    Refunds make totals fall, so every customer's total is kept and not just the leaders'.
+    Refunds make totals fall, so every customer's total is kept and not just the leaders'. A batch
+    emits only the totals that changed. The leaders of each bucket of customers are kept too, and
+    only the buckets with a change are ranked again.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
+    reuses_batch = True
 
     def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, count: int = 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        customers: DataFrame,
+        count: int = 10,
+        buckets: int = 256,
     ) -> None:
         super().__init__(spark, folder)
+        self.totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"], buckets=buckets)
+        self.output = VersionedTable(spark, f"{folder}/leaders")
         self.report_path = f"{folder}/report"
         self._customers = customers
         self._count = count
@@ -73,11 +89,15 @@ class TopCustomers(StreamingJob):
         return customer_totals(orders)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        publish_report(name_the_largest(batch, self._customers, self._count), self.report_path)
-
-    def is_written(self, number: int) -> bool:
-        """Publishing the same report again does no harm, so no record is kept."""
-        return False
+        touched = self.totals.touched_by(self.totals.upsert(batch, number))
+        rivals = self.totals.read(number + 1, touched).select("*", self.totals.bucket())
+        leaders = top_rows_per_group(rivals, [BUCKET], by_total(), self._count).drop("place")
+        if number:
+            leaders = leaders.unionByName(self.output.latest(before=number).where(~touched))
+        leaders = materialize(leaders, "leaders")
+        report = name_the_largest(leaders.drop(BUCKET), self._customers, self._count)
+        publish_report(report, self.report_path)
+        self.output.commit(leaders, number)
 
     def result(self) -> DataFrame:
         return read_parquet(self.spark, self.report_path)
@@ -149,9 +169,8 @@ class OrderSessions(StreamingJob):
             F.sum("total_amount").alias("total_amount"),
             F.lit(True).alias("is_new"),
         )
-        if self.output.exists(before=number):
-            buyers = batch.select("customer_id").distinct()
-            stored = self.output.read(before=number, matching=buyers)
+        if number:
+            stored = self.output.look_up(batch, before=number)
             pieces = union_all([pieces, stored.withColumn("is_new", F.lit(False))])
         self.output.upsert(self._changes(pieces), number)
 

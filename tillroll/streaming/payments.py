@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
 from tillroll.functions.text import tidy_code
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.logs import KeyedTable
+from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.base import StreamingJob, is_first_seen, with_batch_time
 
 # Among attempts of one instant, a status outranks those before it in this list.
@@ -45,7 +46,7 @@ class PaymentStatus(StreamingJob):
     """Keeps each order's current payment status while its attempts arrive out of order.
 
     State has one small entry per attempt rather than a list per order, so an order may have any
-    number of attempts.
+    number of attempts. Of the status table, a batch reads only the buckets of its own orders.
     """
 
     output_mode = "update"
@@ -69,9 +70,8 @@ class PaymentStatus(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        if self.output.exists(before=number):
-            touched = batch.select("order_id").distinct()
-            batch = batch.unionByName(self.output.read(before=number, matching=touched))
+        if number:
+            batch = batch.unionByName(self.output.look_up(batch, before=number))
         precedence = F.array_position(F.lit(_STATUSES), F.col("status"))
         changed = batch.groupBy("order_id").agg(
             F.max_by("status", F.struct("last_processed_at", precedence)).alias("status"),
