@@ -72,6 +72,24 @@ def test_loads(spark, tmp_path, run, capsys):
     assert_rows(merged.select("order_id", "merge_action"), [("o1", "kept"), ("n1", "inserted")])
 
 
+@pytest.mark.usefixtures("delivered")
+def test_files_that_nobody_has_described(run, capsys):
+    run("inspect @/staff --format csv --records 1")
+    run("inspect @/payments --format json")
+    printed = capsys.readouterr()
+    assert "|07 " in printed.out and '{"fraude":false}' in printed.out
+    assert "inferred column 5: bigint" in printed.err
+    table = run("load-as csv @/staff @/own --schema struct<n:int> --no-header", "own")
+    assert_rows(table, [(None,), (1,), (2,)])
+
+
+def test_files_without_a_month_need_one_given(tmp_path, run):
+    (tmp_path / "in.csv").write_text(f"{ORDER_HEADER}\no1;A;2,5;2;;AA;C-1")
+    assert main(["load", "orders", str(tmp_path / "in.csv"), str(tmp_path / "table")]) == 1
+    repaired = run("repair @/in.csv @/table @/bad --month 2026-02", "table").first()
+    assert (repaired.unit_price, repaired.file_month) == (2.5, month("2026-02"))
+
+
 @pytest.mark.usefixtures("delivered")
 def test_loaded_tables_are_what_named_queries_read(run):
     run("load orders @/orders @/shop/shop_orders.parquet")

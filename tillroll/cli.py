@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from argparse import Namespace
-from collections.abc import Callable, Iterator, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.catalog import all_queries
-from tillroll.plans.ingest import loads, uploads, upserts
+from tillroll.plans.ingest import custom, loads, repairs, uploads, upserts
 from tillroll.plans.payroll import bonus
-from tillroll.plans.quality import audits
-from tillroll.plans.reports import jobs
+from tillroll.plans.quality import audits, previews
+from tillroll.plans.reports import jobs, periodic
 from tillroll.plans.sales.refresh import RunningTotals
 from tillroll.session import open_session
 from tillroll.settings import Settings, load_settings
@@ -37,7 +37,6 @@ _LAYOUTS = {
     "customers": layouts.CUSTOMERS,
     "employees": layouts.EMPLOYEES,
 }
-_UPSERTS = {"orders": upserts.upsert_orders, "customers": upserts.upsert_customers}
 _STREAM_SCHEMAS = {
     "lines": tables.LINES_SCHEMA,
     "orders": tables.ORDERS_SCHEMA,
@@ -68,6 +67,12 @@ def _declined_legitimate(spark: SparkSession, args: Namespace) -> None:
     jobs.run_declined_legitimate(spark, args.settings).show(args.rows, truncate=False)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take in all deliveries, update the stored tables and republish both reports."""
+    for report in periodic.run_refresh(spark, args.settings).values():
+        report.show(args.rows, truncate=False)
+
+
 def _bonus(spark: SparkSession, args: Namespace) -> None:
     """Compute each employee's bonus from payroll files."""
     code = int(args.code) if args.numeric else args.code
@@ -90,26 +95,56 @@ def _lines(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load delivered files into a typed table; by default, bad values become nulls."""
-    lines, layout = files.read_lines(spark, args.input), _LAYOUTS[args.kind]
+    layout, month = _LAYOUTS[args.kind], args.month
+    lines = _dated(files.read_lines(spark, args.input), layout, month)
     if args.strict:
-        table, _ = loads.load_strict(lines, layout, args.table)
+        table, _ = loads.load_strict(lines, layout, args.table, month)
     elif args.quarantine:
-        table, _ = loads.load_with_quarantine(lines, layout, args.table, args.quarantine)
+        table, _ = loads.load_with_quarantine(lines, layout, args.table, args.quarantine, month)
     else:
-        table = replace_parquet(loads.load_permissive(lines, layout), args.table)
+        table = replace_parquet(loads.load_permissive(lines, layout, month), args.table)
     audits.warn_if_empty(table, args.table)
 
 
+def _dated(delivered: DataFrame, layout: layouts.Layout, month: date | None) -> DataFrame:
+    if layout.monthly and not month:
+        loads.require_months(delivered)
+    return delivered
+
+
+def _load_as(spark: SparkSession, args: Namespace) -> None:
+    """Load any CSV or JSON Lines files under a schema, and show control totals."""
+    lines = files.read_lines(spark, args.input)
+    table = custom.load_under_schema(lines, args.schema, args.table, _separator(args), args.header)
+    custom.control_totals(table).show(len(table.columns), truncate=False)
+
+
+def _separator(args: Namespace) -> str | None:
+    return args.separator if args.format == "csv" else None
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Load the order records that a load quarantines only because their file's format drifted."""
+    lines = _dated(files.read_lines(spark, args.input), layouts.ORDERS, args.month)
+    _, remaining = repairs.repair_orders(lines, args.table, args.quarantine, args.month)
+    remaining.groupBy("outcome").count().show()
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered files into a versioned table."""
     initial = files.read_parquet(spark, args.initial) if args.initial else None
-    merged = _UPSERTS[args.kind](files.read_lines(spark, args.input), args.table, initial)
+    lines = _dated(files.read_lines(spark, args.input), _LAYOUTS[args.kind], args.month)
+    if args.kind == "orders":
+        merged = upserts.upsert_orders(lines, args.table, initial, args.month)
+    else:
+        merged = upserts.upsert_customers(lines, args.table, initial)
     merged.groupBy("merge_action").count().show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Compact small gzip order uploads into one table, and list those left out."""
-    uploads.compact_uploads(_uploads(spark, args), args.table, args.left_out)
+    delivered = _dated(_uploads(spark, args), layouts.ORDERS, args.month)
+    uploads.compact_uploads(delivered, args.table, args.left_out, args.month)
 
 
 def _archives(spark: SparkSession, args: Namespace) -> None:
@@ -128,8 +163,13 @@ def _refresh_totals(spark: SparkSession, args: Namespace) -> None:
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
-    """Show the schema, the files and some rows of a Parquet folder."""
-    table = files.read_parquet(spark, args.table)
+    """Show the schema and some rows of a Parquet folder, or of CSV or JSON Lines files."""
+    if args.format != "parquet":
+        lines = files.read_lines(spark, args.input)
+        fields = previews.preview_files(lines, _separator(args), args.records)
+        fields.orderBy("file_name", "line_no", "field_no").show(args.rows, truncate=False)
+        return
+    table = files.read_parquet(spark, args.input)
     table.printSchema()
     audits.parquet_files(table).show(args.rows, truncate=False)
     table.show(args.rows, truncate=False)
@@ -146,12 +186,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job_class(spark, args.folder, *lookups).start(*streams, every=args.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll")
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillroll")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run: Callable, **positionals: dict | None) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, **positionals: Collection | None) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for positional, choices in positionals.items():
@@ -164,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     top = command("top-customers", _top_customers)
     top.add_argument("--infer", action="store_true", help="infer the schemas and log them")
     command("declined-legitimate", _declined_legitimate)
+    command("refresh", _refresh)
 
     payroll = command("bonus", _bonus, input=None)
     payroll.add_argument("--code", default=bonus.BONUS_CODE)
@@ -182,15 +227,24 @@ def _parser() -> argparse.ArgumentParser:
     policy.add_argument("--strict", action="store_true", help="refuse files with any fault")
     policy.add_argument("--quarantine", help="set faulty records aside in this folder")
 
-    upsert = command("upsert", _upsert, kind=_UPSERTS, input=None, table=None)
+    upsert = command("upsert", _upsert, kind=["orders", "customers"], input=None, table=None)
     upsert.add_argument("--initial", help="the Parquet table that the first version starts from")
-    for reader in (
-        command("archives", _archives, input=None, table=None),
-        command("compact", _compact, input=None, table=None, left_out=None),
-    ):
+    compact = command("compact", _compact, input=None, table=None, left_out=None)
+    for reader in (command("archives", _archives, input=None, table=None), compact):
         reader.add_argument("--expected", help="a text file naming each upload that is due")
+    repair = command("repair", _repair, input=None, table=None, quarantine=None)
+    for loader in (load, upsert, compact, repair):
+        loader.add_argument("--month", type=_month, help="as 2026-04, if the paths name none")
     command("refresh-totals", _refresh_totals, orders=None, folder=None)
-    command("inspect", _inspect, table=None)
+
+    load_as = command("load-as", _load_as, format=["csv", "json"], input=None, table=None)
+    load_as.add_argument("--schema", required=True, help="in DDL, as 'id int, price decimal(9,3)'")
+    load_as.add_argument("--no-header", dest="header", action="store_false")
+    inspect = command("inspect", _inspect, input=None)
+    inspect.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    inspect.add_argument("--records", type=int, default=5, help="how many records of each file")
+    for reader in (load_as, inspect):
+        reader.add_argument("--separator", default=",")
 
     stream = command("stream", _stream, job=_STREAMS, folder=None)
     for source in (*_STREAM_SCHEMAS, "customers"):

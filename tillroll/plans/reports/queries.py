@@ -7,9 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.frames import union_all
 from tillroll.plans.catalog import query
-from tillroll.plans.reports import jobs
+from tillroll.plans.reports import jobs, periodic
 from tillroll.plans.sales.rankings import top_customers
 from tillroll.settings import Paths, Settings
 from tillroll.sources import tables
@@ -79,3 +81,20 @@ def report_top_customers_permissive(spark: SparkSession, data_dir: str) -> DataF
 def report_declined_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """2025's orders with a declined but legitimate payment, from files to a published report."""
     return _run_on_exports(jobs.run_declined_legitimate, spark, data_dir, "orders", "payments")
+
+
+@query
+def refresh_reports_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports, republished after all deliveries have been taken into the stored tables."""
+    folder = scratch_path(spark, "refresh")
+    outputs = {key: f"{folder}/{key}" for key in ("store", "top_customers", "declined_legitimate")}
+    delivered = periodic.Deliveries(
+        tables.order_lines(spark, data_dir),
+        tables.customer_lines(spark, data_dir),
+        tables.payment_lines(spark, data_dir),
+        tables.order_archives(spark, data_dir),
+    )
+    reports = periodic.refresh(delivered, Settings(Paths(initial=data_dir, **outputs)))
+    rows = union_all(report.withColumn("report", F.lit(name)) for name, report in reports.items())
+    declined = ("state", "payment_method", "created_at")
+    return rows.select("report", "customer_id", "name", "email", *declined, "total_amount")
