@@ -13,8 +13,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# In shapes and contexts, each of these signs stands for a random character of its alphabet.
-_ALPHABETS = {"#": string.digits, "~": string.ascii_lowercase, "^": "0123456789abcdef"}
+# In shapes and contexts, each of these signs stands for a random member of its list. Words vary in
+# length, so that the trees can't tell shapes apart by that.
+_FILLINGS = {
+    "#": list(string.digits),
+    "^": list("0123456789abcdef"),
+    "~": "a e i o u n r s t l ma ko vin berg".split(),
+}
 
 _CLEAR_SHAPES = {
     "email": [
@@ -55,6 +60,8 @@ _HARMLESS_SHAPES = [
     "#.#.3##.####",
     "##.#.#####.###",
     "0.################",
+    "#" * 40,
+    "#" * 90,
     "~~~::^^^",
     "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^",
     "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^",
@@ -114,8 +121,8 @@ def _fill(shape: Column, salt: int) -> Column:
     def drawn(sign: Column, place: Column) -> Column:
         draw = F.hash("id", place, F.lit(salt))
         picks = (
-            F.when(sign == name, F.substring(F.lit(alphabet), F.pmod(draw, len(alphabet)) + 1, 1))
-            for name, alphabet in _ALPHABETS.items()
+            F.when(sign == name, F.get(F.lit(fillings), F.pmod(draw, len(fillings))))
+            for name, fillings in _FILLINGS.items()
         )
         return F.coalesce(*picks, sign)
 
