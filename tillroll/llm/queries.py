@@ -82,7 +82,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def standard_packing(docs: DataFrame) -> DataFrame:
     """Pieces in sequences of 2,048 word-piece tokens, each with a checksum of its ids."""
-    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, drops_white_space=True)
+    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, word_based=True)
     pieces = pack_documents(docs, vocabulary, capacity=2048).withColumn("ids_crc32", F.crc32("ids"))
     place = "doc_tokens", "sequence_id", "offset"
     return pieces.select("doc_id", "start", "length", "ids_crc32", *place, "cost", "ids")

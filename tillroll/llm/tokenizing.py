@@ -7,34 +7,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillroll.llm.batches import bounds_of, split_words
 
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 16
+_STOPS = ".,;:!?"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends a document.
 
-    Set ``drops_white_space`` if white space only separates words and leaves no trace in the ids.
-    Each distinct word of a batch is then encoded once, which gives the same ids much sooner.
+    Set ``word_based`` for a tokenizer that lower-cases, drops white space, parts letters from
+    punctuation and marks word ends. Each distinct word of a batch is then encoded once, which gives
+    the same ids several times sooner.
     """
 
     definition: str
     end_id: int
-    drops_white_space: bool = False
+    word_based: bool = False
 
     @classmethod
     def load(
-        cls, name: str, end_id: int, folder: str | None = None, drops_white_space: bool = False
+        cls, name: str, end_id: int, folder: str | None = None, word_based: bool = False
     ) -> Vocabulary:
         """Read the file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
         with open(path, encoding="utf-8") as file:
-            return cls(file.read(), end_id, drops_white_space)
+            return cls(file.read(), end_id, word_based)
 
 
 class Encoder:
@@ -47,10 +50,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if vocabulary.word_based:
+            ids, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+            self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's."""
-        if self.vocabulary.drops_white_space:
+        if self.vocabulary.word_based:
             words, word_bounds = split_words(texts)
             lists = self._encode_words(words.dictionary).take(words.indices)
             bounds = lists.offsets.to_numpy()[word_bounds]
@@ -69,10 +76,33 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
+        """'Word', 'word' and 'word,' share a part, so the parts are made distinct in turn."""
+        is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, _STOPS))
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_STOPS}]+", r" \0")
+        parts, bounds = split_words(pc.if_else(is_plain, parted, words))
+
+        is_letters = pc.utf8_is_alpha(parts.dictionary).to_numpy(zero_copy_only=False)
+        letters, others = np.flatnonzero(is_letters), np.flatnonzero(~is_letters)
+        encoded = [pa.array([], pa.list_(pa.uint32()))]
+        for rows, encode in ((letters, self._encode_letters), (others, self._encode_any)):
+            chosen = parts.dictionary.take(rows)
+            for start in range(0, len(chosen), _WORDS_PER_CALL):
+                some = chosen.slice(start, _WORDS_PER_CALL)
+                encoded.append(encode(some.to_numpy(zero_copy_only=False).tolist()))
+        places = np.argsort(np.concatenate([letters, others]), kind="stable")
+        lists = pa.concat_arrays(encoded).take(places[parts.indices.to_numpy()])
+        return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        """Runs of letters are encoded as one text, and told apart by their one word end each."""
+        (encoded,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_any(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_any(self, words: list[str]) -> pa.ListArray:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return pa.ListArray.from_arrays(bounds_of(counts), np.array(encoded.ids, np.uint32))
