@@ -38,8 +38,8 @@ from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import salted_join, skew_join
 from tillroll.workspace import materialize
 
-_POOL_BYTES = 8 << 20
-_BLOCK_ENTRIES = 1_500_000
+_POOL_BYTES = 4 << 20
+_BLOCK_ENTRIES = 500_000
 _PART_ENTRIES = 250_000
 # A shingle in this many documents of one pool is crowded. The most crowded columns are spread
 # over all blocks; any other has only a few entries from each pool.
@@ -48,7 +48,7 @@ _SPREAD_COLUMNS = 100_000
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, part_rows: int = 1000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, part_rows: int = 400
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each document.
 
@@ -137,7 +137,7 @@ def _linkable_rows(
     entries = classes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
     # A prime number of blocks deals ids evenly whatever their stride.
     blocks = _next_prime(max(entries // _BLOCK_ENTRIES, 7))
-    packed = "block long, shingles binary, id_steps binary"
+    packed = "block long, shingles binary, small_steps binary, large_steps binary"
     shared = (
         texts.mapInArrow(functools.partial(_deal_columns, width, blocks, crowded), packed)
         .groupBy("block")
@@ -274,21 +274,21 @@ def _crowd_sizes(crowded: pa.Table, shingles: np.ndarray) -> np.ndarray:
 
 
 def _pack_entries(blocks: np.ndarray, ids: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row per block. Ids are stored as steps from the one before, which compress well."""
+    """One row per block. Ids are steps from the one before, whose high bytes compress away."""
     order = pc.sort_indices(blocks).to_numpy()
     blocks, ids = blocks[order], ids[order]
     bounds = run_bounds(blocks)
     steps = np.diff(ids, prepend=0)
     steps[bounds[:-1]] = ids[bounds[:-1]]
     packed = {name: pack_runs(column[order], bounds) for name, column in values.items()}
-    return pa.record_batch(
-        {"block": blocks[bounds[:-1]], **packed, "id_steps": pack_runs(steps, bounds)}
-    )
+    packed["small_steps"] = pack_runs(steps.astype(np.uint8), bounds)
+    packed["large_steps"] = pack_runs(steps >> 8, bounds)
+    return pa.record_batch({"block": blocks[bounds[:-1]], **packed})
 
 
 def _unpack_entries(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    steps, bounds = unpack_runs(packed["id_steps"], np.int64)
-    walked = bounds_of(steps)
+    small_steps, bounds = unpack_runs(packed["small_steps"], np.uint8)
+    walked = bounds_of(unpack_runs(packed["large_steps"], np.int64)[0] << 8 | small_steps)
     ids = walked[1:] - np.repeat(walked[bounds[:-1]], np.diff(bounds))
     return ids, unpack_runs(packed["shingles"], np.int64)[0]
 
