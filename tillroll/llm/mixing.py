@@ -38,6 +38,7 @@ class Mix:
     and may skip numbers, its ``offset`` there, ``source``, ``doc_id``, ``epoch``, and its ``start``
     and ``length`` in the document. ``usage`` has a row per document: ``doc_id``, ``source``,
     ``size``, ``source_size``, the source's ``target`` and the words ``taken``, repeats counted.
+    Both also have the ``document`` key, and the schedule has the document's ``size``.
     """
 
     schedule: DataFrame
@@ -104,24 +105,31 @@ def mix_sources(
             "epoch",
             (first - F.col("begin")).alias("start"),
             length.alias("length"),
+            "size",
             "document",
         )
     )
     taken = pieces.groupBy("document").agg(F.sum("length").alias("taken"))
     usage = salted_join(sizes, sources, ["origin"]).join(taken, "document", "left")
     columns = "document.doc_id", "source", "size", "source_size", "target", "taken", "document"
-    return Mix(pieces.drop("document"), usage.fillna(0, "taken").select(*columns))
+    return Mix(pieces, usage.fillna(0, "taken").select(*columns))
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of ``docs`` as often as the mix takes it; one that it cuts is rounded to whole."""
-    uses = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mix.usage.where("taken > 0").select("document", uses.alias("uses"))
-    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    repeated = with_findings(rows, wanted).withColumn(
-        "use", F.explode(F.array_repeat(F.lit(True), F.col("uses")))
+    """The rows of ``docs`` in the order of the schedule, each as often as the mix takes it.
+
+    Documents stay whole: the one that a source's target cuts is used if half of it is taken.
+    """
+    uses = (
+        mix.schedule.groupBy("document", "epoch", "size")
+        .agg(F.min(F.struct("slot", "offset")).alias("place"), F.sum("length").alias("taken"))
+        .where("2 * taken >= size")
+        .groupBy("document")
+        .agg(F.collect_list("place").alias("places"))
     )
-    return repeated.select("rest.*", "text").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    repeated = with_findings(rows, uses).select("rest", "text", F.explode("places").alias("place"))
+    return repeated.orderBy("place").select("rest.*", "text").select(*docs.columns)
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
