@@ -51,6 +51,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _POOL_BYTES = 4 << 20
 _REQUEST_BYTES = 4 << 20
+_TASK_BYTES = 64 << 20
 _RECORDS_PER_BATCH = 256
 
 
@@ -99,9 +100,12 @@ def read_records(selection: DataFrame, folder: str, max_gap: int = 64 << 10) ->
     """
     stretch = F.floor(F.col("offset") / _REQUEST_BYTES).alias("stretch")
     read = functools.partial(_read_ranges, folder=folder, max_gap=max_gap)
+    # Spark would size the tasks by the index rows, which say nothing of the bytes behind them.
+    wanted_bytes = selection.agg(F.sum("length")).first()[0] or 0
+    tasks = max(wanted_bytes // _TASK_BYTES, selection.sparkSession.sparkContext.defaultParallelism)
     return (
         selection.select("file", stretch, "offset", "length")
-        .repartition("file", "stretch")
+        .repartition(tasks, "file", "stretch")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
