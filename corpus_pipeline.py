@@ -8,6 +8,8 @@ and very long texts, repeated rows and empty tables, and leaves out any further
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillroll.llm.boilerplate import remove_boilerplate
 from tillroll.llm.jaccard import drop_near_duplicates
 from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.rows import WORD
-from tillroll.workspace import materialize
+from tillroll.session import open_session
+from tillroll.workspace import materialize, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -50,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents as the standard mix says; those without words go."""
+    """Order, leave out and repeat documents as the standard mix says; those without words go."""
     docs = docs.select(*COLUMNS)
     return mixed_documents(docs, queries.standard_mix(docs))
 
@@ -75,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    with open_session("corpus-pipeline") as spark, scratch_scope(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
