@@ -84,14 +84,18 @@ def with_place(
 ) -> DataFrame:
     """Number all rows from 1 in ``place``, within groups of any size if some are named."""
     sliced = _sorted_slices(frame, order_by, group_by)
-    return number_across_blocks(sliced, _GROUP, _SLICE, "place").drop(_GROUP, _SLICE)
+    numbered = number_across_blocks(sliced, _GROUP, _SLICE, "place", one_group=not group_by)
+    return numbered.drop(_GROUP, _SLICE)
 
 
-def number_across_blocks(frame: DataFrame, group: str, block: str, name: str) -> DataFrame:
+def number_across_blocks(
+    frame: DataFrame, group: str, block: str, name: str, *, one_group: bool = False
+) -> DataFrame:
     """Number each group's rows from 1, where they already lie in order in ascending blocks.
 
     The rows of a group's block must be adjacent in one partition. They are numbered where they lie
-    and then shifted by the size of the earlier blocks, so only the shifts need to move.
+    and then shifted by the size of the earlier blocks, so only the shifts need to move. With
+    ``one_group`` there is one shift per partition, and these are broadcast.
     """
     rows = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")
     rows_so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy(block))
@@ -100,7 +104,8 @@ def number_across_blocks(frame: DataFrame, group: str, block: str, name: str) ->
         .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
         .select(group, block, (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    shifted = skew_join(rows, materialize(shifts, "shifts"), [group, block])
+    shifts = F.broadcast(shifts) if one_group else materialize(shifts, "shifts")
+    shifted = skew_join(rows, shifts, [group, block])
     return shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 

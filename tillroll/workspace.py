@@ -6,7 +6,9 @@ the planner its true size, so that it is broadcast only when it really is small.
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +24,9 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 @functools.cache
 def _single_machine_root() -> str:
-    return "file:" + tempfile.mkdtemp(prefix="tillroll-")
+    folder = tempfile.mkdtemp(prefix="tillroll-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def shared_root(spark: SparkSession) -> str:
