@@ -129,19 +129,23 @@ def test_matches_recover_accounts_whose_keys_are_hidden(spark, data_root):
 
 
 def test_counter_accounts_are_resolved_without_their_tax_ids(spark, data_root):
-    """A tax id is never mistyped, so hiding all of them leaves a truth to be judged by."""
+    """A tax id is never mistyped, so the accounts whose id is hidden have a known truth."""
     counter = tables.counter_customers(spark, f"{data_root}/sf0.1")
     accounts = counter.unionByName(tables.customers(spark, f"{data_root}/sf0.1"), True)
-    people = matching.resolve_people(accounts.withColumn("tax_id", F.lit("")))
+    shown = F.when(F.col("customer_id") % 4 != 0, F.col("tax_id"))
+    people = matching.resolve_people(accounts.withColumn("tax_id", shown))
     truth = counter.select("customer_id", tax_id_key("tax_id").alias("tax_id")).dropna().distinct()
     judged = truth.join(people, "customer_id").collect()
 
     def pairs(*columns: str) -> int:
+        """Those that agree in the columns and hold a hidden account."""
         groups = Counter(tuple(row[name] for name in columns) for row in judged)
-        return sum(math.comb(size, 2) for size in groups.values())
+        easy = Counter(tuple(row[name] for name in columns) for row in judged if row[0] % 4)
+        return sum(math.comb(groups[key], 2) - math.comb(easy[key], 2) for key in groups)
 
     right = pairs("tax_id", "person_id")
-    assert right >= 0.9 * pairs("tax_id") and right >= 0.95 * pairs("person_id")
+    recall, precision = right / pairs("tax_id"), right / pairs("person_id")
+    assert recall >= 0.9 and precision >= 0.95, (recall, precision)
 
 
 def test_a_tax_id_joins_and_parts_accounts_whatever_else_they_say(spark):

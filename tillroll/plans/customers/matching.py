@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
 from tillroll.functions.text import bare_letters, bare_words, email_key, tax_id_key
+from tillroll.operators.frames import union_all
 from tillroll.operators.graphs import connected_components, shared_memberships
 from tillroll.operators.joins import skew_join
 from tillroll.operators.ranking import with_place
@@ -31,7 +32,7 @@ _UNSEEN_PEOPLE = 10_000
 _COUNTED_BY = {"bare_name": "birth_date", "birth_date": "bare_name", "mailbox": "bare_name"}
 
 # Bits that each kind of disagreement costs.
-_OTHER_NAME, _OTHER_GIVEN_NAME = 10, 3
+_OTHER_NAME, _OTHER_GIVEN_NAME = 10, 4
 _OTHER_DATE, _DATE_SLIP = 10, 8
 _OTHER_MAILBOX, _MAILBOX_EDIT = 3, 4
 # Bits for a mailbox that spells the name in the same way, for each further character, and at most.
@@ -39,8 +40,8 @@ _MAILBOX_STYLE, _MAILBOX_CHARACTER, _MOST_MAILBOX = 5, 3, 21
 
 
 def similar_accounts(customers: DataFrame, min_score: float = 3) -> DataFrame:
-    """``scored_pairs`` of at least ``min_score``, but for those that share a tax id or e-mail."""
-    pairs = materialize(scored_pairs(customers).where(F.col("score") >= min_score), "matches")
+    """``scored_pairs`` above ``min_score``, but for those that share a tax id or e-mail."""
+    pairs = materialize(scored_pairs(customers).where(F.col("score") > min_score), "matches")
     keys, ids = account_keys(customers), ["customer_id", "matched_id"]
     own_keys = skew_join(pairs.select(*ids), keys.toDF("customer_id", "key"), ["customer_id"])
     known = skew_join(own_keys, keys.toDF("matched_id", "key"), ["matched_id", "key"], "left_semi")
@@ -50,15 +51,28 @@ def similar_accounts(customers: DataFrame, min_score: float = 3) -> DataFrame:
 def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
     """Each account with its ``person_id``, the lowest of that person's ``accounts``.
 
-    Accounts are joined by a common tax id, or by a match unless their tax ids differ. A common
-    e-mail address alone joins nobody, since relatives share one.
+    Accounts with a common tax id are one person. Those without one are grouped by their matches,
+    and each group joins its one best match among the others, so no match ever ties two tax ids
+    together. A common e-mail address alone joins nobody, since relatives share one.
     """
-    matches = scored_pairs(customers).where(f"score >= {min_score} AND NOT tax_ids_differ")
-    by_match = matches.select(
-        F.explode(F.array("customer_id", "matched_id")), F.concat(F.lit("like "), "matched_id")
+    taxed = customers.select(F.col("customer_id").alias("node"), tax_id_key("tax_id").alias("key"))
+    taxed = taxed.where(present("node", "key"))
+    matches = materialize(scored_pairs(customers).where(F.col("score") > min_score), "matches")
+    both_ways = "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, other)"
+    asking = skew_join(matches.selectExpr(both_ways, "score"), taxed, ["node"], "left_anti")
+    asking = skew_join(asking, taxed.distinct().toDF("other", "key"), ["other"], "left")
+    asking = materialize(asking, "open-matches")
+
+    pair = F.concat_ws(" ", F.least("node", "other"), F.greatest("node", "other")).alias("key")
+    among_untaxed = asking.where(F.isnull("key")).select("node", pair)
+    groups = connected_components(among_untaxed)
+    attached = (
+        skew_join(asking.where(present("key")), groups, ["node"], "left")
+        .groupBy(F.coalesce("component", "node"))
+        .agg(F.max(F.struct("score", "node", "key")).alias("best"))
+        .select("best.node", "best.key")
     )
-    by_tax_id = customers.select("customer_id", tax_id_key("tax_id"))
-    memberships = by_match.union(by_tax_id).toDF("node", "key").where(present("node", "key"))
+    memberships = union_all([taxed, among_untaxed, attached])
     people = connected_components(memberships.distinct()).withColumnRenamed("node", "customer_id")
     accounts = customers.select("customer_id").where(present("customer_id")).distinct()
     return accounts.join(people, "customer_id", "left").select(
@@ -71,7 +85,7 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
 def scored_pairs(customers: DataFrame) -> DataFrame:
     """Candidates of ``customer_id`` and a lower ``matched_id``, judged by their most alike rows.
 
-    Beside both names and the ``score`` are the bits that each clue gave, and ``tax_ids_differ``.
+    Beside both names and the ``score`` are the bits that each clue gave.
     """
     traits = materialize(_traits(customers), "traits")
     chance = math.log2(traits.count() + _UNSEEN_PEOPLE)
@@ -92,7 +106,6 @@ def scored_pairs(customers: DataFrame) -> DataFrame:
         *(F.round(name, 2).alias(name) for name in bits),
         F.col("a.name").alias("name"),
         F.col("b.name").alias("matched_name"),
-        (F.col("a.tax_id") != F.col("b.tax_id")).eqNullSafe(True).alias("tax_ids_differ"),
     )
     return (
         pairs.where("a.customer_id <> b.customer_id")
@@ -115,7 +128,6 @@ def _traits(customers: DataFrame) -> DataFrame:
             F.coalesce(bare_words("name"), F.array()).alias("words"),
             "birth_date",
             F.nullif(bare_letters(local_part), F.lit("")).alias("mailbox"),
-            tax_id_key("tax_id").alias("tax_id"),
         )
         .distinct()
     )
@@ -144,7 +156,7 @@ def _blocking_keys() -> Column:
         (stem, _spellings(name)),
         (F.when(name.isNotNull(), F.sort_array(words)), date_parts),
         (F.get(words, 0), _spellings(stem)),
-        (F.lit("anyone"), _spellings(stem)),
+        (F.lit("anyone"), F.concat(_spellings(stem), _spellings(name))),
     ]
 
     def keys(exact: Column, variants: Column) -> Column:
@@ -194,7 +206,8 @@ def _name_bits(chance: float) -> Column:
     in_order = (F.array_join(F.sort_array(side), "") for side in (words, other_words))
     shortened = are_among(words, other_words) | are_among(other_words, words)
     edits = F.least(_edits(name, other_name), _edits(*in_order), F.when(shortened, 2))
-    likeness = 1 - 3 * edits / F.greatest(F.length(name), F.length(other_name))
+    letters = F.greatest(F.length(name), F.length(other_name))
+    likeness = 1 - edits * (1.5 + 6 / letters) / letters
     # Twins and other relatives differ in just the given name.
     same_given_name = F.array_contains(other_words, F.get(words, 0)) | (edits == 0)
     given_name = F.when(same_given_name, 0).otherwise(_OTHER_GIVEN_NAME)
