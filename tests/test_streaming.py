@@ -112,7 +112,8 @@ def test_a_batch_of_one_row_reads_little_of_what_is_stored(spark, tmp_path, job_
     replays, result_rows = {
         PaymentStatus: ([payments], stored),
         OrderSessions: ([orders], stored),
-        DeclinedOrders: ([orders, payments], stored + 1),
+        # The repeated order id makes two by two pairs.
+        DeclinedOrders: ([orders, payments], stored + 3),
         TopCustomers: ([orders], 1),
     }[job_class]
     lookups = [customer_table(spark, [customer(0)])] if job_class is TopCustomers else []

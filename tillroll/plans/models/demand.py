@@ -56,7 +56,7 @@ def forecast_orders(
         calendar.unionByName(daily.drop("state"))
         .groupBy("offset")
         .agg(F.sum("orders").alias("orders"))
-        .withColumn("openness", share**2 / (share**2 + _OPENING_SHARE**2)),
+        .withColumn("openness", share**4 / (share**4 + _OPENING_SHARE**4)),
         "shop-days",
     )
 
