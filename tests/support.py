@@ -138,8 +138,8 @@ def line_table(spark: SparkSession, files: Mapping[str, Sequence[str | None]]) -
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in tables.SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
