@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tillroll.functions.money import MONEY
 
@@ -33,9 +33,13 @@ def flat_inferred_customers(customers: DataFrame) -> DataFrame:
     can't be told from an absent one and isn't counted. A column that never had a value is null.
     """
     types = {field.name: field.dataType for field in customers.schema}
-    assets = types["portfolio"].names if isinstance(types.get("portfolio"), StructType) else []
-    amounts = F.array(*(F.col("portfolio")[asset] for asset in assets)).try_cast(ArrayType(MONEY))
-    held = F.map_from_arrays(F.lit(assets).cast("array<string>"), amounts)
+    if isinstance(types.get("portfolio"), MapType):
+        held = F.col("portfolio")
+    else:
+        assets = types["portfolio"].names if isinstance(types.get("portfolio"), StructType) else []
+        amounts = F.array(*(F.col("portfolio")[asset] for asset in assets))
+        held = F.map_from_arrays(F.lit(assets).cast("array<string>"), amounts)
+    held = F.coalesce(held.try_cast(MapType(StringType(), MONEY)), F.create_map())
     interests = F.col("interests") if isinstance(types.get("interests"), ArrayType) else F.lit(None)
     declared = {
         "interests": interests.cast("array<string>"),

@@ -125,7 +125,8 @@ def infer_json(spark: SparkSession, path: str, layout: Layout = _UNKNOWN) -> Dat
     """JSON Lines files with keys and types found in an extra pass over all records.
 
     Column names ignore case, so of keys like 'email' and 'Email' only one can be read: the one the
-    layout knows, or else the first. The others are logged.
+    layout knows, or else the first. The others are logged. A nested object with such keys is read
+    as a map.
     """
     exact = derived_session(spark, {"spark.sql.caseSensitive": "true"})
     found = _inferred(exact, _reader(exact).format("json"), path).schema
@@ -197,18 +198,24 @@ def _refuse_faults(typed: DataFrame) -> DataFrame:
     return typed.where(F.assert_true(F.isnull("fault"), message).isNull())
 
 
-def _without_case_twins(dtype: T.DataType, preferred: Container[str] = ()) -> T.DataType:
-    if isinstance(dtype, T.ArrayType):
-        return T.ArrayType(_without_case_twins(dtype.elementType))
-    if not isinstance(dtype, T.StructType):
-        return dtype
+def _without_case_twins(schema: T.StructType, preferred: Container[str]) -> T.StructType:
     kept: dict[str, T.StructField] = {}
-    for field in sorted(dtype, key=lambda field: field.name not in preferred):
+    for field in sorted(schema, key=lambda field: field.name not in preferred):
         first = kept.setdefault(field.name.lower(), field)
         if first is not field:
             logger.warning("key %r is ignored in favour of %r", field.name, first.name)
-    fields = (field for field in dtype if kept[field.name.lower()] is field)
-    return T.StructType([T.StructField(f.name, _without_case_twins(f.dataType)) for f in fields])
+    return _twins_as_maps(T.StructType([f for f in schema if kept[f.name.lower()] is f]))
+
+
+def _twins_as_maps(dtype: T.DataType) -> T.DataType:
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_twins_as_maps(dtype.elementType))
+    if not isinstance(dtype, T.StructType):
+        return dtype
+    types = [_twins_as_maps(field.dataType) for field in dtype]
+    if len({name.lower() for name in dtype.names}) == len(types):
+        return T.StructType(list(map(T.StructField, dtype.names, types)))
+    return T.MapType(T.StringType(), types[0] if len(set(types)) == 1 else T.StringType())
 
 
 def _translate_names(frame: DataFrame, layout: Layout) -> DataFrame:
