@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.conditions import present
+from tillroll.functions.conditions import any_of, present
 from tillroll.functions.text import bare_letters, bare_words, email_key, tax_id_key
 from tillroll.operators.frames import union_all
 from tillroll.operators.graphs import connected_components, shared_memberships
@@ -119,8 +119,10 @@ def scored_pairs(customers: DataFrame) -> DataFrame:
 def _traits(customers: DataFrame) -> DataFrame:
     """The distinct comparable forms of each account's rows."""
     local_part = F.regexp_extract(email_key("email"), r"\A[^@+]*", 0)
+    at_typed_as_dot = r"\A([^@]+)\.([^.@]++\.[^.@]++)\z"
     return (
         customers.where(present("customer_id"))
+        .withColumn("email", F.regexp_replace("email", at_typed_as_dot, "$1@$2"))
         .select(
             "customer_id",
             "name",
@@ -195,13 +197,19 @@ def _name_bits(chance: float) -> Column:
     """Each edit costs a share of the name's rarity, so a short name needs more from the others."""
     (name, other_name), (words, other_words) = _both("bare_name"), _both("words")
 
+    def is_among(word: Column, others: Column, edits: int) -> Column:
+        def is_like(other: Column) -> Column:
+            initials = (F.left(one, F.lit(1)) == two for one, two in ((word, other), (other, word)))
+            return any_of([_edits(word, other) <= edits, *initials])
+
+        return F.exists(others, is_like)
+
     def are_among(some: Column, others: Column) -> Column:
-        def is_among(word: Column) -> Column:
-            return F.exists(
-                others, lambda other: (_edits(word, other) <= 1) | (word == F.left(other, F.lit(1)))
-            )
+        return (F.size(some) > 1) & F.forall(some, lambda word: is_among(word, others, 1))
 
-        return (F.size(some) > 1) & F.forall(some, is_among)
+    def first_words_agree(edits: int) -> Column:
+        first, other_first = F.get(words, 0), F.get(other_words, 0)
+        return is_among(first, other_words, edits) & is_among(other_first, words, edits)
 
     in_order = (F.array_join(F.sort_array(side), "") for side in (words, other_words))
     shortened = are_among(words, other_words) | are_among(other_words, words)
@@ -209,8 +217,11 @@ def _name_bits(chance: float) -> Column:
     letters = F.greatest(F.length(name), F.length(other_name))
     likeness = 1 - edits * (1.5 + 6 / letters) / letters
     # Twins and other relatives differ in just the given name.
-    same_given_name = F.array_contains(other_words, F.get(words, 0)) | (edits == 0)
-    given_name = F.when(same_given_name, 0).otherwise(_OTHER_GIVEN_NAME)
+    given_name = (
+        F.when((edits == 0) | first_words_agree(0), 0)
+        .when(first_words_agree(3), _OTHER_GIVEN_NAME)
+        .otherwise(_OTHER_NAME)
+    )
     bits = F.greatest((chance - _crowd("bare_name")) * likeness - given_name, F.lit(-_OTHER_NAME))
     return F.when(name.isNull() | other_name.isNull(), 0).otherwise(bits)
 
