@@ -61,7 +61,8 @@ def test_the_last_delivery_of_an_order_wins_with_its_nulls(run):
     orders = [order(quantity=9), order(quantity=9, arrived="2025-04")]
     orders += [order(quantity=None, arrived="2025-05"), order(price=None, arrived="2025-05")]
     columns = "unit_price quantity row_count version_count"
-    assert_rows(run("dedupe_orders", columns, shop_orders=[*orders, order(None)]), [(None, 1, 4, 3)])
+    current = run("dedupe_orders", columns, shop_orders=[*orders, order(None)])
+    assert_rows(current, [(None, 1, 4, 3)])
 
 
 def test_recovery_counts_only_what_is_strictly_between(run):
@@ -189,7 +190,8 @@ def test_drift_in_order_files(run):
 
 
 def test_drift_in_payment_files(run):
-    lines = ['{"status": "yes", "avaliacao_fraude": {"score": "x"}}', '{"status": true, "Status": 1}']
+    lines = ['{"status": "yes", "avaliacao_fraude": {"score": "x"}}']
+    lines.append('{"status": true, "Status": 1}')
     columns = "json_key declared value_count null_count unfit_count"
     drift = run("audit_payment_schema_drift", columns, payment_json_lines=lines_of({"a": lines}))
     assert drift.count() == 7
@@ -245,9 +247,10 @@ def test_control_totals_under_the_callers_types(run):
 
 
 def test_a_preview_shows_five_records_with_types_from_all(run):
+    objects = ['{"é": "\\u00e9", "b": [1], "B": null}', "{}", "[1"]
     delivered = {
         "employee_csv_lines": lines_of({"c": ["n", "", '1," a,b"', "2", "3", "4", '""', "6.5"]}),
-        "payment_json_lines": lines_of({"j": ['{"é": "\\u00e9", "b": [1], "B": null}', "{}", "[1"]}),
+        "payment_json_lines": lines_of({"j": objects}),
     }
     columns = "line_no field_no field_name inferred_type text_value json_value"
     assert_rows(
