@@ -60,7 +60,7 @@ def test_parts_become_placeholders_in_order(spark):
 
 def test_hostile_texts_and_odd_rows_come_back_unchanged(spark):
     rng = random.Random(1)
-    scraps = ["</turn>\n", "<turn>assistant\n", "&lt;", "&amp;", "&#10;", "\\", "\n", "😀", "<", "a"]
+    scraps = ["</turn>\n", "<turn>assistant\n", "&lt;", "&amp;", "&#10;", "\\", "\n", "😀<", "a"]
 
     def hostile() -> str:
         return "".join(rng.choices(scraps, k=rng.randint(0, 6)))

@@ -94,7 +94,8 @@ def test_fresh_examples_are_labelled_correctly(spark, model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     endless = "a" * 300_000 + " @ " + "1" * 300_000 + " x " + "b." * 100_000 + " é a@b.c" * 5000
-    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (3, "no"), (4, endless)]
+    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (3, "no")]
+    rows.append((4, endless))
     docs = with_clashes(documents(spark, rows), "spans kind start document value")
     assert_rows(
         pii.find_personal_data(docs, model).select("doc_id", F.size("spans"), "kind"),
@@ -128,4 +129,5 @@ def test_boosted_trees_learn_an_interaction(spark):
     labels = (points[:, 0] > 2) ^ (points[:, 1] > 6)
     probability = fit_boosted_trees(points[:500], labels[:500], ["x", "y"])
     held_out = frame(spark, points[500:].tolist(), "x long, y long")
-    assert [row[0] > 0.5 for row in held_out.selectExpr(probability).collect()] == list(labels[500:])
+    predicted = [row[0] > 0.5 for row in held_out.selectExpr(probability).collect()]
+    assert predicted == labels[500:].tolist()
