@@ -6,14 +6,17 @@ set sizes cannot rule out. For a threshold ``t`` and a row of ``n`` shingles:
 
 1. A partner shares at least ``t * n`` of them. The matrix is dealt into column blocks, which drop
    the columns with one entry, and back into row blocks, which drop the rows left with too few.
-2. A partner has at least ``t * n`` shingles and shares one of the row's ``n - t * n + 1`` rarest,
-   its leading columns. Rows of like size with a leading column in common meet under a hub, the
-   lowest of their ids. Common passages come last in that order, and so bring no rows together.
-3. A hub's rows are cut into parts of bounded size. Each pair of parts is a tile, whose overlap
-   counts one task accumulates and reduces to a spanning forest and a link count per row.
-
-Equal sets are multiplied as one row, and pairs never leave a task. Because all links are counted,
-the work on a group of different near copies is quadratic in its size, spread evenly over tiles.
+2. Two linked rows have a column in common that is among the ``(1 - t) * n + 1`` rarest of the
+   larger row, its leading columns, and even among the ``(1 - t) / (1 + t) * n + 1`` rarest of the
+   smaller, which anchors it. Rows of like size with such a column meet under a hub, its lowest
+   anchor. Common passages come last in that order, and so bring no rows together.
+3. A hub's rows are cut into parts of bounded size. A pair of parts is a tile, whose overlap counts
+   one task accumulates and reduces to a spanning forest, so pairs never leave a task.
+
+Equal sets are multiplied as one row. A large hub first has all its parts multiplied with one part
+of anchors. Any link that could still matter then has an anchor at one end, and at one end a row
+outside the largest tree, so only the smaller of these two sets is multiplied with all. A huge group
+of near copies therefore takes linear work, and no component is ever split.
 """
 
 from __future__ import annotations
@@ -48,14 +51,20 @@ _SPREAD_COLUMNS = 100_000
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, part_rows: int = 400
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    *,
+    count_links: bool = False,
+    part_rows: int = 128,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each document.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each document.
 
     A document's set is its distinct shingles of ``width`` words, with A to Z in lower case; a
     shorter text is one shingle. Two documents link if the intersection of their sets is at least
     ``threshold`` of the union, compared in integers, so a tie links. ``component_id`` is the lowest
-    id that links lead to, and ``n_links`` counts the directly linked documents, copies included.
+    id that links lead to. ``count_links`` adds ``n_links``, the number of directly linked documents
+    with copies included, for which every tile of a group of near copies must be computed.
 
     Texts of any length are read whole. A null text or one without words has an empty set and links
     with nothing. Rows with one id are one document, with the greatest of their texts; rows without
@@ -72,22 +81,23 @@ def jaccard_join(
     )
 
     rows = materialize(_linkable_rows(texts, classes, crowded, width, least), "rows")
-    forests = materialize(
-        _tiles(rows, least, part_rows)
-        .groupBy("hub", "left_part", "right_part")
-        .applyInArrow(lambda tile: _multiply_tile(least, tile), "node long, key long, links long"),
-        "forests",
-    )
+    members = materialize(_hub_members(rows, least, part_rows), "members")
+    places = members.withColumn("lead_parts", F.col("parts") if count_links else F.lit(1))
+    forests = _multiply(rows, places, least, count_links)
+    unfinished = members.where("lead_parts > 1")
+    if not count_links and not unfinished.isEmpty():
+        forests = forests.union(_multiply(rows, _remaining(unfinished, forests), least, False))
 
     components = connected_components(forests.select("node", "key").distinct())
     linked = forests.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     related = classes.join(linked, "node", "left").where("copies > 1 OR links > 0")
-    return salted_join(sets, related.drop("size"), ["fingerprint"], "left").select(
+    joined = salted_join(sets, related.drop("size"), ["fingerprint"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "node", "doc_id").alias("component_id"),
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -133,7 +143,7 @@ def _measure_pools(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _linkable_rows(
     texts: DataFrame, classes: DataFrame, crowded: pa.Table, width: int, least: Fraction
 ) -> DataFrame:
-    """The classes that share enough shingles, with those ``shingles`` and the ``leading`` ones."""
+    """The classes that share enough ``shingles``; the first ``leading`` ones are ``anchored``."""
     entries = classes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
     # A prime number of blocks deals ids evenly whatever their stride.
     blocks = _next_prime(max(entries // _BLOCK_ENTRIES, 7))
@@ -151,7 +161,8 @@ def _linkable_rows(
         .cogroup(class_blocks.groupBy("block"))
         .applyInArrow(
             functools.partial(_keep_linkable, least),
-            "node long, size long, copies long, shingles binary, leading array<long>",
+            "node long, size long, copies long, shingles binary, "
+            "leading array<long>, anchored long",
         )
     )
 
@@ -183,89 +194,124 @@ def _keep_linkable(least: Fraction, row_block: pa.Table, classes: pa.Table) -> p
     # Copies that don't stand for their class go to one more row, which is never kept.
     rows = pc.index_in(ids, classes["node"]).fill_null(classes.num_rows).to_numpy()
     shared = np.bincount(rows, minlength=classes.num_rows + 1)[:-1]
-    spare = shared + classes["size"].to_numpy() * least.numerator // -least.denominator
-    linkable = spare >= 0
+
+    def rarest_to_try(overlap: Fraction) -> np.ndarray:
+        return shared + classes["size"].to_numpy() * overlap.numerator // -overlap.denominator + 1
+
+    linkable = rarest_to_try(least) > 0
 
     kept = np.flatnonzero(np.append(linkable, False)[rows])
     rarest_first = shingles[kept[np.lexsort((shingles[kept], levels[kept], rows[kept]))]]
-    bounds, leading = bounds_of(shared[linkable]), spare[linkable] + 1
+    bounds, leading = bounds_of(shared[linkable]), rarest_to_try(least)[linkable]
     leaders = rarest_first[expand_ranges(bounds[:-1], leading)]
     return (
         classes.select(["node", "size", "copies"])
         .filter(pa.array(linkable))
         .append_column("shingles", pack_runs(rarest_first, bounds))
         .append_column("leading", pa.ListArray.from_arrays(bounds_of(leading), leaders))
+        .append_column("anchored", pa.array(rarest_to_try(2 * least / (1 + least))[linkable]))
     )
 
 
-def _tiles(rows: DataFrame, least: Fraction, part_rows: int) -> DataFrame:
-    """Each row once for every tile it lies in, with the lower hubs it also meets others under."""
+def _hub_members(rows: DataFrame, least: Fraction, part_rows: int) -> DataFrame:
+    """Each ``node`` with each ``hub`` it meets others under, in one ``part`` of its ``parts``."""
 
     def size_band(size: Column) -> Column:
         return F.length(F.bin(size))
 
     smallest_partner = F.expr(f"(size * {least.numerator} - 1) div {least.denominator} + 1")
     bands = F.sequence(size_band(smallest_partner), size_band(F.col("size")))
-    entries = rows.select("node", "size", F.explode("leading").alias("shingle"))
+    entries = rows.select("*", F.posexplode("leading").alias("at", "shingle"))
     entries = entries.withColumn("band", F.explode(bands))
+    anchors = (F.col("at") < F.col("anchored")) & (F.col("band") == size_band(F.col("size")))
     meetings = (
         entries.groupBy("shingle", "band")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-        .where("members > 1")
+        .agg(F.min(F.when(anchors, F.col("node"))).alias("hub"), F.count("*").alias("members"))
+        .where("hub IS NOT NULL AND members > 1")
     )
-    hubs = skew_join(entries, meetings, ["shingle", "band"]).groupBy("node", "size")
-    hubs = materialize(hubs.agg(F.collect_set("hub").alias("hubs")), "hubs")
+    members = skew_join(entries, meetings, ["shingle", "band"]).groupBy("hub", "node", "size")
+    members = materialize(members.agg(F.bool_or(anchors).alias("is_anchor")), "hubs")
 
-    members = hubs.select("node", "size", F.explode("hubs").alias("hub"))
     load = F.greatest(F.count("*") / part_rows, F.sum("size") / _PART_ENTRIES)
-    cuts = members.groupBy("hub").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    places = skew_join(members, cuts, ["hub"]).groupBy("node")
-    places = places.agg(F.collect_list(F.struct("hub", "parts")).alias("places"))
+    parts = F.least(F.ceil(load), F.count("*"))
+    cuts = members.groupBy("hub").agg(parts.alias("parts"), _share("is_anchor").alias("anchors"))
+    return _dealt(skew_join(members, cuts, ["hub"]), F.col("is_anchor"), F.col("anchors"))
 
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return (
-        rows.drop("leading")
-        .join(places, "node")
+
+def _remaining(members: DataFrame, forests: DataFrame) -> DataFrame:
+    """The hubs dealt anew, led by the rows outside their largest tree or else by the anchors."""
+    trees = forests.select("hub", "node", "key").distinct()
+    tree_sizes = trees.groupBy("hub", "key").count()
+    largest = tree_sizes.groupBy("hub").agg(F.max(F.struct("count", "key"))["key"].alias("key"))
+    marked = members.join(skew_join(trees, largest, ["hub", "key"]), ["hub", "node"], "left")
+    marked = materialize(marked.withColumn("is_outside", F.isnull("key")), "trees")
+
+    outside = marked.groupBy("hub").agg(_share("is_outside").alias("outside")).where("outside > 0")
+    leads = F.expr("if(outside < anchors, is_outside, is_anchor)")
+    return _dealt(skew_join(marked, outside, ["hub"]), leads, F.least("outside", "anchors"))
+
+
+def _share(flag: str) -> Column:
+    return F.avg(F.col(flag).cast("int"))
+
+
+def _dealt(members: DataFrame, leads: Column, lead_share: Column) -> DataFrame:
+    """Give each row a ``part``, and those that lead one of the first ``lead_parts``."""
+    choices = F.when(leads, F.col("lead_parts")).otherwise(F.col("parts"))
+    sized = members.withColumn("lead_parts", F.ceil(F.col("parts") * lead_share))
+    return sized.withColumn("part", F.pmod(F.xxhash64("node"), choices))
+
+
+def _multiply(rows: DataFrame, places: DataFrame, least: Fraction, once: bool) -> DataFrame:
+    """The forests of the tiles that pair one of a hub's first ``lead_parts`` with any of its parts.
+
+    With ``once``, a pair that meets under several hubs is linked only under the lowest.
+    """
+    place = F.struct("hub", "part", "parts", "lead_parts")
+    partners = F.expr("sequence(0, if(part < lead_parts, parts, lead_parts) - 1)")
+    lower_hubs = F.filter("places.hub", lambda hub: F.lit(once) & (hub < F.col("hub")))
+    tiles = (
+        rows.join(places.groupBy("node").agg(F.collect_list(place).alias("places")), "node")
         .select("*", F.inline("places"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("partner", F.explode(partners))
         .select(
-            "hub",
-            F.least(part, "other_part").alias("left_part"),
-            F.greatest(part, "other_part").alias("right_part"),
-            part.alias("part"),
-            "node",
-            "size",
-            "copies",
-            "shingles",
-            F.filter("places.hub", lambda hub: hub < F.col("hub")).alias("lower_hubs"),
+            *("hub", "part", "node", "size", "copies", "shingles"),
+            F.least("part", "partner").alias("left_part"),
+            F.greatest("part", "partner").alias("right_part"),
+            lower_hubs.alias("lower_hubs"),
         )
+        .groupBy("hub", "left_part", "right_part")
     )
+    schema = "hub long, node long, links long, key long"
+    return materialize(tiles.applyInArrow(lambda tile: _forest(least, tile), schema), "forests")
 
 
-def _multiply_tile(least: Fraction, tile: pa.Table) -> pa.Table:
-    """Each linked row's ``node``, the ``key`` of its tree in this tile, and its ``links`` here."""
+def _forest(least: Fraction, tile: pa.Table) -> pa.Table:
+    """Each linked row of a tile with its ``links`` there, and its tree's first row as ``key``."""
+    tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
     nodes, sizes, copies, parts = (
         tile[name].to_numpy() for name in ("node", "size", "copies", "part")
     )
     left_part, right_part = tile["left_part"][0].as_py(), tile["right_part"][0].as_py()
     left, right = np.flatnonzero(parts == left_part), np.flatnonzero(parts == right_part)
-    shingles = Block(*unpack_runs(tile["shingles"], np.int64))
-    hubs = tile["lower_hubs"].combine_chunks()
-    lower_hubs = Block(hubs.flatten().to_numpy(), bounds_of(hubs.value_lengths().to_numpy()))
 
+    shingles = Block(*unpack_runs(tile["shingles"], np.int64))
     overlaps = overlap_counts(shingles.take(left), shingles.take(right))
     unions = sizes[left, None] + sizes[right] - overlaps
     is_link = overlaps * least.denominator >= unions * least.numerator
-    # A pair counts once: under the lowest hub that both have, and above the diagonal.
-    is_link &= overlap_counts(lower_hubs.take(left), lower_hubs.take(right)) == 0
+    hubs = tile["lower_hubs"].combine_chunks()
+    if len(hubs.flatten()):
+        lower_hubs = Block(hubs.flatten().to_numpy(), bounds_of(hubs.value_lengths().to_numpy()))
+        is_link &= overlap_counts(lower_hubs.take(left), lower_hubs.take(right)) == 0
     in_left, in_right = np.nonzero(np.triu(is_link, 1) if left_part == right_part else is_link)
     ends, other_ends = left[in_left], right[in_right]
 
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, ends, copies[other_ends])
     np.add.at(links, other_ends, copies[ends])
-    keys, linked = nodes[spanning_roots(len(nodes), ends, other_ends)], links > 0
-    return pa.table({"node": nodes[linked], "key": keys[linked], "links": links[linked]})
+    keys = nodes[spanning_roots(len(nodes), ends, other_ends)]
+    forest = pa.table({"hub": tile["hub"], "node": nodes, "links": links, "key": keys})
+    return forest.filter(pa.array(links > 0))
 
 
 def _crowd_sizes(crowded: pa.Table, shingles: np.ndarray) -> np.ndarray:
