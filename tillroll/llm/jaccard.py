@@ -171,6 +171,7 @@ def _deal_columns(
     width: int, blocks: int, crowded: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for pool in pools(batches, "text", _POOL_BYTES):
+        pool = pool.sort_by("doc_id")
         block = shingle_block(pool["text"], width)
         ids = np.repeat(pool["doc_id"].to_numpy(), block.sizes)
         salts = np.where(_crowd_sizes(crowded, block.columns) > 0, ids, 0)
