@@ -33,10 +33,12 @@ def pools(
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts in order, and the bounds of each text's words; null has none."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = pieces.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    return flat.filter(is_word).dictionary_encode(), bounds_of(is_word)[pieces.offsets.to_numpy()]
+    # Splitting gives an empty piece for white space at either end, and for an empty text.
+    texts = pc.ascii_trim_whitespace(texts)
+    texts = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
+    words = pc.ascii_split_whitespace(texts)
+    counts = words.value_lengths().fill_null(0).to_numpy()
+    return words.flatten().dictionary_encode(), bounds_of(counts)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

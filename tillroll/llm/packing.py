@@ -35,7 +35,7 @@ def pack_documents(
     vocabulary: Vocabulary,
     capacity: int = 2048,
     attention_weight: float = 1 / 4096,
-    pool_bytes: int = 32 << 20,
+    pool_bytes: int = 16 << 20,
 ) -> DataFrame:
     """A row per piece of a document, in sequences of at most ``capacity`` tokens.
 
