@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def task(function: Callable[..., Iterator[pa.RecordBatch]], *settings) -> Task:
+    """``function(*settings, batches)`` for ``mapInArrow``, giving its memory back when it ends.
+
+    Spark reuses Python workers, so each would otherwise hold on to the peak of its largest task
+    through all later stages, beside an executor's heap.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(*settings, batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and numpy each keep theirs, and can't share it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
 
 def pools(
     batches: Iterable[pa.RecordBatch], column: str, pool_bytes: int, row_bytes: int = 64

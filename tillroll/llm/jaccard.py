@@ -34,7 +34,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds_of, expand_ranges, pack_runs, pools, run_bounds, unpack_runs
+from tillroll.llm.batches import (
+    bounds_of,
+    expand_ranges,
+    pack_runs,
+    pools,
+    run_bounds,
+    task,
+    unpack_runs,
+)
 from tillroll.llm.incidence import Block, overlap_counts, shingle_block, spanning_roots
 from tillroll.llm.rows import one_row_per_id
 from tillroll.operators.graphs import connected_components
@@ -110,7 +118,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _measure(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
     """Each set's ``size`` and ``fingerprint``, and a bounded, sorted table of crowded shingles."""
     measured = texts.mapInArrow(
-        functools.partial(_measure_pools, width),
+        task(_measure_pools, width),
         "doc_id long, size long, fingerprint binary, crowds array<struct<shingle long, n long>>",
     )
     measured = materialize(measured, "sets")
@@ -149,7 +157,7 @@ def _linkable_rows(
     blocks = _next_prime(max(entries // _BLOCK_ENTRIES, 7))
     packed = "block long, shingles binary, small_steps binary, large_steps binary"
     shared = (
-        texts.mapInArrow(functools.partial(_deal_columns, width, blocks, crowded), packed)
+        texts.mapInArrow(task(_deal_columns, width, blocks, crowded), packed)
         .groupBy("block")
         .applyInArrow(lambda rows: _keep_shared(blocks, crowded, rows), f"{packed}, levels binary")
     )

@@ -8,7 +8,6 @@ proved right for that language, so a few wrong bits don't change the answer.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.batches import bounds_of, expand_ranges, pack_runs, pools, unpack_runs
+from tillroll.llm.batches import bounds_of, expand_ranges, pack_runs, pools, task, unpack_runs
 from tillroll.operators.joins import skew_join
 from tillroll.operators.ranking import top_rows_per_group
 from tillroll.workspace import materialize
@@ -108,7 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     added = StructType.fromDDL(_PREDICTION)
     kept = docs.drop(*added.names)
     rows = kept.select(F.struct("*").alias("row"))
-    predict = functools.partial(_predict, model, min_lead)
+    predict = task(_predict, model, min_lead)
     return rows.mapInArrow(predict, StructType(kept.schema.fields + added.fields))
 
 
@@ -168,7 +167,7 @@ def _draw_examples(labelled: DataFrame, max_examples: int) -> pa.Table:
     distinct = thinned.select("lang", "text").distinct()
     sample = top_rows_per_group(distinct, ["lang"], [F.xxhash64("text")], quota)
     sparse = sample.mapInArrow(
-        _sparse_profiles, "lang string, place int, buckets binary, values binary"
+        task(_sparse_profiles), "lang string, place int, buckets binary, values binary"
     )
     return sparse.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 

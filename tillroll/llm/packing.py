@@ -11,7 +11,6 @@ Nothing is shuffled, and a pool of thousands of sequences has less than one sequ
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds_of, expand_ranges, pack_runs, pools
+from tillroll.llm.batches import bounds_of, expand_ranges, pack_runs, pools, task
 from tillroll.llm.tokenizing import Encoder, Vocabulary
 
 _PIECES = (
@@ -51,7 +50,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    pack = functools.partial(_pack_partition, vocabulary, capacity, attention_weight, pool_bytes)
+    pack = task(_pack_partition, vocabulary, capacity, attention_weight, pool_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
     return rows.mapInArrow(pack, _PIECES)
 
@@ -135,3 +134,4 @@ def _pack_partition(
             }
         )
         yield from pools([packed], "ids", pool_bytes // 8)
+        del ids, packed

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import bounds_of, split_words
+from tillroll.llm.batches import bounds_of, release_memory, split_words
 
 _WORDS_PER_CALL = 256
+_WORDS_PER_COPY = 1 << 16
 _TEXTS_PER_CALL = 16
 _STOPS = ".,;:!?"
 
@@ -58,15 +59,31 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's."""
         if self.vocabulary.word_based:
-            words, word_bounds = split_words(texts)
-            lists = self._encode_words(words.dictionary).take(words.indices)
-            bounds = lists.offsets.to_numpy()[word_bounds]
-        else:
-            lists = self._encode_texts(texts.fill_null(""))
-            bounds = lists.offsets.to_numpy()
+            return self._encode_by_word(texts)
+        lists = self._encode_texts(texts.fill_null(""))
+        bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self.vocabulary.end_id)
         return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The end id is one more word. Ids are copied in slices, so they are held only once."""
+        words, word_bounds = split_words(texts)
+        release_memory()
+        lists = self._encode_words(words.dictionary)
+        wanted = np.insert(words.indices.to_numpy(), word_bounds[1:], len(lists))
+        lists = pa.concat_arrays([lists, pa.array([[self.vocabulary.end_id]], lists.type)])
+        release_memory()
+
+        first_words = word_bounds[:-1] + np.arange(len(texts))
+        lengths = lists.value_lengths().to_numpy()
+        bounds = bounds_of(np.add.reduceat(lengths[wanted], first_words, dtype=lengths.dtype))
+        ids, filled = np.empty(bounds[-1], "<u4"), 0
+        for start in range(0, len(wanted), _WORDS_PER_COPY):
+            some = lists.take(wanted[start : start + _WORDS_PER_COPY]).flatten().to_numpy()
+            ids[filled : filled + len(some)] = some
+            filled += len(some)
+        return ids, bounds
+
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         parts = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
