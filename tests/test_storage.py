@@ -20,6 +20,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in written.inputFiles())
 
 
+@pytest.mark.parametrize("estimate, files", [(None, 20), (0, 1), (100, 1), (1_200_000, 3)])
+def test_an_estimate_sizes_the_files_but_never_changes_the_rows(spark, estimate, files):
+    written = workspace.materialize(spark.range(0, 100, 1, 20), "numbers", estimate)
+    assert len(written.inputFiles()) == files
+    assert_rows(written, [(number,) for number in range(100)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

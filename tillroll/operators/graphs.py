@@ -29,19 +29,21 @@ def shared_memberships(memberships: DataFrame, join: Callable = skew_join) -> Da
     return join(memberships, hubs, ["key"])
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
+def connected_components(memberships: DataFrame, rows: int | None = None) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``component_size`` for every linked node.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): in each step nodes that choose the
     same label merge. The graph shrinks by a constant factor each time, so a chain of any length
-    takes a logarithmic number of steps, and the first step is most of the work.
+    takes a logarithmic number of steps, and the first step is most of the work. Its tables take
+    fewer files as it shrinks; ``rows``, an estimate of the memberships, sizes the first one.
     """
-    stars = shared_memberships(materialize(memberships, "memberships"), salted_join)
-    edges = materialize(_simple_edges(stars.withColumnRenamed("hub", "neighbour")), "edges")
+    memberships = materialize(memberships, "memberships", rows)
+    stars = shared_memberships(memberships, salted_join).withColumnRenamed("hub", "neighbour")
+    edges = materialize(_simple_edges(stars), "edges", memberships.count())
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_labels(edges, step=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+    while (left := edges.count()) or not merges:
+        merges.append(materialize(_choose_labels(edges, step=len(merges)), "merges", left))
+        edges = materialize(_contract(edges, merges[-1]), "edges", left)
 
     labels = merges.pop()
     for earlier in reversed(merges):

@@ -40,17 +40,19 @@ def running_totals(
     order_by: Sequence[Column],
     measures: Mapping[str, Column],
     group_by: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """Add each measure's sum up to and including the row, and as ``<name>_total`` over all rows.
 
-    ``order_by`` must leave no ties within a group, and measures must not be null.
+    ``order_by`` must leave no ties within a group, and measures must not be null. ``rows``, an
+    estimate of the frame's, sizes the files of the scratch table.
 
     The sorted rows are cut into even slices, so a large group spans many. Each slice is summed on
     its own and then raised by what the group's earlier slices hold. Only the first and last group
     of a slice can continue in another, which bounds the broadcast at two rows per slice.
     """
     sliced = _sorted_slices(frame, order_by, group_by).withColumns(dict(measures))
-    sliced = materialize(sliced, "slices")
+    sliced = materialize(sliced, "slices", rows)
 
     all_slices = Window.partitionBy(_GROUP)
     earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,16 +82,28 @@ def running_totals(
 
 
 def with_place(
-    frame: DataFrame, order_by: Sequence[Column], group_by: Sequence[str] = ()
+    frame: DataFrame,
+    order_by: Sequence[Column],
+    group_by: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
-    """Number all rows from 1 in ``place``, within groups of any size if some are named."""
+    """Number all rows from 1 in ``place``, within groups of any size if some are named.
+
+    ``rows``, an estimate of the frame's, sizes the files of the scratch tables.
+    """
     sliced = _sorted_slices(frame, order_by, group_by)
-    numbered = number_across_blocks(sliced, _GROUP, _SLICE, "place", one_group=not group_by)
+    numbered = number_across_blocks(sliced, _GROUP, _SLICE, "place", rows, one_group=not group_by)
     return numbered.drop(_GROUP, _SLICE)
 
 
 def number_across_blocks(
-    frame: DataFrame, group: str, block: str, name: str, *, one_group: bool = False
+    frame: DataFrame,
+    group: str,
+    block: str,
+    name: str,
+    rows: int | None = None,
+    *,
+    one_group: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1, where they already lie in order in ascending blocks.
 
@@ -97,15 +111,15 @@ def number_across_blocks(
     and then shifted by the size of the earlier blocks, so only the shifts need to move. With
     ``one_group`` there is one shift per partition, and these are broadcast.
     """
-    rows = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    local = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered", rows)
     rows_so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy(block))
     shifts = (
-        rows.groupBy(group, block)
+        local.groupBy(group, block)
         .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
         .select(group, block, (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    shifts = F.broadcast(shifts) if one_group else materialize(shifts, "shifts")
-    shifted = skew_join(rows, shifts, [group, block])
+    shifts = F.broadcast(shifts) if one_group else materialize(shifts, "shifts", rows)
+    shifted = skew_join(local, shifts, [group, block])
     return shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 

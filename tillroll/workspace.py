@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.filesystem import OwnedFolder
 
+_NARROW_ROWS_PER_FILE = 500_000
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,10 +47,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into a scratch table and return a scan of that table."""
+def materialize(frame: DataFrame, label: str, rows: int | None = None) -> DataFrame:
+    """Compute a frame once into a scratch table and return a scan of that table.
+
+    Each task writes a file, so a narrow table in a job that is partitioned for wide ones ends up in
+    thousands of tiny files. Given an estimate of its ``rows``, it is dealt into full files instead,
+    in no order. The tasks that compute it stay as they are.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
+    if rows is not None:
+        frame = frame.repartition(rows // _NARROW_ROWS_PER_FILE + 1)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
