@@ -40,8 +40,11 @@ def remove_boilerplate(
     rows with a null site count as one site. Texts of any length are read whole, and an empty table
     gives an empty one.
     """
+    if min_sites < 1:
+        raise ValueError("min_sites must be positive")
     lines = materialize(hashed_lines(docs, site), "lines")
-    widespread = materialize(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
+    widespread = widespread_lines(lines, min_sites, sketch_bits)
+    widespread = materialize(widespread, "boilerplate", lines.count() // min_sites)
     removed = (
         salted_join(lines, widespread, ["line_hash"])
         .where(~(F.lit(keep_first) & F.col("document.doc_id").eqNullSafe(F.col("first_id"))))
@@ -80,7 +83,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     estimates = lines.groupBy("line_hash").agg(
         first_id, F.hll_sketch_estimate(sketch).alias("sites")
     )
-    possible = materialize(estimates.where(F.col("sites") >= int(min_sites - doubt)), "spread")
+    possible = estimates.where(F.col("sites") >= int(min_sites - doubt))
+    possible = materialize(possible, "spread", lines.count() // min_sites)
     is_clear = F.col("sites") > math.ceil(min_sites + doubt)
     counted = (
         salted_join(lines, possible.where(~is_clear), ["line_hash"], "left_semi")

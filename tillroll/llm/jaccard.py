@@ -84,19 +84,18 @@ def jaccard_join(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     sets, crowded = _measure(texts, width)
     classes = sets.where("size > 0").groupBy("fingerprint", "size")
-    classes = materialize(
-        classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "classes"
-    )
+    classes = classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    classes = materialize(classes, "classes", sets.count())
 
     rows = materialize(_linkable_rows(texts, classes, crowded, width, least), "rows")
-    members = materialize(_hub_members(rows, least, part_rows), "members")
+    members = _hub_members(rows, least, part_rows)
     places = members.withColumn("lead_parts", F.col("parts") if count_links else F.lit(1))
     forests = _multiply(rows, places, least, count_links)
     unfinished = members.where("lead_parts > 1")
     if not count_links and not unfinished.isEmpty():
         forests = forests.union(_multiply(rows, _remaining(unfinished, forests), least, False))
 
-    components = connected_components(forests.select("node", "key").distinct())
+    components = connected_components(forests.select("node", "key").distinct(), forests.count())
     linked = forests.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     related = classes.join(linked, "node", "left").where("copies > 1 OR links > 0")
     joined = salted_join(sets, related.drop("size"), ["fingerprint"], "left").select(
@@ -110,8 +109,8 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with only the lowest id of each component of ``jaccard_join``; null ids stay."""
-    joined = jaccard_join(docs, width, threshold)
-    surplus = materialize(joined.where("doc_id <> component_id").select("doc_id"), "surplus")
+    surplus = jaccard_join(docs, width, threshold).where("doc_id <> component_id")
+    surplus = materialize(surplus.select("doc_id"), "surplus", docs.count())
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -239,12 +238,13 @@ def _hub_members(rows: DataFrame, least: Fraction, part_rows: int) -> DataFrame:
         .where("hub IS NOT NULL AND members > 1")
     )
     members = skew_join(entries, meetings, ["shingle", "band"]).groupBy("hub", "node", "size")
-    members = materialize(members.agg(F.bool_or(anchors).alias("is_anchor")), "hubs")
+    members = materialize(members.agg(F.bool_or(anchors).alias("is_anchor")), "hubs", rows.count())
 
     load = F.greatest(F.count("*") / part_rows, F.sum("size") / _PART_ENTRIES)
     parts = F.least(F.ceil(load), F.count("*"))
     cuts = members.groupBy("hub").agg(parts.alias("parts"), _share("is_anchor").alias("anchors"))
-    return _dealt(skew_join(members, cuts, ["hub"]), F.col("is_anchor"), F.col("anchors"))
+    dealt = _dealt(skew_join(members, cuts, ["hub"]), F.col("is_anchor"), F.col("anchors"))
+    return materialize(dealt, "members", members.count())
 
 
 def _remaining(members: DataFrame, forests: DataFrame) -> DataFrame:
@@ -253,7 +253,7 @@ def _remaining(members: DataFrame, forests: DataFrame) -> DataFrame:
     tree_sizes = trees.groupBy("hub", "key").count()
     largest = tree_sizes.groupBy("hub").agg(F.max(F.struct("count", "key"))["key"].alias("key"))
     marked = members.join(skew_join(trees, largest, ["hub", "key"]), ["hub", "node"], "left")
-    marked = materialize(marked.withColumn("is_outside", F.isnull("key")), "trees")
+    marked = materialize(marked.withColumn("is_outside", F.isnull("key")), "trees", members.count())
 
     outside = marked.groupBy("hub").agg(_share("is_outside").alias("outside")).where("outside > 0")
     leads = F.expr("if(outside < anchors, is_outside, is_anchor)")
@@ -292,7 +292,8 @@ def _multiply(rows: DataFrame, places: DataFrame, least: Fraction, once: bool) -
         .groupBy("hub", "left_part", "right_part")
     )
     schema = "hub long, node long, links long, key long"
-    return materialize(tiles.applyInArrow(lambda tile: _forest(least, tile), schema), "forests")
+    forests = tiles.applyInArrow(lambda tile: _forest(least, tile), schema)
+    return materialize(forests, "forests", places.count())
 
 
 def _forest(least: Fraction, tile: pa.Table) -> pa.Table:

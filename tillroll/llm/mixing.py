@@ -86,7 +86,7 @@ def mix_sources(
     sizes = docs.select(document_key(), "source", word_count(F.col("text")).alias("size"))
     # As a struct, the null source joins like the others.
     origin = F.struct(F.min("source").alias("source")).alias("origin")
-    sizes = materialize(sizes.groupBy("document", "size").agg(origin), "sizes")
+    sizes = materialize(sizes.groupBy("document", "size").agg(origin), "sizes", docs.count())
     sources = sizes.groupBy("origin", "origin.source").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(materialize(weigh(sources), "sources"), budget, max_epochs)
 
@@ -174,7 +174,7 @@ def _ranked_slots(sources: DataFrame, block_words: int) -> DataFrame:
         .where("cell >= first AND cell < stop")
         .select("slot", "origin", "quota")
     )
-    ranked = with_place(slots, [F.col("slot")], ["origin"])
+    ranked = with_place(slots, [F.col("slot")], ["origin"], cells)
     return ranked.withColumn("block", F.col("place") - 1)
 
 
@@ -182,7 +182,8 @@ def _shuffled_blocks(sizes: DataFrame, epochs: int, block_words: int, seed: int)
     """Each use of a document, from ``begin`` to ``end`` of its source, per ``block`` it touches."""
     uses = sizes.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
     order = [F.col("epoch"), F.xxhash64(F.lit(seed), "epoch", "document"), F.col("document")]
-    laid_out = running_totals(uses, order, {"end": F.col("size")}, ["origin"])
+    ends = {"end": F.col("size")}
+    laid_out = running_totals(uses, order, ends, ["origin"], sizes.count() * epochs)
     touched = F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")
     begun = laid_out.withColumn("begin", F.col("end") - F.col("size"))
     return begun.withColumn("block", F.explode(touched))
