@@ -46,6 +46,12 @@ def test_batches_encode_like_single_texts(vocabulary, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("text", ["İ.", "ALİ, gel!", "\u0958.", "\ufb2a!", "café."])
+def test_a_letter_that_normalises_to_a_mark_keeps_its_punctuation(text):
+    ids, _ = ENCODERS[WORDS].encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text)
+
+
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, data_dir):
     pieces = queries.packed_pieces(spark, data_dir).collect()
     ids = {row.doc_id: ids_of(row.text) for row in tables.documents(spark, data_dir).collect()}

@@ -16,6 +16,9 @@ _WORDS_PER_CALL = 256
 _WORDS_PER_COPY = 1 << 16
 _TEXTS_PER_CALL = 16
 _STOPS = ".,;:!?"
+# Last letters that stay letters when normalised. Others, such as a dotted capital I, may then end in
+# a combining mark, which forms one word with the punctuation after it.
+_SURE_ENDING = "[A-Za-zß-öø-ÿα-ωа-я]$"
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """'Word', 'word' and 'word,' share a part, so the parts are made distinct in turn."""
-        is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, _STOPS))
+        stems = pc.ascii_rtrim(words, _STOPS)
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.match_substring_regex(stems, _SURE_ENDING))
         parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_STOPS}]+", r" \0")
         parts, bounds = split_words(pc.if_else(is_plain, parted, words))
 
