@@ -20,6 +20,8 @@ WORDS = Vocabulary.load("word_bpe_49k.json", end_id=1, word_based=True)
 BYTES = Vocabulary.load("byte_bpe_50k.json", end_id=50256)
 PLAIN = {vocabulary: Tokenizer.from_str(vocabulary.definition) for vocabulary in (WORDS, BYTES)}
 ENCODERS = {vocabulary: Encoder(vocabulary) for vocabulary in PLAIN}
+# Arrow imports pandas on first use, which must not count against an example's deadline.
+pa.array([""])
 
 SCRAPS = [" ", "\n", "\x1c", "\xa0", "́", "'s", "'", "It", "ΑΣ", "İ", "42", ".", ",", "!"]
 SCRAPS += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "word", "é", "漢字", "😀"]
