@@ -121,7 +121,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Documents stay whole: the one that a source's target cuts is used if half of it is taken.
     """
     uses = (
-        mix.schedule.groupBy("document", "epoch", "size")
+        mix.schedule.repartition("document")
+        .groupBy("document", "epoch", "size")
         .agg(F.min(F.struct("slot", "offset")).alias("place"), F.sum("length").alias("taken"))
         .where("2 * taken >= size")
         .groupBy("document")
@@ -135,17 +136,22 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Fill the sources to one level of words per weight, each up to its cap.
 
-    Sources reach their caps in order of cap per weight. Assuming that just those before a source
-    are full gives a level that is never too high, and the right assumption gives the true one.
+    Sharing what the full sources leave among the others gives a level that is never too high. It
+    rises until no further source fills, at one sum over the sources per step.
     """
     words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
     cap, weight = max_epochs * F.col("source_size"), F.col("weight").cast("double")
-    by_cap = running_totals(
-        sources.where(weight > 0), [cap / weight, F.col("source")], {"caps": cap, "weights": weight}
-    )
-    weights_left = F.col("weights_total") - F.col("weights") + weight
-    level = by_cap.agg(F.max((float(words) - F.col("caps") + cap) / weights_left)).first()[0]
-    target = F.when(weight > 0, F.least(cap, weight * (level or 0.0))).otherwise(0.0)
+
+    def raised(level: float) -> float:
+        is_full = cap <= weight * level
+        left = float(words) - F.sum(F.when(is_full, cap).otherwise(0))
+        shared = left / F.sum(F.when(~is_full, weight))
+        return sources.where(weight > 0).agg(shared).first()[0] or 0.0
+
+    level = 0.0
+    while (higher := raised(level)) > level:
+        level = higher
+    target = F.when(weight > 0, F.least(cap, weight * level)).otherwise(0.0)
     return sources.withColumn("target", target)
 
 
@@ -158,7 +164,8 @@ def _ranked_slots(sources: DataFrame, block_words: int) -> DataFrame:
     quotas = sources.select("origin", F.round("target").cast("long").alias("quota"))
     blocks = F.ceil(F.col("quota") / block_words)
     ranges = running_totals(quotas.where("quota > 0"), [F.col("origin")], {"stop": blocks})
-    ranges = materialize(ranges.withColumn("first", F.col("stop") - blocks), "ranges")
+    ranges = ranges.withColumn("first", F.col("stop") - blocks)
+    ranges = materialize(ranges, "ranges", sources.count())
     cells = ranges.agg(F.max("stop")).first()[0] or 1
     bits = max((cells - 1).bit_length(), 1)
 
