@@ -96,15 +96,14 @@ def jaccard_join(
         forests = forests.union(_multiply(rows, _remaining(unfinished, forests), least, False))
 
     components = connected_components(forests.select("node", "key").distinct(), forests.count())
-    linked = forests.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
-    related = classes.join(linked, "node", "left").where("copies > 1 OR links > 0")
-    joined = salted_join(sets, related.drop("size"), ["fingerprint"], "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "node", "doc_id").alias("component_id"),
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
-    )
-    return joined if count_links else joined.drop("n_links")
+    found = {"n_shingles": F.col("size"), "component_id": F.coalesce("component", "node", "doc_id")}
+    if count_links:
+        links = forests.groupBy("node").agg(F.sum("links").alias("links"))
+        components = components.join(links, "node")
+        found["n_links"] = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
+    related = classes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    joined = salted_join(sets, related.drop("size"), ["fingerprint"], "left")
+    return joined.withColumns(found).select("doc_id", *found)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
