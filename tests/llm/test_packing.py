@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, with_clashes
-from tillroll.llm import packing, queries, tables
+from tillroll.llm import packing, queries, tables, tokenizing
 from tillroll.llm.tokenizing import Encoder, Vocabulary
 
 WORDS = Vocabulary.load("word_bpe_49k.json", end_id=1, word_based=True)
@@ -54,6 +56,21 @@ def test_a_letter_that_normalises_to_a_mark_keeps_its_punctuation(text):
     assert ids.tolist() == ids_of(text)
 
 
+@pytest.mark.parametrize("known_bytes", [0, 200_000, 16 << 20])
+def test_remembered_words_change_no_id_and_stay_bounded(monkeypatch, known_bytes):
+    monkeypatch.setattr(tokenizing, "_KNOWN_BYTES", known_bytes)
+    rng, encoder = random.Random(1), Encoder(WORDS)
+    letters = [*filter(str.isalpha, map(chr, range(0x500))), *string.ascii_letters * 10]
+    words = [
+        "".join(rng.choices(letters, k=1 + n % 4) + rng.choices(string.punctuation, k=n % 3))
+        for n in range(20_000)
+    ]
+    for _ in range(8):
+        text = " ".join(rng.choices(words, k=4000))
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert encoder._known.nbytes + encoder._known_ids.nbytes <= known_bytes
+
+
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, data_dir):
     pieces = queries.packed_pieces(spark, data_dir).collect()
     ids = {row.doc_id: ids_of(row.text) for row in tables.documents(spark, data_dir).collect()}

@@ -6,7 +6,7 @@ up its whole batch. Pieces are therefore taken in descending order, and each goe
 of lowest cost that still has room for it.
 
 Each task packs its own rows, a bounded pool at a time, into as few sequences as their tokens allow.
-Nothing is shuffled, and a pool of thousands of sequences has less than one sequence of padding.
+Nothing is shuffled, and a pool of a thousand sequences has less than one sequence of padding.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def pack_documents(
     vocabulary: Vocabulary,
     capacity: int = 2048,
     attention_weight: float = 1 / 4096,
-    pool_bytes: int = 16 << 20,
+    pool_bytes: int = 8 << 20,
 ) -> DataFrame:
     """A row per piece of a document, in sequences of at most ``capacity`` tokens.
 

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tillroll.llm.batches import bounds_of, release_memory, split_words
 
+_ID_LIST = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _WORDS_PER_COPY = 1 << 16
 _TEXTS_PER_CALL = 16
-_STOPS = ".,;:!?"
-# Last letters that stay letters when normalised. Others, such as a dotted capital I, may then end in
-# a combining mark, which forms one word with the punctuation after it.
-_SURE_ENDING = "[A-Za-zß-öø-ÿα-ωа-я]$"
+_KNOWN_BYTES = 16 << 20
+# Letters that are normalised alike wherever they stand, and stay letters. Others, such as a dotted
+# capital I, may end in a combining mark, which forms one word with the punctuation after it.
+_SURE_LETTER = "[a-zß-öø-ÿα-ωа-я]"
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,8 @@ class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends a document.
 
     Set ``word_based`` for a tokenizer that lower-cases, drops white space, parts letters from
-    punctuation and marks word ends. Each distinct word of a batch is then encoded once, which gives
-    the same ids several times sooner.
+    punctuation and marks word ends. Only words that a task doesn't know yet are then encoded, which
+    gives the same ids several times sooner.
     """
 
     definition: str
@@ -55,9 +59,22 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         if vocabulary.word_based:
-            ids, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
-            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
-            self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
+            self._prepare_for_words()
+
+    def _prepare_for_words(self) -> None:
+        full = self.tokenizer
+        ids, suffix = full.get_vocab(), full.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
+
+        # Normalising and splitting take half the time, so they are done once for each sure letter.
+        self._merger = Tokenizer(full.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
+        self._spellings = {ord(" "): " "}
+        for letter in re.findall(_SURE_LETTER, "".join(map(chr, range(0x500)))):
+            pieces = full.pre_tokenizer.pre_tokenize_str(full.normalizer.normalize_str(letter))
+            self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's."""
@@ -92,31 +109,42 @@ class Encoder:
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([one.ids for one in encoded], pa.list_(pa.uint32())))
+            parts.append(pa.array([one.ids for one in encoded], _ID_LIST))
         return pa.concat_arrays(parts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """'Word', 'word' and 'word,' share a part, so the parts are made distinct in turn."""
-        stems = pc.ascii_rtrim(words, _STOPS)
-        is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.match_substring_regex(stems, _SURE_ENDING))
-        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_STOPS}]+", r" \0")
+        lowered = pc.ascii_lower(words)
+        is_plain = _is_sure(pc.ascii_rtrim(lowered, string.punctuation))
+        parted = pc.replace_substring_regex(lowered, "[[:punct:]]+", r" \0")
         parts, bounds = split_words(pc.if_else(is_plain, parted, words))
+        lists = self._look_up(parts.dictionary.cast(pa.string())).take(parts.indices)
+        return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
-        is_letters = pc.utf8_is_alpha(parts.dictionary).to_numpy(zero_copy_only=False)
-        letters, others = np.flatnonzero(is_letters), np.flatnonzero(~is_letters)
-        encoded = [pa.array([], pa.list_(pa.uint32()))]
+    def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of distinct parts. The first ones met, which hold the common ones, are kept."""
+        places = pc.index_in(parts, self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_sure = _is_sure(parts.take(new)).to_numpy(zero_copy_only=False)
+        letters, others = new[is_sure], new[~is_sure]
+        encoded = [self._known_ids]
         for rows, encode in ((letters, self._encode_letters), (others, self._encode_any)):
-            chosen = parts.dictionary.take(rows)
+            chosen = parts.take(rows)
             for start in range(0, len(chosen), _WORDS_PER_CALL):
                 some = chosen.slice(start, _WORDS_PER_CALL)
                 encoded.append(encode(some.to_numpy(zero_copy_only=False).tolist()))
-        places = np.argsort(np.concatenate([letters, others]), kind="stable")
-        lists = pa.concat_arrays(encoded).take(places[parts.indices.to_numpy()])
-        return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+        added = np.concatenate([letters, others])
+        places[added] = len(self._known) + np.arange(len(added))
+        known, ids = pa.concat_arrays([self._known, parts.take(added)]), pa.concat_arrays(encoded)
+        if known.nbytes + ids.nbytes <= _KNOWN_BYTES:
+            self._known, self._known_ids = known, ids
+        return ids.take(places)
 
     def _encode_letters(self, words: list[str]) -> pa.ListArray:
-        """Runs of letters are encoded as one text, and told apart by their one word end each."""
-        (encoded,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        """Runs of sure letters are merged as one text, and told apart by their word ends."""
+        text = " ".join(words).translate(self._spellings)
+        (encoded,) = self._merger.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
@@ -127,3 +155,7 @@ class Encoder:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return pa.ListArray.from_arrays(bounds_of(counts), np.array(encoded.ids, np.uint32))
+
+
+def _is_sure(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^{_SURE_LETTER}+$")
