@@ -29,17 +29,22 @@ def shared_memberships(memberships: DataFrame, join: Callable = skew_join) -> Da
     return join(memberships, hubs, ["key"])
 
 
-def connected_components(memberships: DataFrame, rows: int | None = None) -> DataFrame:
-    """``node``, ``component`` (its lowest node) and ``component_size`` for every linked node.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its lowest node) and ``component_size`` for every linked node."""
+    memberships = materialize(memberships, "memberships")
+    stars = shared_memberships(memberships, salted_join).withColumnRenamed("hub", "neighbour")
+    return components_of_edges(stars, memberships.count())
+
+
+def components_of_edges(edges: DataFrame, rows: int | None = None) -> DataFrame:
+    """``connected_components`` for rows that each link a ``node`` with a ``neighbour``.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): in each step nodes that choose the
     same label merge. The graph shrinks by a constant factor each time, so a chain of any length
     takes a logarithmic number of steps, and the first step is most of the work. Its tables take
-    fewer files as it shrinks; ``rows``, an estimate of the memberships, sizes the first one.
+    fewer files as it shrinks; ``rows``, an estimate of the edges, sizes the first one.
     """
-    memberships = materialize(memberships, "memberships", rows)
-    stars = shared_memberships(memberships, salted_join).withColumnRenamed("hub", "neighbour")
-    edges = materialize(_simple_edges(stars), "edges", memberships.count())
+    edges = materialize(_simple_edges(edges), "edges", rows)
     merges: list[DataFrame] = []
     while (left := edges.count()) or not merges:
         merges.append(materialize(_choose_labels(edges, step=len(merges)), "merges", left))
