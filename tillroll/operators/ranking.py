@@ -56,9 +56,9 @@ def running_totals(
 
     all_slices = Window.partitionBy(_GROUP)
     earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(name).alias(name) for name in measures]
     spanning = (
-        sliced.groupBy(_GROUP, _SLICE)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        _block_summaries(sliced, _GROUP, _SLICE, sums, one_group=not group_by)
         .select(
             _GROUP,
             _SLICE,
@@ -82,28 +82,16 @@ def running_totals(
 
 
 def with_place(
-    frame: DataFrame,
-    order_by: Sequence[Column],
-    group_by: Sequence[str] = (),
-    rows: int | None = None,
+    frame: DataFrame, order_by: Sequence[Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number all rows from 1 in ``place``, within groups of any size if some are named.
-
-    ``rows``, an estimate of the frame's, sizes the files of the scratch tables.
-    """
+    """Number all rows from 1 in ``place``, within groups of any size if some are named."""
     sliced = _sorted_slices(frame, order_by, group_by)
-    numbered = number_across_blocks(sliced, _GROUP, _SLICE, "place", rows, one_group=not group_by)
+    numbered = number_across_blocks(sliced, _GROUP, _SLICE, "place", one_group=not group_by)
     return numbered.drop(_GROUP, _SLICE)
 
 
 def number_across_blocks(
-    frame: DataFrame,
-    group: str,
-    block: str,
-    name: str,
-    rows: int | None = None,
-    *,
-    one_group: bool = False,
+    frame: DataFrame, group: str, block: str, name: str, *, one_group: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1, where they already lie in order in ascending blocks.
 
@@ -111,18 +99,28 @@ def number_across_blocks(
     and then shifted by the size of the earlier blocks, so only the shifts need to move. With
     ``one_group`` there is one shift per partition, and these are broadcast.
     """
-    local = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered", rows)
+    local = materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")
     rows_so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy(block))
-    shifts = (
-        local.groupBy(group, block)
-        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-        .select(group, block, (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    shifts = F.broadcast(shifts) if one_group else materialize(shifts, "shifts", rows)
+    extent = [F.count("*").alias("_rows"), F.max(name).alias("_last")]
+    blocks = _block_summaries(local, group, block, extent, one_group=one_group)
+    shifts = blocks.select(group, block, (rows_so_far - F.col("_last")).alias("_shift"))
+    shifts = F.broadcast(shifts) if one_group else materialize(shifts, "shifts")
     shifted = skew_join(local, shifts, [group, block])
     return shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
+def _block_summaries(
+    frame: DataFrame, group: str, block: str, measures: Sequence[Column], *, one_group: bool
+) -> DataFrame:
+    """A row per block of each group.
+
+    A sole group has one row per partition, and a window would gather these in one task anyway.
+    Merging the partial aggregates there saves the window's own shuffle.
+    """
+    summaries = frame.groupBy(group, block).agg(*measures)
+    return summaries.coalesce(1) if one_group else summaries
+
+
 def _sorted_slices(
     frame: DataFrame, order_by: Sequence[Column], group_by: Sequence[str]
 ) -> DataFrame:
