@@ -88,6 +88,7 @@ def mix_sources(
     origin = F.struct(F.min("source").alias("source")).alias("origin")
     sizes = materialize(sizes.groupBy("document", "size").agg(origin), "sizes", docs.count())
     sources = sizes.groupBy("origin", "origin.source").agg(F.sum("size").alias("source_size"))
+    sources = materialize(sources, "totals", sizes.count())
     sources = _with_targets(materialize(weigh(sources), "sources"), budget, max_epochs)
 
     block_start = F.col("block") * block_words
@@ -173,16 +174,28 @@ def _ranked_slots(sources: DataFrame, block_words: int) -> DataFrame:
         return F.shiftright(cell, _STRETCH_BITS)
 
     stretches = F.sequence(stretch(F.col("first")), stretch(F.col("stop") - 1))
-    slots = (
+    return (
         sources.sparkSession.range(1 << bits)
         .select(F.col("id").alias("slot"), _reversed_bits(F.col("id"), bits).alias("cell"))
         .withColumn("stretch", stretch(F.col("cell")))
         .join(ranges.withColumn("stretch", F.explode(stretches)), "stretch")
         .where("cell >= first AND cell < stop")
-        .select("slot", "origin", "quota")
+        .select("slot", "origin", "quota", _earlier_slots(bits).alias("block"))
     )
-    ranked = with_place(slots, [F.col("slot")], ["origin"], cells)
-    return ranked.withColumn("block", F.col("place") - 1)
+
+
+def _earlier_slots(bits: int) -> Column:
+    """How many cells from ``first`` up to ``stop`` are hit before ``cell``: a rank without a sort.
+
+    Of two cells, the one with 0 in the lowest bit where they differ is hit first. So each bit that
+    is 1 in ``cell`` has one residue class of earlier cells, and two divisions count its members.
+    """
+    residue = "cell % shiftleft(1L, bit)"
+    up_to_stop, up_to_first = (
+        f"shiftright({end} - 1 - {residue}, bit + 1)" for end in ("stop", "first")
+    )
+    members = f"getbit(cell, bit) * ({up_to_stop} - {up_to_first})"
+    return F.expr(f"aggregate(sequence(0, {bits - 1}), 0L, (earlier, bit) -> earlier + {members})")
 
 
 def _shuffled_blocks(sizes: DataFrame, epochs: int, block_words: int, seed: int) -> DataFrame:
