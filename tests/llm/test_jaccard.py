@@ -18,6 +18,7 @@ from tillroll.llm import jaccard, queries, tables
 from tillroll.llm.batches import bounds_of
 from tillroll.llm.incidence import Block, overlap_counts, shingle_block
 from tillroll.llm.jaccard import drop_near_duplicates, jaccard_join
+from tillroll.session import session_options
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -72,6 +73,13 @@ def test_components_are_exact(spark, width, threshold, part_rows):
     assert_rows(result, components(rows, width, threshold))
 
 
+def test_trees_merged_in_separate_pools_still_form_whole_components(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MERGED_EDGES", 10)
+    rows = families(seed=2)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(jaccard_join(documents(spark, rows), part_rows=8), components(rows, 5, "0.8"))
+
+
 def test_link_counts_are_exact(spark):
     rows = families(seed=1)
     result = jaccard_join(documents(spark, rows), count_links=True, part_rows=16)

@@ -45,13 +45,14 @@ from tillroll.llm.batches import (
 )
 from tillroll.llm.incidence import Block, overlap_counts, shingle_block, spanning_roots
 from tillroll.llm.rows import one_row_per_id
-from tillroll.operators.graphs import connected_components
+from tillroll.operators.graphs import components_of_edges
 from tillroll.operators.joins import salted_join, skew_join
 from tillroll.workspace import materialize
 
 _POOL_BYTES = 4 << 20
 _BLOCK_ENTRIES = 500_000
 _PART_ENTRIES = 250_000
+_MERGED_EDGES = 500_000
 # A shingle in this many documents of one pool is crowded. The most crowded columns are spread
 # over all blocks; any other has only a few entries from each pool.
 _CROWD = 16
@@ -95,7 +96,9 @@ def jaccard_join(
     if not count_links and not unfinished.isEmpty():
         forests = forests.union(_multiply(rows, _remaining(unfinished, forests), least, False))
 
-    components = connected_components(forests.select("node", "key").distinct(), forests.count())
+    edges = forests.select("node", F.col("key").alias("neighbour"))
+    stars = edges.mapInArrow(task(_merge_trees, _MERGED_EDGES), edges.schema)
+    components = components_of_edges(stars, forests.count())
     found = {"n_shingles": F.col("size"), "component_id": F.coalesce("component", "node", "doc_id")}
     if count_links:
         links = forests.groupBy("node").agg(F.sum("links").alias("links"))
@@ -248,10 +251,11 @@ def _hub_members(rows: DataFrame, least: Fraction, part_rows: int) -> DataFrame:
 
 def _remaining(members: DataFrame, forests: DataFrame) -> DataFrame:
     """The hubs dealt anew, led by the rows outside their largest tree or else by the anchors."""
-    trees = forests.select("hub", "node", "key").distinct()
-    tree_sizes = trees.groupBy("hub", "key").count()
+    # Any tree would be correct, so it doesn't matter that a row counts once for each of its tiles.
+    tree_sizes = forests.groupBy("hub", "key").count()
     largest = tree_sizes.groupBy("hub").agg(F.max(F.struct("count", "key"))["key"].alias("key"))
-    marked = members.join(skew_join(trees, largest, ["hub", "key"]), ["hub", "node"], "left")
+    inside = skew_join(forests, largest, ["hub", "key"]).groupBy("hub", "node")
+    marked = members.join(inside.agg(F.min("key").alias("key")), ["hub", "node"], "left")
     marked = materialize(marked.withColumn("is_outside", F.isnull("key")), "trees", members.count())
 
     outside = marked.groupBy("hub").agg(_share("is_outside").alias("outside")).where("outside > 0")
@@ -323,6 +327,25 @@ def _forest(least: Fraction, tile: pa.Table) -> pa.Table:
     return forest.filter(pa.array(links > 0))
 
 
+def _merge_trees(pool_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each pool of edges by stars, which leaves the distributed steps less to contract."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= pool_rows:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.concatenate([column.to_numpy() for column in edges.columns])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = spanning_roots(len(nodes), *np.split(places, 2))
+    return pa.record_batch({"node": nodes, "neighbour": nodes[roots]})
+
+
 def _crowd_sizes(crowded: pa.Table, shingles: np.ndarray) -> np.ndarray:
     """The known count of each crowded shingle, and 0 for the others."""
     return crowded["n"].take(pc.index_in(shingles, crowded["shingle"])).fill_null(0).to_numpy()
