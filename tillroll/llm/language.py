@@ -34,6 +34,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 # Knuth's multiplier for hashing 32-bit keys.
 _SPREAD = np.uint32(2654435761)
 _WINDOW_BYTES = 1 << 18
+_EXAMPLES_PER_TASK = 800
 _EPOCHS, _MIN_STEPS, _STEP_ROWS, _STEP_SIZE = 4, 100, 64, 0.5
 
 
@@ -166,7 +167,8 @@ def _draw_examples(labelled: DataFrame, max_examples: int) -> pa.Table:
     thinned = skew_join(usable, totals, ["lang"]).where(draw < 2 * quota)
     distinct = thinned.select("lang", "text").distinct()
     sample = top_rows_per_group(distinct, ["lang"], [F.xxhash64("text")], quota)
-    sparse = sample.mapInArrow(
+    # The sample lies in one partition per language; each empty one would start a Python task too.
+    sparse = sample.repartition(math.ceil(max_examples / _EXAMPLES_PER_TASK)).mapInArrow(
         task(_sparse_profiles), "lang string, place int, buckets binary, values binary"
     )
     return sparse.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
