@@ -67,6 +67,33 @@ def test_a_similar_name_needs_a_second_clue(spark):
     assert_rows(matches(spark, accounts * 2), [(2, 1), (3, 1), (4, 1), (5, 1)])
 
 
+def test_a_namesake_with_a_lower_id_hides_no_match(spark):
+    accounts = [
+        customer(1, "Marcia Teles", "1955-11-23"),
+        customer(2, "Marcia Teles", "1980-05-05"),
+        customer(3, "Marcia Teles", "1980-06-05"),
+        # The second of these matches the first, and the third only the second.
+        customer(4, "Otto Brandt", "1961-08-09"),
+        customer(5, "Otto Brandt", "1961-08-20"),
+        customer(6, "Otto Brandt", "1961-03-20"),
+    ]
+    assert_rows(matches(spark, accounts), [(3, 2), (5, 4), (6, 5)])
+
+
+def test_an_account_joins_its_best_match_behind_a_namesake(spark):
+    accounts = [
+        customer(1, "Marcia Teles", "1955-11-23", "111.222.333-44"),
+        customer(2, "Marcia Teles", "1980-05-05"),
+        customer(3, "Marcia Teles", "1980-06-05", "555.666.777-88"),
+        customer(4, "Marcia Teles", "1980-06-05", "999.888.777-66"),
+        customer(5, "Marcia Teles", "1980-05-05"),
+    ]
+    assert_rows(
+        matching.resolve_people(customer_table(spark, accounts)),
+        [(1, 1, 1), (2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 2, 3)],
+    )
+
+
 def test_slips_in_several_clues_outrank_a_twin(spark):
     accounts = [
         customer(1, "Mariana Souza", email="mariana.souza84@a.example"),

@@ -1,8 +1,9 @@
 """Accounts that probably belong to one person, from names, birth dates and mailboxes.
 
-Candidates come from several kinds of blocking key, each of which survives some kind of slip. The
-accounts of a key are each compared with its first one and never with each other, so a key that a
-third of all accounts have costs one comparison each.
+Candidates come from several kinds of blocking key, each of which survives some kind of slip.
+Accounts with equal traits are compared as one profile, so copies cost one comparison each. The
+profiles of a key are compared with each other, those of a crowded key in tiles that are spread over
+many tasks, and only matches leave a task.
 
 A pair's ``score`` is the odds, in bits, that it is one person, in the manner of Fellegi and Sunter
 (1969). It starts from the odds of picking the right account by chance, which fall as the table
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.conditions import any_of, present
 from tillroll.functions.text import bare_letters, bare_words, email_key, tax_id_key
 from tillroll.operators.frames import union_all
-from tillroll.operators.graphs import connected_components, shared_memberships
-from tillroll.operators.joins import skew_join
+from tillroll.operators.graphs import connected_components
+from tillroll.operators.joins import many_to_many_join, skew_join
 from tillroll.operators.ranking import with_place
 from tillroll.plans.customers.links import account_keys
 from tillroll.workspace import materialize
@@ -30,6 +31,8 @@ from tillroll.workspace import materialize
 _UNSEEN_PEOPLE = 10_000
 # For each clue, the one whose distinct values tell how many different people have it.
 _COUNTED_BY = {"bare_name": "birth_date", "birth_date": "bare_name", "mailbox": "bare_name"}
+# Accounts that agree in all of these are interchangeable in a match.
+_PROFILE = ("bare_name", "words", "birth_date", "mailbox", "has_tax_id")
 
 # Bits that each kind of disagreement costs.
 _OTHER_NAME, _OTHER_GIVEN_NAME = 10, 4
@@ -40,8 +43,11 @@ _MAILBOX_STYLE, _MAILBOX_CHARACTER, _MOST_MAILBOX = 5, 3, 21
 
 
 def similar_accounts(customers: DataFrame, min_score: float = 3) -> DataFrame:
-    """``scored_pairs`` above ``min_score``, but for those that share a tax id or e-mail."""
-    pairs = materialize(scored_pairs(customers).where(F.col("score") > min_score), "matches")
+    """``scored_pairs`` above ``min_score``, but for those that share a tax id or e-mail.
+
+    Any two candidates that match are either listed, or linked by listed pairs and shared keys.
+    """
+    pairs = materialize(scored_pairs(customers, min_score, skip_linked=True), "matches")
     keys, ids = account_keys(customers), ["customer_id", "matched_id"]
     own_keys = skew_join(pairs.select(*ids), keys.toDF("customer_id", "key"), ["customer_id"])
     known = skew_join(own_keys, keys.toDF("matched_id", "key"), ["matched_id", "key"], "left_semi")
@@ -53,11 +59,12 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
 
     Accounts with a common tax id are one person. Those without one are grouped by their matches,
     and each group joins its one best match among the others, so no match ever ties two tax ids
-    together. A common e-mail address alone joins nobody, since relatives share one.
+    together. Of equally good matches, the lowest account counts. A common e-mail address alone
+    joins nobody, since relatives share one.
     """
     taxed = customers.select(F.col("customer_id").alias("node"), tax_id_key("tax_id").alias("key"))
     taxed = taxed.where(present("node", "key"))
-    matches = materialize(scored_pairs(customers).where(F.col("score") > min_score), "matches")
+    matches = materialize(scored_pairs(customers, min_score), "matches")
     both_ways = "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, other)"
     asking = skew_join(matches.selectExpr(both_ways, "score"), taxed, ["node"], "left_anti")
     asking = skew_join(asking, taxed.distinct().toDF("other", "key"), ["other"], "left")
@@ -69,7 +76,7 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
     attached = (
         skew_join(asking.where(present("key")), groups, ["node"], "left")
         .groupBy(F.coalesce("component", "node"))
-        .agg(F.max(F.struct("score", "node", "key")).alias("best"))
+        .agg(F.max(F.struct("score", F.bitwise_not("other"), "node", "key")).alias("best"))
         .select("best.node", "best.key")
     )
     memberships = union_all([taxed, among_untaxed, attached])
@@ -82,45 +89,41 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
     )
 
 
-def scored_pairs(customers: DataFrame) -> DataFrame:
-    """Candidates of ``customer_id`` and a lower ``matched_id``, judged by their most alike rows.
+def scored_pairs(
+    customers: DataFrame, min_score: float = -math.inf, *, skip_linked: bool = False
+) -> DataFrame:
+    """Candidates of ``customer_id`` and a lower ``matched_id`` that score above ``min_score``.
+
+    A pair is judged by its most alike rows. Beside both names and the ``score`` are the bits that
+    each clue gave. Accounts with equal traits are paired with their lowest, which stands for them.
 
-    Beside both names and the ``score`` are the bits that each clue gave.
+    With ``skip_linked``, a key's accounts are first compared with its lowest one. Two that both
+    match it are linked through it and aren't compared under that key. All other pairs still are.
     """
     traits = materialize(_traits(customers), "traits")
     chance = math.log2(traits.count() + _UNSEEN_PEOPLE)
-    rows = with_place(_with_crowds(traits), [F.col(name) for name in traits.columns])
-    keys = rows.select(F.col("place").alias("node"), F.explode(_blocking_keys()).alias("key"))
-    stars = shared_memberships(materialize(keys, "blocks")).where("node <> hub")
-
-    sides = rows.select("place", F.struct("*"))
-    pairs = stars.select("node", "hub").distinct().join(sides.toDF("node", "a"), "node")
-    pairs = skew_join(pairs, sides.toDF("hub", "b"), ["hub"])
-    bits = {
-        "name_bits": _name_bits(chance),
-        "date_bits": _date_bits(chance),
-        "mailbox_bits": _mailbox_bits(),
-    }
-    verdict = F.struct(
-        F.round(sum(map(F.col, bits)) - chance, 2).alias("score"),
-        *(F.round(name, 2).alias(name) for name in bits),
-        F.col("a.name").alias("name"),
-        F.col("b.name").alias("matched_name"),
-    )
-    return (
-        pairs.where("a.customer_id <> b.customer_id")
-        .withColumns(bits)
-        .groupBy("a.customer_id", F.col("b.customer_id").alias("matched_id"))
-        .agg(F.max(verdict).alias("best"))
-        .select("customer_id", "matched_id", "best.*")
-    )
+    profiles = _profiles(traits)
+    sides = profiles.select("place", F.struct("*"))
+    members = materialize(_blocks(profiles).join(sides.toDF("node", "a"), "node"), "members")
+
+    found, is_linked = [], F.lit(False)
+    if skip_linked:
+        stars = members.select("node", "hub", "a").distinct()
+        found.append(_matches(skew_join(stars, sides.toDF("hub", "b"), ["hub"]), chance, min_score))
+        links = found[0].selectExpr("a.place AS node", "b.place AS hub", "score")
+        members = skew_join(members.where("node <> hub"), links, ["node", "hub"], "left")
+        members, is_linked = materialize(members, "members"), present("score")
+    pairs = _open_pairs(members.select("key", "a", is_linked.alias("is_linked")))
+    found.append(_matches(pairs, chance, min_score))
+    return _account_pairs(union_all(found), traits)
 
 
 def _traits(customers: DataFrame) -> DataFrame:
     """The distinct comparable forms of each account's rows."""
     local_part = F.regexp_extract(email_key("email"), r"\A[^@+]*", 0)
     at_typed_as_dot = r"\A([^@]+)\.([^.@]++\.[^.@]++)\z"
-    return (
+    has_tax_id = F.bool_or(tax_id_key("tax_id").isNotNull()).alias("has_tax_id")
+    forms = (
         customers.where(present("customer_id"))
         .withColumn("email", F.regexp_replace("email", at_typed_as_dot, "$1@$2"))
         .select(
@@ -133,17 +136,115 @@ def _traits(customers: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    return skew_join(forms, customers.groupBy("customer_id").agg(has_tax_id), ["customer_id"])
+
+
+def _profiles(traits: DataFrame) -> DataFrame:
+    """One row for equal traits, with their lowest account and a ``place`` in the order of those."""
+    rows = traits.groupBy(*_PROFILE).agg(
+        F.min(F.struct("customer_id", "name")).alias("lowest"),
+        (F.min("customer_id") < F.max("customer_id")).alias("has_copies"),
+    )
+    rows = rows.select("lowest.*", *_PROFILE, "has_copies")
+    order = [F.col(name) for name in rows.columns]
+    return with_place(_with_crowds(rows, traits), order)
 
 
-def _with_crowds(traits: DataFrame) -> DataFrame:
+def _with_crowds(rows: DataFrame, traits: DataFrame) -> DataFrame:
     """Add ``<clue>_crowd``: the binary logarithm of the people who have the row's value."""
-    rows = traits
     for clue, other in _COUNTED_BY.items():
         crowd = F.log2(F.greatest(F.count_distinct(other), F.lit(1))).alias(f"{clue}_crowd")
         rows = skew_join(rows, traits.groupBy(clue).agg(crowd), [clue], "left")
     return rows
 
 
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """Each profile (``node``) under each ``key`` of several accounts, whose lowest is ``hub``.
+
+    Alike texts share many spellings, so of the keys that hold the same profiles one is enough.
+    """
+    key = F.explode(F.array_distinct(_blocking_keys())).alias("key")
+    keys = materialize(profiles.select(F.col("place").alias("node"), "has_copies", key), "blocks")
+    blocks = (
+        keys.groupBy("key")
+        .agg(
+            F.min("node").alias("hub"),
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("fingerprint"),
+            F.bool_or("has_copies").alias("has_copies"),
+        )
+        .where("size > 1 OR has_copies")
+        .groupBy("hub", "size", "fingerprint")
+        .agg(F.min("key").alias("key"))
+    )
+    return skew_join(keys, blocks, ["key"]).select("key", "node", "hub")
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Each key's profiles ``a`` with themselves and every lower ``b``, unless both are linked."""
+    asking = members.where("NOT is_linked").select("key", F.col("a").alias("b"))
+    return (
+        many_to_many_join(asking, members, ["key"])
+        .where("is_linked OR a.place >= b.place")
+        .selectExpr("if(a.place < b.place, b, a) AS a", "if(a.place < b.place, a, b) AS b")
+    )
+
+
+def _matches(pairs: DataFrame, chance: float, min_score: float) -> DataFrame:
+    """The profiles ``a`` and ``b`` that score above ``min_score``, with the ``bits`` by clue."""
+    bits = {
+        "name_bits": _name_bits(chance),
+        "date_bits": _date_bits(chance),
+        "mailbox_bits": _mailbox_bits(),
+    }
+    # What equal texts would give is cheap to tell, and rules out most strangers of a crowded key.
+    best_name = F.greatest(chance - _crowd("bare_name"), F.lit(0))
+    best_mailbox = F.greatest(_MOST_MAILBOX - 2 * _crowd("mailbox"), F.lit(0))
+    at_most = F.round(best_name + bits["date_bits"] + best_mailbox - chance, 2)
+    # Exploding one element keeps the filter on the score from computing the bits a second time.
+    once = F.explode(F.array(F.struct(*(clue.alias(name) for name, clue in bits.items()))))
+    scored = (
+        pairs.where(F.expr("a.place <> b.place OR a.has_copies") & (at_most > min_score))
+        .select("a", "b", once.alias("bits"))
+        .withColumn("score", F.round(sum(F.col("bits")[name] for name in bits) - chance, 2))
+    )
+    return materialize(scored.where(F.col("score") > min_score), "profile-matches")
+
+
+def _account_pairs(matches: DataFrame, traits: DataFrame) -> DataFrame:
+    """Pair each account of a profile ``a`` with the lowest of ``b``.
+
+    Where ``b`` doesn't match itself, nothing links its other accounts yet, so they are paired with
+    the lowest of ``a``.
+    """
+    matches = matches.withColumn("place", F.col("b.place"))
+    united = matches.where("a.place = b.place").select("place").distinct()
+    loose = skew_join(matches.where("b.has_copies"), united, ["place"], "left_anti")
+    sides = union_all([matches, loose.selectExpr("b AS a", "a AS b", "bits", "score", "place")])
+    profile = F.struct(*(F.col("a")[name].alias(name) for name in _PROFILE)).alias("profile")
+    partner = F.struct("b.customer_id", "b.name").alias("partner")
+    accounts = traits.select(F.struct(*_PROFILE), F.struct("customer_id", "name"))
+    pairs = skew_join(
+        accounts.toDF("profile", "account"),
+        sides.select(profile, partner, "score", "bits").distinct(),
+        ["profile"],
+    )
+    higher, lower = F.greatest("account", "partner"), F.least("account", "partner")
+    verdict = F.struct(
+        "score",
+        *(F.round(f"bits.{name}", 2).alias(name) for name in matches.select("bits.*").columns),
+        higher["name"].alias("name"),
+        lower["name"].alias("matched_name"),
+    )
+    ids = higher["customer_id"].alias("customer_id"), lower["customer_id"].alias("matched_id")
+    return (
+        pairs.where("account.customer_id <> partner.customer_id")
+        .groupBy(*ids)
+        .agg(F.max(verdict).alias("best"))
+        .select("customer_id", "matched_id", "best.*")
+    )
+
+
 def _blocking_keys() -> Column:
     name, words, born = F.col("bare_name"), F.col("words"), F.col("birth_date")
     stem = _stem(F.col("mailbox"))
