@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -63,10 +64,27 @@ def test_exact_search_on_odd_rows(spark):
     table = with_clashes(frame(spark, rows + UNUSABLE, EMBEDDINGS), "vector shard score rank")
     assert_rows(
         exact_top_k(table, table.where("vec_id IN (1, 2, 90, 92)")),
-        [(1, 1, 4, 2**21), (1, 2, 2, 0), (1, 3, 3, 0), (2, 1, 1, 0), (2, 2, 3, 0), (2, 3, 4, 0)],
+        [(1, 1, 4, 2**21), (1, 2, 2, 0), (1, 3, 3, 0)]
+        + [(2, 1, 1, 0), (2, 2, 3, 0), (2, 3, 4, 0), (2, 4, 5, 0)],
     )
 
 
+@pytest.mark.parametrize("k, shard_rows", [(3, 100), (50, 2)])
+def test_every_score_that_fits_64_bits_is_ranked_whatever_the_norms(spark, k, shard_rows):
+    rows = np.random.default_rng(5).standard_normal((30, 2)).tolist()
+    rows += [[1e7, 0.0], [0.0, -1e7], [3e30, 3e30], [1e308, -1e308], [-(2.0**43), 0.0], [1.0, 0.0]]
+    integers = [[math.floor(1024 * Fraction(value)) for value in row] for row in rows]
+    expected = []
+    for query, (x, y) in enumerate(integers):
+        scores = {other: x * a + y * b for other, (a, b) in enumerate(integers) if other != query}
+        fitting = [other for other in scores if -(2**63) <= scores[other] < 2**63]
+        best = sorted(fitting, key=scores.get, reverse=True)[:k]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    table = frame(spark, enumerate(rows), "vec_id long, embedding array<double>")
+    found = exact_top_k(table, table, k=k, shard_rows=shard_rows).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("shape", ["round", "uneven lengths", "clusters", "one outlier"])
 def test_recall_and_exact_scores(spark, shape):
     rng = np.random.default_rng(3)

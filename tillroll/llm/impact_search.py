@@ -4,13 +4,18 @@ In each shard, the rows whose value in a dimension has the same quantised impact
 segment. A query takes segments in descending order of what they can add to or take from a score
 (Anh and Moffat, 2006). What the unread segments and the quantisation may still change is bounded,
 which proves most rows to be outside the top k. The others are rescored exactly.
+
+Where the product of two norms doesn't prove that a score fits 64 bits, the pair is scored in
+integers of any size instead.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.batches import run_bounds
 from tillroll.llm.vectors import Vectors, finite_vectors, search_in_blocks
@@ -20,6 +25,8 @@ _SMALLEST_WAVE = 64
 # Reading stops once no more than this share of a shard, or k rows, can still be in the top k.
 _RESCORED_SHARE = 0.1
 _ROUNDING_ERROR = 1e-9
+# A little under 2 ** 63, which leaves room for the rounding of norms.
+_SAFE_SCORE = 9e18
 
 
 def exact_top_k(
@@ -31,12 +38,14 @@ def exact_top_k(
     counts as ``floor(scale * x)``, and a missing one as 0. A query never finds its own id, ties go
     to the smaller id, and with fewer than ``k`` candidates all are returned.
 
-    These take no part: rows without an id, vectors that are null or hold a null or non-finite
-    value, and vectors whose scaled norm reaches 3e9, since their scores might not fit 64 bits. Of
-    rows with one id, the greatest vector counts. If either frame is empty, so is the result.
+    Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
+    value. Vectors may have any norm; a pair is left out only if its exact score doesn't fit 64
+    bits. Of rows with one id, the greatest vector counts. If either frame is empty, so is the
+    result.
     """
+    search = functools.partial(_search, scale)
     return search_in_blocks(
-        _integer_vectors(table, scale), _integer_vectors(queries, scale), k, _search, shard_rows
+        finite_vectors(table), finite_vectors(queries), k, search, shard_rows, score_type="long"
     )
 
 
@@ -89,18 +98,55 @@ class ImpactIndex:
                 return possible, read
 
 
-def _integer_vectors(table: DataFrame, scale: int) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    scaled = F.transform("vector", lambda value: F.floor(value * scale))
-    fitting = finite_vectors(table).where(F.sqrt(squared_norm) * scale < 3e9)
-    return fitting.withColumn("vector", scaled)
+def _search(scale: int, shard: Vectors, queries: Vectors, k: int) -> tuple[np.ndarray, ...]:
+    values, norms = _scaled(shard.matrix, scale)
+    indexed = norms < math.sqrt(_SAFE_SCORE)
+    index = ImpactIndex(Vectors(shard.ids[indexed], values[indexed].astype(np.int64)))
+    safe_norm = _SAFE_SCORE / norms[indexed].max(initial=1)
+
+    @functools.cache
+    def unbounded(uses_index: bool) -> Vectors:
+        rows = ~indexed if uses_index else slice(None)
+        return Vectors(shard.ids[rows], _integers(shard.matrix[rows], scale))
+
+    found = []
+    for query_id, original, query, norm in zip(*queries, *_scaled(queries.matrix, scale)):
+        uses_index = bool(norm < safe_norm and indexed.any())
+        ids, scores = _fitting_scores(unbounded(uses_index), query_id, original, scale)
+        if uses_index:
+            query = query.astype(np.int64)
+            rows, _ = index.possible_members(query_id, query, k)
+            ids = np.concatenate([ids, index.shard.ids[rows]])
+            scores = np.concatenate([scores, index.shard.matrix[rows] @ query])
+        # The complement reverses the order too, and unlike negation it can't overflow.
+        best = np.lexsort((ids, ~scores))[:k]
+        found.append((np.full(len(best), query_id), ids[best], scores[best]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _search(shard: Vectors, queries: Vectors, k: int) -> tuple[np.ndarray, ...]:
-    index, found = ImpactIndex(shard), []
-    for query_id, query in zip(queries.ids, queries.matrix):
-        rows, _ = index.possible_members(query_id, query, k)
-        scores = shard.matrix[rows] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), shard.ids[rows[best]], scores[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+def _scaled(matrix: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as they count and their norms, in doubles that may be infinite."""
+    with np.errstate(over="ignore"):
+        values = np.floor(matrix * scale)
+        return values, np.linalg.norm(values, axis=1)
+
+
+def _integers(values: np.ndarray, scale: int) -> np.ndarray:
+    """The values as they count, in integers of any size."""
+
+    def integer(value: float) -> int:
+        return math.floor(value * scale) if math.isfinite(value * scale) else int(value) * scale
+
+    with np.errstate(over="ignore"):
+        return np.frompyfunc(integer, 1, 1)(values)
+
+
+def _fitting_scores(
+    rows: Vectors, query_id: int, query: np.ndarray, scale: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and exact scores of the rows, other than the query, whose score fits 64 bits."""
+    if not len(rows.ids):
+        return rows.ids, np.empty(0, np.int64)
+    scores = rows.matrix @ _integers(query, scale)
+    fits = (rows.ids != query_id) & (scores >= -(2**63)) & (scores < 2**63)
+    return rows.ids[fits], scores[fits].astype(np.int64)

@@ -16,6 +16,7 @@ from tillroll.llm.rows import one_row_per_id
 from tillroll.operators.ranking import top_rows_per_group
 
 _QUERIES_PER_BLOCK = 8192
+_SCORE_TYPES = {"long": pa.int64(), "double": pa.float64()}
 
 
 class Vectors(NamedTuple):
@@ -40,7 +41,12 @@ def finite_vectors(table: DataFrame) -> DataFrame:
 
 
 def search_in_blocks(
-    vectors: DataFrame, queries: DataFrame, k: int, search: ShardSearch, shard_rows: int
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    search: ShardSearch,
+    shard_rows: int,
+    score_type: str = "double",
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best in all shards.
 
@@ -63,12 +69,11 @@ def search_in_blocks(
         columns = frame.select("vec_id", "vector", shard.alias("shard"), block.alias("block"))
         return columns.toDF("id", "values", "shard", "block").groupBy("shard", "block")
 
-    score_type = vectors.schema["vector"].dataType.elementType.simpleString()
     found = (
         dealt(vectors, one_of(shards), each_of(blocks))
         .cogroup(dealt(queries, each_of(shards), one_of(blocks)))
         .applyInArrow(
-            functools.partial(_search_block, search, k, max(width, query_width)),
+            functools.partial(_search_block, search, k, max(width, query_width), score_type),
             f"query_id long, vec_id long, score {score_type}",
         )
     )
@@ -82,9 +87,9 @@ def _extent(vectors: DataFrame, rows_per_part: int) -> tuple[int, int]:
 
 
 def _search_block(
-    search: ShardSearch, k: int, width: int, shard: pa.Table, queries: pa.Table
+    search: ShardSearch, k: int, width: int, score_type: str, shard: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    kinds = pa.int64(), pa.int64(), shard.schema.field("values").type.value_type
+    kinds = pa.int64(), pa.int64(), _SCORE_TYPES[score_type]
     found = [], [], []
     if shard.num_rows and queries.num_rows:
         found = search(_as_matrix(shard, width), _as_matrix(queries, width), k)
