@@ -109,7 +109,7 @@ def test_a_passage_that_fills_most_texts_takes_linear_work(spark, monkeypatch, o
 
 def test_the_sample_corpus(spark, data_dir):
     rows = tables.documents(spark, data_dir).select("doc_id", "text").collect()
-    assert_rows(queries.near_duplicate_components(spark, data_dir), components(rows, 4, "0.85"))
+    assert_rows(queries.near_duplicate_components(spark, data_dir), every_pair(rows, 4, "0.85"))
 
 
 def test_ties_odd_rows_and_clashing_columns(spark):

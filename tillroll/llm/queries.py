@@ -110,8 +110,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where documents link if they share 85% of their 4-word shingles."""
-    return jaccard_join(tables.documents(spark, data_dir), width=4, threshold=0.85)
+    """Each document's group and number of links, a link being 85% of 4-word shingles in common."""
+    docs = tables.documents(spark, data_dir)
+    return jaccard_join(docs, width=4, threshold=0.85, count_links=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
