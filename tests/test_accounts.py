@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
+import string
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -131,6 +133,79 @@ def test_many_copies_of_one_person_give_one_row_each(spark):
     assert_rows(matching.similar_accounts(copies).groupBy("matched_id").count(), [(0, 19_999)])
 
 
+def made_up_word(dice: random.Random, letters: int = 7) -> str:
+    return "".join(dice.choices(string.ascii_lowercase, k=letters))
+
+
+def strangers_at_a_counter(count: int) -> list:
+    dice = random.Random(count)
+    return [
+        customer(
+            1000 + number,
+            f"{made_up_word(dice)} {made_up_word(dice)}",
+            f"{dice.randint(1940, 2000)}-{dice.randint(1, 12):02}-{dice.randint(1, 28):02}",
+            email="counter@shop.example",
+        )
+        for number in range(count)
+    ]
+
+
+def test_strangers_who_share_a_mailbox_do_not_all_meet(spark, monkeypatch):
+    join, met = matching.many_to_many_join, []
+
+    def counted_join(*arguments):
+        pairs = join(*arguments)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(matching, "many_to_many_join", counted_join)
+    # Two slips apart and without an equal date, these share no key but the mailbox.
+    alike = {
+        ("Marcia Albuquerque Vasconcelos", "Marcia Albukerque Vasconcelos"): "1980-05-07",
+        ("Roberto Carvalho Figueiredo", "Roberto Carvalio Figueireda"): "1980-07-06",
+        ("Mariana Cavalcanti Bittencourt", "Mariana Cavalcante Bittencourd"): "1981-05-06",
+        ("Gilberto Nascimento Guimaraes", "Gilberto Nassimento Guimarais"): "1980-06-05",
+    }
+    accounts = strangers_at_a_counter(1500)
+    for number, ((name, misspelt), slipped) in enumerate(alike.items()):
+        accounts.append(customer(2 * number, name, "1980-05-06", email="counter@shop.example"))
+        accounts.append(customer(2 * number + 1, misspelt, slipped, email="counter@shop.example"))
+    found = matching.scored_pairs(customer_table(spark, accounts), 0)
+    assert_rows(found.select("customer_id", "matched_id"), [(1, 0), (3, 2), (5, 4), (7, 6)])
+    assert sum(met) < 20 * len(accounts)
+
+
+def test_a_least_score_loses_no_pair_above_it(spark):
+    dice = random.Random(7)
+
+    def slip(text: str) -> str:
+        at, letter = dice.randrange(len(text) - 1), dice.choice("aeosz7ж李")
+        before, (one, two), after = text[:at], text[at : at + 2], text[at + 2 :]
+        return before + dice.choice([two, two + one, letter + two, one + letter + two]) + after
+
+    accounts = strangers_at_a_counter(100)
+    for person in range(60):
+        given, family = dice.choice(["ana", "marcia", "иван"]), made_up_word(dice, 3 + person % 9)
+        name, box = f"{given} {family}", f"{family}.{made_up_word(dice, 5)}"
+        names = [name, slip(name), slip(slip(name)), f"{family} {given}", f"{given[0]} {family}"]
+        names += [f"{name} de {made_up_word(dice)}", family, None]
+        dates = [f"{1940 + person}-{day}" for day in ("03-04", "04-03", "03-05", "11-28")]
+        boxes = [box, slip(box), slip(slip(box)), f"{box}1984", "counter", ""]
+        for copy in range(8):
+            born, email = dice.choice([*dates, "1900-01-01", None]), dice.choice(boxes)
+            row = dice.choice(names), born, None, f"{email}@a.example"
+            accounts.append(customer(8 * person + copy, *row))
+    table = customer_table(spark, accounts)
+    # With copies, who stands for whom would depend on the least score as well.
+    lowest = matching._traits(table).groupBy(*matching._PROFILE).min("customer_id")
+    table = table.where(F.col("customer_id").isin([row[-1] for row in lowest.collect()]))
+    every_pair = matching.scored_pairs(table).collect()
+    for least in (0, 3):
+        expected = [tuple(row) for row in every_pair if row.score > least]
+        assert len(expected) > 100
+        assert_rows(matching.scored_pairs(table, least), expected)
+
+
 def test_matches_recover_accounts_whose_keys_are_hidden(spark, data_root):
     """Chains of shared keys say who is one person; names and birth dates alone must find them."""
     shop = f"{data_root}/sf0.1"

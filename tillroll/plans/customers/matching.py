@@ -2,8 +2,9 @@
 
 Candidates come from several kinds of blocking key, each of which survives some kind of slip.
 Accounts with equal traits are compared as one profile, so copies cost one comparison each. The
-profiles of a key are compared with each other, those of a crowded key in tiles that are spread over
-many tasks, and only matches leave a task.
+profiles of a key first meet as sketches: a few numbers that bound their score from above. Texts are
+compared only where that bound allows a match, and once however many keys a pair shares. Under a
+crowded key, profiles that can't match without a like birth date meet only those who have one.
 
 A pair's ``score`` is the odds, in bits, that it is one person, in the manner of Fellegi and Sunter
 (1969). It starts from the odds of picking the right account by chance, which fall as the table
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import any_of, present
@@ -33,6 +34,16 @@ _UNSEEN_PEOPLE = 10_000
 _COUNTED_BY = {"bare_name": "birth_date", "birth_date": "bare_name", "mailbox": "bare_name"}
 # Accounts that agree in all of these are interchangeable in a match.
 _PROFILE = ("bare_name", "words", "birth_date", "mailbox", "has_tax_id")
+# The columns of a profile that bound its scores.
+_SKETCH = (
+    "place",
+    "has_copies",
+    *(f"{clue}_crowd" for clue in _COUNTED_BY),
+    *("year", "month", "day"),
+    *("name_letters", "name_length", "word_count", "has_initial", "mailbox_letters"),
+)
+# Up to this many profiles of a key, meeting each other costs less than a row for each date part.
+_FEW_PROFILES = 64
 
 # Bits that each kind of disagreement costs.
 _OTHER_NAME, _OTHER_GIVEN_NAME = 10, 4
@@ -103,18 +114,18 @@ def scored_pairs(
     traits = materialize(_traits(customers), "traits")
     chance = math.log2(traits.count() + _UNSEEN_PEOPLE)
     profiles = _profiles(traits)
-    sides = profiles.select("place", F.struct("*"))
-    members = materialize(_blocks(profiles).join(sides.toDF("node", "a"), "node"), "members")
+    sketches = profiles.select(F.col("place").alias("node"), F.struct(*_SKETCH).alias("a"))
+    blocks = _blocks(profiles, _blocking_keys(nested=skip_linked))
+    members = materialize(blocks.join(sketches, "node"), "members")
 
     found, is_linked = [], F.lit(False)
     if skip_linked:
-        stars = members.select("node", "hub", "a").distinct()
-        found.append(_matches(skew_join(stars, sides.toDF("hub", "b"), ["hub"]), chance, min_score))
+        found.append(_matches(members.select("node", "hub"), profiles, chance, min_score))
         links = found[0].selectExpr("a.place AS node", "b.place AS hub", "score")
         members = skew_join(members.where("node <> hub"), links, ["node", "hub"], "left")
         members, is_linked = materialize(members, "members"), present("score")
-    pairs = _open_pairs(members.select("key", "a", is_linked.alias("is_linked")))
-    found.append(_matches(pairs, chance, min_score))
+    pairs = _open_pairs(members.select("key", "a", is_linked.alias("is_linked")), chance, min_score)
+    found.append(_matches(pairs, profiles, chance, min_score))
     return _account_pairs(union_all(found), traits)
 
 
@@ -147,7 +158,21 @@ def _profiles(traits: DataFrame) -> DataFrame:
     )
     rows = rows.select("lowest.*", *_PROFILE, "has_copies")
     order = [F.col(name) for name in rows.columns]
-    return with_place(_with_crowds(rows, traits), order)
+    born = F.col("birth_date")
+    derived = {
+        "stem": _stem(F.col("mailbox")),
+        "year": F.year(born),
+        "month": F.month(born),
+        "day": F.day(born),
+        "name_letters": _letter_bits(F.col("bare_name")),
+        "name_length": F.length("bare_name"),
+        "word_count": F.size("words"),
+        "has_initial": F.exists("words", lambda word: F.length(word) == 1),
+        # Without digits, these are the letters of the stem as well.
+        "mailbox_letters": _letter_bits(F.regexp_replace("mailbox", "[0-9]", "")),
+    }
+    profiles = with_place(_with_crowds(rows, traits), order)
+    return materialize(profiles.withColumns(derived), "profiles")
 
 
 def _with_crowds(rows: DataFrame, traits: DataFrame) -> DataFrame:
@@ -158,53 +183,86 @@ def _with_crowds(rows: DataFrame, traits: DataFrame) -> DataFrame:
     return rows
 
 
-def _blocks(profiles: DataFrame) -> DataFrame:
+def _blocks(profiles: DataFrame, keys: Column) -> DataFrame:
     """Each profile (``node``) under each ``key`` of several accounts, whose lowest is ``hub``.
 
     Alike texts share many spellings, so of the keys that hold the same profiles one is enough.
     """
-    key = F.explode(F.array_distinct(_blocking_keys())).alias("key")
-    keys = materialize(profiles.select(F.col("place").alias("node"), "has_copies", key), "blocks")
-    blocks = (
-        keys.groupBy("key")
-        .agg(
-            F.min("node").alias("hub"),
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("node")).alias("fingerprint"),
-            F.bool_or("has_copies").alias("has_copies"),
-        )
-        .where("size > 1 OR has_copies")
-        .groupBy("hub", "size", "fingerprint")
-        .agg(F.min("key").alias("key"))
-    )
-    return skew_join(keys, blocks, ["key"]).select("key", "node", "hub")
+    key = F.explode(F.array_distinct(keys)).alias("key")
+    block = Window.partitionBy("key")
+    measures = {
+        "hub": F.min("node").over(block),
+        "size": F.count("*").over(block),
+        "fingerprint": F.bit_xor(F.xxhash64("node")).over(block),
+    }
+    # Most keys have one holder, so counting them before the shuffle would save next to nothing.
+    shared = profiles.select(F.col("place").alias("node"), "has_copies", key).withColumns(measures)
+    shared = materialize(shared.where("size > 1 OR has_copies"), "blocks")
+    blocks = shared.where("node = hub").groupBy(*measures).agg(F.min("key").alias("key"))
+    return skew_join(shared, blocks.select("key"), ["key"]).select("key", "node", "hub")
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Each key's profiles ``a`` with themselves and every lower ``b``, unless both are linked."""
+def _open_pairs(members: DataFrame, chance: float, min_score: float) -> DataFrame:
+    """The higher and lower place of each key's pairs that may match, unless both are linked."""
+    members = _split_by_date(members, chance, min_score)
     asking = members.where("NOT is_linked").select("key", F.col("a").alias("b"))
     return (
         many_to_many_join(asking, members, ["key"])
-        .where("is_linked OR a.place >= b.place")
-        .selectExpr("if(a.place < b.place, b, a) AS a", "if(a.place < b.place, a, b) AS b")
+        .where(F.expr("is_linked OR a.place >= b.place") & _may_match(chance, min_score))
+        .select(F.greatest(*_both("place")), F.least(*_both("place")))
+    )
+
+
+def _split_by_date(members: DataFrame, chance: float, min_score: float) -> DataFrame:
+    """Put the members of crowded keys under finer keys, one for each part of their birth date.
+
+    A profile needs its date if even an equal name and mailbox wouldn't make a match, as with a shop
+    counter's mailbox. Dates add to a score only if they share a part, so such a profile leaves the
+    whole key and loses no match. The other members stay under it as well.
+    """
+    key, sketch = F.col("key"), F.col("a")
+    best_name = F.zeroifnull(chance - sketch["bare_name_crowd"])
+    best_mailbox = F.greatest(_MOST_MAILBOX - 2 * sketch["mailbox_crowd"], F.lit(0))
+    needs_date = F.round(best_name + best_mailbox - chance, 2) <= min_score
+    crowded = members.where(needs_date).groupBy("key").count()
+    crowded = materialize(crowded.where(F.col("count") > _FEW_PROFILES), "crowded-keys")
+    if crowded.isEmpty():
+        return members
+
+    year, month, day = sketch["year"], sketch["month"], sketch["day"]
+    parts = [(year, month), (year, day), (F.least(month, day), F.greatest(month, day))]
+    finer = [
+        F.when(present("count") & year.isNotNull(), F.xxhash64(key, F.lit(number), *part))
+        for number, part in enumerate(parts)
+    ]
+    whole = F.when(F.isnull("count") | ~needs_date, key)
+    split = skew_join(members, crowded, ["key"], "left").select(
+        F.explode(F.array(whole, *finer)).alias("key"), "a", "is_linked"
     )
+    return materialize(split.where(present("key")), "members")
+
 
+def _may_match(chance: float, min_score: float) -> Column:
+    """Whether the sketches ``a`` and ``b`` leave room for a rounded score above ``min_score``."""
+    at_most = _most_name_bits(chance) + _date_bits(chance) + _most_mailbox_bits() - chance
+    return F.expr("a.place <> b.place OR a.has_copies") & (at_most > min_score - 0.01)
 
-def _matches(pairs: DataFrame, chance: float, min_score: float) -> DataFrame:
-    """The profiles ``a`` and ``b`` that score above ``min_score``, with the ``bits`` by clue."""
+
+def _matches(places: DataFrame, profiles: DataFrame, chance: float, min_score: float) -> DataFrame:
+    """Of pairs of ``places``, the profiles ``a`` and ``b`` that match, with ``bits`` by clue."""
+    sides = profiles.select("place", F.struct("*"))
+    pairs = places.toDF("node", "other").distinct()
+    pairs = skew_join(pairs, sides.toDF("other", "b"), ["other"])
+    pairs = skew_join(pairs, sides.toDF("node", "a"), ["node"])
     bits = {
         "name_bits": _name_bits(chance),
         "date_bits": _date_bits(chance),
         "mailbox_bits": _mailbox_bits(),
     }
-    # What equal texts would give is cheap to tell, and rules out most strangers of a crowded key.
-    best_name = F.greatest(chance - _crowd("bare_name"), F.lit(0))
-    best_mailbox = F.greatest(_MOST_MAILBOX - 2 * _crowd("mailbox"), F.lit(0))
-    at_most = F.round(best_name + bits["date_bits"] + best_mailbox - chance, 2)
     # Exploding one element keeps the filter on the score from computing the bits a second time.
     once = F.explode(F.array(F.struct(*(clue.alias(name) for name, clue in bits.items()))))
     scored = (
-        pairs.where(F.expr("a.place <> b.place OR a.has_copies") & (at_most > min_score))
+        _with_name_edits(pairs.where(_may_match(chance, min_score)))
         .select("a", "b", once.alias("bits"))
         .withColumn("score", F.round(sum(F.col("bits")[name] for name in bits) - chance, 2))
     )
@@ -245,22 +303,26 @@ def _account_pairs(matches: DataFrame, traits: DataFrame) -> DataFrame:
     )
 
 
-def _blocking_keys() -> Column:
-    name, words, born = F.col("bare_name"), F.col("words"), F.col("birth_date")
-    stem = _stem(F.col("mailbox"))
-    year, month, day = F.year(born), F.month(born), F.day(born)
+def _blocking_keys(nested: bool) -> Column:
+    """A profile's keys. The ``nested`` ones lie within others: they add hubs, but no candidates."""
+    name, words, born, stem = map(F.col, ("bare_name", "words", "birth_date", "stem"))
+    year, month, day = map(F.col, ("year", "month", "day"))
     date_parts = F.array(
         F.format_string("%d-%d", year, month),
         F.format_string("%d/%d", F.least(month, day), F.greatest(month, day)),
-        F.lit("any"),
     )
+    sorted_words = F.when(name.isNotNull(), F.sort_array(words))
     pairings = [
         (born, F.concat(_spellings(name), words, F.array_compact(F.array(stem)))),
-        (stem, _spellings(name)),
-        (F.when(name.isNotNull(), F.sort_array(words)), date_parts),
-        (F.get(words, 0), _spellings(stem)),
+        (sorted_words, F.array(F.lit("any"))),
         (F.lit("anyone"), F.concat(_spellings(stem), _spellings(name))),
     ]
+    if nested:
+        pairings += [
+            (stem, _spellings(name)),
+            (sorted_words, date_parts),
+            (F.get(words, 0), _spellings(stem)),
+        ]
 
     def keys(exact: Column, variants: Column) -> Column:
         hashed = F.transform(variants, lambda variant: F.xxhash64(exact, variant))
@@ -289,53 +351,116 @@ def _both(trait: str) -> tuple[Column, Column]:
 
 def _edits(one: Column, other: Column) -> Column:
     """The edit distance, in which a swap of letters counts once."""
-    distance = F.levenshtein(one, other)
+    two_apart = (F.length(one) == F.length(other)) & (F.levenshtein(one, other, 2) == 2)
     same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
-    return F.when((distance == 2) & same_letters, 1).otherwise(distance)
+    near = F.when(one == other, 0).when(two_apart & same_letters, 1)
+    return near.otherwise(F.levenshtein(one, other))
 
 
-def _name_bits(chance: float) -> Column:
-    """Each edit costs a share of the name's rarity, so a short name needs more from the others."""
-    (name, other_name), (words, other_words) = _both("bare_name"), _both("words")
+def _letter_bits(text: Column) -> Column:
+    """Which of 32 classes of letters a text has: once in the low bits, twice in the high ones."""
+
+    def add(held: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), 32))
+        return held.bitwiseOR(bit).bitwiseOR(F.shiftleft(held.bitwiseAND(bit), 32))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+
+
+def _surplus(letters: Column, others: Column) -> Column:
+    return F.bit_count(letters.bitwiseAND(F.bitwise_not(others)))
+
+
+def _fewest_edits(letters: Column, others: Column) -> Column:
+    """At most ``_edits``, since an edit makes up for only one letter that either text lacks."""
+    return F.greatest(_surplus(letters, others), _surplus(others, letters))
+
 
-    def is_among(word: Column, others: Column, edits: int) -> Column:
-        def is_like(other: Column) -> Column:
-            initials = (F.left(one, F.lit(1)) == two for one, two in ((word, other), (other, word)))
-            return any_of([_edits(word, other) <= edits, *initials])
+def _rarity_bits(chance: float, edits: Column) -> Column:
+    """What is left of two names' rarity after so many edits."""
+    letters = F.greatest(*_both("name_length"))
+    return (chance - _crowd("bare_name")) * (1 - edits * (1.5 + 6 / letters) / letters)
 
-        return F.exists(others, is_like)
+
+def _most_name_bits(chance: float) -> Column:
+    """At least ``_name_bits``, from sketches."""
+    one, other, letters = F.col("a"), F.col("b"), _both("name_letters")
+
+    def may_be_among(some: Column, others: Column) -> Column:
+        """Each word may bring one new letter, or any number if an initial stands for it."""
+        new = _surplus(*(F.shiftleft(side["name_letters"], 32) for side in (some, others)))
+        return (some["word_count"] > 1) & (others["has_initial"] | (new <= some["word_count"]))
+
+    shortened = may_be_among(one, other) | may_be_among(other, one)
+    edits = F.least(_fewest_edits(*letters), F.when(shortened, 2))
+    bits = F.greatest(_rarity_bits(chance, edits), F.lit(-_OTHER_NAME))
+    return F.when(any_of([side.isNull() for side in letters]), 0).otherwise(bits)
+
+
+def _most_mailbox_bits() -> Column:
+    """At least ``_mailbox_bits``, from sketches."""
+    letters = _both("mailbox_letters")
+    bits = _mailbox_worth(F.lit(_MOST_MAILBOX), _fewest_edits(*letters))
+    return F.when(any_of([side.isNull() for side in letters]), 0).otherwise(bits)
+
+
+def _is_among(word: Column, others: Column, edits: int) -> Column:
+    def is_like(other: Column) -> Column:
+        initials = (F.left(one, F.lit(1)) == two for one, two in ((word, other), (other, word)))
+        return any_of([_edits(word, other) <= edits if edits else word == other, *initials])
+
+    return F.exists(others, is_like)
+
+
+def _with_name_edits(pairs: DataFrame) -> DataFrame:
+    """Add ``name_edits``, whatever the order of the words. Shortening a name counts as two."""
+    names, (words, other_words) = _both("bare_name"), _both("words")
+    edits = F.col("name_edits")
 
     def are_among(some: Column, others: Column) -> Column:
-        return (F.size(some) > 1) & F.forall(some, lambda word: is_among(word, others, 1))
+        return (F.size(some) > 1) & F.forall(some, lambda word: _is_among(word, others, 1))
+
+    in_order = (F.array_join(F.sort_array(side), "") for side in (words, other_words))
+    may_be_fewer = edits > _fewest_edits(*_both("name_letters"))
+    reordered = F.least(edits, F.when(may_be_fewer, _edits(*in_order)))
+    shortened = are_among(words, other_words) | are_among(other_words, words)
+    return (
+        pairs.withColumn("name_edits", _edits(*names))
+        .withColumn("name_edits", reordered)
+        .withColumn("name_edits", F.when((edits > 2) & shortened, 2).otherwise(edits))
+    )
+
+
+def _name_bits(chance: float) -> Column:
+    """Each edit costs a share of the name's rarity, so a short name needs more from the others."""
+    (name, other_name), (words, other_words) = _both("bare_name"), _both("words")
+    edits = F.col("name_edits")
 
     def first_words_agree(edits: int) -> Column:
         first, other_first = F.get(words, 0), F.get(other_words, 0)
-        return is_among(first, other_words, edits) & is_among(other_first, words, edits)
+        return _is_among(first, other_words, edits) & _is_among(other_first, words, edits)
 
-    in_order = (F.array_join(F.sort_array(side), "") for side in (words, other_words))
-    shortened = are_among(words, other_words) | are_among(other_words, words)
-    edits = F.least(_edits(name, other_name), _edits(*in_order), F.when(shortened, 2))
-    letters = F.greatest(F.length(name), F.length(other_name))
-    likeness = 1 - edits * (1.5 + 6 / letters) / letters
     # Twins and other relatives differ in just the given name.
     given_name = (
         F.when((edits == 0) | first_words_agree(0), 0)
         .when(first_words_agree(3), _OTHER_GIVEN_NAME)
         .otherwise(_OTHER_NAME)
     )
-    bits = F.greatest((chance - _crowd("bare_name")) * likeness - given_name, F.lit(-_OTHER_NAME))
+    bits = F.greatest(_rarity_bits(chance, edits) - given_name, F.lit(-_OTHER_NAME))
     return F.when(name.isNull() | other_name.isNull(), 0).otherwise(bits)
 
 
 def _date_bits(chance: float) -> Column:
-    (born, other), crowd = _both("birth_date"), _crowd("birth_date")
-    equal_parts = sum((part(born) == part(other)).cast("int") for part in (F.year, F.month, F.day))
-    swapped = F.date_format(born, "yyyy MM dd") == F.date_format(other, "yyyy dd MM")
+    (year, other_year), crowd = _both("year"), _crowd("birth_date")
+    (month, other_month), (day, other_day) = _both("month"), _both("day")
+    agreements = year == other_year, month == other_month, day == other_day
+    equal_parts = sum(agrees.cast("int") for agrees in agreements)
+    swapped = (year == other_year) & (month == other_day) & (day == other_month)
     # A date that a large share of people have is a placeholder, and hardly speaks against a match.
     against = _OTHER_DATE / (1 + F.pow(2, _OTHER_DATE + crowd - chance))
     return (
-        F.when(born.isNull() | other.isNull(), 0)
-        .when(born == other, chance - crowd)
+        F.when(year.isNull() | other_year.isNull(), 0)
+        .when(equal_parts == 3, chance - crowd)
         .when((equal_parts == 2) | swapped, chance - crowd - _DATE_SLIP)
         .otherwise(-against)
     )
@@ -348,9 +473,14 @@ def _mailbox_bits() -> Column:
         words = F.concat(*_both("words"))
         return F.length(F.aggregate(words, mailbox, lambda rest, word: F.replace(rest, word)))
 
-    (mailbox, other), crowd = _both("mailbox"), _crowd("mailbox")
+    (mailbox, other), (stem, other_stem) = _both("mailbox"), _both("stem")
     news = _MAILBOX_STYLE + _MAILBOX_CHARACTER * F.least(beyond_name(mailbox), beyond_name(other))
-    edits = F.least(_edits(mailbox, other), _edits(_stem(mailbox), _stem(other)) + 1)
-    bits = F.least(news, F.lit(_MOST_MAILBOX)) - 2 * crowd - _MAILBOX_EDIT * edits
-    bits = F.greatest(bits, -_OTHER_MAILBOX / F.pow(2, crowd))
+    numbered = (stem != mailbox) | (other_stem != other)
+    edits = F.least(_edits(mailbox, other), F.when(numbered, _edits(stem, other_stem) + 1))
+    bits = _mailbox_worth(F.least(news, F.lit(_MOST_MAILBOX)), edits)
     return F.when(mailbox.isNull() | other.isNull(), 0).otherwise(bits)
+
+
+def _mailbox_worth(news: Column, edits: Column) -> Column:
+    crowd = _crowd("mailbox")
+    return F.greatest(news - 2 * crowd - _MAILBOX_EDIT * edits, -_OTHER_MAILBOX / F.pow(2, crowd))
