@@ -175,6 +175,40 @@ def test_strangers_who_share_a_mailbox_do_not_all_meet(spark, monkeypatch):
     assert sum(met) < 20 * len(accounts)
 
 
+def rows_returned(monkeypatch, step: str) -> list[int]:
+    """A list that gets the row count of each frame that a step of the matching returns."""
+    original, counts = getattr(matching, step), []
+
+    def counted(*arguments):
+        rows = original(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(matching, step, counted)
+    return counts
+
+
+def test_namesakes_meet_once_however_their_name_is_misspelt(spark, monkeypatch):
+    met, name = rows_returned(monkeypatch, "many_to_many_join"), "Marcia Teles"
+    dice, accounts = random.Random(5), [customer(100, name, "1900-01-13")]
+    for n in range(100):
+        born = f"{1900 + n}-{n % 12 + 1:02}-{n // 12 + 13}"
+        accounts.append(customer(n, name, born, email=f"{made_up_word(dice, 12)}@a.example"))
+    accounts += [customer(200 + at, f"{name[:at]}x{name[at + 1 :]}") for at in range(len(name))]
+    found = matching.scored_pairs(customer_table(spark, accounts), 0)
+    assert_rows(found.where("customer_id < 200").select("customer_id", "matched_id"), [(100, 0)])
+    assert sum(met) < 2 * len(accounts) ** 2
+
+
+def test_accounts_that_both_have_a_tax_id_do_not_meet(spark, monkeypatch):
+    met, name = rows_returned(monkeypatch, "many_to_many_join"), "Marcia Teles"
+    accounts = [customer(n, name, f"{1800 + n}-05-06", f"{n:011}") for n in range(1, 200)]
+    accounts.append(customer(200, name, "1980-05-06"))
+    people = matching.resolve_people(customer_table(spark, accounts))
+    assert_rows(people.where("accounts > 1"), [(180, 180, 2), (200, 180, 2)])
+    assert sum(met) < 5 * len(accounts)
+
+
 def test_a_least_score_loses_no_pair_above_it(spark):
     dice = random.Random(7)
 

@@ -4,7 +4,8 @@ Candidates come from several kinds of blocking key, each of which survives some
 Accounts with equal traits are compared as one profile, so copies cost one comparison each. The
 profiles of a key first meet as sketches: a few numbers that bound their score from above. Texts are
 compared only where that bound allows a match, and once however many keys a pair shares. Under a
-crowded key, profiles that can't match without a like birth date meet only those who have one.
+crowded key, profiles that can't match without a like birth date meet only those who have one, and
+the holders of a common name meet under just one of its spellings.
 
 A pair's ``score`` is the odds, in bits, that it is one person, in the manner of Fellegi and Sunter
 (1969). It starts from the odds of picking the right account by chance, which fall as the table
@@ -38,12 +39,17 @@ _PROFILE = ("bare_name", "words", "birth_date", "mailbox", "has_tax_id")
 _SKETCH = (
     "place",
     "has_copies",
+    "has_tax_id",
     *(f"{clue}_crowd" for clue in _COUNTED_BY),
     *("year", "month", "day"),
-    *("name_letters", "name_length", "word_count", "has_initial", "mailbox_letters"),
+    *("name_hash", "name_letters", "name_length", "word_count", "has_initial", "mailbox_letters"),
 )
 # Up to this many profiles of a key, meeting each other costs less than a row for each date part.
 _FEW_PROFILES = 64
+# Up to this many namesakes, meeting again under each key costs less than keeping track of them.
+_FEW_NAMESAKES = 16
+
+_Sketch = dict[str, Column]
 
 # Bits that each kind of disagreement costs.
 _OTHER_NAME, _OTHER_GIVEN_NAME = 10, 4
@@ -75,7 +81,7 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
     """
     taxed = customers.select(F.col("customer_id").alias("node"), tax_id_key("tax_id").alias("key"))
     taxed = taxed.where(present("node", "key"))
-    matches = materialize(scored_pairs(customers, min_score), "matches")
+    matches = materialize(scored_pairs(customers, min_score, skip_taxed=True), "matches")
     both_ways = "stack(2, customer_id, matched_id, matched_id, customer_id) AS (node, other)"
     asking = skew_join(matches.selectExpr(both_ways, "score"), taxed, ["node"], "left_anti")
     asking = skew_join(asking, taxed.distinct().toDF("other", "key"), ["other"], "left")
@@ -101,7 +107,11 @@ def resolve_people(customers: DataFrame, min_score: float = 0) -> DataFrame:
 
 
 def scored_pairs(
-    customers: DataFrame, min_score: float = -math.inf, *, skip_linked: bool = False
+    customers: DataFrame,
+    min_score: float = -math.inf,
+    *,
+    skip_linked: bool = False,
+    skip_taxed: bool = False,
 ) -> DataFrame:
     """Candidates of ``customer_id`` and a lower ``matched_id`` that score above ``min_score``.
 
@@ -110,7 +120,10 @@ def scored_pairs(
 
     With ``skip_linked``, a key's accounts are first compared with its lowest one. Two that both
     match it are linked through it and aren't compared under that key. All other pairs still are.
+    With ``skip_taxed`` instead, two accounts that both have a tax id aren't compared.
     """
+    if skip_linked and skip_taxed:
+        raise ValueError("choose either skip_linked or skip_taxed")
     traits = materialize(_traits(customers), "traits")
     chance = math.log2(traits.count() + _UNSEEN_PEOPLE)
     profiles = _profiles(traits)
@@ -118,7 +131,7 @@ def scored_pairs(
     blocks = _blocks(profiles, _blocking_keys(nested=skip_linked))
     members = materialize(blocks.join(sketches, "node"), "members")
 
-    found, is_linked = [], F.lit(False)
+    found, is_linked = [], F.col("a.has_tax_id") & F.lit(skip_taxed)
     if skip_linked:
         found.append(_matches(members.select("node", "hub"), profiles, chance, min_score))
         links = found[0].selectExpr("a.place AS node", "b.place AS hub", "score")
@@ -164,6 +177,7 @@ def _profiles(traits: DataFrame) -> DataFrame:
         "year": F.year(born),
         "month": F.month(born),
         "day": F.day(born),
+        "name_hash": F.hash("bare_name"),
         "name_letters": _letter_bits(F.col("bare_name")),
         "name_length": F.length("bare_name"),
         "word_count": F.size("words"),
@@ -186,7 +200,7 @@ def _with_crowds(rows: DataFrame, traits: DataFrame) -> DataFrame:
 def _blocks(profiles: DataFrame, keys: Column) -> DataFrame:
     """Each profile (``node``) under each ``key`` of several accounts, whose lowest is ``hub``.
 
-    Alike texts share many spellings, so of the keys that hold the same profiles one is enough.
+    Alike texts share many spellings, so keys that hold the same profiles become one.
     """
     key = F.explode(F.array_distinct(keys)).alias("key")
     block = Window.partitionBy("key")
@@ -197,22 +211,56 @@ def _blocks(profiles: DataFrame, keys: Column) -> DataFrame:
     }
     # Most keys have one holder, so counting them before the shuffle would save next to nothing.
     shared = profiles.select(F.col("place").alias("node"), "has_copies", key).withColumns(measures)
-    shared = materialize(shared.where("size > 1 OR has_copies"), "blocks")
-    blocks = shared.where("node = hub").groupBy(*measures).agg(F.min("key").alias("key"))
-    return skew_join(shared, blocks.select("key"), ["key"]).select("key", "node", "hub")
+    merged = F.xxhash64(*measures).alias("key")
+    shared = shared.where("size > 1 OR has_copies").select(merged, "node", "hub")
+    # One shuffle serves both to drop the repeats and to look up each node's sketch.
+    return shared.repartition("node").distinct()
 
 
 def _open_pairs(members: DataFrame, chance: float, min_score: float) -> DataFrame:
     """The higher and lower place of each key's pairs that may match, unless both are linked."""
-    members = _split_by_date(members, chance, min_score)
-    asking = members.where("NOT is_linked").select("key", F.col("a").alias("b"))
+    members = materialize(_split_by_date(_with_waits(members), chance, min_score), "members")
+    fields = _sketch("a", chance) | {name: F.col(name) for name in ("is_linked", "waits")}
+
+    def side(rows: DataFrame, prefix: str) -> tuple[DataFrame, _Sketch]:
+        flat = (value.alias(prefix + name) for name, value in fields.items())
+        return rows.select("key", *flat), {name: F.col(prefix + name) for name in fields}
+
+    (asking, one), (asked, other) = side(members.where("NOT waits"), "a_"), side(members, "b_")
+    once = other["waits"] | (other["place"] >= one["place"])
+    is_open = ~(one["is_linked"] & other["is_linked"])
     return (
-        many_to_many_join(asking, members, ["key"])
-        .where(F.expr("is_linked OR a.place >= b.place") & _may_match(chance, min_score))
-        .select(F.greatest(*_both("place")), F.least(*_both("place")))
+        many_to_many_join(asking, asked, ["key"])
+        .where(once & is_open & _may_match(one, other, chance, min_score))
+        .select(F.greatest(one["place"], other["place"]), F.least(one["place"], other["place"]))
     )
 
 
+def _with_waits(members: DataFrame) -> DataFrame:
+    """Add ``waits``, for one group of each key whose members needn't meet each other there.
+
+    That is the linked ones, or else a larger group of namesakes who also share a lower key. Each
+    misspelling of a common name joins only some of its keys, which keeps these from being merged.
+    """
+    groups = members.groupBy("key", F.col("a.name_hash").alias("common_name")).agg(
+        F.count("*").alias("size"),
+        F.count_if("is_linked").alias("linked"),
+        F.bit_xor(F.xxhash64("a.place", "is_linked")).alias("fingerprint"),
+    )
+    largest = F.max(F.struct("size", "fingerprint", "common_name")).alias("largest")
+    repeated = (
+        groups.groupBy("key")
+        .agg(largest, F.sum("linked").alias("linked"))
+        .where(F.col("largest.size") > F.greatest("linked", F.lit(_FEW_NAMESAKES)))
+        .withColumn("home", F.min("key").over(Window.partitionBy("largest")))
+        .where("key <> home")
+        .select("key", "largest.common_name")
+    )
+    members = skew_join(members, materialize(repeated, "namesakes"), ["key"], "left")
+    waits = F.when(present("common_name"), F.col("a.name_hash") == F.col("common_name"))
+    return members.withColumn("waits", waits.otherwise(F.col("is_linked"))).drop("common_name")
+
+
 def _split_by_date(members: DataFrame, chance: float, min_score: float) -> DataFrame:
     """Put the members of crowded keys under finer keys, one for each part of their birth date.
 
@@ -226,8 +274,6 @@ def _split_by_date(members: DataFrame, chance: float, min_score: float) -> DataF
     needs_date = F.round(best_name + best_mailbox - chance, 2) <= min_score
     crowded = members.where(needs_date).groupBy("key").count()
     crowded = materialize(crowded.where(F.col("count") > _FEW_PROFILES), "crowded-keys")
-    if crowded.isEmpty():
-        return members
 
     year, month, day = sketch["year"], sketch["month"], sketch["day"]
     parts = [(year, month), (year, day), (F.least(month, day), F.greatest(month, day))]
@@ -237,15 +283,37 @@ def _split_by_date(members: DataFrame, chance: float, min_score: float) -> DataF
     ]
     whole = F.when(F.isnull("count") | ~needs_date, key)
     split = skew_join(members, crowded, ["key"], "left").select(
-        F.explode(F.array(whole, *finer)).alias("key"), "a", "is_linked"
+        F.explode(F.array(whole, *finer)).alias("key"), "a", "is_linked", "waits"
     )
-    return materialize(split.where(present("key")), "members")
+    return split.where(present("key"))
+
+
+def _sketch(profile: str, chance: float) -> _Sketch:
+    """The numbers of a profile that ``_may_match`` compares. A missing clue is worth 0 either way.
+
+    Whatever depends on one profile alone is worked out here, and nothing is null. That keeps the
+    test of a pair small enough for the JVM to compile.
+    """
+    has = {name: F.col(f"{profile}.{name}") for name in _SKETCH}
+    numbers = {
+        "name_worth": chance - has["bare_name_crowd"],
+        "edit_share": _lost_share(F.lit(1), has["name_length"]),
+        "date_worth": chance - has["birth_date_crowd"],
+        "date_cost": _other_date_cost(chance, has["birth_date_crowd"]),
+        "mailbox_worth": _MOST_MAILBOX - 2 * has["mailbox_crowd"],
+        "mailbox_cost": _other_mailbox_cost(has["mailbox_crowd"]),
+    }
+    for name in ("place", "year", "month", "day", "name_letters", "word_count", "mailbox_letters"):
+        numbers[name] = has[name]
+    flags = {name: F.coalesce(has[name], F.lit(False)) for name in ("has_copies", "has_initial")}
+    return {name: F.coalesce(number, F.lit(0)) for name, number in numbers.items()} | flags
 
 
-def _may_match(chance: float, min_score: float) -> Column:
-    """Whether the sketches ``a`` and ``b`` leave room for a rounded score above ``min_score``."""
-    at_most = _most_name_bits(chance) + _date_bits(chance) + _most_mailbox_bits() - chance
-    return F.expr("a.place <> b.place OR a.has_copies") & (at_most > min_score - 0.01)
+def _may_match(one: _Sketch, other: _Sketch, chance: float, min_score: float) -> Column:
+    """Whether two sketches leave room for a rounded score above ``min_score``."""
+    at_most = _most_name_bits(one, other) + _date_bits(one, other) + _most_mailbox_bits(one, other)
+    is_pair = (one["place"] != other["place"]) | one["has_copies"]
+    return is_pair & (at_most > chance + min_score - 0.01)
 
 
 def _matches(places: DataFrame, profiles: DataFrame, chance: float, min_score: float) -> DataFrame:
@@ -254,15 +322,16 @@ def _matches(places: DataFrame, profiles: DataFrame, chance: float, min_score: f
     pairs = places.toDF("node", "other").distinct()
     pairs = skew_join(pairs, sides.toDF("other", "b"), ["other"])
     pairs = skew_join(pairs, sides.toDF("node", "a"), ["node"])
+    sketches = _sketch("a", chance), _sketch("b", chance)
     bits = {
         "name_bits": _name_bits(chance),
-        "date_bits": _date_bits(chance),
+        "date_bits": _date_bits(*sketches),
         "mailbox_bits": _mailbox_bits(),
     }
     # Exploding one element keeps the filter on the score from computing the bits a second time.
     once = F.explode(F.array(F.struct(*(clue.alias(name) for name, clue in bits.items()))))
     scored = (
-        _with_name_edits(pairs.where(_may_match(chance, min_score)))
+        _with_name_edits(pairs.where(_may_match(*sketches, chance, min_score)))
         .select("a", "b", once.alias("bits"))
         .withColumn("score", F.round(sum(F.col("bits")[name] for name in bits) - chance, 2))
     )
@@ -376,32 +445,40 @@ def _fewest_edits(letters: Column, others: Column) -> Column:
     return F.greatest(_surplus(letters, others), _surplus(others, letters))
 
 
+def _lost_share(edits: Column, letters: Column) -> Column:
+    return edits * (1.5 + 6 / letters) / letters
+
+
 def _rarity_bits(chance: float, edits: Column) -> Column:
     """What is left of two names' rarity after so many edits."""
     letters = F.greatest(*_both("name_length"))
-    return (chance - _crowd("bare_name")) * (1 - edits * (1.5 + 6 / letters) / letters)
+    return (chance - _crowd("bare_name")) * (1 - _lost_share(edits, letters))
+
 
+def _lesser(one: _Sketch, other: _Sketch, name: str) -> Column:
+    return F.least(one[name], other[name])
 
-def _most_name_bits(chance: float) -> Column:
+
+def _most_name_bits(one: _Sketch, other: _Sketch) -> Column:
     """At least ``_name_bits``, from sketches."""
-    one, other, letters = F.col("a"), F.col("b"), _both("name_letters")
 
-    def may_be_among(some: Column, others: Column) -> Column:
+    def may_be_among(some: _Sketch, others: _Sketch) -> Column:
         """Each word may bring one new letter, or any number if an initial stands for it."""
         new = _surplus(*(F.shiftleft(side["name_letters"], 32) for side in (some, others)))
         return (some["word_count"] > 1) & (others["has_initial"] | (new <= some["word_count"]))
 
+    letters = one["name_letters"], other["name_letters"]
     shortened = may_be_among(one, other) | may_be_among(other, one)
     edits = F.least(_fewest_edits(*letters), F.when(shortened, 2))
-    bits = F.greatest(_rarity_bits(chance, edits), F.lit(-_OTHER_NAME))
-    return F.when(any_of([side.isNull() for side in letters]), 0).otherwise(bits)
+    rarity = _lesser(one, other, "name_worth") * (1.0 - edits * _lesser(one, other, "edit_share"))
+    return F.greatest(rarity, F.lit(-_OTHER_NAME))
 
 
-def _most_mailbox_bits() -> Column:
+def _most_mailbox_bits(one: _Sketch, other: _Sketch) -> Column:
     """At least ``_mailbox_bits``, from sketches."""
-    letters = _both("mailbox_letters")
-    bits = _mailbox_worth(F.lit(_MOST_MAILBOX), _fewest_edits(*letters))
-    return F.when(any_of([side.isNull() for side in letters]), 0).otherwise(bits)
+    edits = _fewest_edits(one["mailbox_letters"], other["mailbox_letters"])
+    bits = _lesser(one, other, "mailbox_worth") - _MAILBOX_EDIT * edits
+    return F.greatest(bits, -_lesser(one, other, "mailbox_cost"))
 
 
 def _is_among(word: Column, others: Column, edits: int) -> Column:
@@ -450,22 +527,22 @@ def _name_bits(chance: float) -> Column:
     return F.when(name.isNull() | other_name.isNull(), 0).otherwise(bits)
 
 
-def _date_bits(chance: float) -> Column:
-    (year, other_year), crowd = _both("year"), _crowd("birth_date")
-    (month, other_month), (day, other_day) = _both("month"), _both("day")
-    agreements = year == other_year, month == other_month, day == other_day
-    equal_parts = sum(agrees.cast("int") for agrees in agreements)
-    swapped = (year == other_year) & (month == other_day) & (day == other_month)
-    # A date that a large share of people have is a placeholder, and hardly speaks against a match.
-    against = _OTHER_DATE / (1 + F.pow(2, _OTHER_DATE + crowd - chance))
+def _date_bits(one: _Sketch, other: _Sketch) -> Column:
+    year, month, day = (one[part] == other[part] for part in ("year", "month", "day"))
+    swapped = (one["month"] == other["day"]) & (one["day"] == other["month"])
+    worth = _lesser(one, other, "date_worth")
     return (
-        F.when(year.isNull() | other_year.isNull(), 0)
-        .when(equal_parts == 3, chance - crowd)
-        .when((equal_parts == 2) | swapped, chance - crowd - _DATE_SLIP)
-        .otherwise(-against)
+        F.when(year & month & day, worth)
+        .when((year & (month | day | swapped)) | (month & day), worth - _DATE_SLIP)
+        .otherwise(0 - _lesser(one, other, "date_cost"))
     )
 
 
+def _other_date_cost(chance: float, crowd: Column) -> Column:
+    """A date that very many people have is a placeholder, and hardly speaks against a match."""
+    return _OTHER_DATE / (1 + F.pow(2, _OTHER_DATE + crowd - chance))
+
+
 def _mailbox_bits() -> Column:
     """A mailbox counts for what it says beyond the name, and little if many people use it."""
 
@@ -477,10 +554,11 @@ def _mailbox_bits() -> Column:
     news = _MAILBOX_STYLE + _MAILBOX_CHARACTER * F.least(beyond_name(mailbox), beyond_name(other))
     numbered = (stem != mailbox) | (other_stem != other)
     edits = F.least(_edits(mailbox, other), F.when(numbered, _edits(stem, other_stem) + 1))
-    bits = _mailbox_worth(F.least(news, F.lit(_MOST_MAILBOX)), edits)
+    crowd = _crowd("mailbox")
+    worth = F.least(news, F.lit(_MOST_MAILBOX)) - 2 * crowd
+    bits = F.greatest(worth - _MAILBOX_EDIT * edits, -_other_mailbox_cost(crowd))
     return F.when(mailbox.isNull() | other.isNull(), 0).otherwise(bits)
 
 
-def _mailbox_worth(news: Column, edits: Column) -> Column:
-    crowd = _crowd("mailbox")
-    return F.greatest(news - 2 * crowd - _MAILBOX_EDIT * edits, -_OTHER_MAILBOX / F.pow(2, crowd))
+def _other_mailbox_cost(crowd: Column) -> Column:
+    return _OTHER_MAILBOX / F.pow(2, crowd)
