@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_shop
 from tests.plain_graphs import distances_from, nearest_by_search, neighbours_of
-from tests.support import assert_rows, customer, customer_table, exactly
+from tests.support import assert_rows, customer, customer_table, exactly, final_plan
 from tillroll.functions.text import tax_id_key
 from tillroll.plans.customers import matching, queries
 from tillroll.sources import tables
@@ -209,6 +209,23 @@ def test_accounts_that_both_have_a_tax_id_do_not_meet(spark, monkeypatch):
     assert sum(met) < 5 * len(accounts)
 
 
+def test_a_long_name_is_not_compared_with_all_who_share_a_word(spark, monkeypatch):
+    compared, dice = rows_returned(monkeypatch, "_with_name_edits"), random.Random(3)
+    families = [made_up_word(dice) for _ in range(40)]
+    names = [f"{made_up_word(dice)} {family}" for family in families * 10]
+    names += [f"Marcia {families[0]}", f"Marcia {' de '.join(families)}"]
+    accounts = [customer(n, name, "2006-01-01") for n, name in enumerate(names)]
+    assert_rows(matches(spark, accounts), [(401, 400)])
+    assert sum(compared) < len(accounts) / 10
+
+
+def test_accounts_in_one_file_are_spread_before_they_are_tidied(spark, tmp_path):
+    customer_table(spark, [customer(1), customer(2)]).coalesce(1).write.parquet(f"{tmp_path}/one")
+    plan = final_plan(matching._traits(spark.read.parquet(f"{tmp_path}/one")))
+    above, spread, below = plan.partition("RoundRobinPartitioning")
+    assert spread and "translate" in above and "translate" not in below
+
+
 def test_a_least_score_loses_no_pair_above_it(spark):
     dice = random.Random(7)
 

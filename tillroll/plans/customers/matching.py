@@ -43,6 +43,7 @@ _SKETCH = (
     *(f"{clue}_crowd" for clue in _COUNTED_BY),
     *("year", "month", "day"),
     *("name_hash", "name_letters", "name_length", "word_count", "has_initial", "mailbox_letters"),
+    *("word_classes", "first_word_class"),
 )
 # Up to this many profiles of a key, meeting each other costs less than a row for each date part.
 _FEW_PROFILES = 64
@@ -149,6 +150,9 @@ def _traits(customers: DataFrame) -> DataFrame:
     has_tax_id = F.bool_or(tax_id_key("tax_id").isNotNull()).alias("has_tax_id")
     forms = (
         customers.where(present("customer_id"))
+        .select("customer_id", "name", "birth_date", "email")
+        # A million accounts fit one row group, and tidying them costs far more than moving them.
+        .hint("rebalance")
         .withColumn("email", F.regexp_replace("email", at_typed_as_dot, "$1@$2"))
         .select(
             "customer_id",
@@ -182,6 +186,8 @@ def _profiles(traits: DataFrame) -> DataFrame:
         "name_length": F.length("bare_name"),
         "word_count": F.size("words"),
         "has_initial": F.exists("words", lambda word: F.length(word) == 1),
+        "word_classes": _word_bits(F.col("words")),
+        "first_word_class": _word_bits(F.slice("words", 1, 1)),
         # Without digits, these are the letters of the stem as well.
         "mailbox_letters": _letter_bits(F.regexp_replace("mailbox", "[0-9]", "")),
     }
@@ -295,9 +301,13 @@ def _sketch(profile: str, chance: float) -> _Sketch:
     test of a pair small enough for the JVM to compile.
     """
     has = {name: F.col(f"{profile}.{name}") for name in _SKETCH}
+    is_spelt_out = has["name_letters"].isNotNull() & ~has["has_initial"]
     numbers = {
         "name_worth": chance - has["bare_name_crowd"],
         "edit_share": _lost_share(F.lit(1), has["name_length"]),
+        # An initial may stand for any word, and a missing name contradicts none.
+        "words": F.when(is_spelt_out, has["word_classes"]).otherwise(-1),
+        "first_word": F.when(is_spelt_out, has["first_word_class"]).otherwise(-1),
         "date_worth": chance - has["birth_date_crowd"],
         "date_cost": _other_date_cost(chance, has["birth_date_crowd"]),
         "mailbox_worth": _MOST_MAILBOX - 2 * has["mailbox_crowd"],
@@ -436,6 +446,16 @@ def _letter_bits(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
 
 
+def _word_bits(words: Column) -> Column:
+    """Which of 64 classes of words a name has."""
+
+    def add(held: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), 64))
+        return held.bitwiseOR(bit)
+
+    return F.aggregate(words, F.lit(0).cast("long"), add)
+
+
 def _surplus(letters: Column, others: Column) -> Column:
     return F.bit_count(letters.bitwiseAND(F.bitwise_not(others)))
 
@@ -467,11 +487,16 @@ def _most_name_bits(one: _Sketch, other: _Sketch) -> Column:
         new = _surplus(*(F.shiftleft(side["name_letters"], 32) for side in (some, others)))
         return (some["word_count"] > 1) & (others["has_initial"] | (new <= some["word_count"]))
 
+    def has_first_word_of(some: _Sketch, others: _Sketch) -> Column:
+        return some["words"].bitwiseAND(others["first_word"]) != 0
+
     letters = one["name_letters"], other["name_letters"]
     shortened = may_be_among(one, other) | may_be_among(other, one)
     edits = F.least(_fewest_edits(*letters), F.when(shortened, 2))
     rarity = _lesser(one, other, "name_worth") * (1.0 - edits * _lesser(one, other, "edit_share"))
-    return F.greatest(rarity, F.lit(-_OTHER_NAME))
+    may_agree = has_first_word_of(one, other) & has_first_word_of(other, one)
+    given_name = F.when(may_agree | (letters[0] == letters[1]), 0).otherwise(_OTHER_GIVEN_NAME)
+    return F.greatest(rarity - given_name, F.lit(-_OTHER_NAME))
 
 
 def _most_mailbox_bits(one: _Sketch, other: _Sketch) -> Column:
