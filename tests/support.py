@@ -192,6 +192,15 @@ def final_plan(result: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the tasks of some work read from files, by Spark's own task metrics."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of some work wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     work()
@@ -199,4 +208,6 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
     started = range(first_job, context.dagScheduler().numTotalJobs())
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, started)
     stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets its skipped stages first, and these ran no task.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
