@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, frame, month, order, order_table
+from tests.support import assert_rows, frame, month, order, order_table, rows_scanned
 from tillroll import filesystem, workspace
 from tillroll.plans.sales.refresh import RunningTotals
 from tillroll.sources.logs import REMOVED, BucketedLog, KeyedTable
@@ -87,6 +87,15 @@ def test_a_log_keeps_every_row_when_a_merge_is_stopped(spark, tmp_path, stop_bef
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 1
 
 
+@pytest.mark.parametrize("estimate, scanned", [(None, 2), (2, 2), (1_000_000, 0)])
+def test_an_estimate_of_many_keys_saves_a_lookup_one_pass(spark, tmp_path, estimate, scanned):
+    log = BucketedLog(spark, str(tmp_path), "id")
+    log.append(spark.range(10), 0)
+    wanted = log.append(spark.range(9, 11), 1)
+    assert rows_scanned(spark, lambda: log.touched_by(wanted, estimate)) == scanned
+    assert_rows(log.look_up(wanted, 1, estimate), [(9,)])
+
+
 MONTHS = ["2025-01", "2025-02", "2025-03", "2025-04"]
 SPENT = [(0, 1, 50), (0, 2, 40), (0, None, 30), (0, 3, None), (1, 1, -45), (2, 3, 35), (3, 1, 90)]
 LEADERS = [

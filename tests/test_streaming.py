@@ -20,7 +20,7 @@ from tests.support import (
     payment_table,
     rows_scanned,
 )
-from tillroll.operators.frames import decimals_as_doubles
+from tillroll.operators.frames import decimals_as_doubles, union_all
 from tillroll.plans.catalog import equivalent_sql
 from tillroll.sources import tables
 from tillroll.streaming import queries
@@ -129,6 +129,60 @@ def test_a_batch_of_one_row_reads_little_of_what_is_stored(spark, tmp_path, job_
     assert job.result().count() == result_rows
 
 
+def numbered(template, first: int, last: int, step: int = 1):
+    """The template's rows once for each order id of a range."""
+    serials = template.sparkSession.range(first, last, step)
+    return serials.join(template).withColumn("order_id", F.col("id").cast("string")).drop("id")
+
+
+def rows_scanned_by_month(job, *delivered) -> list[int]:
+    """How many rows the job reads for each month's delivery."""
+    replays, scanned = [by_month(table) for table in delivered], []
+    streams = [replay.stream for replay in replays]
+    for delivery in sorted({name for replay in replays for name in replay.pending()}):
+        for replay in replays:
+            replay.release([delivery])
+        scanned.append(rows_scanned(job.spark, lambda: job.catch_up(*streams)))
+    return scanned
+
+
+def test_a_large_batch_of_orders_is_logged_and_looked_up_in_few_passes(spark, tmp_path):
+    size = 20_000
+    orders, payments = [], []
+    for first, arrived in [(0, "2025-03"), (size, "2025-04")]:
+        decline = payment_table(spark, [payment(approved=False, arrived=arrived)])
+        orders.append(numbered(order_table(spark, [order(arrived=arrived)]), first, first + size))
+        payments.append(numbered(decline, first, first + size, step=100))
+    job = DeclinedOrders(spark, str(tmp_path))
+    march, april = rows_scanned_by_month(job, union_all(orders), union_all(payments))
+    # Orders are logged, counted and joined. In April each month's are also read for one lookup.
+    assert march < 3.2 * size and april < 5.2 * size
+    assert job.result().count() == 2 * size / 100
+
+
+def test_declines_pair_with_repeated_and_odd_orders_across_a_merge(spark, tmp_path):
+    def declined(order_id, arrived, **values):
+        return payment(order_id, approved=False, arrived=arrived, **values)
+
+    orders = [order("monthly", arrived=f"2025-0{n}") for n in range(1, 10)]
+    orders += [order("late", price=None, state=None, arrived="2025-09")] * 2
+    orders += [order(None), order("timeless", time=None), order(""), order("paid")]
+    payments = [declined("monthly", "2025-02"), declined("monthly", "2025-09")]
+    payments += [declined("late", "2025-01", method=None)] * 2
+    payments += [declined(order_id, "2025-03") for order_id in (None, "timeless", "", "unknown")]
+    payments += [declined("paid", "2025-03", time=None), payment("paid")]
+    job = DeclinedOrders(spark, str(tmp_path))
+    results = month_by_month(job, order_table(spark, orders), payment_table(spark, payments))
+    assert [len(result) for result in results] == [0, 2, 4, 5, 6, 7, 8, 9, 23]
+    assert_rows(
+        [row[:4] for row in results[-1]],
+        [("monthly", "AA", "CARD", 10)] * 18
+        + [("late", None, None, None)] * 4
+        + [("", "AA", "CARD", 10)],
+    )
+    assert (job.orders.read().count(), job.declines.read().count()) == (13, 7)
+
+
 def test_a_late_order_bridges_two_sessions(spark, tmp_path):
     arrivals = zip(["10:00", "11:00", "10:30", "09:45"], ["2025-03"] * 2 + ["2025-04", "2025-05"])
     rows = [order(time=f"2025-03-10T{time}", arrived=arrived) for time, arrived in arrivals]

@@ -20,6 +20,8 @@ REMOVED = "_removed"
 
 _VERSION = "_version"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+# With this many keys for each bucket, under 2% of the buckets are left untouched.
+_KEYS_TO_FILL_A_BUCKET = 4
 
 
 class BucketedLog:
@@ -56,8 +58,14 @@ class BucketedLog:
         """Whether that version was written to its end."""
         return self._appended.has(version)
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """Whether ``BUCKET`` is that of any of these rows, as a filter that reaches the scan."""
+    def touched_by(self, rows: DataFrame, keys: int | None = None) -> Column:
+        """Whether ``BUCKET`` is that of any of these rows, as a filter that reaches the scan.
+
+        Given an estimate of their different ``keys`` at which hardly a bucket could be skipped, the
+        rows aren't read and every bucket passes.
+        """
+        if keys is not None and keys >= _KEYS_TO_FILL_A_BUCKET * self._buckets:
+            return F.lit(True)
         touched = sorted(row[0] for row in rows.select(self.bucket()).distinct().collect())
         return F.expr(f"{BUCKET} IN ({', '.join(map(str, touched or [-1]))})")
 
@@ -70,9 +78,12 @@ class BucketedLog:
         rows = rows if buckets is None else rows.where(buckets)
         return self._settled(rows, whole=True).drop(BUCKET, _VERSION, REMOVED)
 
-    def look_up(self, rows: DataFrame, before: int) -> DataFrame:
-        """What the table held, before a version, under the keys of these rows."""
-        stored = self.read(before, self.touched_by(rows))
+    def look_up(self, rows: DataFrame, before: int, keys: int | None = None) -> DataFrame:
+        """What the table held, before a version, under the keys of these rows.
+
+        An estimate of their different ``keys`` may save a pass, and never changes the result.
+        """
+        stored = self.read(before, self.touched_by(rows, keys))
         return skew_join(stored, rows.select(self._key).distinct(), [self._key], "left_semi")
 
     def _settled(self, rows: DataFrame, whole: bool) -> DataFrame:

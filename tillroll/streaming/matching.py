@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
@@ -18,6 +18,23 @@ from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.base import StreamingJob
 from tillroll.workspace import materialize
 
+_ATTEMPT = ("payment_method", "processed_at")
+
+
+def _orders_in(rows: DataFrame) -> DataFrame:
+    return rows.where(~present("declined")).drop("declined", *_ATTEMPT)
+
+
+def _declines_in(rows: DataFrame) -> DataFrame:
+    return rows.where(present("declined")).select("order_id", *_ATTEMPT)
+
+
+class _OrderLog(BucketedLog):
+    """Takes a batch with its declines, but keeps only the orders when it is read or merged."""
+
+    def _settled(self, rows: DataFrame, whole: bool) -> DataFrame:
+        return _orders_in(rows) if "declined" in rows.columns else rows
+
 
 class DeclinedOrders(StreamingJob):
     """Appends each declined but legitimate payment with its order, once both have arrived.
@@ -36,7 +53,7 @@ class DeclinedOrders(StreamingJob):
         after: timedelta = timedelta(days=30),
     ) -> None:
         super().__init__(spark, folder)
-        self.orders = BucketedLog(spark, f"{folder}/orders", "order_id")
+        self.orders = _OrderLog(spark, f"{folder}/orders", "order_id")
         self.declines = BucketedLog(spark, f"{folder}/declines", "order_id")
         self.output = VersionedTable(spark, f"{folder}/pairs")
         self._before, self._after = duration(before), duration(after)
@@ -46,22 +63,24 @@ class DeclinedOrders(StreamingJob):
             "order_id", "state", order_total().alias("total_amount"), "created_at"
         )
         payment_side = declined_legitimate(payments.where(present("order_id", "processed_at")))
-        both = [order_side, payment_side.select("order_id", "payment_method", "processed_at")]
-        return union_all(both)
+        # A scan of one side skips the other's files by this flag; it can't by a time without zone.
+        payment_side = payment_side.select("order_id", *_ATTEMPT, F.lit(True).alias("declined"))
+        return union_all([order_side, payment_side])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         created, processed = F.col("created_at"), F.col("processed_at")
-        attempt = ("payment_method", "processed_at")
-        new_orders = self.orders.append(batch.where(created.isNotNull()).drop(*attempt), number)
-        new_declines = batch.where(processed.isNotNull()).select("order_id", *attempt)
-        new_declines = self.declines.append(new_declines, number)
+        arrived, id_counts = self._log(batch, number)
+        new_orders = _orders_in(arrived)
+        new_declines = self.declines.append(_declines_in(arrived), number)
 
         # The order's age as a key pairs new with all and old with new, but never old with old.
         orders = new_orders.withColumn("new_order", F.lit(True))
         declines = new_declines.withColumn("new_order", F.explode(F.lit([True, False])))
         if number:
-            old_orders = materialize(self.orders.look_up(new_declines, number), "old-orders")
-            old_declines = materialize(self.declines.look_up(new_orders, number), "old-declines")
+            old_orders = self.orders.look_up(new_declines, number, id_counts.get("declines"))
+            old_orders = materialize(old_orders, "old-orders")
+            old_declines = self.declines.look_up(new_orders, number, id_counts.get("orders"))
+            old_declines = materialize(old_declines, "old-declines")
             orders = orders.unionByName(old_orders.withColumn("new_order", F.lit(False)))
             declines = declines.unionByName(old_declines.withColumn("new_order", F.lit(True)))
         pairs = (
@@ -71,6 +90,23 @@ class DeclinedOrders(StreamingJob):
         )
         self.output.commit(pairs, number)
 
+    def _log(self, batch: DataFrame, number: int) -> tuple[DataFrame, dict[str, int]]:
+        """Log both sides in one pass, since each use of a batch reads both streams' files again.
+
+        Returns a scan of the rows, and about how many order ids each side has. Those are counted
+        while writing, so there are no counts if an earlier attempt has logged the batch.
+        """
+        if self.orders.has(number):
+            return self.orders.append(batch, number), {}
+        ids, declined = F.col("order_id"), present("declined")
+        id_counts = Observation()
+        batch = batch.observe(
+            id_counts,
+            F.approx_count_distinct(F.when(~declined, ids)).alias("orders"),
+            F.approx_count_distinct(F.when(declined, ids)).alias("declines"),
+        )
+        return self.orders.append(batch, number), id_counts.get
+
 
 class UnpaidOrders(StreamingJob):
     """Keeps the list of orders that got no approved payment within ``term``.
