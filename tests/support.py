@@ -200,6 +200,11 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many compressed bytes the tasks of some work wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
 def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()

@@ -112,6 +112,20 @@ def test_the_decline_summary_counts_every_pair(run):
     )
 
 
+def test_baskets_ignore_incomplete_and_repeated_rows(run):
+    bought = [(1, "tea"), (1, "TEA"), (1, ""), (1, None), (2, "Tea"), (2, ""), (2, "tea ")]
+    bought += [(3, "tea"), (4, None), (None, "tea"), (None, "")]
+    orders = [order(customer=who, product=what) for who, what in bought] * 2
+    orders += [order(customer=5, product=what, time=None) for what in ("tea", "")]
+    result = run("products_bought_together", "*", shop_orders=orders)
+    assert_rows(result, [("", "TEA", 2, 2, 3, 1.0)])
+
+
+@pytest.mark.parametrize("orders", [[], [order(customer=1), order(customer=2)]])
+def test_no_basket_of_two_products_gives_no_pair(run, orders):
+    assert_rows(run("products_bought_together", "*", shop_orders=orders), [])
+
+
 def test_a_decline_matches_from_one_day_before_to_thirty_after(run):
     inside = ["2025-03-09T12:00", "2025-04-09T12:00"]
     outside = ["2025-03-09T11:59:59.999999", "2025-04-09T12:00:00.000001"]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_graphs import distances_from, nearest_by_search, neighbours_of
-from tests.support import assert_rows, final_plan, frame, money
+from tests.support import assert_rows, bytes_shuffled, final_plan, frame, money
 from tillroll.functions.money import whole_percent
 from tillroll.operators import graphs, quantiles, ranking
 from tillroll.operators.cooccurrence import frequent_pairs
@@ -218,6 +218,36 @@ def test_a_huge_basket_is_not_expanded(spark):
     assert_rows(found.count(), [(1, 2, 50_000)])
 
 
+def test_names_are_not_shuffled_with_pairs_that_turn_out_rare(spark):
+    """Baskets are lines through a grid of items, so only the repeated line has frequent pairs."""
+    side = 31
+    lines = [(0, 0), *itertools.product(range(4), range(side))]
+    rows = [
+        (number, x * side + (slope * x + offset) % side)
+        for number, (slope, offset) in enumerate(lines)
+        for x in range(side)
+    ]
+
+    def shuffled(item) -> int:
+        contents, found = frame(spark, rows, "basket int, item int").withColumn("item", item), []
+        written = bytes_shuffled(spark, lambda: found.extend(frequent_pairs(contents).collect()))
+        assert len(found) == math.comb(side, 2)
+        return written
+
+    long_names = F.sha2(F.col("item").cast("string"), 512)
+    assert shuffled(long_names) - shuffled(F.col("item")) < 5 * len(rows) * 128
+
+
+def test_items_that_tie_for_their_widest_basket_lose_no_count(spark):
+    baskets = ["abc", "abc", "abd", "cd", "cd", "e", "e", "af"]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    assert_rows(
+        frequent_pairs(frame(spark, rows, "basket int, item string")),
+        [("a", "b", 3, 4, 3, 8), ("a", "c", 2, 4, 4, 8)]
+        + [("b", "c", 2, 3, 4, 8), ("c", "d", 2, 4, 3, 8)],
+    )
+
+
 def tangled_memberships(chain: int) -> list[tuple[int, str]]:
     """A chain in random order, a key held by many, and a sparse tangle with cycles."""
     rng = random.Random(6)

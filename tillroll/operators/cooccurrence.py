products_bought_together: shuffle codes instead of names

Symptom: The query shuffled 293 MB for 0.04 GB of orders.
Evidence: At 1.16 million orders, candidate pairs took 119 MB because each carried both products' names and widest baskets. Another 106 MB came from joining named basket members to their widths twice.
Fix: Give products and baskets integer codes, join members to widths once and keep that narrow table for the later steps. Names and counts are attached only to pairs that turn out frequent. No broadcast is forced.
Effect: at 1 GB of input CPU 529 -> 483 s, shuffle 1.93 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 1739 -> 1445 s, shuffle 9.78 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.69 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 712 -> 610 s, shuffle 1.86 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.41 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -20,39 +20,54 @@ def frequent_pairs(contents: DataFrame, min_baskets: int = 2, tile_width: int =
     item is first taken out of its widest basket. That empties a lone huge basket, and leaves of
     two only their overlap, whose pairs all belong in the result. The one basket that a remaining
     pair may have lost is then looked up, which makes the counts exact.
+
+    Items and baskets are replaced by integer codes once, and only frequent pairs are named again.
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2")
     members = materialize(contents.select("basket", "item").distinct(), "baskets")
-    widths = materialize(members.groupBy("basket").agg(F.count("*").alias("width")), "widths")
-    sized = skew_join(members, widths, ["basket"])
+    widths = materialize(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("width"))
+        .withColumn("basket_code", F.monotonically_increasing_id()),
+        "widths",
+    )
     items = materialize(
-        sized.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.max(F.struct("width", "basket")).alias("widest"))
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
         .withColumn("code", F.monotonically_increasing_id()),
         "items",
     )
+    coded = skew_join(skew_join(members, items, ["item"]), widths.where("width > 1"), ["basket"])
+    coded = materialize(coded.selectExpr("basket_code AS basket", "width", "code"), "coded")
+    # The maximum of a struct takes a sort, so the rows are first reduced to one for each width.
+    widest = materialize(
+        coded.groupBy("code", "width")
+        .agg(F.max("basket").alias("basket"))
+        .groupBy("code")
+        .agg(F.max(F.struct("width", "basket")).alias("widest")),
+        "widest",
+    )
 
-    narrowed = skew_join(sized.where("width > 1"), items, ["item"]).where("basket <> widest.basket")
+    narrowed = skew_join(coded, widest, ["code"]).where("basket <> widest.basket")
     candidates = _count_in_tiles(narrowed.select("basket", "width", "code"), tile_width)
+    pairs = _add_withheld_basket(candidates, coded, widest)
+    pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
     for side in ("a", "b"):
-        described = items.select(F.col("code").alias(f"{side}_code"), F.struct("*").alias(side))
-        candidates = skew_join(candidates, described, [f"{side}_code"])
+        # Nothing before or after is grouped by this key, so a hot item is split in a plain join.
+        named = F.struct("item", "baskets").alias(side)
+        pairs = pairs.join(items.select(F.col("code").alias(f"{side}_code"), named), f"{side}_code")
 
     # Structs order by their first member, the item.
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    return (
-        _add_withheld_basket(candidates, members, items)
-        .where(F.col("pair_baskets") >= min_baskets)
-        .select(
-            first["item"].alias("item_a"),
-            second["item"].alias("item_b"),
-            "pair_baskets",
-            first["baskets"].alias("a_baskets"),
-            second["baskets"].alias("b_baskets"),
-            F.lit(widths.count()).cast("long").alias("all_baskets"),
-        )
+    return pairs.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        "pair_baskets",
+        first["baskets"].alias("a_baskets"),
+        second["baskets"].alias("b_baskets"),
+        F.lit(widths.count()).cast("long").alias("all_baskets"),
     )
 
 
@@ -64,8 +79,11 @@ def _count_in_tiles(members: DataFrame, tile_width: int) -> DataFrame:
     """
     tiles = F.ceil(F.col("width") / tile_width)
     tile, low, high, code = F.col("tile"), F.col("low"), F.col("high"), F.col("code")
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = (
         members.withColumn("tile", F.pmod(F.xxhash64("code"), tiles))
+        # Collecting sorts a task's rows, and a scan packs millions of such narrow ones into a task.
+        .repartition(partitions, "basket", "tile")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy("basket", "low", "high")
@@ -84,17 +102,23 @@ def _count_in_tiles(members: DataFrame, tile_width: int) -> DataFrame:
     )
 
 
-def _add_withheld_basket(candidates: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
+def _add_withheld_basket(candidates: DataFrame, members: DataFrame, widest: DataFrame) -> DataFrame:
     """Of the two items' widest baskets, only the narrower can hold both; count it if it does."""
-    withheld = items.select(F.col("widest.basket").alias("basket")).distinct()
-    held = skew_join(members, withheld, ["basket"], "left_semi").withColumn("held", F.lit(1))
-    other_item = F.when(F.col("a.widest") < F.col("b.widest"), F.col("b.item"))
-    probes = candidates.withColumns(
-        {
-            "basket": F.least("a.widest", "b.widest")["basket"],
-            "item": other_item.otherwise(F.col("a.item")),
-        }
+    withheld = widest.select(F.col("widest.basket").alias("basket")).distinct()
+    held = skew_join(members, withheld, ["basket"], "left_semi")
+    held = held.select("basket", F.col("code").alias("b_code"), F.lit(1).alias("held"))
+    for side in ("a", "b"):
+        described = F.struct("widest", "code").alias(side)
+        described = widest.select(F.col("code").alias(f"{side}_code"), described)
+        candidates = skew_join(candidates, described, [f"{side}_code"])
+
+    narrower, wider = F.least("a", "b"), F.greatest("a", "b")
+    probes = candidates.select(
+        narrower["widest"]["basket"].alias("basket"),
+        narrower["code"].alias("a_code"),
+        wider["code"].alias("b_code"),
+        "pair_baskets",
     )
-    return skew_join(probes, held, ["basket", "item"], "left").withColumn(
-        "pair_baskets", F.col("pair_baskets") + F.zeroifnull("held")
+    return skew_join(probes, held, ["basket", "b_code"], "left").select(
+        "a_code", "b_code", (F.col("pair_baskets") + F.zeroifnull("held")).alias("pair_baskets")
     )
