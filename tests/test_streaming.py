@@ -207,6 +207,41 @@ def test_orders_enter_and_leave_the_overdue_list(spark, tmp_path):
     assert [len(result) for result in results] == [0, 0, 1, 0]
 
 
+def test_orders_that_are_paid_in_time_are_read_once(spark, tmp_path):
+    size = 2_000
+    orders, payments = [], []
+    for first, arrived in [(0, "2025-03"), (size, "2025-04")]:
+        placed = order_table(spark, [order(time=f"{arrived}-10T12:00", arrived=arrived)])
+        paid = payment_table(spark, [payment(time=f"{arrived}-10T13:00", arrived=arrived)])
+        orders.append(numbered(placed, first, first + size))
+        payments.append(numbered(paid, first + 10, first + size))
+    job = UnpaidOrders(spark, str(tmp_path))
+    scanned = rows_scanned_by_month(job, union_all(orders), union_all(payments))
+    assert max(scanned) < 2.1 * size
+    assert_rows(job.result().select("order_id"), [(str(serial),) for serial in range(10)])
+
+
+def test_waiting_orders_are_replaced_by_their_updates_among_odd_rows(spark, tmp_path):
+    orders = [order(name) for name in ("untouched", "resent", "earlier", "paid", "late", "", None)]
+    orders += [order("resent"), order("resent", arrived="2025-04"), order("timeless", time=None)]
+    orders += [order("earlier", time="2025-03-09T02:30", arrived="2025-04")]
+    payments = [payment("paid", arrived="2025-04"), payment("untouched", time=None)] * 2
+    payments += [payment("resent", approved=None, arrived="2025-04")]
+    payments += [payment("late", time="2025-03-20T12:00", arrived="2025-05")]
+    # A batch with only earlier times, or none, doesn't turn the clock back.
+    payments += [payment(None, time="2025-01-01T00:00", arrived="2025-06")]
+    orders += [order("delayed", arrived="2025-07"), order(None, arrived="2025-08")]
+    job = UnpaidOrders(spark, str(tmp_path))
+    results = month_by_month(job, order_table(spark, orders), payment_table(spark, payments))
+    assert [len(result) for result in results] == [0, 0, 5, 5, 6, 6]
+    usual = at("2025-03-10T12:00"), at("2025-03-13T12:00")
+    assert_rows(
+        results[-1],
+        [(name, *usual) for name in ("untouched", "resent", "late", "", "delayed")]
+        + [("earlier", at("2025-03-09T02:30"), at("2025-03-12T02:30"))],
+    )
+
+
 def test_a_customer_leaves_the_top_and_returns(spark, tmp_path):
     spent = [(1, 50, "2025-01"), (2, 40, "2025-01"), (1, -20, "2025-02"), (1, 15, "2025-03")]
     rows = [order(customer=who, price=price, arrived=arrived) for who, price, arrived in spent]

stream_unpaid_orders: go over each batch once

Symptom: Every batch of updated orders was written out whole and read back up to five times.
Evidence: At 1.16 million orders and 1.01 million payments, those passes read 5.07 of 9.75 million rows: one for the clock, one for each table, and two for the same anti join with the waiting orders.
Fix: Merge the batch with the waiting orders once, take the clock in that same pass, and keep only orders that are unpaid or may have to leave the list. Both tables are written from that remainder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 684 s, shuffle 3.39 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.22 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3512 -> 3346 s, shuffle 20.36 -> 19.77 GB, spill 0.00 -> 0.00 GB, read 23.11 -> 13.27 GB, longest task 87 -> 92 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 810 -> 754 s, shuffle 3.39 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import present
@@ -117,7 +117,6 @@ class UnpaidOrders(StreamingJob):
     """
 
     output_mode = "update"
-    reuses_batch = True
 
     def __init__(
         self, spark: SparkSession, folder: str, term: timedelta = timedelta(hours=72)
@@ -146,25 +145,41 @@ class UnpaidOrders(StreamingJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        times = batch.select("clock")
-        orders = batch.where(present("created_at")).select(
+        orders = batch.select(
             "order_id",
             "created_at",
             "due_at",
             (F.col("paid_at") <= F.col("due_at")).eqNullSafe(True).alias("paid"),
+            "clock",
         )
         paid, may_be_listed = F.col("paid"), F.lit(False)
         earlier_clock = self.clock.latest(before=number)
         if earlier_clock is not None:
-            times = times.unionByName(earlier_clock)
-            untouched = self.waiting.latest(before=number).join(batch, "order_id", "left_anti")
-            orders = orders.unionByName(untouched)
+            orders = _with_untouched(orders, self.waiting.latest(before=number))
+            orders = union_all([orders, earlier_clock])
             may_be_listed = _is_due(earlier_clock)
 
-        due = _is_due(self.clock.commit(times.agg(F.max("clock").alias("clock")), number))
+        # One pass over the batch tells the time and drops the orders that neither table needs.
+        latest = Observation()
+        orders = orders.observe(latest, F.max("clock").cast("string").alias("clock")).drop("clock")
+        needed = present("created_at") & (~paid | may_be_listed)
+        orders = materialize(orders.where(needed), "batch")
+        now = F.lit(latest.get["clock"]).cast("timestamp_ntz").alias("clock")
+
+        due = _is_due(self.clock.commit(self.spark.range(1, numPartitions=1).select(now), number))
         self.waiting.commit(orders.where(~paid & ~due), number)
-        changes = orders.where((~paid & due) | (paid & may_be_listed))
-        self.output.upsert(changes.withColumnRenamed("paid", REMOVED), number)
+        self.output.upsert(orders.where(paid | due).withColumnRenamed("paid", REMOVED), number)
+
+
+def _with_untouched(orders: DataFrame, waiting: DataFrame) -> DataFrame:
+    """A batch's orders, and the waiting ones that it doesn't replace.
+
+    Each side has an id once at most, which bounds the window. A join would do its sorting in the
+    tasks that update the stream's state, which already need the most memory.
+    """
+    both = union_all([orders.withColumn("in_batch", F.lit(True)), waiting])
+    alone = F.count("*").over(Window.partitionBy("order_id")) == 1
+    return both.withColumn("alone", alone).where("in_batch OR alone").drop("in_batch", "alone")
 
 
 def _is_due(clock: DataFrame) -> Column:
